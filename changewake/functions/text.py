@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 
 def quoted(value: str) -> str:
-    """A Python string as an expression."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as an expression. Braces are escaped so that ``${...}`` is not expanded."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def one_of(text: str, values: Iterable[str]) -> str:

@@ -115,5 +115,5 @@ def _learn(examples: DataFrame) -> str:
             return f"{(positives + 1) / (users + 2)}D"
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
         model = LogisticRegression(regParam=_PENALTY).fit(vectors)
-    terms = (f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients.tolist()))
+    terms = (f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients.toArray()))
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"

@@ -22,6 +22,8 @@ from changewake.operators.skew import hot_keys, salted_join
 from changewake.session import concurrently, materialize
 
 INTERACTION_TYPES = ("click", "add_to_cart", "purchase")
+TASTES = 16
+PASSES = 2
 
 # Every product and user also belongs to this catch-all taste, which ranks by popularity alone.
 _ANY_TASTE = -1
@@ -30,7 +32,7 @@ _TIE_BLOCKS = 256
 
 
 def recommend_products(
-    events: DataFrame, horizon: Horizon, k: int = 10, tastes: int = 16, passes: int = 2
+    events: DataFrame, horizon: Horizon, k: int = 10, tastes: int = TASTES, passes: int = PASSES
 ) -> Forecast:
     """``k`` products new to each user, judged on the predicted month against plain popularity."""
     spark = events.sparkSession
@@ -61,7 +63,7 @@ def interactions(events: DataFrame) -> DataFrame:
     return touched.select("user_id", "product_id").distinct()
 
 
-def product_tastes(pairs: DataFrame, tastes: int, passes: int) -> DataFrame:
+def product_tastes(pairs: DataFrame, tastes: int = TASTES, passes: int = PASSES) -> DataFrame:
     """Each product's number of ``users`` and its ``taste``; null if no taste reaches it."""
     popularity = pairs.groupBy("product_id").agg(F.expr("count(*) AS users"))
     seeds, hot_users, hot_products = concurrently(

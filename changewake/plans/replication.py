@@ -40,16 +40,22 @@ def publish_user_snapshot(
     return state.publish_text(_FINISHED, taken_at.isoformat())
 
 
-def load_event_snapshot(warehouse: Warehouse, documents: DataFrame, taken_at: datetime) -> None:
-    """Store the event collection as snapshot changes, and quarantine the unusable documents."""
-    batch = _snapshot_batch(taken_at)
+def load_event_snapshot(
+    warehouse: Warehouse, documents: DataFrame, taken_at: datetime
+) -> DataFrame:
+    """Store the event collection as snapshot changes, and quarantine the unusable documents.
+
+    Returns the stored changes, ready for `load_events`.
+    """
+    batch = snapshot_batch(taken_at)
     with cached(snapshots.documents_to_changes(documents, taken_at)) as changes:
         usable, unusable = changes.where("reason IS NULL"), changes.where("reason IS NOT NULL")
-        concurrently(
+        stored, _ = concurrently(
             warehouse.spark,
             lambda: warehouse[EVENT_SNAPSHOT].append(usable, batch),
             lambda: warehouse[UNREADABLE_DOCUMENTS].append(unusable, batch),
         )
+    return snapshots.with_snapshot_position(stored, taken_at, wins_ties=False)
 
 
 def resnapshot_users(
@@ -94,7 +100,7 @@ def bootstrap_users(
     handover = json.loads(state.read_text(_HANDOVER))
 
     taken_at = datetime.fromisoformat(handover["at"])
-    batch = _snapshot_batch(taken_at)
+    batch = snapshot_batch(taken_at)
     if not warehouse[SILVER_USERS].latest_commit().has_taken(batch):
         changes = snapshots.with_snapshot_position(
             snapshots.snapshot_to_changes(read_source(), taken_at), taken_at, wins_ties=False
@@ -105,5 +111,6 @@ def bootstrap_users(
     )
 
 
-def _snapshot_batch(taken_at: datetime) -> Batch:
+def snapshot_batch(taken_at: datetime) -> Batch:
+    """The identity under which a table takes a snapshot only once."""
     return Batch(f"snapshot-{taken_at.isoformat()}", 0)

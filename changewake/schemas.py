@@ -133,6 +133,7 @@ class Feed:
 
 USERS = Feed("users", "postgres.public.users", "dlq.postgres.users", USER_FIELDS, ("true",))
 EVENTS = Feed("events", "mongo.commerce.events", "dlq.mongo.events", EVENT_FIELDS, ("true", "1"))
+FEEDS = {feed.name: feed for feed in (USERS, EVENTS)}
 
 # A consumer is allowed this many broken messages in each block of this many offsets.
 BROKEN_MESSAGE_BUDGET = 100

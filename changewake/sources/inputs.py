@@ -30,7 +30,12 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input of a landing folder."""
-    return configure(spark).read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
+    return read_files(spark, input_path(data_dir, name), name)
+
+
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder that has the columns of the input ``name``."""
+    return configure(spark).read.schema(ddl(INPUTS[name])).parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -279,10 +279,10 @@ class Table:
                 return
 
     def _respect_lease(self, lease: dict[str, Any] | None, claimant: str | None) -> None:
-        if lease is None or lease["until"] < time.time():
-            return
-        ours = lease["run_id"] == claimant if claimant else lease["token"] == self._lease_token
-        if not ours:
+        if self._lease_token is not None and claimant is None:
+            if lease is None or lease["token"] != self._lease_token:
+                raise ConcurrentWriteError(f"Another run has taken over {self.spec.name}")
+        elif lease is not None and lease["run_id"] != claimant and lease["until"] > time.time():
             raise ConcurrentWriteError(f"Run {lease['run_id']} is writing {self.spec.name}")
 
     def _folders(self, loads: Mapping[str, list[str]]) -> list[str]:

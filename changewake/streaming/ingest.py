@@ -6,13 +6,13 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.capture.messages import IS_BROKEN, decode_changes, split_dead_letters
+from changewake.capture.messages import IS_BROKEN, IS_DECODED, decode_changes, split_dead_letters
 from changewake.layers.bronze import bronze_users
-from changewake.layers.silver import silver_users
+from changewake.layers.silver import event_facts, silver_users
 from changewake.operators.keyed import latest_by_key
 from changewake.plans.loads import load_events, load_users
 from changewake.plans.maintenance import compact_if_fragmented
@@ -89,6 +89,14 @@ def merge_users(
     )
 
 
+def arriving_events(topic: Topic, spark: SparkSession) -> DataFrame:
+    """The event topic as a stream in the shape of `event_facts`, for the streams that fill gold.
+
+    Broken messages are passed over here; `stream_events` is the job that quarantines them.
+    """
+    return event_facts(decode_changes(topic.stream(spark), EVENTS.fields).where(IS_DECODED))
+
+
 def _ingest_batch(
     warehouse: Warehouse,
     feed: Feed,

@@ -24,13 +24,13 @@ def publish_user_changes(
     captured: DataFrame,
     topic: Topic,
     warehouse: Warehouse,
-    tables: Sequence[str] = envelopes.CAPTURED_TABLES,
+    include: Sequence[str] = envelopes.CAPTURED_TABLES,
     checkpoint: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish the row changes of ``tables`` as flat messages keyed by user."""
+    """Publish the row changes of the tables in ``include`` as flat messages keyed by user."""
     return runner.start(
-        envelopes.captured_tables(captured, tables),
+        envelopes.captured_tables(captured, include),
         partial(_publish_batch, envelopes.unwrap_rows, USERS.topic, topic, warehouse),
         checkpoint or warehouse.checkpoint_of("publish_users"),
         interval,
@@ -41,13 +41,13 @@ def publish_event_changes(
     captured: DataFrame,
     topic: Topic,
     warehouse: Warehouse,
-    collections: Sequence[str] = envelopes.CAPTURED_COLLECTIONS,
+    include: Sequence[str] = envelopes.CAPTURED_COLLECTIONS,
     checkpoint: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish the document changes of ``collections`` as flat messages keyed by document."""
+    """Publish the changes of the collections in ``include`` as flat messages keyed by document."""
     return runner.start(
-        envelopes.captured_collections(captured, collections),
+        envelopes.captured_collections(captured, include),
         partial(_publish_batch, envelopes.unwrap_documents, EVENTS.topic, topic, warehouse),
         checkpoint or warehouse.checkpoint_of("publish_events"),
         interval,

@@ -216,7 +216,7 @@ DEAD_LETTERS = {
         {"dead_letter_topic": "string"} | schemas.MESSAGE | {"reason": "string"},
         sort=tuple(POSITION),
     )
-    for feed in (schemas.USERS, schemas.EVENTS)
+    for feed in schemas.FEEDS.values()
 }
 
 UNREADABLE_ENVELOPES = TableSpec(

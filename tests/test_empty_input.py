@@ -1,0 +1,37 @@
+"""Every ready-made query copes with a landing folder that has no rows at all."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+
+import pytest
+
+from changewake.plain_sql import statement
+from tests.building import landing_folder
+from tests.comparing import assert_matches_sql, rows_of
+from tests.test_queries_against_sql import STATED
+
+PACKAGES = ("analytics", "capture", "layers", "models", "plans", "quality", "streaming")
+QUERIES = {
+    (package, name): function
+    for package in PACKAGES
+    for module in [importlib.import_module(f"changewake.{package}.queries")]
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+ROWS_WITHOUT_INPUT = {"event_cardinality_approx": 1, "table_sizes": 5, "consumer_lag_alerts": 4}
+
+
+@pytest.fixture(scope="module")
+def no_data(spark, tmp_path_factory) -> str:
+    return landing_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize(("package", "name"), QUERIES)
+def test_query_without_input(spark, no_data, package, name):
+    result = QUERIES[package, name](spark, no_data)
+    if (package, name) in STATED:
+        assert_matches_sql(result, statement(package, name), no_data)
+    else:
+        assert len(rows_of(result)) == ROWS_WITHOUT_INPUT.get(name, 0)
