@@ -28,7 +28,6 @@ PASSES = 2
 # Every product and user also belongs to this catch-all taste, which ranks by popularity alone.
 _ANY_TASTE = -1
 _PAGE_SIZE = 16
-_TIE_BLOCKS = 256
 
 
 def recommend_products(
@@ -118,13 +117,7 @@ def _candidates(known: DataFrame, products: DataFrame, k: int) -> DataFrame:
     in_tastes = products.selectExpr(
         "product_id", "users", f"explode(array_compact(array(taste, {_ANY_TASTE}))) AS taste"
     )
-    charts = with_row_number(
-        in_tastes,
-        keys=["taste"],
-        order=["product_id"],
-        stretch=f"struct(-users AS rarity, pmod(hash(product_id), {_TIE_BLOCKS}) AS block)",
-        name="place",
-    ).selectExpr(
+    charts = with_row_number(in_tastes, ["taste"], ["product_id"], "-users", "place").selectExpr(
         "product_id", "users", "place", f"struct(taste, (place - 1) div {_PAGE_SIZE} AS n) AS page"
     )
     audiences = in_tastes.groupBy("taste").agg(F.expr("sum(users) AS audience"))
