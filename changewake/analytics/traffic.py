@@ -12,6 +12,7 @@ from changewake.operators.graph import page_rank
 from changewake.operators.ordered import HOUR_MILLIS, with_previous
 from changewake.operators.ranking import top_per_group
 from changewake.operators.sessions import SESSION_GAP
+from changewake.operators.skew import hot_keys
 from changewake.schemas import BLOCK_SIZE
 
 _IS_PAGE_VIEW = "event_type = 'page_view' AND page != ''"
@@ -56,24 +57,21 @@ def search_terms(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """How often users went from one page straight to another, within ``gap``."""
-    views = (
-        events.where(_IS_PAGE_VIEW)
-        .selectExpr(
-            "user_id", "unix_millis(event_timestamp) AS millis", "log_offset", "partition_id", "page"
-        )
-        .distinct()
+    views = events.where(_IS_PAGE_VIEW).selectExpr(
+        "user_id", "unix_millis(event_timestamp) AS millis", "log_offset", "partition_id", "page"
     )
     # Views without a time all sit at the epoch, so that one moment is cut further, by offset.
     stretch = f"""
         struct(millis div {HOUR_MILLIS} AS hour, sign(millis) AS side,
             if(millis = 0, log_offset div {BLOCK_SIZE}, 0) AS block)"""
     steps = with_previous(
-        views,
+        views.distinct(),
         keys=["user_id"],
         order=["millis", "log_offset", "partition_id"],
         stretch=stretch,
         value="struct(page, millis)",
         name="before",
+        hot=hot_keys(views, "user_id"),
     )
     gap_millis = gap // timedelta(milliseconds=1)
     return (

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from changewake.functions.json_text import is_mistyped, parse_object, with_raw_numbers
+from changewake.functions.json_text import is_mistyped, let, parse_object, with_raw_numbers
 from changewake.functions.text import quoted
 from changewake.operators.shaping import with_computed
 from changewake.schemas import MESSAGE, Columns, Feed
@@ -19,18 +19,21 @@ CAPTURE_SEQ_OF_OFFSET = "shiftright(log_offset, 1)"
 
 
 def decode_changes(messages: DataFrame, fields: Columns) -> DataFrame:
-    """Add ``fields`` as typed columns and a ``verdict`` on each message, in one parse.
+    """Add ``fields`` as typed columns, and a ``verdict`` on each message.
 
-    The verdict is ``decoded``, ``tombstone``, ``not_an_object`` or ``mistyped``. A message with
-    one mistyped number is broken as a whole; its other fields must not be used.
+    The verdict is ``decoded``, ``tombstone``, ``not_an_object`` or ``mistyped``. A message with one
+    mistyped number is broken as a whole, and all its fields are null. A sound message is parsed
+    once; only one that does not fit the declared types gets a second look to find out why.
     """
-    parsed = with_computed(messages, "_sent", parse_object("msg_value", with_raw_numbers(fields)))
-    verdict = f"""
-        CASE WHEN coalesce(msg_value, '') = '' THEN 'tombstone'
-            WHEN _sent IS NULL THEN 'not_an_object'
-            WHEN {any_mistyped("_sent", fields)} THEN 'mistyped'
-            ELSE 'decoded' END AS verdict"""
-    return parsed.selectExpr(*messages.columns, *typed_fields("_sent", fields), verdict)
+    second_look = judged(parse_object("msg_value", with_raw_numbers(fields)), fields)
+    reading = f"""
+        CASE WHEN sound IS NOT NULL THEN {_reading("decoded", "sound")}
+            WHEN coalesce(msg_value, '') = '' THEN {_reading("tombstone")}
+            ELSE {second_look} END"""
+    parsed = with_computed(
+        messages, "_reading", let("sound", parse_object("msg_value", fields), reading)
+    )
+    return parsed.selectExpr(*messages.columns, "_reading.record.*", "_reading.verdict")
 
 
 def split_dead_letters(decoded: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
@@ -51,15 +54,17 @@ def encode_changes(
 
     ``key``, ``value`` and ``capture_seq`` are expressions; ``__op`` tells the deletes.
     """
-    return changes.selectExpr(
-        f"{quoted(topic)} AS topic",
+    keyed = changes.selectExpr(
         f"cast({key} AS string) AS msg_key",
         f"{capture_seq} AS captured",
-        f"{value} AS body",
-        "__op <=> 'd' AS is_delete",
-    ).selectExpr(
-        "*", "posexplode(if(is_delete, array(body, NULL), array(body))) AS (step, msg_value)"
-    ).selectExpr("topic", "msg_key", "msg_value", "2 * captured + step AS sequence")
+        f"posexplode(slice(array({value}, NULL), 1, if(__op = 'd', 2, 1))) AS (step, body)",
+    )
+    return keyed.selectExpr(
+        f"{quoted(topic)} AS topic",
+        "msg_key",
+        "body AS msg_value",
+        "2 * captured + step AS sequence",
+    )
 
 
 def json_of(fields: Iterable[str]) -> str:
@@ -67,12 +72,16 @@ def json_of(fields: Iterable[str]) -> str:
     return f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
 
 
-def any_mistyped(record: str, fields: Columns) -> str:
-    """Whether a struct parsed with raw numbers holds one that its field cannot take."""
-    checks = [is_mistyped(f"{record}.{n}", kind) for n, kind in fields.items() if kind != "string"]
-    return " OR ".join(checks) or "false"
+def judged(raw_record: str, fields: Columns) -> str:
+    """A struct parsed with raw numbers as ``struct(verdict, record)``, typed as declared."""
+    checks = [is_mistyped(f"raw.{name}", kind) for name, kind in fields.items() if kind != "string"]
+    typed = ", ".join(f"'{name}', try_cast(raw.{name} AS {kind})" for name, kind in fields.items())
+    reading = f"""
+        CASE WHEN raw IS NULL THEN {_reading("not_an_object")}
+            WHEN {" OR ".join(checks) or "false"} THEN {_reading("mistyped")}
+            ELSE {_reading("decoded", f"named_struct({typed})")} END"""
+    return let("raw", raw_record, reading)
 
 
-def typed_fields(record: str, fields: Columns) -> list[str]:
-    """The members of a struct parsed with raw numbers, as columns of their declared types."""
-    return [f"try_cast({record}.{name} AS {kind}) AS {name}" for name, kind in fields.items()]
+def _reading(verdict: str, record: str = "NULL") -> str:
+    return f"named_struct('verdict', '{verdict}', 'record', {record})"

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
-from changewake.capture.messages import any_mistyped, encode_changes, json_of, typed_fields
+from changewake.capture.messages import encode_changes, json_of, judged
 from changewake.functions.json_text import parse_object, with_raw_numbers, wrapped_date
 from changewake.functions.times import epoch_millis, iso_text, timestamp_literal
 from changewake.operators.shaping import with_computed
@@ -76,17 +76,15 @@ def documents_to_changes(documents: DataFrame, taken_at: datetime) -> DataFrame:
 
     chosen = [_unwrapped(name, kind) for name, kind in EVENT_BODY.items()]
     chosen += [_nested_or_flat(name, kind) for name, kind in EVENT_METADATA.items()]
-    reason = f"""
-        CASE WHEN _top IS NULL THEN 'not_an_object'
-            WHEN {any_mistyped("_sent", fields)} THEN 'mistyped' END AS reason"""
-    return with_computed(parsed, "_sent", f"struct({', '.join(chosen)})").selectExpr(
+    reading = judged(f"if(_top IS NULL, NULL, struct({', '.join(chosen)}))", fields)
+    return with_computed(parsed, "_reading", reading).selectExpr(
         *documents.columns,
         "doc_id AS _id",
-        *typed_fields("_sent", fields),
+        "_reading.record.*",
         "'r' AS __op",
         f"{epoch_millis(taken_at)}L AS __ts_ms",
         "'false' AS __deleted",
-        reason,
+        "nullif(_reading.verdict, 'decoded') AS reason",
     )
 
 

@@ -14,7 +14,9 @@ from changewake.operators.days import calendar, day_range
 from changewake.operators.keyed import latest_attributes
 from changewake.operators.ordered import HOUR_MILLIS, as_of_join, with_previous
 from changewake.operators.shaping import stack
+from changewake.operators.skew import hot_keys
 from changewake.schemas import EVENTS
+from changewake.session import materialize
 from changewake.warehouse.tables import SILVER_USERS
 
 _ORDER = SILVER_USERS.version
@@ -27,13 +29,16 @@ def user_version_history(versions: DataFrame) -> DataFrame:
     """
     hour = f"(_version div {HOUR_MILLIS})"
     values = f"struct({', '.join(USER_ATTRIBUTES)})"
+    hot = hot_keys(versions, "user_id")
     settled = latest_attributes(versions, ["user_id", "_version"], USER_ATTRIBUTES, _ORDER)
-    changes = (
-        with_previous(settled, ["user_id"], ["_version"], hour, values, "before")
+    changes = materialize(
+        with_previous(settled, ["user_id"], ["_version"], hour, values, "before", hot)
         .where(f"NOT before <=> {values}")
         .drop("before")
     )
-    intervals = with_previous(changes, ["user_id"], ["-_version"], f"-{hour}", "_version", "until")
+    intervals = with_previous(
+        changes, ["user_id"], ["-_version"], f"-{hour}", "_version", "until", hot
+    )
     return intervals.selectExpr(
         "user_id",
         f"{instant('_version')} AS valid_from",

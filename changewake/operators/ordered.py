@@ -8,38 +8,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.operators.keyed import latest_attributes
-from changewake.operators.skew import salted_join
+from changewake.operators.shaping import stack
+from changewake.operators.skew import hot_keys, is_hot, salted_join
+from changewake.session import concurrently
 
 HOUR_MILLIS = 3_600_000
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: str, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: str,
+    value: str,
+    name: str,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add the column ``name``: the last non-null ``value`` among the key's earlier rows.
 
-    A window over the key would sort a hot key in one task. Here each history is cut by
-    ``stretch``, an expression that never falls as ``order`` rises, such as the hour of a time.
-    One window looks back within each stretch, and a second one, over one row per stretch, hands
-    the last value across the cuts. ``order`` must not tie within a key; negate it and ``stretch``
-    to look ahead instead.
+    A window over the key would sort a hot key in one task. Here a history is cut by ``stretch``, an
+    expression that never falls as ``order`` rises, such as the hour of a time. A small window, over
+    one row per stretch, finds the value with which each stretch starts, and the stretches are then
+    sorted independently. With ``hot``, only those values of the first key are cut.
+
+    ``order`` must not tie within a key. Negate it and ``stretch`` to look ahead instead.
     """
     earlier = (Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, "_stretch").orderBy("_order").rowsBetween(*earlier)
-    across = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(*earlier)
+    across = Window.partitionBy(*keys).orderBy("_stretch")
+    within = Window.partitionBy(*keys, "_stretch").orderBy("_is_row", *map(F.expr, order))
 
+    is_cut = "true" if hot is None else is_hot(keys[0], hot)
     cut = rows.selectExpr(
-        "*", f"{stretch} AS _stretch", f"struct({', '.join(order)}) AS _order", f"{value} AS _value"
+        "*", f"if({is_cut}, {stretch}, NULL) AS _stretch", f"{value} AS _value", "true AS _is_row"
     )
-    handed_over = (
-        cut.groupBy(*keys, "_stretch")
-        .agg(F.expr("max_by(_value, if(_value IS NULL, NULL, _order)) AS _last"))
-        .select(*keys, "_stretch", F.last("_last", True).over(across).alias("_handed_over"))
+    last_value = f"max_by(_value, if(_value IS NULL, NULL, struct({', '.join(order)}))) AS _value"
+    openings = (
+        cut.where(is_cut)
+        .groupBy(*keys, "_stretch")
+        .agg(F.expr(last_value), F.expr("false AS _is_row"))
+        .withColumn("_value", F.last("_value", True).over(across.rowsBetween(*earlier)))
     )
     return (
-        cut.join(handed_over, [*keys, "_stretch"], "left")
-        .withColumn(name, F.coalesce(F.last("_value", True).over(within), "_handed_over"))
-        .drop("_stretch", "_order", "_value", "_handed_over")
+        stack([cut, openings])
+        .withColumn(name, F.last("_value", True).over(within.rowsBetween(*earlier)))
+        .where("_is_row")
+        .drop("_stretch", "_value", "_is_row")
     )
 
 
@@ -75,27 +88,36 @@ def as_of_join(
     ``fact_time`` and the first of ``order`` are epoch milliseconds; the rest of ``order`` breaks
     ties between versions. Facts without such a version get nulls.
 
-    Facts are never paired with versions. The distinct moments at which facts occur are sorted into
-    the key's timeline, so an hour holds at most two rows per millisecond however hot the key is,
-    and each fact then finds its moment by equality.
+    Facts are never paired with versions: they are sorted into their key's timeline, hour by hour
+    if the key is hot. Where even one hour of one key is too much for a task, only its distinct
+    milliseconds are sorted in, and its facts then find theirs by equality.
     """
-    timed = facts.selectExpr("*", f"struct({key} AS key, {fact_time} AS millis) AS _moment")
+    hour = f"_millis div {HOUR_MILLIS}"
+    timed = facts.selectExpr("*", f"{fact_time} AS _millis")
     changes = latest_attributes(
-        versions.selectExpr("*", f"{order[0]} AS _millis"), [key, "_millis"], attributes, order
-    ).selectExpr(
-        f"{key} AS key",
-        "_millis AS millis",
-        "false AS is_fact",
-        f"struct({', '.join(attributes)}) AS state",
+        versions.selectExpr("*", f"{order[0]} AS _millis").where(f"{key} IS NOT NULL"),
+        [key, "_millis"],
+        attributes,
+        order,
+    ).selectExpr(key, "_millis", f"struct({', '.join(attributes)}) AS _change")
+    hot, crowded_hours = concurrently(
+        facts.sparkSession,
+        lambda: hot_keys(facts.select(key).union(versions.select(key)), key),
+        lambda: hot_keys(timed, f"{key}, {hour}"),
     )
-    moments = timed.selectExpr("_moment.*").distinct().selectExpr("*", "true AS is_fact")
-    timeline = changes.unionByName(moments, allowMissingColumns=True).where("key IS NOT NULL")
-    states = (
-        with_previous(
-            timeline, ["key"], ["millis", "is_fact"], f"millis div {HOUR_MILLIS}", "state", "_state"
+
+    def with_state(moments: DataFrame) -> DataFrame:
+        changes_first = ["_millis", "_change IS NULL"]
+        timeline = stack([moments, changes])
+        stated = with_previous(timeline, [key], changes_first, hour, "_change", "_state", hot)
+        return stated.where("_change IS NULL").drop("_change")
+
+    is_crowded = is_hot(f"{key}, {hour}", crowded_hours)
+    matched = with_state(timed.where(f"NOT {is_crowded}"))
+    if crowded_hours:
+        crowd = timed.where(is_crowded)
+        states = with_state(crowd.select(key, "_millis").distinct())
+        matched = matched.unionByName(
+            salted_join(crowd, states, [key, "_millis"], facts.columns, "left")
         )
-        .where("is_fact AND _state IS NOT NULL")
-        .selectExpr("struct(key, millis) AS _moment", "_state")
-    )
-    matched = salted_join(timed, states, ["_moment"], facts.columns, "left")
     return matched.selectExpr(*facts.columns, "_state.*")

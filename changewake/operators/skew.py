@@ -1,22 +1,32 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Finding the keys that hold too many rows, and joins that stay balanced despite them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A key is hot from one row in this many, so there are never more hot keys than this.
-HOT_KEY_RARITY = 100
-MIN_LANES = 64
+# Bounds on the number of shares into which rows are divided, and so on the number of hot keys.
+_FEWEST_SHARES = 64
+_MOST_SHARES = 2048
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys that dominate ``rows``, found in one pass with a fixed-size sketch."""
-    top, total = rows.selectExpr(
-        f"approx_top_k(xxhash64({key}), {HOT_KEY_RARITY}, {5 * HOT_KEY_RARITY})", "count(*)"
+    """Hashes of the values of ``key`` that hold more rows than one shuffle task's fair share.
+
+    One pass with a sketch of fixed size finds them, and by that definition there are few.
+    """
+    shares = _shares(rows)
+    top, total = rows.agg(
+        F.expr(f"approx_top_k(xxhash64({key}), {shares}, {6 * shares})"), F.expr("count(*)")
     ).first()
-    return [item for item, count in top if count * HOT_KEY_RARITY >= total]
+    return [item for item, count in top if count * shares >= total]
+
+
+def is_hot(key: str, hot: Sequence[int]) -> str:
+    """The condition that ``key`` is among the result of `hot_keys`."""
+    return f"xxhash64({key}) IN ({', '.join(f'{item}L' for item in hot)})" if hot else "false"
 
 
 def salted_join(
@@ -32,7 +42,7 @@ def salted_join(
     Facts whose first join column is hot are dealt into lanes by a hash of ``spread_by``, and only
     their lookup rows are copied to every lane. The hash makes a retried task deal the same way.
     Joining on the lane also gives both sides a shuffle of their own, which adaptive execution
-    needs to split whatever skew is left; it cannot do that above an aggregated lookup.
+    needs to split a pile of identical rows; it cannot do that above an aggregated lookup.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass the result of `hot_keys`
     as ``hot`` when joining the same facts repeatedly. It affects balance only, never the result.
@@ -46,10 +56,12 @@ def salted_join(
     if not hot:
         return facts.join(lookup, list(on), how)
 
-    lanes = max(MIN_LANES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_hot = f"xxhash64({on[0]}) IN ({', '.join(f'{item}L' for item in hot)})"
-    dealt = facts.selectExpr(
-        "*", f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {lanes}), 0) AS _lane"
-    )
-    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {lanes - 1}, 0))) AS _lane")
+    lanes = f"if({is_hot(on[0], hot)}, {_shares(facts)}, 1)"
+    dealt = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {lanes}) AS _lane")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
+
+
+def _shares(rows: DataFrame) -> int:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(tasks, _FEWEST_SHARES), _MOST_SHARES)

@@ -49,7 +49,7 @@ def load_users(
 def load_events(warehouse: Warehouse, changes: DataFrame, batch: Batch | None = None) -> None:
     """Append event changes to bronze, and the new bronze rows to silver."""
     landed = load_bronze_events(warehouse, changes, batch)
-    warehouse[SILVER_EVENTS].append(silver.silver_events(landed), batch)
+    warehouse[SILVER_EVENTS].append(silver.silver_events(landed), batch, gather=False)
 
 
 def events_in_range(

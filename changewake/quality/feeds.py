@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.capture.messages import IS_BROKEN, decode_changes
 from changewake.functions.json_text import json_type, parse_value
 from changewake.functions.text import one_of
-from changewake.operators.ordered import with_previous
 from changewake.schemas import BLOCK_SIZE, BROKEN_MESSAGE_BUDGET, Feed
 
 _WORDS_PER_STRETCH = 2**16
@@ -56,37 +55,44 @@ def offset_gaps(deliveries: DataFrame) -> DataFrame:
     """Skipped and repeated offsets per ``feed`` and partition.
 
     Offsets are first folded into 64-bit words, one bit each, so the shuffle carries a 64th of the
-    rows and no partition is ever sorted offset by offset. Gaps are the runs of zero bits inside
-    the words and the distances between neighbouring words.
+    rows. A word's gaps are its inner runs of zero bits. Words are then merged into stretches and
+    stretches into partitions, so no partition is ever sorted in one task.
     """
-    words = deliveries.groupBy(
-        "feed", "partition_id", F.expr("shiftright(log_offset, 6) AS word")
-    ).agg(
-        F.expr("bit_or(shiftleft(1L, cast(log_offset & 63 AS int))) AS bits"),
-        F.expr("count(*) AS row_count"),
-        F.expr("min(log_offset) AS first_offset"),
-        F.expr("max(log_offset) AS last_offset"),
-    )
-    linked = with_previous(
-        words,
-        keys=["feed", "partition_id"],
-        order=["word"],
-        stretch=f"word div {_WORDS_PER_STRETCH}",
-        value="last_offset",
-        name="reached",
+    partition = ["feed", "partition_id"]
+    zero_runs = "regexp_extract_all(trim(BOTH '0' FROM bin(bits)), '0+', 0)"
+    words = (
+        deliveries.groupBy(*partition, F.expr("shiftright(log_offset, 6) AS word"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, cast(log_offset & 63 AS int))) AS bits"),
+            F.expr("count(*) AS row_count"),
+            F.expr("min(log_offset) AS first_offset"),
+            F.expr("max(log_offset) AS last_offset"),
+        )
+        .selectExpr(
+            "*",
+            f"word div {_WORDS_PER_STRETCH} AS stretch",
+            "row_count - bit_count(bits) AS repeated_rows",
+            "last_offset - first_offset + 1 - bit_count(bits) AS missing_offsets",
+            f"size({zero_runs}) AS gap_count",
+            f"length(array_max({zero_runs})) AS longest_gap",
+        )
     )
-    inner_gaps = "transform(split(trim(BOTH '0' FROM bin(bits)), '1+'), run -> bigint(length(run)))"
-    gaps = f"filter(array_append({inner_gaps}, first_offset - reached - 1), gap -> gap > 0)"
+    return _merge_spans(_merge_spans(words, [*partition, "stretch"]), partition)
+
+
+def _merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """One span of offsets per key; what lies between two neighbours is one more gap."""
+    reached = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
     return (
-        linked.selectExpr("*", f"{gaps} AS gaps", "bit_count(bits) AS present")
-        .groupBy("feed", "partition_id")
+        spans.withColumn("gap", F.coalesce(F.col("first_offset") - reached - 1, F.lit(0)))
+        .groupBy(*keys)
         .agg(
             F.expr("min(first_offset) AS first_offset"),
             F.expr("max(last_offset) AS last_offset"),
             F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(row_count - present) AS repeated_rows"),
-            F.expr("max(last_offset) - min(first_offset) + 1 - sum(present) AS missing_offsets"),
-            F.expr("sum(size(gaps)) AS gap_count"),
-            F.expr("coalesce(max(array_max(gaps)), 0) AS longest_gap"),
+            F.expr("sum(repeated_rows) AS repeated_rows"),
+            F.expr("sum(missing_offsets + gap) AS missing_offsets"),
+            F.expr("sum(gap_count) + count_if(gap > 0) AS gap_count"),
+            F.expr("max(greatest(longest_gap, gap)) AS longest_gap"),
         )
     )

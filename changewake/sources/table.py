@@ -168,14 +168,15 @@ class Table:
         written = (self._folders(self._written(name.partition("=")[2])) for name in names)
         return [folder for folders in written for folder in folders if folder not in live]
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> DataFrame:
         """Add rows and return them as stored. In a keyed table this is an upsert.
 
-        A ``batch`` that the table has already taken is not written again.
+        A ``batch`` that the table has already taken is not written again. Turn ``gather`` off for
+        rows from a table with the same division; they make few files without a shuffle.
         """
         if self.latest_commit().has_taken(batch):
             return self.read_batch(batch)
-        written = self._write(rows, _APPENDED)
+        written = self._write(rows, _APPENDED, gather)
         self._commit(lambda commit: _add(commit, written, batch), batch)
         return self._read_loads(written)
 
@@ -235,7 +236,7 @@ class Table:
                 self._commit(lambda commit: setattr(commit, "lease", None))
             self._lease_token = None
 
-    def _write(self, rows: DataFrame, kind: str) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, kind: str, gather: bool = True) -> dict[str, list[str]]:
         spec = self.spec
         division = [spec.partition] if spec.partition else []
         derived = {spec.partition: spec.partition_from} if spec.partition_from else {}
@@ -246,10 +247,10 @@ class Table:
             )
         )
         # Rebalancing gathers each partition into few files, yet splits one that is too large.
-        arranged = typed.hint("rebalance", *division)
+        arranged = typed.hint("rebalance", *division) if gather else typed
         if spec.sort:
             arranged = arranged.sortWithinPartitions(*division, *spec.sort)
-        load = f"{kind}-{uuid.uuid4().hex}"
+        load = f"{kind}-{uuid.uuid4().hex[:16]}"
         writer = arranged.write.options(**spec.write_options).partitionBy(division)
         writer.parquet(f"{self.data_location}/{LOAD_COLUMN}={load}")
         return self._written(load)

@@ -103,7 +103,7 @@ GOLD_USER_ACTIVITY = TableSpec(
     ACTIVITY | COMPUTATION,
     partition="activity_date",
     sort=("user_id",),
-    key=("activity_date", "user_id"),
+    key=("user_id", "activity_date"),
 )
 
 GOLD_DAILY_METRICS = TableSpec(
@@ -181,7 +181,7 @@ USER_ACTIVE_DAYS = TableSpec(
     {"user_id": "bigint", "day_bits": "int", "month_start": "date"},
     partition="month_start",
     sort=("user_id",),
-    key=("month_start", "user_id"),
+    key=("user_id", "month_start"),
     version=("day_bits",),
 )
 
