@@ -105,7 +105,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
 
 
 def campaign_attribution(events: DataFrame) -> DataFrame:
-    """Signups, buyers and later revenue of the referrer and campaign of each user's first signup."""
+    """Signups, buyers and later revenue by referrer and campaign of each user's first signup."""
     first_signup = """
         min_by(struct(referrer, campaign, event_timestamp AS signed_up_at),
             struct(event_timestamp, log_offset, partition_id)) AS signup"""

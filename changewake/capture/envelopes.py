@@ -6,7 +6,7 @@ The reason is null for an envelope that can be published, and says what is wrong
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from changewake.functions.json_text import (
 )
 from changewake.functions.text import quoted
 from changewake.functions.times import instant
-from changewake.operators.shaping import with_computed
+from changewake.operators.shaping import flatten_structs, with_computed
 from changewake.schemas import USER_IMAGE
 
 CAPTURED_TABLES = ("public.users",)
@@ -30,14 +30,14 @@ CAPTURED_COLLECTIONS = ("commerce.events",)
 
 def captured_tables(envelopes: DataFrame, include: Sequence[str] = CAPTURED_TABLES) -> DataFrame:
     """The changes of the listed relational tables, each named ``schema.table``."""
-    return _filter_captured(envelopes, include, "db_schema", "db_table")
+    return envelopes.where(_comes_from(include, "db_schema", "db_table"))
 
 
 def captured_collections(
     envelopes: DataFrame, include: Sequence[str] = CAPTURED_COLLECTIONS
 ) -> DataFrame:
     """The changes of the listed document collections, each named ``database.collection``."""
-    return _filter_captured(envelopes, include, "db", "db_collection")
+    return envelopes.where(_comes_from(include, "db", "db_collection"))
 
 
 def unwrap_rows(envelopes: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def unwrap_rows(envelopes: DataFrame) -> DataFrame:
 def unwrap_documents(envelopes: DataFrame) -> DataFrame:
     """Document changes as flat messages. A delete carries only the document's key.
 
-    No schema is applied: unknown and mistyped fields travel on, for the consumer to judge.
+    No schema is applied: unknown and mistyped fields travel on, for the consumer to check.
     """
     reason = f"""
         CASE WHEN {has_type("_key.id", "STRING")} IS NOT TRUE THEN 'unreadable_key'
@@ -112,18 +112,40 @@ def transaction_summary(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _filter_captured(
-    envelopes: DataFrame, include: Sequence[str], namespace_field: str, name_field: str
+def capture_coverage(
+    envelopes: DataFrame,
+    tables: Sequence[str] = CAPTURED_TABLES,
+    collections: Sequence[str] = CAPTURED_COLLECTIONS,
 ) -> DataFrame:
+    """The changes of every origin, and whether the include lists let them onto a topic.
+
+    A table that was renamed or moved shows up here, instead of silently going missing.
+    """
+    in_tables = _comes_from(tables, "db_schema", "db_table")
+    in_collections = _comes_from(collections, "db", "db_collection")
+    marked = envelopes.selectExpr("*", f"({in_tables} OR {in_collections}) IS TRUE AS is_published")
+    origin = ("db", "db_schema", "db_table", "db_collection")
+    return (
+        flatten_structs(marked)
+        .groupBy(*(F.expr(f"source_info_{part} AS {part}") for part in origin), "is_published")
+        .agg(
+            F.expr("count(*) AS change_count"),
+            F.expr("count_if(op = 'd') AS delete_count"),
+            F.expr(f"{instant('max(source_info_ts_ms)')} AS last_commit"),
+        )
+    )
+
+
+def _comes_from(include: Sequence[str], namespace_field: str, name_field: str) -> str:
     matches = [
         f"source_info.{namespace_field} = {quoted(namespace)}"
         f" AND source_info.{name_field} = {quoted(name)}"
         for namespace, name in (qualified.split(".", 1) for qualified in include)
     ]
-    return envelopes.where(" OR ".join(matches) or "false")
+    return " OR ".join(matches) or "false"
 
 
-def _untyped(names) -> dict[str, str]:
+def _untyped(names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, "variant")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changewake.functions.json_text import is_mistyped, let, parse_object, with_raw_numbers
 from changewake.functions.text import quoted
+from changewake.functions.times import iso_instant
 from changewake.operators.shaping import with_computed
 from changewake.schemas import MESSAGE, Columns, Feed
 
@@ -17,6 +19,9 @@ IS_BROKEN = "verdict IN ('not_an_object', 'mistyped')"
 # A message's sequence is twice its capture number, which leaves room for a tombstone behind it.
 CAPTURE_SEQ_OF_OFFSET = "shiftright(log_offset, 1)"
 
+_WHOLE_NUMBER = r"^(-?\d+)(?:\.0+)?\z"
+_DECIMAL_NUMBER = r"^(-?\d+(?:\.\d+)?(?:[eE][-+]?\d\d?)?)\z"
+
 
 def decode_changes(messages: DataFrame, fields: Columns) -> DataFrame:
     """Add ``fields`` as typed columns, and a ``verdict`` on each message.
@@ -25,7 +30,7 @@ def decode_changes(messages: DataFrame, fields: Columns) -> DataFrame:
     mistyped number is broken as a whole, and all its fields are null. A sound message is parsed
     once; only one that does not fit the declared types gets a second look to find out why.
     """
-    second_look = judged(parse_object("msg_value", with_raw_numbers(fields)), fields)
+    second_look = type_checked(parse_object("msg_value", with_raw_numbers(fields)), fields)
     reading = f"""
         CASE WHEN sound IS NOT NULL THEN {_reading("decoded", "sound")}
             WHEN coalesce(msg_value, '') = '' THEN {_reading("tombstone")}
@@ -47,6 +52,24 @@ def split_dead_letters(decoded: DataFrame, feed: Feed) -> tuple[DataFrame, DataF
     return decoded.where(IS_DECODED).drop("verdict"), dead_letters
 
 
+def repair_numbers(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The messages whose numbers are all beyond doubt, rewritten with the declared types.
+
+    ``"7"`` and ``7.0`` become ``7``, and ISO text in a clock field becomes milliseconds. A message
+    with ``"guest"`` or ``5.5`` for an integer is left out. The old text stays as ``broken_value``.
+    """
+    meant = {name: _meant_number(name, kind) for name, kind in feed.numeric_fields.items()}
+    nothing_lost = [f"(_text.{name} IS NULL OR {meant[name]} IS NOT NULL)" for name in meant]
+    value = json_of(f"{meant.get(name, f'_text.{name}')} AS {name}" for name in feed.fields)
+    as_text = parse_object("msg_value", dict.fromkeys(feed.fields, "string"))
+    return (
+        with_computed(messages, "_text", as_text)
+        .where(" AND ".join(["_text IS NOT NULL", *nothing_lost]))
+        .withColumns({"broken_value": F.col("msg_value"), "msg_value": F.expr(value)})
+        .drop("_text")
+    )
+
+
 def encode_changes(
     changes: DataFrame, topic: str, key: str, value: str, capture_seq: str = "capture_seq"
 ) -> DataFrame:
@@ -72,7 +95,7 @@ def json_of(fields: Iterable[str]) -> str:
     return f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
 
 
-def judged(raw_record: str, fields: Columns) -> str:
+def type_checked(raw_record: str, fields: Columns) -> str:
     """A struct parsed with raw numbers as ``struct(verdict, record)``, typed as declared."""
     checks = [is_mistyped(f"raw.{name}", kind) for name, kind in fields.items() if kind != "string"]
     typed = ", ".join(f"'{name}', try_cast(raw.{name} AS {kind})" for name, kind in fields.items())
@@ -83,5 +106,14 @@ def judged(raw_record: str, fields: Columns) -> str:
     return let("raw", raw_record, reading)
 
 
+def _meant_number(name: str, kind: str) -> str:
+    text = f"_text.{name}"
+    spelling = _DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER
+    number = f"try_cast(regexp_extract({text}, r'{spelling}') AS {kind})"
+    if name == "event_timestamp" or name.endswith("ts_ms"):
+        return f"coalesce({number}, unix_millis({iso_instant(text)}))"
+    return number
+
+
 def _reading(verdict: str, record: str = "NULL") -> str:
     return f"named_struct('verdict', '{verdict}', 'record', {record})"

@@ -5,17 +5,18 @@ Jobs that write do so into a new scratch warehouse and return what they read bac
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changewake.capture import envelopes
 from changewake.capture.messages import CAPTURE_SEQ_OF_OFFSET, IS_DECODED, decode_changes
-from changewake.landing import EVENT_DOCUMENTS_AS_OF, SOURCE_USERS_AS_OF
+from changewake.landing import EVENT_DOCUMENTS_AS_OF, SOURCE_USERS_AS_OF, topic_of
 from changewake.operators.shaping import stack
 from changewake.plans import dead_letters, replication
 from changewake.schemas import EVENTS, POSITION, USERS, Feed
 from changewake.session import concurrently
 from changewake.sources.inputs import read_input, stream_input
-from changewake.sources.topics import FolderTopic
 from changewake.streaming import publish
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import DEAD_LETTERS, EVENT_SNAPSHOT
@@ -53,6 +54,23 @@ def dead_letter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("dead_letter_topic", *POSITION, "msg_key", "msg_value", "reason")
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine both topics and replay what can be repaired; return each message old and new."""
+    warehouse = Warehouse.scratch(spark)
+
+    def recover(feed: Feed) -> DataFrame:
+        dead_letters.quarantine(warehouse, topic_of(data_dir, feed).read(spark), feed)
+        return dead_letters.replay(warehouse, feed)
+
+    repairs = concurrently(spark, partial(recover, USERS), partial(recover, EVENTS))
+    return stack(repairs).selectExpr("feed", *POSITION, "broken_value", "msg_value")
+
+
+def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured changes of each table and collection, and whether they get published."""
+    return envelopes.capture_coverage(read_input(spark, data_dir, "change_envelopes"))
+
+
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured changes of each source transaction and table."""
     return envelopes.transaction_summary(read_input(spark, data_dir, "change_envelopes"))
@@ -61,7 +79,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_capture_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the captured user changes; return the topic with each message's fields."""
     warehouse = Warehouse.scratch(spark)
-    topic = _scratch_topic(warehouse, USERS)
+    topic = warehouse.topic_for(USERS)
     captured = stream_input(spark, data_dir, "change_envelopes")
     publish.publish_user_changes(captured, topic, warehouse).awaitTermination()
     return decode_changes(topic.read(spark), USERS.fields).selectExpr(*_PUBLISHED, *USERS.fields)
@@ -70,7 +88,7 @@ def user_capture_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_capture_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the captured document changes; return the topic with each message's field names."""
     warehouse = Warehouse.scratch(spark)
-    topic = _scratch_topic(warehouse, EVENTS)
+    topic = warehouse.topic_for(EVENTS)
     captured = stream_input(spark, data_dir, "change_envelopes")
     publish.publish_event_changes(captured, topic, warehouse).awaitTermination()
     return topic.read(spark).selectExpr(
@@ -81,7 +99,7 @@ def event_capture_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole user table as a snapshot; return the topic with each message's fields."""
     warehouse = Warehouse.scratch(spark)
-    topic = _scratch_topic(warehouse, USERS)
+    topic = warehouse.topic_for(USERS)
     replication.publish_user_snapshot(
         read_input(spark, data_dir, "source_users"),
         SOURCE_USERS_AS_OF,
@@ -103,7 +121,3 @@ def event_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _decoded(messages: DataFrame, feed: Feed) -> DataFrame:
     decoded = decode_changes(messages, feed.fields).where(IS_DECODED)
     return decoded.selectExpr(*POSITION, *feed.fields)
-
-
-def _scratch_topic(warehouse: Warehouse, feed: Feed) -> FolderTopic:
-    return FolderTopic(f"{warehouse.root}/topics/{feed.topic}")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
-from changewake.capture.messages import encode_changes, json_of, judged
+from changewake.capture.messages import encode_changes, json_of, type_checked
 from changewake.functions.json_text import parse_object, with_raw_numbers, wrapped_date
 from changewake.functions.times import epoch_millis, iso_text, timestamp_literal
 from changewake.operators.shaping import with_computed
@@ -76,7 +76,7 @@ def documents_to_changes(documents: DataFrame, taken_at: datetime) -> DataFrame:
 
     chosen = [_unwrapped(name, kind) for name, kind in EVENT_BODY.items()]
     chosen += [_nested_or_flat(name, kind) for name, kind in EVENT_METADATA.items()]
-    reading = judged(f"if(_top IS NULL, NULL, struct({', '.join(chosen)}))", fields)
+    reading = type_checked(f"if(_top IS NULL, NULL, struct({', '.join(chosen)}))", fields)
     return with_computed(parsed, "_reading", reading).selectExpr(
         *documents.columns,
         "doc_id AS _id",

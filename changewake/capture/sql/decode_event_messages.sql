@@ -15,5 +15,5 @@ SELECT partition_id, log_offset,
         "metadata_session_duration_minutes": "INTEGER", "metadata_first_visit": "VARCHAR"}')),
     __op, __ts_ms,
     sent ->> '__deleted' AS __deleted
-FROM judged_messages
+FROM checked_messages
 WHERE feed = 'events' AND verdict = 'decoded'

@@ -6,5 +6,5 @@ SELECT partition_id, log_offset, user_id,
     __op, __ts_ms,
     CAST(sent ->> '__source_ts_ms' AS BIGINT) AS __source_ts_ms,
     sent ->> '__deleted' AS __deleted
-FROM judged_messages
+FROM checked_messages
 WHERE feed = 'users' AND verdict = 'decoded'

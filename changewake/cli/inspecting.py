@@ -117,7 +117,9 @@ def sizes(warehouse: Warehouse) -> None:
 
 
 @commands.add(
-    FEED, TOPIC, argument("--max-lag", "allowed waiting messages", type=int, default=MAX_LAG_MESSAGES)
+    FEED,
+    TOPIC,
+    argument("--max-lag", "allowed waiting messages", type=int, default=MAX_LAG_MESSAGES),
 )
 def lag(warehouse: Warehouse, feed: str, topic: str, max_lag: int) -> None:
     """Measure how far ingest is behind a topic, and fail if that is too far."""

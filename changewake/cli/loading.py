@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from changewake.cli.commands import FEED, TOPIC, Commands, argument
 from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.layers.silver import users_all
-from changewake.plans import end_to_end, loads, replication, user_edits
+from changewake.plans import dead_letters, end_to_end, loads, replication, user_edits
 from changewake.schemas import ENVELOPE, FEEDS
 from changewake.sources import jdbc
 from changewake.sources.inputs import read_files, stream_files
@@ -27,7 +27,7 @@ STREAMING = (
     argument("--checkpoint", "where the stream keeps its progress (default: in the warehouse)"),
     argument("--interval", "keep running, with a batch every so often, such as '30 seconds'"),
 )
-TAKEN_AT = argument("taken_at", "when the source was read, as ISO text", type=datetime.fromisoformat)
+TAKEN_AT = argument("taken_at", "when the source was read", type=datetime.fromisoformat)
 USER_DUMP = argument("source", "a Parquet dump of the user table")
 BOTH_TOPICS = (argument("users", "the user topic"), argument("events", "the event topic"))
 
@@ -62,7 +62,10 @@ def publish(
 
 
 @commands.add(
-    FEED, TOPIC, argument("--max-lag", "alert above this many waiting messages", type=int), *STREAMING
+    FEED,
+    TOPIC,
+    argument("--max-lag", "alert above this many waiting messages", type=int),
+    *STREAMING,
 )
 def ingest(warehouse: Warehouse, feed: str, topic: str, max_lag: int | None, **how) -> None:
     """Carry a topic through bronze into silver."""
@@ -82,6 +85,12 @@ def load(warehouse: Warehouse, feed: str, path: str) -> None:
         loads.load_events(warehouse, read_files(warehouse.spark, path, "event_changes"), batch)
 
 
+@commands.add(FEED)
+def replay(warehouse: Warehouse, feed: str) -> None:
+    """Repair the dead letters that only misspell a number, and load them."""
+    print(f"{dead_letters.replay(warehouse, FEEDS[feed]).count()} messages replayed")
+
+
 @commands.add(USER_DUMP, TAKEN_AT, TOPIC)
 def snapshot_users(warehouse: Warehouse, source: str, taken_at: datetime, topic: str) -> None:
     """Publish every existing user, unless that has been done before."""
@@ -123,7 +132,7 @@ def resnapshot_users(
 
 
 @commands.add(
-    argument("table", "what to keep current", choices=["activity", "lifetime", "enriched", "sessions"]),
+    argument("table", "which one", choices=["activity", "lifetime", "enriched", "sessions"]),
     TOPIC,
     *STREAMING,
 )

@@ -39,7 +39,7 @@ def catch_up(warehouse: Warehouse, first: date, last: date) -> None:
 
 
 @commands.add(
-    AS_OF, argument("--lookback", "days before it to redo", type=int, default=RECOVERY_LOOKBACK_DAYS)
+    AS_OF, argument("--lookback", "earlier days to redo", type=int, default=RECOVERY_LOOKBACK_DAYS)
 )
 def recover(warehouse: Warehouse, as_of: date, lookback: int) -> None:
     """Recompute the trailing days after an outage."""

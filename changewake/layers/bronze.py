@@ -42,7 +42,8 @@ def stamp_audit(
     rows: DataFrame, at: datetime | None = None, column: str = "_computed_at"
 ) -> DataFrame:
     """Add the time of the run, by default now, and the same in milliseconds as ``_version``."""
-    return rows.selectExpr("*", f"{_clock(at)} AS {column}", f"unix_millis({_clock(at)}) AS _version")
+    clock = _clock(at)
+    return rows.selectExpr("*", f"{clock} AS {column}", f"unix_millis({clock}) AS _version")
 
 
 def pack_metadata(changes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ class Forecast(NamedTuple):
 
 @dataclass(frozen=True)
 class Horizon:
-    """Learn from the days from ``history_start`` on to predict the month that starts on ``month``."""
+    """The days from ``history_start`` on are used to predict the month starting on ``month``."""
 
     history_start: date
     month: date
@@ -38,7 +38,7 @@ class Horizon:
         return slice_dates(events, "event_date", self.month, month_end(self.month))
 
     def past_and_future(self, events: DataFrame) -> DataFrame:
-        """The rows that learning and judging need together."""
+        """The rows that learning and testing need together."""
         return slice_dates(events, "event_date", self.history_start, month_end(self.month))
 
     def one_month_earlier(self) -> Horizon:

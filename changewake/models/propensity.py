@@ -56,11 +56,11 @@ def prediction_quality(scored: DataFrame) -> dict[str, float | None]:
         squared_error += hits * (1 - probability) ** 2 + misses * probability**2
         positives += hits
         negatives += misses
-    users = positives + negatives
+    users, pairs = positives + negatives, positives * negatives
     return {
         "users": users,
         "positives": positives,
-        "area_under_roc": ordered_pairs / positives / negatives if positives and negatives else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
         "brier_score": squared_error / users if users else None,
     }
 
@@ -113,7 +113,7 @@ def _learn(examples: DataFrame) -> str:
         users, positives = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
         if positives in (0, users):
             return f"{(positives + 1) / (users + 2)}D"
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-        model = LogisticRegression(regParam=_PENALTY).fit(vectors)
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        model = LogisticRegression(regParam=_PENALTY).fit(assembler.transform(labelled))
     terms = (f"{weight}D * {name}" for name, weight in zip(FEATURES, model.coefficients.toArray()))
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"

@@ -1,4 +1,4 @@
-"""Ready-made model runs over a landing folder: learn from January and February, judge on March."""
+"""Ready-made model runs over a landing folder: learn from January and February, test on March."""
 
 from __future__ import annotations
 

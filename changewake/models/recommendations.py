@@ -33,7 +33,7 @@ _PAGE_SIZE = 16
 def recommend_products(
     events: DataFrame, horizon: Horizon, k: int = 10, tastes: int = TASTES, passes: int = PASSES
 ) -> Forecast:
-    """``k`` products new to each user, judged on the predicted month against plain popularity."""
+    """``k`` products new to each user, tested on the predicted month against plain popularity."""
     spark = events.sparkSession
     known = materialize(interactions(horizon.past(events)))
     products = materialize(product_tastes(known, tastes, passes))
@@ -120,6 +120,7 @@ def _candidates(known: DataFrame, products: DataFrame, k: int) -> DataFrame:
     charts = with_row_number(in_tastes, ["taste"], ["product_id"], "-users", "place").selectExpr(
         "product_id", "users", "place", f"struct(taste, (place - 1) div {_PAGE_SIZE} AS n) AS page"
     )
+    # One row per taste, so this is safe to broadcast.
     audiences = in_tastes.groupBy("taste").agg(F.expr("sum(users) AS audience"))
     browsed = (
         salted_join(known, in_tastes, ["product_id"], ["user_id"])

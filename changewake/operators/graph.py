@@ -1,30 +1,36 @@
-"""Iterative graph operators. Every step is checkpointed, so a lost executor costs one step."""
+"""Iterative graph operators. Their progress is kept in shared storage, not on the executors."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewake.operators.skew import hot_keys, salted_join
-from changewake.session import checkpoint, materialize
+from changewake.operators import skew
+from changewake.operators.skew import hot_keys, is_hot, salted_join
+from changewake.session import concurrently, materialize
+
+_STEPS_PER_CHECKPOINT = 5
+_POOL = "X''"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(source, target)`` with its ``component``.
 
-    In each pass every node joins the neighbour, or itself, with the lowest hash, and the edges are
-    contracted accordingly. The graph shrinks by a constant factor whatever its shape, so even a
-    long chain needs a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The label is the id of some node in the component.
+    In each pass every node joins whichever of itself and its neighbours comes first in a shuffled
+    order, and the edges are contracted accordingly. The graph shrinks by a constant factor whatever
+    its shape, so even a long chain needs a logarithmic number of passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). The label is some node of the component.
     """
     passes: list[tuple[DataFrame, list[int]]] = []
     edges = materialize(edges.select("source", "target"))
-    while not passes or not edges.isEmpty():
+    while (edge_count := edges.count()) or not passes:
         neighbours = edges.selectExpr(
             "stack(2, source, target, target, source) AS (node, neighbour)"
         )
-        hubs = hot_keys(neighbours, "node")
-        leaders = materialize(_choose_leaders(neighbours, seed=len(passes)))
+        hubs = hot_keys(neighbours, "node") if edge_count >= skew.MIN_HOT_ROWS else []
+        leaders = materialize(_choose_leaders(neighbours, hubs, seed=len(passes)))
         edges = materialize(_contract(edges, leaders, hubs))
         passes.append((leaders, hubs))
 
@@ -40,46 +46,68 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """The ``score`` of each distinct ``node`` under the links ``(source, target, weight)``.
+    """The ``score`` of each distinct text ``node`` under the links ``(source, target, weight)``.
 
-    A node without links shares its score equally among all nodes. Since scores sum to 1, that
-    share and the random jump together are simply whatever the links did not carry.
+    The random jump and the score of nodes without links are owed to all nodes equally. They go to
+    one extra node, the pool, whose own links are the average of everyone's. An iteration is then
+    one join and one sum, with no total to compute in between, and the pool is paid out at the end.
     """
-    links = materialize(links)
-    hubs = hot_keys(links, "source")
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighted = salted_join(links, totals, ["source"], ["target"], hot=hubs)
-    # An empty link to itself keeps a node in the result even if nothing points at it.
-    shares = materialize(
-        weighted.selectExpr("source", "target", "weight / total AS share").union(
-            nodes.selectExpr("node", "node", "0D")
+    spark = nodes.sparkSession
+    nodes = nodes.selectExpr("node", f"{_short_id('node')} AS source")
+    nodes, links = concurrently(spark, partial(materialize, nodes), partial(materialize, links))
+    node_count = max(nodes.count(), 1)
+    moves = materialize(_moves(nodes, links, node_count, damping))
+    hubs = hot_keys(moves, "source")
+
+    held = spark.sql(f"SELECT {_POOL} AS source, 1D AS held")
+    for step in range(1, iterations + 1):
+        held = (
+            salted_join(moves, held, ["source"], ["target"], hot=hubs)
+            .groupBy(F.expr("target AS source"))
+            .agg(F.expr("sum(share * held) AS held"))
         )
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            held = materialize(held)
+
+    pooled = held.where(f"source = {_POOL}").select("held").scalar()
+    score = F.coalesce("held", F.lit(0)) + pooled / node_count
+    return nodes.join(held, "source", "left").select("node", score.alias("score"))
+
+
+def _short_id(name: str) -> str:
+    """A node's name can be kilobytes long, so the iterations carry a 128-bit digest instead."""
+    return f"unhex(md5({name}))"
+
+
+def _moves(nodes: DataFrame, links: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node, and the pool, passes on to each ``target``."""
+    links = links.selectExpr(
+        f"{_short_id('source')} AS source", f"{_short_id('target')} AS target", "weight"
     )
-    received = shares.where("share = 0").selectExpr("target AS node", "share AS received")
-    node_count = max(received.count(), 1)
-
-    scores = received.selectExpr("node", f"1 / {node_count} AS score")
-    for _ in range(iterations):
-        senders = scores.withColumnRenamed("node", "source")
-        received = checkpoint(
-            salted_join(shares, senders, ["source"], ["target"], hot=hubs)
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"{damping}D * sum(share * score) AS received"))
-        )
-        carried = received.selectExpr("sum(received)").scalar()
-        scores = received.select(
-            "node", (F.col("received") + (1 - carried) / node_count).alias("score")
-        )
-    return scores
+    totals = links.groupBy("source").agg(F.expr("sum(weight) AS total"))
+    followed = salted_join(links, totals, ["source"], ["target"]).selectExpr(
+        "source", "target", f"{damping}D * weight / total AS share"
+    )
+    pooled = nodes.join(totals, "source", "left").selectExpr(
+        "source", f"{_POOL} AS target", f"if(total IS NULL, 1, 1 - {damping}D) AS share"
+    )
+    of_nodes = followed.unionByName(pooled)
+    of_pool = of_nodes.groupBy("target").agg(
+        F.expr(f"{_POOL} AS source"), F.expr(f"sum(share) / {node_count} AS share")
+    )
+    return of_nodes.unionByName(of_pool)
+
 
+def _choose_leaders(neighbours: DataFrame, hubs: list[int], seed: int) -> DataFrame:
+    def place(node: str) -> str:
+        """Hubs come first, so a large star collapses in one pass."""
+        return f"if({is_hot(node, hubs)}, -1, 1) * shiftrightunsigned(xxhash64({node}, {seed}), 1)"
 
-def _choose_leaders(neighbours: DataFrame, seed: int) -> DataFrame:
     best = neighbours.groupBy("node").agg(
-        F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS neighbour")
+        F.expr(f"min_by(neighbour, {place('neighbour')}) AS neighbour")
     )
     return best.selectExpr(
-        "node",
-        f"if(xxhash64(neighbour, {seed}) < xxhash64(node, {seed}), neighbour, node) AS leader",
+        "node", f"if({place('neighbour')} < {place('node')}, neighbour, node) AS leader"
     )
 
 

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Fewer rows than this are no burden to a task, whatever share of the data they are.
+MIN_HOT_ROWS = 5_000
+
 # Bounds on the number of shares into which rows are divided, and so on the number of hot keys.
 _FEWEST_SHARES = 64
 _MOST_SHARES = 2048
 
+# Sketches are merged in this many groups first, so no task receives those of all others.
+_MERGE_GROUPS = 128
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the values of ``key`` that hold more rows than one shuffle task's fair share.
 
-    One pass with a sketch of fixed size finds them, and by that definition there are few.
+def frequent_values(
+    rows: DataFrame, value: str, share: float, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``value`` that holds at least ``share`` of its group, with ``estimate`` and ``total``.
+
+    It takes one pass with a sketch of fixed size, and no row is shuffled. An estimate is off by
+    less than a third of the share.
     """
-    shares = _shares(rows)
-    top, total = rows.agg(
-        F.expr(f"approx_top_k(xxhash64({key}), {shares}, {6 * shares})"), F.expr("count(*)")
-    ).first()
-    return [item for item, count in top if count * shares >= total]
+    most = math.ceil(1 / share)
+    tracked = 12 * most
+    partial_sketches = rows.groupBy(*by, F.expr(f"spark_partition_id() % {_MERGE_GROUPS}")).agg(
+        F.expr(f"approx_top_k_accumulate({value}, {tracked}) AS sketch"),
+        F.expr("count(*) AS total"),
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * most}) AS top"
+    # The constant key makes empty input give no group, instead of a group without a sketch.
+    return (
+        partial_sketches.groupBy(*by, F.lit(True))
+        .agg(F.expr(merged), F.expr("sum(total) AS total"))
+        .selectExpr(*by, "inline(top) AS (value, estimate)", "total")
+        .where(f"estimate >= {share}D * total")
+    )
+
+
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """Hashes of the few values of ``key`` that hold more rows than a shuffle task's fair share."""
+    frequent = frequent_values(rows, f"xxhash64({key})", 1 / _shares(rows))
+    return [row.value for row in frequent.collect() if row.estimate >= MIN_HOT_ROWS]
 
 
 def is_hot(key: str, hot: Sequence[int]) -> str:

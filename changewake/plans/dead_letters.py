@@ -4,14 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from changewake.capture.messages import decode_changes, split_dead_letters
-from changewake.schemas import POSITION, Feed
+from changewake.capture.messages import decode_changes, repair_numbers, split_dead_letters
+from changewake.plans.loads import load_events, load_users
+from changewake.schemas import POSITION, USERS, Feed
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import DEAD_LETTERS
+from changewake.warehouse.tables import DEAD_LETTERS, REPAIRED_LETTERS, SILVER_EVENTS, SILVER_USERS
 
 
 def quarantine(warehouse: Warehouse, messages: DataFrame, feed: Feed) -> None:
     """Add the broken messages to the feed's dead letters, except those that are already there."""
     table = warehouse[DEAD_LETTERS[feed.name]]
-    _, broken = split_dead_letters(decode_changes(messages, feed.fields), feed)
+    _, broken = split_dead_letters(decode_changes(messages, feed.numeric_fields), feed)
     table.append(broken.join(table.read(), list(POSITION), "left_anti"))
+
+
+def replay(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Repair the dead letters that only misspell a number, and carry them into bronze and silver.
+
+    They keep their place in the topic, so a repaired old change never overwrites a newer one. The
+    repairs are stored first and loaded from there, so each is replayed once even across a stop.
+    Returns the repairs of this run.
+    """
+    repairs = warehouse[REPAIRED_LETTERS]
+    last_table, load = (SILVER_USERS, load_users) if feed == USERS else (SILVER_EVENTS, load_events)
+    batch = warehouse[last_table].latest_commit().next_batch(f"replay-{feed.name}")
+
+    waiting = warehouse[DEAD_LETTERS[feed.name]].read()
+    untried = waiting.join(repairs.read([feed.name]), list(POSITION), "left_anti")
+    repaired = repair_numbers(untried, feed).selectExpr("*", f"'{feed.name}' AS feed")
+    stored = repairs.append(repaired, batch)
+    load(warehouse, decode_changes(stored, feed.fields), batch)
+    return stored

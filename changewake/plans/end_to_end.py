@@ -4,16 +4,30 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from changewake.plans.gold_refresh import GoldRefresh
 from changewake.quality.monitoring import Layers, layer_counts
+from changewake.schemas import EVENTS, USERS
 from changewake.sources.topics import Topic
 from changewake.streaming.ingest import stream_events, stream_users
+from changewake.streaming.publish import publish_event_changes, publish_user_changes
 from changewake.streaming.runner import await_all
 from changewake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def envelopes_to_gold(warehouse: Warehouse, captured: DataFrame) -> dict[str, int]:
+    """Like `topics_to_gold`, but from a stream of captured envelopes and without a broker."""
+    users, events = warehouse.topic_for(USERS), warehouse.topic_for(EVENTS)
+    await_all(
+        publish_user_changes(captured, users, warehouse),
+        publish_event_changes(captured, events, warehouse),
+    )
+    return topics_to_gold(warehouse, users, events)
+
+
 def topics_to_gold(warehouse: Warehouse, users: Topic, events: Topic) -> dict[str, int]:
     """Set up the warehouse, drain both topics into silver, and bring gold up to date.
 

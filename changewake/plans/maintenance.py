@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -33,28 +34,31 @@ def compact(table: Table, partitions: Iterable | None = None) -> bool:
     failure is logged and reported as ``False``; the table then stays exactly as it was.
     """
     spec = table.spec
-    try:
+    with _only_warning(table):
         base = table.latest_commit()
-        due = table.uncompacted(partitions, base)
-        if not due:
-            return True
-        if spec.keys_span_partitions:
-            due = list(base.loads)
-        rows = table.read(due, base)
-        table.replace(latest_by_key(rows, spec.key, spec.version) if spec.key else rows, due, base)
-    except Exception:
-        log.warning("Could not compact %s; it is unchanged", spec.name, exc_info=True)
-        return False
-    return True
+        if due := table.uncompacted(partitions, base):
+            due = list(base.loads) if spec.keys_span_partitions else due
+            rows = table.read(due, base)
+            kept = latest_by_key(rows, spec.key, spec.version) if spec.key else rows
+            table.replace(kept, due, base)
+        return True
+    return False
 
 
 def compact_if_fragmented(table: Table, max_loads: int = MAX_LOADS_PER_PARTITION) -> None:
-    """Compact the partitions that many small writes have made slow to read."""
+    """For a table that a stream reads in every batch: compact the partitions with many loads."""
     loads = table.latest_commit().loads
     if fragmented := [partition for partition in loads if len(loads[partition]) > max_loads]:
         compact(table, fragmented)
 
 
+def merge_small_loads(*tables: Table, max_loads: int = MAX_LOADS_PER_PARTITION) -> None:
+    """For tables that a stream only appends to: keep the number of their files in check."""
+    for table in tables:
+        with _only_warning(table):
+            table.merge_appends(max_loads)
+
+
 def compact_gold_months(warehouse: Warehouse, months: Iterable[date]) -> bool:
     """Compact whole months of the activity table, each given by any of its days."""
     starts = {month.replace(day=1) for month in months}
@@ -120,6 +124,14 @@ def expire_layers(warehouse: Warehouse, as_of: date) -> DataFrame:
     return stack(concurrently(warehouse.spark, *jobs))
 
 
+@contextmanager
+def _only_warning(table: Table) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        log.warning("Could not compact %s; it is unchanged", table.spec.name, exc_info=True)
+
+
 def _has_expired(day: str, retention: Retention, as_of: date) -> str:
     return f"({day} + INTERVAL {retention.period} <= {date_literal(as_of)})"
 
@@ -128,7 +140,8 @@ def _old_partitions(table: Table, partitions: list[str], as_of: date) -> list[st
     """Those of the day or ``YYYYMM`` partitions whose first day has expired."""
     if not partitions:
         return []
-    first_day = "if(contains(name, '-'), date(name), make_date(int(name) div 100, int(name) % 100, 1))"
+    month_start = "make_date(int(name) div 100, int(name) % 100, 1)"
+    first_day = f"if(contains(name, '-'), date(name), {month_start})"
     names = ", ".join(f"('{name}')" for name in partitions)
     listed = table.spark.sql(f"SELECT name FROM VALUES {names} AS stored(name)")
     old = listed.where(_has_expired(first_day, table.spec.retention, as_of))

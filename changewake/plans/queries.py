@@ -29,7 +29,7 @@ from changewake.quality import monitoring
 from changewake.schemas import COMPUTATION, EVENTS, POSITION, SOURCE_USER, USERS
 from changewake.session import concurrently, scratch_folder
 from changewake.sources.export import read_export
-from changewake.sources.inputs import read_input
+from changewake.sources.inputs import read_input, stream_input
 from changewake.warehouse import Warehouse, tables
 
 _JANUARY = (date(2024, 1, 1), date(2024, 1, 31))
@@ -216,6 +216,13 @@ def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_activity(warehouse)
 
 
+def envelopes_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the captured envelopes over both topics and all layers to validated daily activity."""
+    warehouse = Warehouse.scratch(spark)
+    end_to_end.envelopes_to_gold(warehouse, stream_input(spark, data_dir, "change_envelopes"))
+    return _current_activity(warehouse)
+
+
 def user_resnapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the users updated since 1 April again; return the repaired state."""
     warehouse = Warehouse.scratch(spark)

@@ -4,4 +4,5 @@ WITH stale AS (
 )
 SELECT * FROM fresh_activity SEMI JOIN stale USING (activity_date)
 UNION ALL
-SELECT * EXCLUDE (_computed_at, _version) FROM current_activity ANTI JOIN stale USING (activity_date)
+SELECT * EXCLUDE (_computed_at, _version) FROM current_activity
+ANTI JOIN stale USING (activity_date)

@@ -3,7 +3,7 @@ WITH counted AS (
     WHERE edit_kind = 'update'
     QUALIFY edit_id = max(edit_id) OVER (PARTITION BY user_id)
 ),
-judged AS (
+checked AS (
     SELECT *, coalesce(
         length(full_name) > 255 OR length(email) > 255
             OR EXISTS (SELECT * FROM source_users AS owner
@@ -20,4 +20,4 @@ SELECT user_id,
         AS updated_at,
     CASE is_rejected WHEN true THEN 'rejected' WHEN false THEN 'updated' ELSE 'unchanged' END
         AS outcome
-FROM source_users AS u LEFT JOIN judged AS r USING (user_id)
+FROM source_users AS u LEFT JOIN checked AS r USING (user_id)

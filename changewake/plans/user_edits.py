@@ -39,7 +39,7 @@ def upsert_by_email(warehouse: Warehouse, edits: DataFrame, at: datetime) -> Non
     table = warehouse[SOURCE_USERS]
     base = table.latest_commit()
     users = table.read(as_of=base).selectExpr(*SOURCE_USER)
-    with cached(_judge_upserts(edits)) as requests:
+    with cached(_check_upserts(edits)) as requests:
         _store_rejected(warehouse, requests, at)
         registrations = requests.where("reason IS NULL").selectExpr(
             "cast(NULL AS bigint) AS user_id",
@@ -57,7 +57,7 @@ def update_users(warehouse: Warehouse, edits: DataFrame, at: datetime) -> None:
     table = warehouse[SOURCE_USERS]
     base = table.latest_commit()
     users = table.read(as_of=base).selectExpr(*SOURCE_USER)
-    with cached(_judge_updates(edits, users)) as requests:
+    with cached(_check_updates(edits, users)) as requests:
         _store_rejected(warehouse, requests, at)
         wanted = requests.selectExpr(
             "user_id",
@@ -91,7 +91,7 @@ def delete_users(
     table.replace(_unchanged(remaining), base=base)
 
 
-def _judge_upserts(edits: DataFrame) -> DataFrame:
+def _check_upserts(edits: DataFrame) -> DataFrame:
     """Upsert requests with the ``reason`` to refuse them. A repeated email is ambiguous."""
     requests = _with_rivalry(edits.where("edit_kind = 'upsert'"))
     return requests.selectExpr(
@@ -102,7 +102,7 @@ def _judge_upserts(edits: DataFrame) -> DataFrame:
     )
 
 
-def _judge_updates(edits: DataFrame, users: DataFrame) -> DataFrame:
+def _check_updates(edits: DataFrame, users: DataFrame) -> DataFrame:
     """The last update request of each known user, with the ``reason`` to refuse it."""
     last_requests = latest_by_key(edits.where("edit_kind = 'update'"), ["user_id"], ["edit_id"])
     requests = _with_rivalry(last_requests.join(users, "user_id", "left_semi"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.operators.shaping import stack
+from changewake.operators.skew import frequent_values
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KiB.
 _HLL_BITS = 14
@@ -13,9 +14,6 @@ _HLL_BITS = 14
 # A reported percentile is at most one part in this many away from its exact rank.
 _RANK_ACCURACY = 2000
 
-# Frequency sketches are merged in this many groups first, so no task receives all of them.
-_MERGE_GROUPS = 32
-
 
 def distinct_sketch(column: str) -> str:
     """An aggregate: a mergeable summary of the column's distinct values."""
@@ -81,25 +79,10 @@ def frequent_keys(events: DataFrame, share: float = 0.002) -> DataFrame:
 
     No such key is missed, and none below half that share is listed.
     """
-    # The sketch errs by less than 3.5 / tracked of the total, here under a quarter of the share.
-    tracked = round(16 / share)
-    most_listed = round(2 / share)
     keys = """
         stack(3, 'user', cast(user_id AS string), 'product', product_id, 'page', page)
             AS (key_kind, key_value)"""
-    partial_sketches = (
-        events.selectExpr(keys, f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
-        .where("key_value != ''")
-        .groupBy("key_kind", "merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"),
-            F.expr("count(*) AS events"),
-        )
-    )
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_listed})"
-    return (
-        partial_sketches.groupBy("key_kind")
-        .agg(F.expr(f"{merged} AS top"), F.expr("sum(events) AS total_events"))
-        .selectExpr("key_kind", "inline(top) AS (key_value, estimated_events)", "total_events")
-        .where(f"estimated_events >= {0.75 * share} * total_events")
+    named = events.selectExpr(keys).where("key_value != ''")
+    return frequent_values(named, "key_value", 0.75 * share, by=["key_kind"]).toDF(
+        "key_kind", "key_value", "estimated_events", "total_events"
     )

@@ -20,10 +20,9 @@ def broken_message_budget(
     budget: int = BROKEN_MESSAGE_BUDGET,
 ) -> DataFrame:
     """The broken messages in each block of each partition, against the consumer's allowance."""
-    numbers = {name: kind for name, kind in feed.fields.items() if kind != "string"}
     block = f"(log_offset - pmod(log_offset, {block_size})) div {block_size} AS block_number"
     return (
-        decode_changes(messages, numbers)
+        decode_changes(messages, feed.numeric_fields)
         .groupBy("partition_id", F.expr(block))
         .agg(
             F.expr("count(*) AS message_count"),

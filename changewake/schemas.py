@@ -130,6 +130,11 @@ class Feed:
     fields: Columns
     delete_marks: tuple[str, ...]
 
+    @property
+    def numeric_fields(self) -> Columns:
+        """The only fields that can make a well-formed message broken."""
+        return {name: kind for name, kind in self.fields.items() if kind != "string"}
+
 
 USERS = Feed("users", "postgres.public.users", "dlq.postgres.users", USER_FIELDS, ("true",))
 EVENTS = Feed("events", "mongo.commerce.events", "dlq.mongo.events", EVENT_FIELDS, ("true", "1"))

@@ -102,7 +102,7 @@ topic_messages AS (
         FROM event_messages
     )
 ),
-judged_messages AS (
+checked_messages AS (
     SELECT *,
         CASE WHEN coalesce(msg_value, '') = '' THEN 'tombstone'
             WHEN body IS NULL THEN 'not_an_object'
@@ -133,7 +133,7 @@ topic_user_states AS (
         coalesce(sent ->> 'full_name', '') AS full_name,
         coalesce(sent ->> 'email', '') AS email,
         coalesce(CAST(sent ->> '__source_ts_ms' AS BIGINT), __ts_ms, 0) AS _version
-    FROM judged_messages
+    FROM checked_messages
     WHERE feed = 'users' AND user_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY user_id ORDER BY _version DESC, log_offset DESC, partition_id DESC) = 1
@@ -143,6 +143,6 @@ topic_events AS (
         coalesce(sent ->> 'event_type', 'unknown') AS kind,
         CAST(epoch_ms(coalesce(CAST(sent ->> 'event_timestamp' AS BIGINT), 0)) AS TIMESTAMPTZ)
             AS happened_at
-    FROM judged_messages
+    FROM checked_messages
     WHERE feed = 'events' AND user_id IS NOT NULL AND is_deleted = 0
 )

@@ -32,6 +32,9 @@ LOAD_COLUMN = "load_id"
 WHOLE_TABLE = ""
 """The name of the only partition of an unpartitioned table."""
 
+Loads = dict[str, list[str]]
+"""Partitions, each with the loads that have files in it, oldest first."""
+
 _APPENDED = "append"
 _REWRITTEN = "rewrite"
 
@@ -86,15 +89,19 @@ class Commit:
     """The table at one moment: the loads in each partition, and what its writers noted."""
 
     number: int = 0
-    loads: dict[str, list[str]] = field(default_factory=dict)
+    loads: Loads = field(default_factory=dict)
     streams: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     lease: dict[str, Any] | None = None
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether this batch of a stream is already part of the table."""
-        last = self.streams.get(batch.stream_id) if batch else None
-        return last is not None and last["batch"] >= batch.number
+        return batch is not None and batch.number < self.next_batch(batch.stream_id).number
+
+    def next_batch(self, stream_id: str) -> Batch:
+        """The first batch of a stream that the table does not have yet."""
+        last = self.streams.get(stream_id)
+        return Batch(stream_id, last["batch"] + 1 if last else 0)
 
 
 class Table:
@@ -150,9 +157,10 @@ class Table:
         self, partitions: Iterable | None = None, as_of: Commit | None = None
     ) -> list[str]:
         """The partitions that are spread over several loads or may hold superseded rows."""
+        chosen = _select((as_of or self.latest_commit()).loads, partitions)
         return [
-            partition
-            for partition, loads in _select((as_of or self.latest_commit()).loads, partitions).items()
+            name
+            for name, loads in chosen.items()
             if len(loads) > 1 or (self.spec.key and loads[0].startswith(_APPENDED))
         ]
 
@@ -163,7 +171,9 @@ class Table:
 
     def replaced_folders(self) -> list[str]:
         """Data folders that are not part of the table: replaced, expired, failed or unfinished."""
-        live = set(self._folders(self.latest_commit().loads))
+        commit = self.latest_commit()
+        needed = (commit.loads, *(stream["loads"] for stream in commit.streams.values()))
+        live = {folder for loads in needed for folder in self._folders(loads)}
         names = self._folder.names(f"data/{LOAD_COLUMN}=*")
         written = (self._folders(self._written(name.partition("=")[2])) for name in names)
         return [folder for folders in written for folder in folders if folder not in live]
@@ -200,19 +210,20 @@ class Table:
         replaced = {*base.loads, *written} if partitions is None else set(map(str, partitions))
         if stray := sorted(written.keys() - replaced):
             raise ValueError(f"Rows for {self.spec.name} lie outside the replaced range: {stray}")
+        self._swap(base, {name: base.loads.get(name, []) for name in replaced}, written, batch)
 
-        def swap(commit: Commit) -> None:
-            for partition in replaced:
-                seen = base.loads.get(partition, [])
-                present = commit.loads.pop(partition, [])
-                newer = [load for load in present if load not in seen]
-                if set(seen) - set(present) or any(load.startswith(_REWRITTEN) for load in newer):
-                    raise ConcurrentWriteError(f"Another run rewrote {self.spec.name} {partition}")
-                if newer:
-                    commit.loads[partition] = newer
-            _add(commit, written, batch)
+    def merge_appends(self, limit: int) -> None:
+        """Merge the appended loads of each partition that has gathered more than ``limit``.
 
-        self._commit(swap, batch)
+        Earlier merges are left alone, so however long a stream runs, this rewrites a row only once.
+        """
+        base = self.latest_commit()
+        appended = {
+            name: [load for load in loads if load.startswith(_APPENDED)]
+            for name, loads in base.loads.items()
+        }
+        if due := {name: loads for name, loads in appended.items() if len(loads) > limit}:
+            self._swap(base, due, self._write(self._read_loads(due), _REWRITTEN))
 
     def note(self, **notes: Any) -> None:
         """Keep small values, such as a job's high-water mark, with the table."""
@@ -236,7 +247,7 @@ class Table:
                 self._commit(lambda commit: setattr(commit, "lease", None))
             self._lease_token = None
 
-    def _write(self, rows: DataFrame, kind: str, gather: bool = True) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, kind: str, gather: bool = True) -> Loads:
         spec = self.spec
         division = [spec.partition] if spec.partition else []
         derived = {spec.partition: spec.partition_from} if spec.partition_from else {}
@@ -255,12 +266,25 @@ class Table:
         writer.parquet(f"{self.data_location}/{LOAD_COLUMN}={load}")
         return self._written(load)
 
-    def _written(self, load: str) -> dict[str, list[str]]:
+    def _written(self, load: str) -> Loads:
         if self.spec.partition is None:
             return {WHOLE_TABLE: [load]}
         names = self._folder.names(f"data/{LOAD_COLUMN}={load}/{self.spec.partition}=*")
         return {name.partition("=")[2]: [load] for name in names}
 
+    def _swap(self, base: Commit, old: Loads, new: Loads, batch: Batch | None = None) -> None:
+        def swap(commit: Commit) -> None:
+            for name, loads in old.items():
+                seen, present = base.loads.get(name, []), commit.loads.pop(name, [])
+                added = present[len(seen) :]
+                if present[: len(seen)] != seen or any(n.startswith(_REWRITTEN) for n in added):
+                    raise ConcurrentWriteError(f"Another run rewrote {self.spec.name} {name}")
+                if kept := [load for load in present if load not in loads]:
+                    commit.loads[name] = kept
+            _add(commit, new, batch)
+
+        self._commit(swap, batch)
+
     def _commit(
         self,
         change: Callable[[Commit], None],
@@ -286,10 +310,10 @@ class Table:
         elif lease is not None and lease["run_id"] != claimant and lease["until"] > time.time():
             raise ConcurrentWriteError(f"Run {lease['run_id']} is writing {self.spec.name}")
 
-    def _folders(self, loads: Mapping[str, list[str]]) -> list[str]:
+    def _folders(self, loads: Loads) -> list[str]:
         return [self.folder_of(load, name) for name, ids in loads.items() for load in ids]
 
-    def _read_loads(self, loads: Mapping[str, list[str]]) -> DataFrame:
+    def _read_loads(self, loads: Loads) -> DataFrame:
         if not loads:
             return no_rows(self.spark, self.spec.columns)
         reader = self.spark.read.schema(ddl({**self.spec.columns, LOAD_COLUMN: "string"}))
@@ -301,13 +325,13 @@ def _commit_file(number: int) -> str:
     return f"commits/{number:012d}.json"
 
 
-def _select(loads: dict[str, list[str]], partitions: Iterable | None) -> dict[str, list[str]]:
+def _select(loads: Loads, partitions: Iterable | None) -> Loads:
     if partitions is None:
         return loads
     return {name: loads[name] for name in map(str, partitions) if name in loads}
 
 
-def _add(commit: Commit, written: dict[str, list[str]], batch: Batch | None) -> None:
+def _add(commit: Commit, written: Loads, batch: Batch | None) -> None:
     for partition, loads in written.items():
         commit.loads.setdefault(partition, []).extend(loads)
     if batch is not None:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewake.layers.gold import USER_ATTRIBUTES, USER_CONTEXT
 from changewake.operators.skew import salted_join
+from changewake.plans.maintenance import merge_small_loads
 from changewake.schemas import POSITION
 from changewake.sources.table import Batch
 from changewake.streaming import runner
@@ -33,6 +34,7 @@ def stream_event_enrichment(
 
     def store(arrived: DataFrame, batch: Batch) -> None:
         warehouse[ENRICHED_EVENTS].append(enrich_events(arrived, user_states()), batch)
+        merge_small_loads(warehouse[ENRICHED_EVENTS])
 
     kept = [name for name in events.columns if name in ENRICHED_EVENTS.columns]
     return runner.start(

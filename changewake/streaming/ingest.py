@@ -15,15 +15,15 @@ from changewake.layers.bronze import bronze_users
 from changewake.layers.silver import event_facts, silver_users
 from changewake.operators.keyed import latest_by_key
 from changewake.plans.loads import load_events, load_users
-from changewake.plans.maintenance import compact_if_fragmented
+from changewake.plans.maintenance import merge_small_loads
 from changewake.schemas import BROKEN_MESSAGE_BUDGET, EVENTS, USERS, Feed
 from changewake.session import cached, concurrently
 from changewake.sources.table import Batch
 from changewake.sources.topics import Offsets, Topic, beyond
 from changewake.streaming import runner
 from changewake.streaming.lag import LagMonitor
-from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import DEAD_LETTERS, INGEST_LOG, SILVER_USERS
+from changewake.warehouse import Warehouse, tables
+from changewake.warehouse.tables import SILVER_USERS
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def stream_users(
 
     def store(changes: DataFrame, batch: Batch) -> None:
         load_users(warehouse, changes, batch, origin="stream")
-        compact_if_fragmented(warehouse[SILVER_USERS])
+        merge_small_loads(warehouse[tables.BRONZE_USERS], warehouse[SILVER_USERS])
 
     return runner.start(
         beyond(topic.stream(warehouse.spark), after),
@@ -58,9 +58,14 @@ def stream_events(
     monitor: LagMonitor | None = None,
 ) -> StreamingQuery:
     """Append every event change to bronze, and all but the deletes to silver."""
+
+    def store(changes: DataFrame, batch: Batch) -> None:
+        load_events(warehouse, changes, batch)
+        merge_small_loads(warehouse[tables.BRONZE_EVENTS], warehouse[tables.SILVER_EVENTS])
+
     return runner.start(
         topic.stream(warehouse.spark),
-        partial(_ingest_batch, warehouse, EVENTS, partial(load_events, warehouse), monitor),
+        partial(_ingest_batch, warehouse, EVENTS, store, monitor),
         checkpoint or warehouse.checkpoint_of("ingest_events"),
         interval,
     )
@@ -79,7 +84,7 @@ def merge_users(
     def store(changes: DataFrame, batch: Batch) -> None:
         versions = silver_users(bronze_users(changes), origin="stream")
         table.append(latest_by_key(versions, SILVER_USERS.key, SILVER_USERS.version), batch)
-        compact_if_fragmented(table)
+        merge_small_loads(table)
 
     return runner.start(
         topic.stream(warehouse.spark),
@@ -108,21 +113,17 @@ def _ingest_batch(
     """Decode a batch once; store its changes, its dead letters and its entry in the ingest log."""
     if monitor is not None:
         monitor.measure()
+    ingest_log, quarantine = warehouse[tables.INGEST_LOG], warehouse[tables.DEAD_LETTERS[feed.name]]
     with cached(decode_changes(messages, feed.fields)) as decoded:
         changes, dead_letters = split_dead_letters(decoded, feed)
 
         def account() -> None:
-            entry = warehouse[INGEST_LOG].append(_log_entry(decoded, feed, batch), batch).first()
+            entry = ingest_log.append(_log_entry(decoded, feed, batch), batch).first()
             if entry.broken_count:
-                warehouse[DEAD_LETTERS[feed.name]].append(dead_letters, batch)
+                quarantine.append(dead_letters, batch)
             if entry.over_budget:
-                log.warning(
-                    "Batch %d of %s has %d broken messages",
-                    batch.number,
-                    feed.topic,
-                    entry.broken_count,
-                )
-            compact_if_fragmented(warehouse[INGEST_LOG])
+                log.warning("%s: %d broken messages in %s", feed.topic, entry.broken_count, batch)
+            merge_small_loads(ingest_log, quarantine)
 
         concurrently(warehouse.spark, partial(store, changes, batch), account)
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from changewake.plans.maintenance import compact_if_fragmented
+from changewake.plans.maintenance import merge_small_loads
 from changewake.schemas import Feed
 from changewake.sources.topics import Topic, last_offsets
 from changewake.warehouse import Warehouse
@@ -66,5 +66,5 @@ class LagMonitor:
         reading = readings.append(backlog).first()
         if reading.is_alert:
             self.on_alert(reading)
-        compact_if_fragmented(readings)
+        merge_small_loads(readings)
         return reading

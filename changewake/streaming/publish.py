@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewake.capture import envelopes
 from changewake.capture.messages import encode_changes
+from changewake.plans.maintenance import merge_small_loads
 from changewake.schemas import EVENTS, USERS
 from changewake.session import cached, concurrently
 from changewake.sources.table import Batch
@@ -73,3 +74,4 @@ def _publish_batch(
             lambda: topic.publish(messages, f"live-{batch.stream_id}-{batch.number:012d}"),
             lambda: warehouse[UNREADABLE_ENVELOPES].append(unreadable, batch),
         )
+    merge_small_loads(warehouse[UNREADABLE_ENVELOPES])

@@ -94,8 +94,8 @@ def consumer_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     concurrently(spark, users.measure, events.measure)
     in_turn = F.row_number().over(Window.partitionBy("feed").orderBy("measured_at"))
-    readings = warehouse[tables.CONSUMER_LAG].read().withColumn("reading_number", in_turn)
-    return readings.selectExpr("feed", "reading_number", "* EXCEPT (feed, reading_number, measured_at)")
+    readings = warehouse[tables.CONSUMER_LAG].read()
+    return readings.select(in_turn.alias("reading_number"), "*").drop("measured_at")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,5 +5,5 @@ SELECT feed, date_trunc('hour', appended_at) AS hour_start,
     count(*) FILTER (verdict = 'decoded' AND user_id IS NULL) AS keyless_count,
     count(user_id) FILTER (is_deleted = 1) AS delete_count,
     count(user_id) FILTER (is_deleted = 0) AS change_count
-FROM judged_messages
+FROM checked_messages
 GROUP BY ALL

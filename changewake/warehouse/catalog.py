@@ -26,11 +26,12 @@ def qualified_name(spec: TableSpec, prefix: str) -> str:
     return f"{prefix}{spec.namespace}.{spec.name}"
 
 
-def register_table(table: Table, prefix: str) -> None:
-    """Create the table's catalog entry if it is absent, and bring it up to date."""
+def register_table(table: Table, prefix: str, namespace_folder: str) -> None:
+    """Create the table's namespace and catalog entry if absent, and bring the entry up to date."""
     spark, spec = table.spark, table.spec
     name = qualified_name(spec, prefix)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{spec.namespace}")
+    namespace = f"{prefix}{spec.namespace}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {quoted(namespace_folder)}")
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"""

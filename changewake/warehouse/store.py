@@ -9,8 +9,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changewake.schemas import Feed
 from changewake.session import configure, scratch_folder
 from changewake.sources.table import Table, TableSpec
+from changewake.sources.topics import FolderTopic
 from changewake.warehouse import catalog
 from changewake.warehouse.tables import ALL_TABLES, ANALYTICS, CORE_TABLES
 
@@ -43,6 +45,10 @@ class Warehouse:
         """The default checkpoint location of a stream that writes into this warehouse."""
         return f"{self.root}/checkpoints/{stream}"
 
+    def topic_for(self, feed: Feed) -> FolderTopic:
+        """A topic inside the warehouse, for running without a broker."""
+        return FolderTopic(f"{self.root}/topics/{feed.topic}")
+
     def setup(self) -> None:
         """Create the missing namespaces, tables and views. Running it again changes no row.
 
@@ -51,7 +57,7 @@ class Warehouse:
         for spec in ALL_TABLES:
             table = self[spec]
             if spec in CORE_TABLES or table.latest_commit().number:
-                catalog.register_table(table, self.catalog_prefix)
+                catalog.register_table(table, self.catalog_prefix, f"{self.root}/{spec.namespace}")
                 table.after_commit = partial(catalog.sync_partitions, prefix=self.catalog_prefix)
         catalog.register_views(self.spark, self.catalog_prefix)
 

@@ -219,6 +219,13 @@ DEAD_LETTERS = {
     for feed in schemas.FEEDS.values()
 }
 
+REPAIRED_LETTERS = TableSpec(
+    OPERATIONS,
+    "repaired_letters",
+    {"feed": "string"} | schemas.MESSAGE | {"broken_value": "string"},
+    partition="feed",
+)
+
 UNREADABLE_ENVELOPES = TableSpec(
     OPERATIONS, "unreadable_envelopes", schemas.ENVELOPE | {"topic": "string", "reason": "string"}
 )
@@ -304,6 +311,7 @@ ALL_TABLES = (
     EVENT_SNAPSHOT,
     SOURCE_USERS,
     *DEAD_LETTERS.values(),
+    REPAIRED_LETTERS,
     UNREADABLE_ENVELOPES,
     UNREADABLE_DOCUMENTS,
     REJECTED_EDITS,

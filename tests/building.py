@@ -38,7 +38,8 @@ def event(user_id, event_type, at, **fields) -> dict:
         for name, value in fields.items()
     }
     when = millis(at) if isinstance(at, str) else at
-    return {"user_id": user_id, "event_type": event_type, "event_timestamp": when, "__op": "c"} | named
+    body = {"user_id": user_id, "event_type": event_type, "event_timestamp": when, "__op": "c"}
+    return body | named
 
 
 def user(user_id, version, op="u", **fields) -> dict:

@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 
+from changewake.operators import skew
 from changewake.session import build_session
 from changewake.warehouse import Warehouse
 
@@ -41,6 +42,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def small_keys_get_hot(monkeypatch) -> None:
+    """Let hand-sized inputs take the paths that are meant for skewed data."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from changewake.capture import envelopes, queries, snapshots
 from changewake.layers.silver import users_all
 from changewake.plans import replication
+from changewake.plans.queries import envelopes_to_gold
 from changewake.schemas import ENVELOPE, USER_FIELDS, USER_IMAGE
+from changewake.sources.files import Folder
 from changewake.sources.inputs import read_input, stream_files
 from changewake.sources.topics import FolderTopic
 from changewake.streaming.ingest import stream_users
@@ -157,7 +159,8 @@ def test_snapshot_messages_decode_to_the_source_rows(spark, small_data):
 
 def test_a_consumer_gets_the_snapshot_once_and_then_each_live_change(spark, warehouse, tmp_path):
     topic, captured = FolderTopic(str(tmp_path / "topic")), tmp_path / "captured"
-    source = input_frame(spark, "source_users", [{"user_id": n, "full_name": "old"} for n in (1, 2)])
+    existing = [{"user_id": user_id, "full_name": "old"} for user_id in (1, 2)]
+    source = input_frame(spark, "source_users", existing)
 
     def restart_publisher() -> bool:
         taken_at, state = utc("1970-01-01T00:00:01"), str(tmp_path / "snapshot")
@@ -188,6 +191,39 @@ def test_a_consumer_gets_the_snapshot_once_and_then_each_live_change(spark, ware
     assert rows_of(states) == [(1, "new", 0), (2, "old", 1), (3, "hired", 0)]
 
 
+def test_envelopes_reach_gold(spark, tmp_path):
+    def document(capture_seq: int, op: str, user_id: object) -> dict:
+        body = {"user_id": user_id, "event_type": "click", "event_timestamp": {"$date": 86_400_000}}
+        return {
+            "capture_seq": capture_seq,
+            "record_key": '{"id":"k"}',
+            "after_image": json.dumps(body),
+            "op": op,
+            "source_info": {"db": "commerce", "db_collection": "events"},
+        }
+
+    captured = [user_envelope(0, "c", 1, "Pat"), user_envelope(1, "d", 1, "Pat")]
+    captured += [document(2, "c", 1), document(3, "u", 1), document(4, "d", 1)]
+    captured += [document(5, "c", 1.0)]
+    gold = envelopes_to_gold(spark, landing_folder(tmp_path, change_envelopes=captured))
+    columns = ("string(activity_date)", "click_count", "user_full_name", "user_is_active")
+    assert rows_of(gold, *columns) == [("1970-01-02", 2, "Pat", 0)]
+
+
+def test_a_segment_that_was_cut_short_is_never_consumed(spark, warehouse, tmp_path, monkeypatch):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    source = input_frame(spark, "source_users", [{"user_id": 1}])
+    messages = snapshots.snapshot_messages(source, utc("2024-01-01"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "publish", lambda *names: False)
+        topic.publish(messages, "first")
+    await_all(stream_users(topic, warehouse))
+    for _ in range(2):
+        topic.publish(messages, "first")
+    await_all(stream_users(topic, warehouse))
+    assert topic.read(spark).count() == warehouse[SILVER_USERS].read().count() == 1
+
+
 def test_only_the_chosen_value_of_a_document_can_be_mistyped(spark, warehouse):
     texts = {
         "nested": '{"metadata":{"quantity":2},"metadata_quantity":"x","event_id":{"$date":5}}',

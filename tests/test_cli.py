@@ -89,6 +89,7 @@ def test_from_envelopes_to_live_gold(run, warehouse, tmp_path):
         (tables.ENRICHED_EVENTS, "count(*)"),
     ):
         assert rows_of(warehouse[spec].current(), counted) == total
+    assert "replayed" in run("replay", "users")
 
 
 def test_bulk_edits(run, warehouse):

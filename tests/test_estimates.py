@@ -46,7 +46,8 @@ def assert_active_users(estimated, events) -> None:
 
 def assert_frequent_keys(estimated, events) -> None:
     listed = rows_of(estimated)
-    for kind, column in {"user": "string(user_id)", "product": "product_id", "page": "page"}.items():
+    columns = {"user": "string(user_id)", "product": "product_id", "page": "page"}
+    for kind, column in columns.items():
         counts = Counter(value for (value,) in rows_of(events, column) if value)
         total = counts.total()
         found = {value: (n, whole) for key_kind, value, n, whole in listed if key_kind == kind}

@@ -50,7 +50,7 @@ def refresh(spark, warehouse) -> GoldRefresh:
 
 def miscomputing(monkeypatch, spoil) -> None:
     compute = gold_refresh.daily_user_activity
-    monkeypatch.setattr(gold_refresh, "daily_user_activity", lambda *inputs: spoil(compute(*inputs)))
+    monkeypatch.setattr(gold_refresh, "daily_user_activity", lambda *args: spoil(compute(*args)))
 
 
 def test_a_backfill_replaces_its_days_and_clears_those_without_events(refresh, warehouse, caplog):

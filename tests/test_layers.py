@@ -99,7 +99,8 @@ def test_daily_and_lifetime_figures_agree(events, versions):
     revenue = "round(sum(total_revenue), 2)"
     assert rows_of(daily, revenue, "sum(total_events)", "sum(new_users)") == [(490.93, 30, 14)]
     assert rows_of(lifetime, revenue, "sum(total_lifetime_events)") == [(490.93, 30)]
-    minutes = rows_of(daily.where("total_events > 0"), "metric_date", "avg_session_duration_minutes")
+    visited = daily.where("total_events > 0")
+    minutes = rows_of(visited, "metric_date", "avg_session_duration_minutes")
     assert [length for _, length in minutes] == [10, 20, 5, 2, 20, 1, 1, 20, 0]
 
 

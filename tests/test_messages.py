@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+
 from changewake.capture.messages import decode_changes, encode_changes, split_dead_letters
-from changewake.plans.dead_letters import quarantine
+from changewake.layers.silver import stored_event_facts
+from changewake.plans.dead_letters import quarantine, replay
 from changewake.quality import feeds
 from changewake.schemas import EVENTS
-from changewake.warehouse.tables import DEAD_LETTERS
+from changewake.warehouse.tables import DEAD_LETTERS, SILVER_EVENTS
 from tests.building import frame, input_frame, message
 from tests.comparing import rows_of
+from tests.stopping import STOPPED, stopping_at
 
 VERDICTS = {
     "tombstone": [None, ""],
@@ -92,6 +96,28 @@ def test_quarantine_adds_no_dead_letter_twice(spark, warehouse):
     assert rows_of(warehouse[DEAD_LETTERS["events"]].read(), "log_offset") == [(0,), (2,)]
 
 
+def test_only_certain_repairs_are_replayed_and_only_once(spark, warehouse):
+    texts = [
+        '{"user_id":"7","event_timestamp":"2024-04-02T13:37:08Z","metadata_total":12000000.5}',
+        '{"user_id":8.0,"metadata_page":"/p"}',
+        '{"user_id":"guest"}',
+        '{"user_id":1,"metadata_quantity":5.5}',
+        '{"user_id":1,"metadata_total":"NaN"}',
+        '{"user_id":"9"',
+    ]
+    quarantine(warehouse, messages_of(spark, texts), EVENTS)
+    with stopping_at(SILVER_EVENTS), pytest.raises(OSError, match=STOPPED):
+        replay(warehouse, EVENTS)
+    quarantine(warehouse, messages_of(spark, [*texts, '{"user_id":"10"}']), EVENTS)
+    assert [replay(warehouse, EVENTS).count() for _ in range(3)] == [2, 1, 0]
+    stored = stored_event_facts(warehouse[SILVER_EVENTS].read())
+    assert rows_of(stored, "log_offset", "user_id", "year(event_date)", "total", "page") == [
+        (0, 7, 2024, 12000000.5, ""),
+        (1, 8, 1970, 0, "/p"),
+        (6, 10, 1970, 0, ""),
+    ]
+
+
 def test_a_tombstone_follows_each_delete(spark):
     changes = frame(
         spark, "capture_seq bigint, id int, __op string", [(0, 5, "d"), (1, 5, "c"), (2, 6, None)]

@@ -39,14 +39,18 @@ def test_probabilities_rank_the_held_out_month_and_never_see_it(events, predict)
 
 @pytest.mark.parametrize(
     ("predict", "outcomes"),
-    [(propensity.predict_churn, [False, False, True]), (propensity.predict_purchase, [True, False, False])],
+    [
+        (propensity.predict_churn, [False, False, True]),
+        (propensity.predict_purchase, [True, False, False]),
+    ],
 )
 @pytest.mark.parametrize("first_visit", ["2024-02-29T23:59:59.999", "2024-01-01"])
 def test_a_handful_of_users_still_get_probabilities(spark, predict, outcomes, first_visit):
     rows = [event(user_id, "click", first_visit) for user_id in (1, 2, 3)]
     rows += [event(1, "purchase", "2024-02-10"), event(1, "purchase", "2024-03-01")]
     rows += [event(2, "Purchase", "2024-03-31T23:59"), event(3, "purchase", "2024-04-01")]
-    rows += [event(4, "click", "2023-12-31"), event(5, "click", None), event(6, "click", "2024-03-05")]
+    rows += [event(4, "click", "2023-12-31"), event(5, "click", None)]
+    rows += [event(6, "click", "2024-03-05")]
     predictions = rows_of(predict(events_of(spark, rows), MARCH).predictions)
     assert [(user_id, came) for user_id, _, came in predictions] == list(zip((1, 2, 3), outcomes))
     assert all(0 <= probability <= 1 for _, probability, _ in predictions)
@@ -73,7 +77,7 @@ def test_fewer_kinds_of_user_than_segments(spark):
     ]
 
 
-def test_suggestions_are_the_best_of_the_whole_catalogue_and_beat_popularity(events):
+def test_suggestions_are_the_best_of_all_and_beat_popularity(events, small_keys_get_hot):
     known = recommendations.interactions(MARCH.past(events))
     later = set(rows_of(recommendations.interactions(MARCH.future(events))))
     owned = defaultdict(set)

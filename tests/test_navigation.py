@@ -29,7 +29,7 @@ def pages_and_links(events) -> tuple[set, list]:
     return {view[4] for view in views}, sorted((*pair, n) for pair, n in steps.items())
 
 
-def test_transitions_with_ties_repeats_and_missing_times(spark):
+def test_transitions_with_ties_repeats_and_missing_times(spark, small_keys_get_hot):
     events = events_of(spark, odd_inputs(random.Random(5))["event_changes"])
     _, links = pages_and_links(events)
     assert len(links) > 10

@@ -23,7 +23,7 @@ from tests.comparing import in_order, rows_of
 
 
 @pytest.fixture(autouse=True)
-def shuffled_joins(settings):
+def shuffled_joins(settings, small_keys_get_hot):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
@@ -34,7 +34,7 @@ def skewed_facts(spark):
 
 
 def test_the_latest_row_is_taken_whole_whatever_the_input_order(spark):
-    rows = [(1, 5, 0, "old", "x"), (1, 5, 1, None, "y"), (1, 4, 9, "resent", "z"), (0, 0, 0, "", "")]
+    rows = [(1, 5, 0, "old", "x"), (1, 5, 1, None, "y"), (1, 4, 9, "late", "z"), (0, 0, 0, "", "")]
     schema = "key int, version int, place int, name string, email string"
     for arrival in (rows, rows[::-1], rows * 2):
         latest = latest_by_key(frame(spark, schema, arrival), ["key"], ["version", "place"])

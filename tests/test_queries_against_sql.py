@@ -33,6 +33,8 @@ def odd_data(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize(("package", "name"), [*STATED, *BATCH_FORMS])
 def test_query_matches_its_sql(spark, request, package, name, data):
     data_dir = request.getfixturevalue(data)
+    if data == "odd_data":
+        request.getfixturevalue("small_keys_get_hot")
     query = getattr(importlib.import_module(f"changewake.{package}.queries"), name)
     sql = statement(*BATCH_FORMS.get((package, name), (package, name)))
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

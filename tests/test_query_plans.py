@@ -60,7 +60,7 @@ def test_json_is_parsed_once_and_inside_the_jvm(spark, small_data, plan_of, quer
 
 
 def test_a_range_read_opens_only_its_days_and_pushes_its_filters_down(spark, warehouse, plan_of):
-    rows = [event(n, "click", f"2024-01-0{day}", product_id="p") for day in (1, 2, 3) for n in (0, 1)]
+    rows = [event(n, "click", f"2024-01-0{d}", product_id="p") for d in (1, 2, 3) for n in (0, 1)]
     loads.load_events(warehouse, input_frame(spark, "event_changes", rows))
     found = loads.events_in_range(warehouse, date(2024, 1, 2), date(2024, 1, 2), "click", 0, "p")
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(found))

@@ -46,7 +46,7 @@ def test_writes_during_an_unlocked_snapshot_are_not_lost(spark, warehouse, tmp_p
     log, reads = tmp_path / "topic", []
     add_file(log, "user_messages", [message(user(9, "2024-04-01", "c"))])
 
-    def read_while_others_write():
+    def read_amid_writes():
         if not reads:
             writes = [user(2, NOON, full_name="renamed"), user(3, NOON, "d"), user(4, NOON, "c")]
             add_file(log, "user_messages", map(message, writes))
@@ -55,7 +55,7 @@ def test_writes_during_an_unlocked_snapshot_are_not_lost(spark, warehouse, tmp_p
 
     def bootstrap(now: str) -> None:
         topic = FolderTopic(str(log))
-        await_all(replication.bootstrap_users(warehouse, read_while_others_write, topic, now=utc(now)))
+        await_all(replication.bootstrap_users(warehouse, read_amid_writes, topic, now=utc(now)))
 
     with stopping_at(SILVER_USERS), pytest.raises(OSError, match=STOPPED):
         bootstrap(NOON)

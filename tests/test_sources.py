@@ -40,7 +40,8 @@ def test_a_rerun_replaces_the_export_and_values_survive_it(spark, tmp_path):
 
 
 def test_broker_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = "key binary, value binary, topic string, partition int, offset long"
+    schema += ", timestamp timestamp"
     records = frame(spark, schema, [("é".encode(), None, "users", 2, 9, utc("2024-04-01"))])
     messages = topics.from_kafka_records(records)
     assert messages.dtypes == list(MESSAGE.items())

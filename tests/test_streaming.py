@@ -1,4 +1,4 @@
-"""Streams end up with the batch result, however their input is cut and wherever they are stopped."""
+"""Streams end up with the batch result, however their input is cut and wherever they stop."""
 
 from __future__ import annotations
 
@@ -80,7 +80,9 @@ def states(versions):
     ids=lambda spec: spec.name,
 )
 def test_event_ingest(spark, warehouse, folder, topic, stop_at):
-    run_with_a_stop(lambda: ingest.stream_events(topic, warehouse), stop_at, folder, "event_messages")
+    run_with_a_stop(
+        lambda: ingest.stream_events(topic, warehouse), stop_at, folder, "event_messages"
+    )
     changes, broken = split_dead_letters(decode_changes(topic.read(spark), EVENTS.fields), EVENTS)
     landed = bronze.bronze_events(changes)
     assert_same(warehouse[tables.BRONZE_EVENTS].read(), landed)
@@ -218,7 +220,8 @@ def test_lag_alerts_last_as_long_as_the_stream_is_too_far_behind(warehouse, fold
     alerts = []
     monitor = LagMonitor(topic, USERS, warehouse, max_lag=5, on_alert=alerts.append)
     await_all(ingest.stream_users(topic, warehouse, monitor=monitor))
-    assert [(alert.lag_messages, alert.worst_partition_lag) for alert in alerts] == [(15, 9), (10, 6)]
+    assert [alert.lag_messages for alert in alerts] == [15, 10]
+    assert [alert.worst_partition_lag for alert in alerts] == [9, 6]
     assert monitor.measure().lag_messages == 0
 
     add_file(folder, "user_messages", [message(None, partition_id=9)] * 6)

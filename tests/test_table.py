@@ -99,6 +99,18 @@ def test_a_rewrite_keeps_what_was_appended_meanwhile(open_table, rows):
     assert rows_of(table.read(), "id") == [(1,), (2,)]
 
 
+def test_merging_appends_rewrites_no_row_twice(open_table, rows):
+    table = open_table()
+    loads = []
+    for n in range(6):
+        table.append(rows((1, n, 1)))
+        table.merge_appends(limit=2)
+        loads.append(table.latest_commit().loads["1"])
+    assert [len(now) for now in loads] == [1, 2, 1, 2, 3, 2]
+    assert loads[-1][0] == loads[2][0]
+    assert rows_of(table.read(), "id") == [(n,) for n in range(6)]
+
+
 def test_of_two_competing_rewrites_the_second_fails(open_table, rows):
     slow = open_table()
     base = slow.latest_commit()

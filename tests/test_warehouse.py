@@ -73,7 +73,8 @@ def test_the_whole_flow_resumes_and_repeats_without_doubling(warehouse, tmp_path
     gold = warehouse[tables.GOLD_USER_ACTIVITY]
 
     def run() -> dict[str, int]:
-        return end_to_end.topics_to_gold(warehouse, FolderTopic(str(users)), FolderTopic(str(events)))
+        topics = FolderTopic(str(users)), FolderTopic(str(events))
+        return end_to_end.topics_to_gold(warehouse, *topics)
 
     add_file(users, "user_messages", [message(user(1, 1)), message(user(1, 2))])
     add_file(events, "event_messages", [message(event(1, "click", "2024-04-01")), message("{")])
