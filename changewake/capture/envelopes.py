@@ -12,14 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.capture.messages import json_of
-from changewake.functions.json_text import (
-    as_json,
-    flat_fields,
-    has_type,
-    object_text,
-    parse_object,
-)
-from changewake.functions.text import quoted
+from changewake.functions.json_text import flat_fields, has_type, parse_document, parse_object
+from changewake.functions.text import one_of, quoted
 from changewake.functions.times import instant
 from changewake.operators.shaping import flatten_structs, with_computed
 from changewake.schemas import USER_IMAGE
@@ -72,22 +66,23 @@ def unwrap_documents(envelopes: DataFrame) -> DataFrame:
     """
     reason = f"""
         CASE WHEN {has_type("_key.id", "STRING")} IS NOT TRUE THEN 'unreadable_key'
-            WHEN op <=> 'd' THEN NULL
-            WHEN {parse_object("after_image", {"_id": "string"})} IS NULL THEN 'unreadable_image'
-        END"""
+            WHEN _fields IS NULL THEN 'unreadable_image' END"""
+    braces = "length(after_image) - length(replace(after_image, '{'))"
+    flat = flat_fields(parse_document("after_image"), max_depth=braces)
+    fields = f"if(op = 'd', map('_id', _key.id), {flat})"
     marks = {"__op": "op", "__ts_ms": "ts_ms", "__deleted": "op <=> 'd'"}
-    own_fields = f"""
-        if(op <=> 'd', array({_field("_id", "_key.id")}), filter({flat_fields("after_image")},
-            own -> own.name NOT IN ({", ".join(map(quoted, marks))})))"""
-    mark_fields = f"array({', '.join(_field(name, value) for name, value in marks.items())})"
+    marked = ", ".join(f"'{name}', cast({mark} AS variant)" for name, mark in marks.items())
+    value = f"""
+        to_json(map_concat(
+            map_filter(_fields, (name, sent) -> NOT {one_of("name", marks)}),
+            map_filter(map({marked}), (name, mark) -> mark IS NOT NULL)))"""
     keyed = with_computed(envelopes, "_key", parse_object("record_key", _untyped(["id"])))
-    return with_computed(keyed, "reason", reason).selectExpr(
+    return with_computed(keyed, "_fields", fields).selectExpr(
         *envelopes.columns,
         "try_cast(_key.id AS string) AS msg_key",
-        f"if(reason IS NULL, {object_text(f'concat({own_fields}, {mark_fields})')}, NULL)"
-        " AS msg_value",
+        f"{value} AS msg_value",
         "op AS __op",
-        "reason",
+        f"{reason} AS reason",
     )
 
 

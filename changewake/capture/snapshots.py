@@ -7,7 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 
 from changewake.capture.messages import encode_changes, json_of, type_checked
-from changewake.functions.json_text import parse_object, with_raw_numbers, wrapped_date
+from changewake.functions.json_text import (
+    keep_spelling,
+    parse_object,
+    with_raw_numbers,
+    wrapped_date,
+)
 from changewake.functions.times import epoch_millis, iso_text, timestamp_literal
 from changewake.operators.shaping import with_computed
 from changewake.schemas import EVENT_BODY, EVENT_METADATA, USERS, ddl
@@ -72,7 +77,8 @@ def documents_to_changes(documents: DataFrame, taken_at: datetime) -> DataFrame:
     nested = {name: "variant" for name, kind in EVENT_BODY.items() if kind == "string"}
     nested["metadata"] = f"struct<{ddl(with_raw_numbers(EVENT_METADATA))}>"
     parsed = with_computed(documents, "_top", parse_object("doc_json", with_raw_numbers(fields)))
-    parsed = with_computed(parsed, "_nested", f"from_json(doc_json, '{ddl(nested)}')")
+    text = keep_spelling("doc_json", EVENT_METADATA)
+    parsed = with_computed(parsed, "_nested", f"from_json({text}, '{ddl(nested)}')")
 
     chosen = [_unwrapped(name, kind) for name, kind in EVENT_BODY.items()]
     chosen += [_nested_or_flat(name, kind) for name, kind in EVENT_METADATA.items()]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from changewake.functions.text import one_of
 from changewake.schemas import Columns, ddl
 
 _STRICT = (
@@ -11,7 +14,12 @@ _STRICT = (
 _END_MARK = "end of framed text"
 
 # The document store's wrappers around object ids and dates.
-_WRAPPER_KEYS = "array('$oid', '$date')"
+_WRAPPER_KEYS = ("$oid", "$date")
+
+_NON_INTEGER = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][-+]?\d+)?"
+
+# From where the last match ended, past strings, to the end of a number without an exponent.
+_UP_TO_PLAIN_FRACTION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.\d++[eE])*+\.\d++'
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -33,7 +41,23 @@ def parse_value(text: str, kind: str) -> str:
 
 def parse_object(text: str, fields: Columns) -> str:
     """Text as a struct of ``fields``; null unless the whole text is one JSON object."""
-    return parse_value(text, f"struct<{ddl(fields)}>")
+    return parse_value(keep_spelling(text, fields), f"struct<{ddl(fields)}>")
+
+
+def parse_document(text: str) -> str:
+    """Text as a map of variants; null unless the whole text is one JSON object.
+
+    A variant would turn ``7.0`` into ``7``. With an exponent added, it stays a fraction.
+    """
+    with_exponents = f"regexp_replace({text}, r'{_UP_TO_PLAIN_FRACTION}', '$0e0')"
+    return members(parse_value(with_exponents, "variant"))
+
+
+def keep_spelling(text: str, fields: Columns) -> str:
+    """JSON with the fractions in text fields quoted, so that Spark does not respell them."""
+    names = "|".join(re.escape(name) for name, kind in fields.items() if kind == "string")
+    member = rf'("(?:{names})"\s*:\s*)({_NON_INTEGER})'
+    return f"""regexp_replace({text}, r'{member}', '$1"$2"')""" if names else text
 
 
 def with_raw_numbers(fields: Columns) -> Columns:
@@ -79,63 +103,39 @@ def wrapped_date(raw: str, kind: str = "variant") -> str:
     return f"""try_variant_get({raw}, '$["$date"]', '{kind}')"""
 
 
-def flat_fields(document: str) -> str:
-    """The non-null leaves of a JSON object, as an array of ``struct(name, json)``.
+def members(raw: str) -> str:
+    """A variant as a map of variants; null unless it is an object."""
+    return f"try_cast({raw} AS map<string, variant>)"
+
+
+def flat_fields(document: str, max_depth: str) -> str:
+    """The non-null leaves of a parsed document, as a map of variants.
 
     Nested objects dissolve at any depth, with their names joined by ``_``. Id and date wrappers
     give their inner value, and arrays stay whole. Where names clash, the deepest value wins.
+    ``max_depth`` is any bound on the document's nesting, such as its number of braces.
     """
-    root = f"named_struct('name', '', 'json', {document}, 'depth', 0, 'is_object', true)"
-    dissolve = f"flatten(transform(nodes, node -> if(node.is_object, {_members()}, array(node))))"
-    levels = f"sequence(1, length({document}) - length(replace({document}, '{{')))"
-    leaves = f"""
-        aggregate({levels}, filter(array({root}, NULL), node -> node IS NOT NULL),
-            (nodes, level) -> if(exists(nodes, node -> node.is_object), {dissolve}, nodes))"""
-    deepest_first = f"""
-        sort_array(
-            transform(
-                filter({leaves}, leaf -> leaf.json IS NOT NULL),
-                leaf -> named_struct('depth', leaf.depth, 'name', leaf.name, 'json', leaf.json)),
-            false)"""
-    return f"""
-        transform({_first_of_each_name(deepest_first)},
-            leaf -> named_struct('name', leaf.name, 'json', leaf.json))"""
-
-
-def as_json(value: str) -> str:
-    """A string, number or boolean as JSON text; null stays null."""
-    return f"to_json(cast({value} AS variant))"
-
 
-def object_text(fields: str) -> str:
-    """An array of ``struct(name, json)`` as the text of one JSON object."""
-    members = f"transform({fields}, field -> concat({as_json('field.name')}, ':', field.json))"
-    return f"concat('{{', array_join({members}, ','), '}}')"
-
-
-def _members() -> str:
-    """The members of the object ``node``, one level deeper; of a repeated key, the last.
-
-    The object is read twice. As text, ``7.0`` keeps its fraction, which a variant would drop;
-    as variants, the string ``"7"`` differs from the number, which text would not show.
-    """
-    is_wrapper = (
-        f"node.depth > 0 AND size(typed) = 1 AND array_contains({_WRAPPER_KEYS}, member.key)"
+    def nodes_of(parent: str, name: str, depth: str) -> str:
+        return f"""
+            transform(map_entries({parent}), member -> named_struct(
+                'name', {name}, 'depth', {depth},
+                'value', member.value, 'inside', {members("member.value")}))"""
+
+    is_wrapper = f"size(node.inside) = 1 AND {one_of('member.key', _WRAPPER_KEYS)}"
+    children = nodes_of(
+        "node.inside",
+        name=f"if({is_wrapper}, node.name, concat(node.name, '_', member.key))",
+        depth=f"if({is_wrapper}, node.depth, node.depth + 1)",
     )
-    node = f"""
-        named_struct(
-            'name', CASE WHEN node.depth = 0 THEN member.key WHEN {is_wrapper} THEN node.name
-                ELSE concat(node.name, '_', member.key) END,
-            'json', if(is_text, to_json(typed[place]), member.value),
-            'depth', if({is_wrapper}, node.depth, node.depth + 1),
-            'is_object', coalesce(NOT is_text AND startswith(member.value, '{{'), false))"""
-    members = f"""
-        transform(map_entries(from_json(node.json, 'map<string, string>')),
-            (member, place) -> {let("is_text", has_type("typed[place]", "STRING"), node)})"""
-    typed = "map_values(from_json(node.json, 'map<string, variant>'))"
-    return _first_of_each_name(f"reverse({let('typed', typed, members)})")
-
-
-def _first_of_each_name(items: str) -> str:
-    firsts = "filter(named, (item, place) -> array_position(names, item.name) = place + 1)"
-    return let("named", items, let("names", "named.name", firsts))
+    one_level_down = f"flatten(transform(nodes, node -> coalesce({children}, array(node))))"
+    leaves = f"""
+        aggregate(sequence(0, {max_depth}), {nodes_of(document, "member.key", "1")},
+            (nodes, level) ->
+                if(exists(nodes, node -> node.inside IS NOT NULL), {one_level_down}, nodes),
+            nodes -> filter(nodes, node -> NOT is_variant_null(node.value)))"""
+    deepest_first = f"array_sort({leaves}, (one, other) -> other.depth - one.depth)"
+    winners = """
+        transform(array_distinct(names), name ->
+            struct(name, leaves[array_position(names, name) - 1].value))"""
+    return let("leaves", deepest_first, let("names", "leaves.name", f"map_from_entries({winners})"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.functions.changes import is_delete
-from changewake.functions.times import date_literal, instant, or_epoch
+from changewake.functions.times import date_literal, instant
 from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.operators.days import calendar, day_range
 from changewake.operators.keyed import latest_attributes
@@ -72,8 +72,9 @@ def daily_user_base(versions: DataFrame, first: date, last: date) -> DataFrame:
 
     Users are not repeated for every day. Each day's net change is, once per later day.
     """
-    day = f"greatest(to_date({or_epoch(instant('_version'))}), {date_literal(first)})"
-    dated = versions.selectExpr("*", f"{day} AS day").where(f"day <= {date_literal(last)}")
+    end = f"unix_millis(timestamp(date_add({date_literal(last)}, 1)))"
+    day = f"greatest(to_date({instant('_version')}), {date_literal(first)})"
+    dated = versions.where(f"_version < {end}").selectExpr("*", f"{day} AS day")
     was_deleted = F.lag("is_deleted").over(Window.partitionBy("user_id").orderBy("day"))
     net_changes = (
         latest_attributes(dated, ["user_id", "day"], ["is_deleted"], _ORDER)

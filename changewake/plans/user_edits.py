@@ -106,11 +106,13 @@ def _check_updates(edits: DataFrame, users: DataFrame) -> DataFrame:
     """The last update request of each known user, with the ``reason`` to refuse it."""
     last_requests = latest_by_key(edits.where("edit_kind = 'update'"), ["user_id"], ["edit_id"])
     requests = _with_rivalry(last_requests.join(users, "user_id", "left_semi"))
-    owners = users.selectExpr("email", "user_id AS owner")
+    owners = users.groupBy("email").agg(
+        F.expr("min(user_id) AS owner"), F.expr("count(*) AS owners")
+    )
     return salted_join(requests, owners, ["email"], ["edit_id"], "left").selectExpr(
         "*",
         f"""CASE {_TOO_LONG}
-            WHEN owner != user_id THEN 'email_taken'
+            WHEN owner != user_id OR owners > 1 THEN 'email_taken'
             WHEN has_rival THEN 'email_requested_twice' END AS reason""",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.capture.messages import IS_BROKEN, decode_changes
-from changewake.functions.json_text import json_type, parse_value
+from changewake.functions.json_text import json_type, members, parse_value
 from changewake.functions.text import one_of
 from changewake.schemas import BLOCK_SIZE, BROKEN_MESSAGE_BUDGET, Feed
 
@@ -35,9 +35,9 @@ def broken_message_budget(
 
 def schema_drift(messages: DataFrame, feed: Feed) -> DataFrame:
     """The top-level fields and JSON types that producers really send, known to us or not."""
-    members = f"try_cast({parse_value('msg_value', 'variant')} AS map<string, variant>)"
+    fields = members(parse_value("msg_value", "variant"))
     return (
-        messages.selectExpr("appended_at", f"explode({members}) AS (field_name, sent)")
+        messages.selectExpr("appended_at", f"explode({fields}) AS (field_name, sent)")
         .groupBy("field_name", F.expr(f"{json_type('sent')} AS json_type"))
         .agg(
             F.expr("count(*) AS message_count"),

@@ -32,7 +32,8 @@ from tests.odd_rows import odd_envelope
 ODD_ENVELOPES = [odd_envelope(random.Random(number), number) for number in range(400)]
 
 KEYS = st.sampled_from(["a", "b", "", 'q"{', "$oid", "$date", "é"])
-SCALARS = st.none() | st.booleans() | st.integers() | st.sampled_from([7.0, -1.5, "", "{}", "7"])
+SCALARS = st.none() | st.booleans() | st.integers()
+SCALARS |= st.sampled_from([7.0, -1.5, 2.5e-9, "", "{}", "7", '"1.0\\'])
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(KEYS, inner, max_size=3)
 )
@@ -137,11 +138,13 @@ def test_any_document_flattens_as_in_python(spark, documents):
     assert flatten_on_spark(spark, [json.dumps(document) for document in documents]) == expected
 
 
-def test_flattening_has_no_depth_limit_and_settles_clashes(spark):
+def test_flattening_has_no_size_or_depth_limit_and_settles_clashes(spark):
     deep = '{"n":' * 60 + "1" + "}" * 60
     clash = '{"a_b":"flat","a":{"b":"deep","c":null},"a_c":"flat"}'
     repeated = '{"a":{"old":1},"a":{"new":2},"b":1,"b":null,"__op":"forged"}'
-    assert flatten_on_spark(spark, [deep, clash, repeated]) == [
+    long = {"text": '1.0 "\\' * 200_000, "list": ["x"] * 50_000, "last": 2.0}
+    assert flatten_on_spark(spark, [json.dumps(long), deep, clash, repeated]) == [
+        canonical(long),
         canonical({"_".join("n" * 60): 1}),
         canonical({"a_b": "deep", "a_c": "flat"}),
         canonical({"a_new": 2}),

@@ -31,6 +31,9 @@ VERDICTS = {
         '{"user_id":1,}',
         "{'user_id':1}",
         '{"user_id":01}',
+        '{"event_id":01.5}',
+        '{"event_id":1.}',
+        '{"event_id":1.5.5}',
         '{"metadata_total":NaN}',
         '{"event_id":"raw\ttab"}',
         '{"event_id":"raw\t,"user_id":1}',
@@ -83,6 +86,13 @@ def test_values_are_read_as_sent(spark):
     assert rows_of(decoded, *columns) == [(9007199254740993, "true", "12", 7.0, None, "😀/")]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["-1E+2", "1.50", "12345678.25"]
+    texts = [f'{{"metadata_total":1.50, "event_id" : {number}}}' for number in spellings]
+    decoded = decode_changes(messages_of(spark, texts), EVENTS.fields)
+    assert rows_of(decoded, "event_id", "metadata_total") == [(text, 1.5) for text in spellings]
+
+
 def test_tombstones_are_neither_changes_nor_dead_letters(spark):
     decoded = decode_changes(messages_of(spark, [None, "{}", "{bad"]), EVENTS.fields)
     changes, dead_letters = split_dead_letters(decoded, EVENTS)
