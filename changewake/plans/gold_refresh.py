@@ -130,7 +130,7 @@ class GoldRefresh:
             report = checkpoint(run_report(events, self._gold.read(days), staged, days, run_id))
             _require(report, "counts_match")
             self._gold.replace(staged, days)
-        return self.warehouse[GOLD_RUN_REPORTS].append(stamp_audit(report))
+        return self._store(report)
 
     def refresh(self, days: Sequence[date], run_id: str, compact_months: bool = False) -> DataFrame:
         """Replace ``days``, then validate and report them. A day without events ends up empty."""
@@ -143,10 +143,9 @@ class GoldRefresh:
             if compact_months:
                 compact_gold_months(self.warehouse, days)
             after = self._gold.read(days)
-        report = run_report(events, before, after, days, run_id)
-        stored = self.warehouse[GOLD_RUN_REPORTS].append(stamp_audit(report))
-        _require(stored, "validation_passed")
-        return stored
+        report = self._store(run_report(events, before, after, days, run_id))
+        _require(report, "validation_passed")
+        return report
 
     @property
     def _gold(self) -> Table:
@@ -155,6 +154,9 @@ class GoldRefresh:
     def _activity(self, events: DataFrame) -> DataFrame:
         return stamp_audit(daily_user_activity(events, self.versions))
 
+    def _store(self, report: DataFrame) -> DataFrame:
+        return self.warehouse[GOLD_RUN_REPORTS].append(stamp_audit(report), gather=False)
+
 
 def _require(report: DataFrame, verdict: str) -> None:
     """Warn about the days without events, and fail on those without the verdict."""

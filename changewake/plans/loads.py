@@ -42,14 +42,18 @@ def load_users(
     warehouse: Warehouse, changes: DataFrame, batch: Batch | None = None, origin: str = "load"
 ) -> None:
     """Append user changes to bronze, and the new bronze rows to silver."""
-    landed = load_bronze_users(warehouse, changes, batch)
-    warehouse[SILVER_USERS].append(silver.silver_users(landed, origin), batch)
+    table = warehouse[SILVER_USERS]
+    if not table.latest_commit().has_taken(batch):
+        landed = load_bronze_users(warehouse, changes, batch)
+        table.append(silver.silver_users(landed, origin), batch)
 
 
 def load_events(warehouse: Warehouse, changes: DataFrame, batch: Batch | None = None) -> None:
     """Append event changes to bronze, and the new bronze rows to silver."""
-    landed = load_bronze_events(warehouse, changes, batch)
-    warehouse[SILVER_EVENTS].append(silver.silver_events(landed), batch, gather=False)
+    table = warehouse[SILVER_EVENTS]
+    if not table.latest_commit().has_taken(batch):
+        landed = load_bronze_events(warehouse, changes, batch)
+        table.append(silver.silver_events(landed), batch, gather=False)
 
 
 def events_in_range(

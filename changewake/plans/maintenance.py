@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 MAX_LOADS_PER_PARTITION = 24
 
 
-def compact(table: Table, partitions: Iterable | None = None) -> bool:
+def compact(table: Table, partitions: Collection | None = None) -> bool:
     """Rewrite partitions, by default all, into few sorted files without superseded versions.
 
     Partitions that are already compact are left alone. Compaction is only an optimisation, so a

@@ -52,7 +52,7 @@ def load_event_snapshot(
         usable, unusable = changes.where("reason IS NULL"), changes.where("reason IS NOT NULL")
         stored, _ = concurrently(
             warehouse.spark,
-            lambda: warehouse[EVENT_SNAPSHOT].append(usable, batch),
+            lambda: warehouse[EVENT_SNAPSHOT].append(usable, batch, gather=False),
             lambda: warehouse[UNREADABLE_DOCUMENTS].append(unusable, batch),
         )
     return snapshots.with_snapshot_position(stored, taken_at, wins_ties=False)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changewake.layers import gold
 from changewake.layers.bronze import stamp_audit
 from changewake.quality.estimates import daily_user_sketches
+from changewake.sources.table import Table
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import (
     DAILY_USER_SKETCHES,
@@ -24,21 +25,21 @@ def refresh_daily_metrics(
     warehouse: Warehouse, events: DataFrame, versions: DataFrame, at: datetime | None = None
 ) -> None:
     """Store the shop-wide figures of every day with events or new users."""
-    warehouse[GOLD_DAILY_METRICS].append(stamp_audit(gold.daily_metrics(events, versions), at))
+    _store(warehouse[GOLD_DAILY_METRICS], gold.daily_metrics(events, versions), at)
 
 
 def refresh_user_lifetime(
     warehouse: Warehouse, events: DataFrame, versions: DataFrame, at: datetime | None = None
 ) -> None:
     """Store the lifetime totals of every user with events; other users keep theirs."""
-    warehouse[GOLD_USER_LIFETIME].append(stamp_audit(gold.user_lifetime(events, versions), at))
+    _store(warehouse[GOLD_USER_LIFETIME], gold.user_lifetime(events, versions), at)
 
 
 def refresh_user_sketches(
     warehouse: Warehouse, events: DataFrame, at: datetime | None = None
 ) -> None:
     """Store a sketch of the users of each day in ``events``, which must hold whole days."""
-    warehouse[DAILY_USER_SKETCHES].append(stamp_audit(daily_user_sketches(events), at))
+    _store(warehouse[DAILY_USER_SKETCHES], daily_user_sketches(events), at)
 
 
 def report_model_quality(
@@ -50,4 +51,8 @@ def report_model_quality(
         for metric, value in quality.items()
     ]
     rows = warehouse.spark.range(1).select(F.lit(model).alias("model"), F.inline(F.array(figures)))
-    warehouse[MODEL_REPORTS].append(stamp_audit(rows))
+    _store(warehouse[MODEL_REPORTS], rows)
+
+
+def _store(table: Table, summary: DataFrame, at: datetime | None = None) -> None:
+    table.append(stamp_audit(summary, at), gather=False)

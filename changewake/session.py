@@ -22,11 +22,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On one machine, listing folders is cheaper than launching a job for it, and small writes into
-# many partitions should still use every core. A cluster keeps its own tuning.
+# On one machine, listing folders is cheaper than launching a job for it, and small results should
+# be cut into one piece per core, cached or not. A cluster keeps its own tuning.
 LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -49,6 +50,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A stream runs the same plans in every batch, and more of them than the default keeps.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return configure(builder.getOrCreate())

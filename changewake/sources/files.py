@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _RENAMING = threading.Lock()
 
 
@@ -14,6 +15,8 @@ class Folder:
     """A folder on shared storage, reached through Spark's Hadoop client. It deletes nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
+        if _GLOB_CHARACTERS.intersection(location):
+            raise ValueError(f"Spark would read {location} as a pattern, not as one folder")
         self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -33,9 +33,11 @@ WHOLE_TABLE = ""
 """The name of the only partition of an unpartitioned table."""
 
 Loads = dict[str, list[str]]
-"""Partitions, each with the loads that have files in it, oldest first."""
+"""Partitions, each with the loads that have files in it, in the order of their commits."""
 
+# A load's id starts with how it came about. Only a rewrite is known to hold each key once.
 _APPENDED = "append"
+_MERGED = "merge"
 _REWRITTEN = "rewrite"
 
 
@@ -92,7 +94,7 @@ class Commit:
     loads: Loads = field(default_factory=dict)
     streams: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    lease: dict[str, Any] | None = None
+    lease: dict[str, Any] = field(default_factory=dict)
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether this batch of a stream is already part of the table."""
@@ -133,11 +135,11 @@ class Table:
         """The partitions that hold rows."""
         return sorted(self.latest_commit().loads)
 
-    def read(self, partitions: Iterable | None = None, as_of: Commit | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None, as_of: Commit | None = None) -> DataFrame:
         """All stored rows, or those of some partitions; the others are not even listed."""
         return self._read_loads(_select((as_of or self.latest_commit()).loads, partitions))
 
-    def current(self, partitions: Iterable | None = None) -> DataFrame:
+    def current(self, partitions: Collection | None = None) -> DataFrame:
         """The logical rows: of each key, only its latest version."""
         commit = self.latest_commit()
         rows = self.read(partitions, commit)
@@ -154,14 +156,14 @@ class Table:
         return self._read_loads(last["loads"])
 
     def uncompacted(
-        self, partitions: Iterable | None = None, as_of: Commit | None = None
+        self, partitions: Collection | None = None, as_of: Commit | None = None
     ) -> list[str]:
         """The partitions that are spread over several loads or may hold superseded rows."""
         chosen = _select((as_of or self.latest_commit()).loads, partitions)
         return [
             name
             for name, loads in chosen.items()
-            if len(loads) > 1 or (self.spec.key and loads[0].startswith(_APPENDED))
+            if len(loads) > 1 or (self.spec.key and not loads[0].startswith(_REWRITTEN))
         ]
 
     def folder_of(self, load: str, partition: str) -> str:
@@ -171,9 +173,7 @@ class Table:
 
     def replaced_folders(self) -> list[str]:
         """Data folders that are not part of the table: replaced, expired, failed or unfinished."""
-        commit = self.latest_commit()
-        needed = (commit.loads, *(stream["loads"] for stream in commit.streams.values()))
-        live = {folder for loads in needed for folder in self._folders(loads)}
+        live = set(self._folders(self.latest_commit().loads))
         names = self._folder.names(f"data/{LOAD_COLUMN}=*")
         written = (self._folders(self._written(name.partition("=")[2])) for name in names)
         return [folder for folders in written for folder in folders if folder not in live]
@@ -182,7 +182,8 @@ class Table:
         """Add rows and return them as stored. In a keyed table this is an upsert.
 
         A ``batch`` that the table has already taken is not written again. Turn ``gather`` off for
-        rows from a table with the same division; they make few files without a shuffle.
+        rows that make well-sized files without another shuffle, such as those of an aggregation or
+        of a table with the same division.
         """
         if self.latest_commit().has_taken(batch):
             return self.read_batch(batch)
@@ -193,7 +194,7 @@ class Table:
     def replace(
         self,
         rows: DataFrame | None,
-        partitions: Iterable | None = None,
+        partitions: Collection | None = None,
         base: Commit | None = None,
         batch: Batch | None = None,
     ) -> None:
@@ -223,7 +224,7 @@ class Table:
             for name, loads in base.loads.items()
         }
         if due := {name: loads for name, loads in appended.items() if len(loads) > limit}:
-            self._swap(base, due, self._write(self._read_loads(due), _REWRITTEN))
+            self._swap(base, due, self._write(self._read_loads(due), _MERGED))
 
     def note(self, **notes: Any) -> None:
         """Keep small values, such as a job's high-water mark, with the table."""
@@ -238,13 +239,13 @@ class Table:
         """
         token = uuid.uuid4().hex
         lease = {"run_id": run_id, "token": token, "until": time.time() + timeout.total_seconds()}
-        self._commit(lambda commit: setattr(commit, "lease", lease), claimant=run_id)
+        self._commit(lambda commit: commit.lease.update(lease), claimant=run_id)
         self._lease_token = token
         try:
             yield
         finally:
             if self.latest_commit().lease == lease:
-                self._commit(lambda commit: setattr(commit, "lease", None))
+                self._commit(lambda commit: commit.lease.clear())
             self._lease_token = None
 
     def _write(self, rows: DataFrame, kind: str, gather: bool = True) -> Loads:
@@ -303,11 +304,11 @@ class Table:
                 self.after_commit(self)
                 return
 
-    def _respect_lease(self, lease: dict[str, Any] | None, claimant: str | None) -> None:
+    def _respect_lease(self, lease: dict[str, Any], claimant: str | None) -> None:
         if self._lease_token is not None and claimant is None:
-            if lease is None or lease["token"] != self._lease_token:
+            if lease.get("token") != self._lease_token:
                 raise ConcurrentWriteError(f"Another run has taken over {self.spec.name}")
-        elif lease is not None and lease["run_id"] != claimant and lease["until"] > time.time():
+        elif lease and lease["run_id"] != claimant and lease["until"] > time.time():
             raise ConcurrentWriteError(f"Run {lease['run_id']} is writing {self.spec.name}")
 
     def _folders(self, loads: Loads) -> list[str]:
@@ -325,7 +326,7 @@ def _commit_file(number: int) -> str:
     return f"commits/{number:012d}.json"
 
 
-def _select(loads: Loads, partitions: Iterable | None) -> Loads:
+def _select(loads: Loads, partitions: Collection | None) -> Loads:
     if partitions is None:
         return loads
     return {name: loads[name] for name in map(str, partitions) if name in loads}

@@ -83,9 +83,12 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        limit = self.messages_per_batch or BLOCK_SIZE * spark.sparkContext.defaultParallelism
-        reader = configure(spark).readStream.format("kafka").options(**self.source_options())
-        return from_kafka_records(reader.option("maxOffsetsPerTrigger", limit).load())
+        """Offset ranges are cut to one per core, so a busy partition is not left to one task."""
+        cores = spark.sparkContext.defaultParallelism
+        reader = configure(spark).readStream.format("kafka")
+        reader.option("minPartitions", cores)
+        reader.option("maxOffsetsPerTrigger", self.messages_per_batch or BLOCK_SIZE * cores)
+        return from_kafka_records(reader.options(**self.source_options()).load())
 
     def publish(self, messages: DataFrame, segment: str) -> None:
         writer = to_kafka_records(messages).write.format("kafka").options(**self.options)

@@ -9,7 +9,7 @@ one row per user. It is called for every batch, so it can follow a table that is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -110,7 +110,7 @@ def add_to_lifetime(
         compared = months.join(counted, key, "left").fillna({"counted_bits": 0})
         increments = compared.selectExpr("*", "bit_count(day_bits & ~counted_bits) AS days_active")
         totals = _added_to_stored(lifetime, increments, _LIFETIME_MERGES)
-        lifetime.append(gold.with_active_flag(totals, user_states()), batch)
+        lifetime.append(gold.with_active_flag(totals, user_states()), batch, gather=False)
         grown = increments.where("days_active > 0")
         active_days.append(grown.selectExpr(*key, "day_bits | counted_bits AS day_bits"), batch)
     compact_if_fragmented(lifetime)
@@ -132,7 +132,7 @@ def _added_to_stored(
     table: Table,
     increments: DataFrame,
     merges: Mapping[str, str],
-    partitions: Iterable | None = None,
+    partitions: Collection | None = None,
 ) -> DataFrame:
     """The next version of each key in ``increments``; it outranks the last even if clocks slip."""
     key = list(table.spec.key)

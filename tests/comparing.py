@@ -43,9 +43,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as ``sql`` gives on the landing folder."""
-    actual, expected = result.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n!=\n{expected.schema}"
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -38,13 +39,20 @@ def restarted(warehouse: Warehouse) -> GoldRefresh:
     return GoldRefresh.from_silver(Warehouse(warehouse.spark, warehouse.root))
 
 
-@pytest.fixture
-def refresh(spark, warehouse) -> GoldRefresh:
+@pytest.fixture(scope="module")
+def loaded_root(spark, tmp_path_factory) -> str:
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
     add_events(warehouse, (1, 1), (1, 1), (1, 2), (3, 1))
     loads.load_users(warehouse, input_frame(spark, "user_changes", [user(1, 1), user(1, 2)]))
     stored = [activity(str(january(day)), *rest, version=2) for day, *rest in STORED]
     stored += [activity("2024-01-02", 9, 99), activity("2024-01-04", 9, 99)]
     warehouse[GOLD_USER_ACTIVITY].append(input_frame(spark, "stored_activity", stored))
+    return warehouse.root
+
+
+@pytest.fixture
+def refresh(loaded_root, warehouse) -> GoldRefresh:
+    shutil.copytree(loaded_root, warehouse.root)
     return GoldRefresh.from_silver(warehouse)
 
 

@@ -1,27 +1,55 @@
-"""Every ready-made query that plain SQL can state returns what that SQL returns."""
+"""Every ready-made query returns what plain SQL says, on sample, odd and empty input."""
 
 from __future__ import annotations
 
 import importlib
+import inspect
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from changewake.operators import skew
 from changewake.plain_sql import statement
 from tests.building import landing_folder
 from tests.comparing import assert_matches_sql
 from tests.odd_rows import odd_inputs
 
-STATED = sorted(
-    (path.parent.parent.name, path.stem) for path in Path(files("changewake")).glob("*/sql/*.sql")
-)
-# These streams must end up with the same table as their batch forms.
-BATCH_FORMS = {
-    ("streaming", "stream_daily_activity"): ("layers", "daily_user_activity"),
-    ("streaming", "stream_user_lifetime"): ("plans", "user_lifetime"),
+PACKAGES = ("analytics", "capture", "layers", "models", "plans", "quality", "streaming")
+QUERIES = {
+    name: function
+    for package in PACKAGES
+    for module in [importlib.import_module(f"changewake.{package}.queries")]
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+STATEMENTS = {
+    path.stem: statement(path.parent.parent.name, path.stem)
+    for path in sorted(Path(files("changewake")).glob("*/sql/*.sql"))
 }
+# These streams must end up with the same table as their batch forms.
+STATEMENTS["stream_daily_activity"] = STATEMENTS["daily_user_activity"]
+STATEMENTS["stream_user_lifetime"] = STATEMENTS["user_lifetime"]
+
+ROWS_WITHOUT_INPUT = {"event_cardinality_approx": 1, "table_sizes": 5, "consumer_lag_alerts": 4}
+
+
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use this fixture, several at a time.
+
+    On inputs this small a query mostly waits for planning, so one alone leaves the cores idle.
+    """
+
+    def run(name: str):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +57,41 @@ def odd_data(spark, tmp_path_factory) -> str:
     return landing_folder(tmp_path_factory.mktemp("odd"), **odd_inputs(random.Random(7)))
 
 
-@pytest.mark.parametrize("data", ["medium_data", "odd_data"])
-@pytest.mark.parametrize(("package", "name"), [*STATED, *BATCH_FORMS])
-def test_query_matches_its_sql(spark, request, package, name, data):
-    data_dir = request.getfixturevalue(data)
-    if data == "odd_data":
-        request.getfixturevalue("small_keys_get_hot")
-    query = getattr(importlib.import_module(f"changewake.{package}.queries"), name)
-    sql = statement(*BATCH_FORMS.get((package, name), (package, name)))
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def no_data(spark, tmp_path_factory) -> str:
+    return landing_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, medium_data):
+    return run_selected(request, spark, medium_data)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_data):
+    with mock.patch.object(skew, "MIN_HOT_ROWS", 1):
+        return run_selected(request, spark, odd_data)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, no_data):
+    return run_selected(request, spark, no_data)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_data(name, sample_results, medium_data):
+    assert_matches_sql(sample_results[name].result(), STATEMENTS[name], medium_data)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows(name, odd_results, odd_data):
+    assert_matches_sql(odd_results[name].result(), STATEMENTS[name], odd_data)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_without_input(name, empty_results, no_data):
+    result = empty_results[name].result()
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], no_data)
+    else:
+        assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -52,10 +52,14 @@ def test_a_top_ten_needs_no_global_sort(spark, small_data, plan_of):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("query", [capture.decode_event_messages, quality.validate_event_documents])
-def test_json_is_parsed_once_and_inside_the_jvm(spark, small_data, plan_of, query):
+@pytest.mark.parametrize(
+    ("query", "parses"), [(capture.decode_event_messages, 2), (quality.validate_event_documents, 1)]
+)
+def test_parsing_stays_in_the_jvm_and_is_not_copied(spark, small_data, plan_of, query, parses):
+    """The decoder's second parse is the one that only broken messages reach."""
     plan = plan_of(query(spark, small_data))
-    assert plan.count("from_json(") == 1
+    (parsing_step,) = (step for step in plan.splitlines() if "from_json(" in step)
+    assert parsing_step.count("from_json(") == parses
     assert "Python" not in plan and "Exchange" not in plan
 
 

@@ -43,6 +43,11 @@ def test_a_missing_or_emptied_table_reads_as_empty(open_table, rows):
     assert open_table().current().count() == 0
 
 
+def test_a_location_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Table(spark, SPEC, str(tmp_path / "readings[1]"))
+
+
 def test_the_current_row_is_the_highest_version(open_table, rows):
     open_table().append(rows((1, 1, 2), (1, 1, 1), (2, 1, 1)))
     open_table().append(rows((2, 1, 3)))
