@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.text import search_term
+from changewake.functions.times import HOUR_MILLIS
 from changewake.operators.graph import page_rank
-from changewake.operators.ordered import HOUR_MILLIS, with_previous
+from changewake.operators.ordered import with_previous
 from changewake.operators.ranking import top_per_group
 from changewake.operators.sessions import SESSION_GAP
 from changewake.operators.skew import hot_keys

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, timedelta
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+HOUR_MILLIS = 3_600_000
+DAY_MILLIS = 24 * HOUR_MILLIS
 
 # Epoch milliseconds of the years 1 to 9999. A clock value outside them is unreadable.
 _FIRST_MILLI = -62_135_596_800_000
@@ -53,6 +55,11 @@ def epoch_millis(moment: datetime) -> int:
     return _since_epoch(moment) // timedelta(milliseconds=1)
 
 
+def start_millis(day: date) -> int:
+    """The start of a UTC day in epoch milliseconds."""
+    return (day - EPOCH.date()).days * DAY_MILLIS
+
+
 def _since_epoch(moment: datetime) -> timedelta:
     """A datetime without a zone is UTC, whatever the machine's own zone is."""
     return (moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH

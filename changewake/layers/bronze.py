@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from changewake.functions.changes import EVENT_ID, USER_VERSION, is_delete, operation_name
 from changewake.functions.numbers import plain_decimal
+from changewake.functions.text import or_default
 from changewake.functions.times import instant, iso_instant, or_epoch, timestamp_literal
 from changewake.schemas import DELIVERY, EVENTS, PACKED_METADATA, USERS, Feed
 
@@ -17,7 +18,7 @@ EVENT_COLUMNS = (
     *DELIVERY,
     f"{EVENT_ID} AS event_id",
     "user_id",
-    "coalesce(event_type, 'unknown') AS event_type",
+    f"{or_default('event_type', 'unknown')} AS event_type",
     f"{EVENT_TIME} AS event_timestamp",
     f"to_date({EVENT_TIME}) AS event_date",
 )

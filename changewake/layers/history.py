@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.functions.changes import is_delete
-from changewake.functions.times import date_literal, instant
+from changewake.functions.times import DAY_MILLIS, HOUR_MILLIS, date_literal, instant, start_millis
 from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.operators.days import calendar, day_range
 from changewake.operators.keyed import latest_attributes
-from changewake.operators.ordered import HOUR_MILLIS, as_of_join, with_previous
+from changewake.operators.ordered import as_of_join, with_previous
 from changewake.operators.shaping import stack
 from changewake.operators.skew import hot_keys
 from changewake.schemas import EVENTS
@@ -72,7 +72,7 @@ def daily_user_base(versions: DataFrame, first: date, last: date) -> DataFrame:
 
     Users are not repeated for every day. Each day's net change is, once per later day.
     """
-    end = f"unix_millis(timestamp(date_add({date_literal(last)}, 1)))"
+    end = start_millis(last) + DAY_MILLIS
     day = f"greatest(to_date({instant('_version')}), {date_literal(first)})"
     dated = versions.where(f"_version < {end}").selectExpr("*", f"{day} AS day")
     was_deleted = F.lag("is_deleted").over(Window.partitionBy("user_id").orderBy("day"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from changewake.functions.changes import USER_VERSION, is_delete, operation_name
+from changewake.functions.text import or_default
+from changewake.functions.times import DAY_MILLIS, EPOCH, start_millis
 from changewake.layers.bronze import EVENT_COLUMNS, bronze_users, drop_keyless
+from changewake.operators.days import on_days
 from changewake.operators.keyed import latest_attributes
 from changewake.schemas import EVENTS, PACKED_METADATA, POSITION, SOURCE_USER, USERS, ddl
 from changewake.warehouse.tables import (
@@ -100,7 +104,7 @@ def event_facts(changes: DataFrame) -> DataFrame:
         *EVENT_COLUMNS,
         f"{operation_name('__op')} AS cdc_operation",
         *(
-            f"coalesce(metadata_{name}, '') AS {name}"
+            f"{or_default(f'metadata_{name}')} AS {name}"
             if kind == "string"
             else f"metadata_{name} AS {name}"
             for name, kind in PACKED_METADATA.items()
@@ -108,6 +112,18 @@ def event_facts(changes: DataFrame) -> DataFrame:
     )
 
 
+def event_facts_on(changes: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The `event_facts` of some days.
+
+    A range on the raw time lets the scan skip data. It would lose the events without a readable
+    time, so it is left out when their day, the epoch, is wanted.
+    """
+    if days and EPOCH.date() not in days:
+        start, end = start_millis(min(days)), start_millis(max(days)) + DAY_MILLIS
+        changes = changes.where(f"event_timestamp >= {start} AND event_timestamp < {end}")
+    return on_days(event_facts(changes), "event_date", days)
+
+
 def stored_event_facts(silver: DataFrame) -> DataFrame:
     """The shape of `event_facts` from the stored table, where a missing number has become 0."""
     packed = {n: kind for n, kind in PACKED_METADATA.items() if n not in EXTRACTED_METADATA}

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changewake.functions.times import HOUR_MILLIS
 from changewake.operators.keyed import latest_attributes
 from changewake.operators.shaping import stack
 from changewake.operators.skew import hot_keys, is_hot, salted_join
 from changewake.session import concurrently
 
-HOUR_MILLIS = 3_600_000
-
 
 def with_previous(
     rows: DataFrame,

@@ -64,10 +64,9 @@ def salted_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without sending a hot key to a single task.
 
-    Facts whose first join column is hot are dealt into lanes by a hash of ``spread_by``, and only
-    their lookup rows are copied to every lane. The hash makes a retried task deal the same way.
-    Joining on the lane also gives both sides a shuffle of their own, which adaptive execution
-    needs to split a pile of identical rows; it cannot do that above an aggregated lookup.
+    Facts whose first join column is hot are dealt into lanes, and only their lookup rows are copied
+    to every lane. The lane is a hash of ``spread_by`` and of the partition that the row comes from:
+    unlike a random number it is the same in a retried task, and it splits even identical rows.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass the result of `hot_keys`
     as ``hot`` when joining the same facts repeatedly. It affects balance only, never the result.
@@ -82,7 +81,8 @@ def salted_join(
         return facts.join(lookup, list(on), how)
 
     lanes = f"if({is_hot(on[0], hot)}, {_shares(facts)}, 1)"
-    dealt = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {lanes}) AS _lane")
+    lane = f"pmod(hash({', '.join(spread_by)}, spark_partition_id()), {lanes})"
+    dealt = facts.selectExpr("*", f"{lane} AS _lane")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from changewake.functions.times import EPOCH, timestamp_literal
 from changewake.layers.bronze import stamp_audit
 from changewake.layers.gold import daily_user_activity
-from changewake.operators.days import day_range, on_days
+from changewake.layers.silver import event_facts, event_facts_on, user_versions
+from changewake.operators.days import day_range
 from changewake.operators.shaping import stack
 from changewake.plans.maintenance import compact_gold_months
 from changewake.quality.audits import RECOVERY_LOOKBACK_DAYS
@@ -64,15 +65,17 @@ class GoldRefresh:
         return cls(warehouse, lambda days: events.read(days, pinned), versions, "_ingested_at")
 
     @classmethod
-    def from_frames(
-        cls, warehouse: Warehouse, events: DataFrame, versions: DataFrame
+    def from_changes(
+        cls, warehouse: Warehouse, event_changes: DataFrame, user_changes: DataFrame
     ) -> GoldRefresh:
-        """Work on events and user versions that are not stored in the warehouse."""
+        """Work on decoded changes that have not been loaded into the warehouse."""
 
         def read_events(days: Sequence[date] | None) -> DataFrame:
-            return events if days is None else on_days(events, "event_date", days)
+            if days is None:
+                return event_facts(event_changes)
+            return event_facts_on(event_changes, days)
 
-        return cls(warehouse, read_events, versions, "appended_at")
+        return cls(warehouse, read_events, user_versions(user_changes), "appended_at")
 
     def daily_run(self, day: date | None = None) -> DataFrame:
         """The nightly job: replace one day, by default the previous UTC day."""

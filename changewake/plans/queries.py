@@ -263,8 +263,10 @@ def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def _gold_refresh(spark: SparkSession, data_dir: str) -> GoldRefresh:
     warehouse = Warehouse.scratch(spark)
     warehouse[tables.GOLD_USER_ACTIVITY].append(read_input(spark, data_dir, "stored_activity"))
-    return GoldRefresh.from_frames(
-        warehouse, read_events(spark, data_dir), read_user_versions(spark, data_dir)
+    return GoldRefresh.from_changes(
+        warehouse,
+        read_input(spark, data_dir, "event_changes"),
+        read_input(spark, data_dir, "user_changes"),
     )
 
 

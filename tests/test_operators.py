@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from changewake.functions.times import HOUR_MILLIS
 from changewake.operators import edits
 from changewake.operators.days import day_range, on_days, slice_dates
 from changewake.operators.graph import connected_components, page_rank
 from changewake.operators.keyed import latest_by_key
-from changewake.operators.ordered import HOUR_MILLIS, as_of_join, with_previous, with_row_number
+from changewake.operators.ordered import as_of_join, with_previous, with_row_number
 from changewake.operators.ranking import list_rows
 from changewake.operators.shaping import flatten_structs
 from changewake.operators.skew import hot_keys, salted_join
@@ -30,7 +31,7 @@ def shuffled_joins(settings, small_keys_get_hot):
 @pytest.fixture
 def skewed_facts(spark):
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 1000 = 1 THEN NULL ELSE id END AS key"
-    return spark.range(6000).selectExpr("id", key)
+    return spark.range(0, 6000, numPartitions=50).selectExpr("id", key)
 
 
 def test_the_latest_row_is_taken_whole_whatever_the_input_order(spark):
@@ -53,9 +54,10 @@ def test_salting_does_not_change_a_join(spark, skewed_facts, how):
     assert rows_of(salted) == rows_of(skewed_facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_the_hot_key_over_tasks(spark, settings, skewed_facts):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["distinct rows", "identical rows"])
+def test_salting_spreads_the_hot_key_over_tasks(spark, settings, skewed_facts, spread_by):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    joined = salted_join(skewed_facts, spark.range(6000).toDF("key"), ["key"], ["id"])
+    joined = salted_join(skewed_facts, spark.range(6000).toDF("key"), ["key"], [spread_by])
     shares = joined.selectExpr("key", "spark_partition_id() AS task").where("key = 7")
     assert max(count for _, count in rows_of(shares.groupBy("task").count())) < 2000 / 3
 
