@@ -16,11 +16,6 @@ def one_of(text: str, values: Iterable[str]) -> str:
     return f"{text} IN ({', '.join(map(quoted, values))})"
 
 
-def or_default(text: str, default: str = "") -> str:
-    """The text, or ``default`` for null. Unlike ``coalesce``, it lets filters reach the scan."""
-    return f"if({text} IS NOT NULL, {text}, {quoted(default)})"
-
-
 def search_term(query: str) -> str:
     """A search query in lower case, with single spaces between its words."""
     return rf"trim(regexp_replace(lower({query}), r'[ \t\r\n]+', ' '))"

@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._path(name))
 
+    def create(self) -> None:
+        """Create the folder if it is absent."""
+        self._system.mkdirs(self._path(""))
+
     def names(self, pattern: str) -> list[str]:
         """The last path components of everything that matches a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from changewake.functions.text import quoted
 from changewake.schemas import SOURCE_USER, ddl
+from changewake.sources.files import Folder
 from changewake.sources.table import LOAD_COLUMN, Table, TableSpec
 from changewake.warehouse.tables import ANALYTICS, GOLD_USER_ACTIVITY, SILVER_USERS
 
@@ -33,6 +34,7 @@ def register_table(table: Table, prefix: str, namespace_folder: str) -> None:
     namespace = f"{prefix}{spec.namespace}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {quoted(namespace_folder)}")
     if not spark.catalog.tableExists(name):
+        Folder(spark, table.data_location).create()
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {name} ({ddl({**spec.columns, LOAD_COLUMN: "string"})})

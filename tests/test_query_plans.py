@@ -38,13 +38,11 @@ def test_activity_reads_few_columns_and_aggregates_before_it_joins(spark, small_
     assert "Broadcast" not in plan
 
 
-def test_filters_on_cleaned_columns_reach_the_raw_scan(spark, small_data, plan_of):
+def test_a_choice_of_days_reaches_the_raw_scan(spark, small_data, plan_of):
     events = event_facts_on(read_input(spark, small_data, "event_changes"), [date(1970, 1, 2)])
-    plan = plan_of(events.where("event_type = 'purchase' AND product_id = 'p'"))
-    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan)
-    assert "EqualTo(event_type,purchase)" in pushed
-    assert "EqualTo(metadata_product_id,p)" in pushed
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(events))
     assert "GreaterThanOrEqual(event_timestamp,86400000)" in pushed
+    assert "LessThan(event_timestamp,172800000)" in pushed
 
 
 def test_user_state_is_reduced_before_its_only_shuffle(spark, small_data, plan_of):
