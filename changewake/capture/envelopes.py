@@ -62,7 +62,8 @@ def unwrap_rows(envelopes: DataFrame) -> DataFrame:
 def unwrap_documents(envelopes: DataFrame) -> DataFrame:
     """Document changes as flat messages. A delete carries only the document's key.
 
-    No schema is applied: unknown and mistyped fields travel on, for the consumer to check.
+    No schema is applied: unknown and mistyped fields travel on, for the consumer to check. A number
+    too large for a double travels as the text ``Infinity``.
     """
     reason = f"""
         CASE WHEN {has_type("_key.id", "STRING")} IS NOT TRUE THEN 'unreadable_key'

@@ -28,6 +28,7 @@ from changewake.warehouse.tables import (
 from tests.building import add_file, input_frame, landing_folder, utc
 from tests.comparing import rows_of
 from tests.odd_rows import odd_envelope
+from tests.plain_python import canonical, flattened, json_object
 
 ODD_ENVELOPES = [odd_envelope(random.Random(number), number) for number in range(400)]
 
@@ -39,33 +40,6 @@ VALUES = st.recursive(
 )
 
 
-def json_object(text: str | None) -> dict | None:
-    try:
-        value = json.loads(text or "")
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def flattened(document: dict) -> dict:
-    def leaves(value, path):
-        if not isinstance(value, dict):
-            yield path, value
-        elif path and list(value) in (["$oid"], ["$date"]):
-            yield from leaves(*value.values(), path)
-        else:
-            for key, inner in value.items():
-                yield from leaves(inner, (*path, key))
-
-    deepest_last = sorted(leaves(document, ()), key=lambda leaf: len(leaf[0]))
-    return {"_".join(path): value for path, value in deepest_last if value is not None}
-
-
-def canonical(fields: dict) -> str:
-    """Text that tells ``7`` from ``7.0`` and ``"7"``, but ignores key order and null fields."""
-    return json.dumps({k: v for k, v in fields.items() if v is not None}, sort_keys=True)
-
-
 def published(result) -> list[tuple]:
     rows = rows_of(result, "capture_seq", "is_tombstone", "msg_key", "msg_value")
     return [(*row[:3], row[3] and canonical(json.loads(row[3]))) for row in rows]

@@ -13,7 +13,7 @@ from changewake.landing import read_events
 from tests.building import MINUTE, events_of
 from tests.comparing import rows_of
 from tests.odd_rows import odd_inputs
-from tests.test_operators import rank_by_hand
+from tests.plain_python import rank_by_hand
 
 
 def pages_and_links(events) -> tuple[set, list]:

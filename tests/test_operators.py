@@ -21,6 +21,7 @@ from changewake.operators.shaping import flatten_structs
 from changewake.operators.skew import hot_keys, salted_join
 from tests.building import frame, utc
 from tests.comparing import in_order, rows_of
+from tests.plain_python import rank_by_hand
 
 
 @pytest.fixture(autouse=True)
@@ -131,20 +132,6 @@ def test_page_rank_shares_out_the_score_of_dead_ends(spark, iterations):
     assert dict(rows_of(ranked)) == pytest.approx(rank_by_hand(nodes, links, iterations), rel=1e-12)
 
 
-def rank_by_hand(nodes, links, iterations: int) -> dict:
-    totals = defaultdict(int)
-    for source, _, weight in links:
-        totals[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        stranded = sum(score for node, score in scores.items() if node not in totals)
-        received = dict.fromkeys(nodes, stranded / len(nodes))
-        for source, target, weight in links:
-            received[target] += scores[source] * weight / totals[source]
-        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    return scores
-
-
 def test_nested_fields_win_over_flat_ones_unless_null(spark):
     schema = "m_page string, m struct<page: string, `a.b`: struct<w: int>>"
     rows = [("flat", {"page": "nested", "a.b": {"w": 1}}), ("flat", {"page": None}), (None, None)]
