@@ -79,29 +79,35 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     """Per day, the users who went from a page view to the cart to a purchase, in that order.
 
     A user gets through exactly if some cart add lies strictly between their first view and their
-    last purchase, so no user's events need sorting.
+    last purchase, so no user's events need sorting. Their last add usually settles it; only those
+    who went on shopping after the purchase need a look at their earlier adds.
     """
     visits = events.groupBy("user_id", "event_date").agg(
         F.expr("min(event_timestamp) FILTER (WHERE event_type = 'page_view') AS first_view"),
         F.expr("max(event_timestamp) FILTER (WHERE event_type = 'add_to_cart') AS last_add"),
         F.expr("max(event_timestamp) FILTER (WHERE event_type = 'purchase') AS last_purchase"),
     )
-    early_steps = visits.groupBy("event_date").agg(
+    settled = visits.groupBy("event_date").agg(
         F.expr("count(*) AS active_users"),
         F.expr("count(first_view) AS viewers"),
         F.expr("count_if(last_add > first_view) AS cart_users"),
+        F.expr("count_if(last_add > first_view AND last_add < last_purchase) AS buyers"),
     )
     cart_adds = events.where("event_type = 'add_to_cart'").selectExpr(
         "user_id", "event_date", "event_timestamp AS added_at"
     )
-    possible_buyers = visits.where("last_add > first_view AND last_purchase > first_view")
-    buyers = (
-        salted_join(cart_adds, possible_buyers, ["user_id", "event_date"], ["added_at"])
+    unsettled = visits.where("last_add >= last_purchase AND last_purchase > first_view")
+    further = (
+        salted_join(cart_adds, unsettled, ["user_id", "event_date"], ["added_at"])
         .where("added_at > first_view AND added_at < last_purchase")
         .groupBy("event_date")
-        .agg(F.expr("count(DISTINCT user_id) AS buyers"))
+        .agg(F.expr("count(DISTINCT user_id) AS further_buyers"))
+    )
+    return (
+        side_by_side([settled, further], ["event_date"])
+        .withColumn("buyers", F.expr("buyers + coalesce(further_buyers, 0)"))
+        .drop("further_buyers")
     )
-    return side_by_side([early_steps, buyers], ["event_date"]).fillna(0)
 
 
 def campaign_attribution(events: DataFrame) -> DataFrame:

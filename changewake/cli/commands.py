@@ -52,6 +52,21 @@ def show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def deliver(rows: DataFrame, output: str | None) -> None:
+    """Print a result, or write all of it to a new folder."""
+    if output is None:
+        show(rows)
+    else:
+        rows.write.parquet(output)
+
+
+def month(text: str) -> date:
+    """The first day of a month given as ``YYYY-MM``."""
+    return date.fromisoformat(f"{text}-01")
+
+
+OUTPUT = argument("--output", "write the whole result to this new Parquet folder instead")
+MONTH = argument("month", "as YYYY-MM", type=month)
 FEED = argument("feed", "which changes", choices=["users", "events"])
 TOPIC = argument("topic", "a folder of messages, or kafka://host:port/name")
 FIRST = argument("first", "the first day, as YYYY-MM-DD", type=date.fromisoformat)

@@ -1,19 +1,24 @@
-"""Commands that read the warehouse: checks, reports, queries and exports."""
+"""Commands that read the warehouse: checks, queries and exports."""
 
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
-
-from changewake.analytics import audience, commerce, traffic
-from changewake.cli.commands import FEED, FIRST, LAST, TOPIC, CheckFailed, Commands, argument, show
-from changewake.layers.gold import session_durations
-from changewake.layers.silver import stored_event_facts
-from changewake.models.segments import user_segments
+from changewake.cli.commands import (
+    FEED,
+    FIRST,
+    LAST,
+    OUTPUT,
+    TOPIC,
+    CheckFailed,
+    Commands,
+    argument,
+    deliver,
+    show,
+)
 from changewake.operators.days import day_range
 from changewake.plans import loads
-from changewake.quality import audits, estimates, monitoring, reconciliation
+from changewake.quality import monitoring, reconciliation
 from changewake.quality.monitoring import Layers
 from changewake.schemas import FEEDS
 from changewake.session import cached
@@ -24,30 +29,11 @@ from changewake.warehouse.tables import GOLD_USER_ACTIVITY, LAYER_TABLES, SILVER
 
 commands = Commands()
 
-OUTPUT = argument("--output", "write the whole result to this new Parquet folder instead")
-
-EVENT_REPORTS = {
-    "abandoned-carts": commerce.abandoned_carts,
-    "campaigns": commerce.campaign_attribution,
-    "devices": traffic.device_breakdown,
-    "event-variety": audience.daily_event_variety,
-    "frequent-keys": estimates.frequent_keys,
-    "funnel": commerce.purchase_funnel,
-    "late-events": audits.late_event_impact,
-    "orders": commerce.order_revenue,
-    "page-rank": traffic.page_navigation_rank,
-    "products": commerce.product_performance,
-    "searches": traffic.search_terms,
-    "segments": user_segments,
-    "sessions": session_durations,
-    "top-pages": traffic.top_pages_daily,
-}
-
 
 @commands.add(argument("text", "a Spark SQL query"), OUTPUT)
 def sql(warehouse: Warehouse, text: str, output: str | None) -> None:
     """Run SQL against the tables and views."""
-    _deliver(warehouse.sql(text), output)
+    deliver(warehouse.sql(text), output)
 
 
 @commands.add(
@@ -60,14 +46,7 @@ def sql(warehouse: Warehouse, text: str, output: str | None) -> None:
 )
 def events(warehouse: Warehouse, output: str | None, **selection) -> None:
     """Fetch the silver events of some days."""
-    _deliver(loads.events_in_range(warehouse, **selection), output)
-
-
-@commands.add(argument("name", "the report", choices=sorted(EVENT_REPORTS)), FIRST, LAST, OUTPUT)
-def report(warehouse: Warehouse, name: str, first: date, last: date, output: str | None) -> None:
-    """Run a report on the silver events of some days."""
-    facts = stored_event_facts(loads.events_in_range(warehouse, first, last))
-    _deliver(EVENT_REPORTS[name](facts), output)
+    deliver(loads.events_in_range(warehouse, **selection), output)
 
 
 @commands.add(argument("path", "the export's folder"))
@@ -127,10 +106,3 @@ def lag(warehouse: Warehouse, feed: str, topic: str, max_lag: int) -> None:
     print(f"{reading.lag_messages} messages waiting in {reading.lagging_partitions} partitions")
     if reading.is_alert:
         raise CheckFailed(f"More than {max_lag} messages are waiting")
-
-
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output is None:
-        show(rows)
-    else:
-        rows.write.parquet(output)

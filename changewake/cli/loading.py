@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from changewake.cli.commands import FEED, TOPIC, Commands, argument
-from changewake.layers.gold import USER_ATTRIBUTES
-from changewake.layers.silver import users_all
 from changewake.plans import dead_letters, end_to_end, loads, replication, user_edits
 from changewake.schemas import ENVELOPE, FEEDS
 from changewake.sources import jdbc
@@ -115,10 +114,7 @@ def snapshot_events(warehouse: Warehouse, source: str, taken_at: datetime) -> No
 )
 def bootstrap_users(warehouse: Warehouse, url: str, topic: str, table: str, **how) -> None:
     """Snapshot the live user table without locks, then follow its topic without a gap."""
-
-    def read_source():
-        return jdbc.read_table(warehouse.spark, url, table, key="user_id")
-
+    read_source = partial(jdbc.read_table, warehouse.spark, url, table, key="user_id")
     await_all(replication.bootstrap_users(warehouse, read_source, open_topic(topic), **how))
 
 
@@ -147,11 +143,7 @@ def keep_current(warehouse: Warehouse, table: str, topic: str, **how) -> None:
         "lifetime": totals.stream_user_lifetime,
         "enriched": enrichment.stream_event_enrichment,
     }[table]
-
-    def user_states():
-        return users_all(warehouse[SILVER_USERS].read(), USER_ATTRIBUTES)
-
-    await_all(start(events, user_states, warehouse, **how))
+    await_all(start(events, warehouse[SILVER_USERS].read, warehouse, **how))
 
 
 @commands.add(*BOTH_TOPICS, *STREAMING)

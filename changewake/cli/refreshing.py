@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from changewake.cli.commands import FIRST, LAST, Commands, argument, show
+from changewake.cli.commands import FIRST, LAST, MONTH, Commands, argument, show
 from changewake.layers.silver import stored_event_facts
 from changewake.plans import maintenance, summaries
 from changewake.plans.gold_refresh import GoldRefresh
@@ -79,7 +79,7 @@ def compact(warehouse: Warehouse, table: str, partitions: list[str]) -> None:
     maintenance.compact(warehouse[_TABLES[table]], partitions or None)
 
 
-@commands.add(argument("month", "as YYYY-MM", type=lambda text: date.fromisoformat(f"{text}-01")))
+@commands.add(MONTH)
 def compact_month(warehouse: Warehouse, month: date) -> None:
     """Compact one month of the activity table."""
     maintenance.compact_gold_months(warehouse, [month])

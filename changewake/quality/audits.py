@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.layers.silver import live_event_changes, users_all
-from changewake.operators.skew import salted_join
+from changewake.operators.skew import hot_keys, is_hot, salted_join
 from changewake.schemas import POSITION
 
 # The nightly run starts at this UTC hour, and a recovery reaches back this many days.
@@ -21,25 +21,11 @@ def duplicate_events(changes: DataFrame) -> DataFrame:
     More ``copies`` than ``messages`` means that rows were read twice, more than one of
     ``documents`` that the id was reused, and the rest are updates or resends.
     """
-    # Rows at one position are copies, so two aggregations give all the distinct counts.
-    deliveries = (
-        live_event_changes(changes)
-        .where("event_id IS NOT NULL")
-        .groupBy("event_id", "_id", *POSITION, "appended_at", "__op")
-        .agg(F.expr("count(*) AS copies"))
-    )
-    return (
-        deliveries.groupBy("event_id")
-        .agg(
-            F.expr("sum(copies) AS copies"),
-            F.expr("count(*) AS messages"),
-            F.expr("count(DISTINCT _id) AS documents"),
-            F.expr("count_if(__op = 'u') AS update_messages"),
-            F.expr("min(appended_at) AS first_arrival"),
-            F.expr("max(appended_at) AS last_arrival"),
-        )
-        .where("copies > 1")
-    )
+    events = live_event_changes(changes).where("event_id IS NOT NULL")
+    # One shuffle by id serves all the distinct counts. Hot ids are reduced step by step instead.
+    has_hot_id = is_hot("event_id", hot_keys(events, "event_id"))
+    ordinary = events.where(f"NOT {has_hot_id}").repartition("event_id")
+    return _repeats_per_id(ordinary).union(_repeats_per_id(events.where(has_hot_id)))
 
 
 def orphan_events(events: DataFrame, versions: DataFrame) -> DataFrame:
@@ -104,3 +90,22 @@ def replica_drift(source_users: DataFrame, versions: DataFrame) -> DataFrame:
         )
         .where("drift_kind IS NOT NULL")
     )
+
+
+def _repeats_per_id(events: DataFrame) -> DataFrame:
+    # Rows at one position are copies, so each of these groups is one message.
+    messages = events.groupBy("event_id", "_id", *POSITION, "appended_at", "__op").agg(
+        F.expr("count(*) AS copies")
+    )
+    return (
+        messages.groupBy("event_id")
+        .agg(
+            F.expr("sum(copies) AS copies"),
+            F.expr("count(*) AS messages"),
+            F.expr("count(DISTINCT _id) AS documents"),
+            F.expr("count_if(__op = 'u') AS update_messages"),
+            F.expr("min(appended_at) AS first_arrival"),
+            F.expr("max(appended_at) AS last_arrival"),
+        )
+        .where("copies > 1")
+    )

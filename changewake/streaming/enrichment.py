@@ -11,7 +11,7 @@ from changewake.plans.maintenance import merge_small_loads
 from changewake.schemas import POSITION
 from changewake.sources.table import Batch
 from changewake.streaming import runner
-from changewake.streaming.totals import UserStates
+from changewake.streaming.user_lookup import ReadVersions, states_for
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import ENRICHED_EVENTS
 
@@ -25,7 +25,7 @@ def enrich_events(events: DataFrame, states: DataFrame) -> DataFrame:
 
 def stream_event_enrichment(
     events: DataFrame,
-    user_states: UserStates,
+    read_versions: ReadVersions,
     warehouse: Warehouse,
     checkpoint: str | None = None,
     interval: str | None = None,
@@ -33,7 +33,8 @@ def stream_event_enrichment(
     """Append each event to the enriched table, with its user's state when its batch ran."""
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        warehouse[ENRICHED_EVENTS].append(enrich_events(arrived, user_states()), batch)
+        enriched = enrich_events(arrived, states_for(arrived, read_versions))
+        warehouse[ENRICHED_EVENTS].append(enriched, batch)
         merge_small_loads(warehouse[ENRICHED_EVENTS])
 
     kept = [name for name in events.columns if name in ENRICHED_EVENTS.columns]

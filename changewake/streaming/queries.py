@@ -5,6 +5,8 @@ Each one drains its input into a new scratch warehouse and returns the table tha
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from changewake.sources.inputs import stream_input
 from changewake.streaming import enrichment, ingest, sessions, totals, traffic
 from changewake.streaming.lag import LagMonitor
 from changewake.streaming.runner import await_all
+from changewake.streaming.user_lookup import ReadVersions
 from changewake.warehouse import Warehouse, tables
 
 
@@ -102,6 +105,5 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_facts(stream_input(spark, data_dir, "event_changes"))
 
 
-def _events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, totals.UserStates]:
-    states = users_all(read_user_versions(spark, data_dir), USER_ATTRIBUTES)
-    return _events(spark, data_dir), lambda: states
+def _events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ReadVersions]:
+    return _events(spark, data_dir), partial(read_user_versions, spark, data_dir)

@@ -3,13 +3,13 @@
 A late event can touch any day or user, so running totals could never leave a state store. They
 live in the gold tables instead: each batch reads the rows that it touches and upserts the sums.
 
-The jobs take a stream of events in the shape of `event_facts`, and ``user_states``, which gives
-one row per user. It is called for every batch, so it can follow a table that is changing.
+The jobs take a stream of events in the shape of `event_facts`. They call ``read_versions`` for
+every batch, so they follow the user table as it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,11 +26,10 @@ from changewake.schemas import COUNTED_EVENT_TYPES
 from changewake.session import cached
 from changewake.sources.table import Batch, Table
 from changewake.streaming import runner
+from changewake.streaming.user_lookup import ReadVersions, states_for
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import GOLD_USER_ACTIVITY, GOLD_USER_LIFETIME, USER_ACTIVE_DAYS
 
-UserStates = Callable[[], DataFrame]
-
 _ACTIVITY_MERGES = {
     "event_count": "sum(event_count)",
     "last_event_timestamp": "max(last_event_timestamp)",
@@ -48,7 +47,7 @@ _LIFETIME_MERGES = {
 
 def stream_daily_activity(
     events: DataFrame,
-    user_states: UserStates,
+    read_versions: ReadVersions,
     warehouse: Warehouse,
     checkpoint: str | None = None,
     interval: str | None = None,
@@ -56,7 +55,7 @@ def stream_daily_activity(
     """Keep the activity table current. This takes the place of the nightly run; do not run both."""
     return runner.start(
         events.select("event_date", "user_id", "event_type", "event_timestamp"),
-        partial(add_to_activity, warehouse, user_states),
+        partial(add_to_activity, warehouse, read_versions),
         checkpoint or warehouse.checkpoint_of("daily_activity"),
         interval,
     )
@@ -64,7 +63,7 @@ def stream_daily_activity(
 
 def stream_user_lifetime(
     events: DataFrame,
-    user_states: UserStates,
+    read_versions: ReadVersions,
     warehouse: Warehouse,
     checkpoint: str | None = None,
     interval: str | None = None,
@@ -72,26 +71,26 @@ def stream_user_lifetime(
     """Keep lifetime totals current. No old event is read again, so totals outlive retention."""
     return runner.start(
         events.select("event_date", "user_id", "event_type", "total"),
-        partial(add_to_lifetime, warehouse, user_states),
+        partial(add_to_lifetime, warehouse, read_versions),
         checkpoint or warehouse.checkpoint_of("user_lifetime"),
         interval,
     )
 
 
 def add_to_activity(
-    warehouse: Warehouse, user_states: UserStates, events: DataFrame, batch: Batch
+    warehouse: Warehouse, read_versions: ReadVersions, events: DataFrame, batch: Batch
 ) -> None:
     """Add one batch of events to the days and users that it touches."""
     table = warehouse[GOLD_USER_ACTIVITY]
     with cached(gold.activity_counts(events)) as increments:
         days = distinct_days(increments, "activity_date")
         totals = _added_to_stored(table, increments, _ACTIVITY_MERGES, days)
-        table.append(gold.join_user_state(totals, user_states()), batch)
+        table.append(gold.join_user_state(totals, states_for(increments, read_versions)), batch)
     compact_if_fragmented(table)
 
 
 def add_to_lifetime(
-    warehouse: Warehouse, user_states: UserStates, events: DataFrame, batch: Batch
+    warehouse: Warehouse, read_versions: ReadVersions, events: DataFrame, batch: Batch
 ) -> None:
     """Add one batch of events to the users that it touches.
 
@@ -110,7 +109,8 @@ def add_to_lifetime(
         compared = months.join(counted, key, "left").fillna({"counted_bits": 0})
         increments = compared.selectExpr("*", "bit_count(day_bits & ~counted_bits) AS days_active")
         totals = _added_to_stored(lifetime, increments, _LIFETIME_MERGES)
-        lifetime.append(gold.with_active_flag(totals, user_states()), batch, gather=False)
+        flagged = gold.with_active_flag(totals, states_for(months, read_versions))
+        lifetime.append(flagged, batch, gather=False)
         grown = increments.where("days_active > 0")
         active_days.append(grown.selectExpr(*key, "day_bits | counted_bits AS day_bits"), batch)
     compact_if_fragmented(lifetime)

@@ -51,6 +51,9 @@ def test_from_dumps_to_checked_gold(spark, run, warehouse, tmp_path):
     assert "KiB" in run("sizes")
     assert "SNAPSHOT" in run("events", "2023-12-18", "2023-12-31", "--event-type", "page_view")
     assert "cart_users" in run("report", "funnel", "2024-01-01", "2024-01-31")
+    assert "valid_from" in run("user-report", "history")
+    assert "orphan_events" in run("report", "orphans", "2024-01-01", "2024-03-31")
+    assert "churn_probability" in run("predict", "churn", "2024-01-01", "2024-03")
     assert "edition" in run("export-users", str(tmp_path / "export"))
 
     counted = """

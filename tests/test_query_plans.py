@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 
+from changewake.analytics import queries as analytics
 from changewake.capture import queries as capture
+from changewake.landing import read_user_versions
 from changewake.layers import queries as layers
 from changewake.layers.silver import event_facts_on
 from changewake.plans import loads
 from changewake.quality import queries as quality
 from changewake.sources.inputs import read_input
+from changewake.streaming import user_lookup
 from tests.building import event, input_frame
 
 
@@ -56,6 +60,21 @@ def test_sessions_sort_time_slots_and_not_events(spark, small_data, plan_of):
     assert plan.rindex("Window") < plan.index("partial_min")
 
 
+def test_only_a_small_batch_is_broadcast_to_filter_users(spark, small_data, plan_of, monkeypatch):
+    batch = spark.range(3).toDF("user_id")
+    read_versions = partial(read_user_versions, spark, small_data)
+    plan = plan_of(user_lookup.states_for(batch, read_versions))
+    assert plan.index("partial_max_by") < plan.index("BroadcastHashJoin")
+    monkeypatch.setattr(user_lookup, "MAX_BROADCAST_USERS", 2)
+    assert "Broadcast" not in plan_of(user_lookup.states_for(batch, read_versions))
+
+
+def test_the_funnel_aggregates_its_visits_once(spark, medium_data, plan_of):
+    funnel = analytics.purchase_funnel(spark, medium_data)
+    funnel.collect()
+    assert "ReusedExchange" in plan_of(funnel)
+
+
 def test_a_top_ten_needs_no_global_sort(spark, small_data, plan_of):
     plan = plan_of(layers.recent_events(spark, small_data))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

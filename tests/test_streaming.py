@@ -69,11 +69,6 @@ def versions(spark):
     return versions_of(spark, ODD["user_changes"])
 
 
-@pytest.fixture
-def states(versions):
-    return lambda: silver.users_all(versions)
-
-
 @pytest.mark.parametrize(
     "stop_at",
     [tables.BRONZE_EVENTS, tables.SILVER_EVENTS, tables.DEAD_LETTERS["events"], tables.INGEST_LOG],
@@ -127,9 +122,9 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, folder, topic):
     assert rows_of(warehouse[tables.SILVER_USERS].current(), "is_deleted") == [(1,)]
 
 
-def test_daily_activity(warehouse, folder, arriving, arrived, states, versions):
+def test_daily_activity(warehouse, folder, arriving, arrived, versions):
     run_with_a_stop(
-        lambda: totals.stream_daily_activity(arriving(), states, warehouse),
+        lambda: totals.stream_daily_activity(arriving(), lambda: versions, warehouse),
         tables.GOLD_USER_ACTIVITY,
         folder,
         "event_changes",
@@ -141,9 +136,9 @@ def test_daily_activity(warehouse, folder, arriving, arrived, states, versions):
 @pytest.mark.parametrize(
     "stop_at", [tables.GOLD_USER_LIFETIME, tables.USER_ACTIVE_DAYS], ids=lambda spec: spec.name
 )
-def test_user_lifetime(warehouse, folder, arriving, arrived, states, versions, stop_at):
+def test_user_lifetime(warehouse, folder, arriving, arrived, versions, stop_at):
     run_with_a_stop(
-        lambda: totals.stream_user_lifetime(arriving(), states, warehouse),
+        lambda: totals.stream_user_lifetime(arriving(), lambda: versions, warehouse),
         stop_at,
         folder,
         "event_changes",
@@ -152,14 +147,14 @@ def test_user_lifetime(warehouse, folder, arriving, arrived, states, versions, s
     assert_same(warehouse[tables.GOLD_USER_LIFETIME].current(), expected)
 
 
-def test_event_enrichment(warehouse, folder, arriving, arrived, states):
+def test_event_enrichment(warehouse, folder, arriving, arrived, versions):
     run_with_a_stop(
-        lambda: enrichment.stream_event_enrichment(arriving(), states, warehouse),
+        lambda: enrichment.stream_event_enrichment(arriving(), lambda: versions, warehouse),
         tables.ENRICHED_EVENTS,
         folder,
         "event_changes",
     )
-    expected = gold.join_user_state(arrived(), states()).select(*tables.ENRICHED_EVENTS.columns)
+    expected = gold.join_latest_user(arrived(), versions).select(*tables.ENRICHED_EVENTS.columns)
     assert_same(warehouse[tables.ENRICHED_EVENTS].read(), expected)
 
 
