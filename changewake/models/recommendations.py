@@ -10,7 +10,7 @@ paired with each other, nor users with the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.text import one_of, quoted
@@ -34,26 +34,25 @@ def recommend_products(
     events: DataFrame, horizon: Horizon, k: int = 10, tastes: int = TASTES, passes: int = PASSES
 ) -> Forecast:
     """``k`` products new to each user, tested on the predicted month against plain popularity."""
-    spark = events.sparkSession
-    known = materialize(interactions(horizon.past(events)))
+    known, later = concurrently(
+        events.sparkSession,
+        lambda: materialize(interactions(horizon.past(events))),
+        lambda: materialize(interactions(horizon.future(events))),
+    )
     products = materialize(product_tastes(known, tastes, passes))
     candidates = materialize(_candidates(known, products, k))
 
-    by_popularity = [F.desc("users"), "product_id"]
-    rankings = ([F.desc("score"), *by_popularity], by_popularity)
-    suggestions, baseline = (
-        top_per_group(candidates, ["user_id"], order, k, "suggestion_rank") for order in rankings
-    )
-    later = interactions(horizon.future(events))
+    def best_by(*order: Column) -> DataFrame:
+        ranked = top_per_group(candidates, ["user_id"], [*order, "product_id"], k, "place")
+        return ranked.selectExpr("user_id", "place AS suggestion_rank", "product_id")
+
+    suggestions = materialize(best_by(F.desc("score"), F.desc("users")))
     hits, popularity_hits = concurrently(
-        spark,
-        suggestions.join(later, ["user_id", "product_id"], "left_semi").count,
-        baseline.join(later, ["user_id", "product_id"], "left_semi").count,
-    )
-    return Forecast(
-        suggestions.select("user_id", "suggestion_rank", "product_id"),
-        {"hits": hits, "popularity_hits": popularity_hits},
+        events.sparkSession,
+        suggestions.join(later, later.columns, "left_semi").count,
+        best_by(F.desc("users")).join(later, later.columns, "left_semi").count,
     )
+    return Forecast(suggestions, {"hits": hits, "popularity_hits": popularity_hits})
 
 
 def interactions(events: DataFrame) -> DataFrame:
