@@ -47,19 +47,20 @@ def date_literal(day: date) -> str:
 
 def timestamp_literal(moment: datetime) -> str:
     """A Python datetime as an expression."""
-    return f"timestamp_micros({_since_epoch(moment) // timedelta(microseconds=1)})"
+    return f"timestamp_micros({epoch_micros(moment)})"
 
 
 def epoch_millis(moment: datetime) -> int:
     """A Python datetime in epoch milliseconds."""
-    return _since_epoch(moment) // timedelta(milliseconds=1)
+    return epoch_micros(moment) // 1000
+
+
+def epoch_micros(moment: datetime) -> int:
+    """A Python datetime in epoch microseconds. Without a zone it is UTC, not the machine's time."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return (zoned - EPOCH) // timedelta(microseconds=1)
 
 
 def start_millis(day: date) -> int:
     """The start of a UTC day in epoch milliseconds."""
     return (day - EPOCH.date()).days * DAY_MILLIS
-
-
-def _since_epoch(moment: datetime) -> timedelta:
-    """A datetime without a zone is UTC, whatever the machine's own zone is."""
-    return (moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH

@@ -10,12 +10,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewake.functions.times import EPOCH, timestamp_literal
+from changewake.functions.times import epoch_micros
 from changewake.layers.bronze import stamp_audit
 from changewake.layers.gold import daily_user_activity
 from changewake.layers.silver import event_facts, event_facts_on, user_versions
@@ -47,35 +48,44 @@ class ValidationError(RuntimeError):
 class GoldRefresh:
     """Recomputes activity in ``warehouse``. Every job returns its report, one row per day.
 
-    ``read_events`` gives the events of some days, or of all for ``None``, and ``arrival`` names
-    their column that tells when an event became available.
+    ``read_events`` gives the events of some days. ``last_arrivals`` gives each day that has got
+    an event since some moment, with its latest arrival; both are in epoch microseconds.
     """
 
     warehouse: Warehouse
-    read_events: Callable[[Sequence[date] | None], DataFrame]
+    read_events: Callable[[Sequence[date]], DataFrame]
+    last_arrivals: Callable[[int], dict[date, int]]
     versions: DataFrame
-    arrival: str
 
     @classmethod
     def from_silver(cls, warehouse: Warehouse) -> GoldRefresh:
-        """Work on the warehouse's silver tables as they are now, whatever streams add meanwhile."""
+        """Work on the warehouse's silver tables as they are now, whatever streams add meanwhile.
+
+        An event arrives when its write is committed, so late days are found without a scan.
+        """
         events = warehouse[SILVER_EVENTS]
         pinned = events.latest_commit()
-        versions = warehouse[SILVER_USERS].read()
-        return cls(warehouse, lambda days: events.read(days, pinned), versions, "_ingested_at")
+
+        def last_arrivals(since: int) -> dict[date, int]:
+            stored = {day: pinned.last_appends[day] for day in pinned.loads}
+            return {date.fromisoformat(day): at for day, at in stored.items() if at >= since}
+
+        read_events = partial(events.read, as_of=pinned)
+        return cls(warehouse, read_events, last_arrivals, warehouse[SILVER_USERS].read())
 
     @classmethod
     def from_changes(
         cls, warehouse: Warehouse, event_changes: DataFrame, user_changes: DataFrame
     ) -> GoldRefresh:
-        """Work on decoded changes that have not been loaded into the warehouse."""
+        """Work on decoded changes outside the warehouse, which arrive when the broker gets them."""
 
-        def read_events(days: Sequence[date] | None) -> DataFrame:
-            if days is None:
-                return event_facts(event_changes)
-            return event_facts_on(event_changes, days)
+        def last_arrivals(since: int) -> dict[date, int]:
+            arrived = event_facts(event_changes).where(f"appended_at >= timestamp_micros({since})")
+            latest = arrived.groupBy("event_date").agg(F.unix_micros(F.max("appended_at")))
+            return dict(latest.collect())
 
-        return cls(warehouse, read_events, user_versions(user_changes), "appended_at")
+        read_events = partial(event_facts_on, event_changes)
+        return cls(warehouse, read_events, last_arrivals, user_versions(user_changes))
 
     def daily_run(self, day: date | None = None) -> DataFrame:
         """The nightly job: replace one day, by default the previous UTC day."""
@@ -108,20 +118,14 @@ class GoldRefresh:
         The default is the mark that the previous such run left. The mark moves only after the days
         are written and validated, so a failed run loses nothing.
         """
-        mark_name = f"next_{self.arrival}"
-        if since is None and (mark := self._gold.latest_commit().notes.get(mark_name)):
-            since = datetime.fromisoformat(mark)
-        arrivals = self.read_events(None)
-        if since is not None:
-            arrivals = arrivals.where(f"{self.arrival} >= {timestamp_literal(since)}")
-        latest_by_day = dict(
-            arrivals.groupBy("event_date").agg(F.unix_micros(F.max(self.arrival))).collect()
-        )
-        run_id = f"late_days_{(since or EPOCH).isoformat()}"
-        report = self.refresh(sorted(latest_by_day), run_id)
-        if latest_by_day:
-            next_arrival = EPOCH + timedelta(microseconds=max(latest_by_day.values()) + 1)
-            self._gold.note(**{mark_name: next_arrival.isoformat()})
+        if since is None:
+            mark = self._gold.latest_commit().notes.get("next_arrival", 0)
+        else:
+            mark = epoch_micros(since)
+        arrivals = self.last_arrivals(mark)
+        report = self.refresh(sorted(arrivals), f"late_days_since_{mark}")
+        if arrivals:
+            self._gold.note(next_arrival=max(arrivals.values()) + 1)
         return report
 
     def stage_and_publish(self, first: date, last: date) -> DataFrame:

@@ -88,10 +88,14 @@ class TableSpec:
 
 @dataclass
 class Commit:
-    """The table at one moment: the loads in each partition, and what its writers noted."""
+    """The table at one moment: the loads in each partition, and what its writers noted.
+
+    ``last_appends`` tells when each partition last gained rows, in epoch microseconds.
+    """
 
     number: int = 0
     loads: Loads = field(default_factory=dict)
+    last_appends: dict[str, int] = field(default_factory=dict)
     streams: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     lease: dict[str, Any] = field(default_factory=dict)
@@ -188,7 +192,14 @@ class Table:
         if self.latest_commit().has_taken(batch):
             return self.read_batch(batch)
         written = self._write(rows, _APPENDED, gather)
-        self._commit(lambda commit: _add(commit, written, batch), batch)
+
+        def add(commit: Commit) -> None:
+            # Later than every earlier append, even if another writer's clock runs ahead.
+            now = max(time.time_ns() // 1000, max(commit.last_appends.values(), default=0) + 1)
+            commit.last_appends |= dict.fromkeys(written, now)
+            _add(commit, written, batch)
+
+        self._commit(add, batch)
         return self._read_loads(written)
 
     def replace(

@@ -7,11 +7,17 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from changewake.layers.silver import silver_events
 from changewake.plans import gold_refresh, loads, maintenance
 from changewake.plans.gold_refresh import GoldRefresh, ValidationError
 from changewake.sources.table import ConcurrentWriteError
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import ACTIVITY_STAGING, GOLD_RUN_REPORTS, GOLD_USER_ACTIVITY
+from changewake.warehouse.tables import (
+    ACTIVITY_STAGING,
+    GOLD_RUN_REPORTS,
+    GOLD_USER_ACTIVITY,
+    SILVER_EVENTS,
+)
 from tests.building import activity, event, input_frame, user
 from tests.comparing import rows_of
 from tests.stopping import STOPPED, stopping_at
@@ -142,6 +148,16 @@ def test_the_arrival_mark_moves_only_after_a_successful_refresh(refresh, warehou
     assert (3, 1, 2) in gold_rows(warehouse)
 
 
+def test_a_slow_load_makes_its_days_stale_but_a_compaction_does_not(spark, refresh, warehouse):
+    changes = input_frame(spark, "event_changes", [event(1, "click", "2024-01-09")])
+    begun_earlier = loads.load_bronze_events(warehouse, changes)
+    add_events(warehouse, (3, 1))
+    restarted(warehouse).refresh_late_days()
+    maintenance.compact(warehouse[SILVER_EVENTS])
+    warehouse[SILVER_EVENTS].append(silver_events(begun_earlier))
+    assert rows_of(restarted(warehouse).refresh_late_days(), "day(target_date)") == [(9,)]
+
+
 @pytest.mark.parametrize(
     "spoil",
     [lambda rows: rows.union(rows), lambda rows: rows.withColumn("event_count", rows.user_id * 5)],
