@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewake.llm.arrays import owners
-from changewake.llm.corpus import texts, whole_text, without
-from changewake.operators.graph import connected_components
+from changewake.llm.corpus import shuffle_partitions, texts, whole_text, without
+from changewake.llm.linking import least_ids
 from changewake.operators.skew import salted_join
 from changewake.session import materialize
 
@@ -43,15 +43,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(close_pairs(distinct, max_distance))
-    linked = materialize(
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    )
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    linked = salted_join(linked, least, ["component"], ["fingerprint"])
-    labels = distinct.join(linked.select("fingerprint", "least_id"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
-    )
+    nodes = distinct.withColumn("node", F.col("fingerprint"))
+    labels = least_ids(nodes, close_pairs(distinct, max_distance))
     return salted_join(prints, labels, ["fingerprint"], ["doc_id"]).select(
         "doc_id", "fingerprint", "component_id"
     )
@@ -112,9 +105,8 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError(f"The distance must be between 0 and {MAX_DISTANCE} bits")
     spark = distinct.sparkSession
     # A few bytes a row make hundreds of copies, so the rows are spread whatever their size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     located = (
-        distinct.repartition(tasks, "fingerprint")
+        distinct.repartition(shuffle_partitions(distinct), "fingerprint")
         .selectExpr(
             "fingerprint", f"fingerprint & {2**_CODE_BITS - 1} AS word", f"{_syndrome()} AS syndrome"
         )
