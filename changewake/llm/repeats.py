@@ -8,7 +8,7 @@ first dealt into small groups in such a way that equal windows always share a gr
    holds it. The windows of a copied passage thus get one group, and travel as one passage.
 3. A task builds a `RunIndex` of the earlier passages of its groups, streams the later ones through
    it, and marks the windows whose matching statistic reaches ``min_bytes``.
-4. A very common minimizer is split over many groups. The few windows that those leave unmarked meet
+4. A very common minimizer is split over many lanes. The few windows that those leave unmarked meet
    in a second pass of step 3, grouped by their whole content.
 
 Hashes only decide where windows meet. Every match is found by the index, on the bytes themselves.
@@ -51,10 +51,11 @@ _REPORTS = (
     "bucket int, block int, tags array<int>, stretches array<smallint>, counts array<int>, "
     "shared array<boolean>"
 )
-_ROUTES = "block int, bucket int, tags array<int>, groups array<bigint>, split array<boolean>"
+_ROUTES = "block int, bucket int, tags array<int>, groups array<bigint>, lanes array<int>"
 # A passage is a run of windows from ``start`` in its block. Once marked, it needs no ``content``.
+# Its ``lane`` is 0 unless its minimizers are split.
 _PASSAGES = (
-    "group bigint, split boolean, marked boolean, doc_id bigint, block int, start bigint, "
+    "group bigint, lane int, marked boolean, doc_id bigint, block int, start bigint, "
     "windows bigint, content binary"
 )
 _RESULT = (
@@ -98,10 +99,10 @@ def remove_repeats(
         .cogroup(routes.groupBy("block"))
         .applyInArrow(lambda block, found: _passages(block, found, min_bytes, buckets), _PASSAGES)
     )
-    for _ in ("within groups", "across split groups"):
+    for _ in ("within lanes", "across lanes"):
         passages = (
-            passages.repartition("group")
-            .sortWithinPartitions("group", "doc_id")
+            passages.repartition("group", "lane")
+            .sortWithinPartitions("group", "lane")
             .mapInArrow(partial(_mark, min_bytes=min_bytes), _PASSAGES)
         )
     return (
@@ -207,15 +208,15 @@ def _route(bucket: pa.Table, group_copies: int) -> pa.Table:
     # Rounding to a power of two lets neighbouring minimizers of a passage agree on their lanes.
     lanes = (2 ** np.ceil(np.log2(-(-copies // group_copies)))).astype(np.int64)[minimizer]
     first = order[firsts][minimizer]
-    group = mix(mix(_key(block[first], stretch[first])) + mix(_key(lanes, block[order] % lanes)))
+    lane = np.where(lanes > 1, lanes + block[order] % lanes, 0).astype(np.int32)
     by_block = np.argsort(order)
     return _packed(
         "block",
         block[order[by_block]],
         {"bucket": bucket["bucket"][0].as_py()},
         tags=tag[order[by_block]],
-        groups=group[by_block].view(np.int64),
-        split=lanes[by_block] > 1,
+        groups=_key(block[first], stretch[first])[by_block],
+        lanes=lane[by_block],
     )
 
 
@@ -223,18 +224,18 @@ def _passages(block: pa.Table, routes: pa.Table, min_bytes: int, buckets: int) -
     """Join neighbouring windows that were routed to the same group into passages."""
     doc_ids, data, offsets = _laid_out(block)
     starts, sizes, keys = _minimizers(data, offsets, min_bytes, buckets)
-    bucket, tag, group, split = _unpacked(routes, "bucket", "tags", "groups", "split")
+    bucket, tag, group, lane = _unpacked(routes, "bucket", "tags", "groups", "lanes")
     route = pc.index_in(keys, pa.array(_key(bucket, tag))).fill_null(-1).to_numpy()
     routed = np.flatnonzero(route >= 0)
     starts, sizes, route = starts[routed], sizes[routed], route[routed]
 
     skipped = starts - offsets_of(sizes)[:-1]
-    firsts = np.flatnonzero(run_heads(group[route], skipped))
+    firsts = np.flatnonzero(run_heads(group[route], lane[route], skipped))
     starts, windows, route = starts[firsts], np.add.reduceat(sizes, firsts), route[firsts]
     return pa.table(
         {
             "group": group[route],
-            "split": split[route],
+            "lane": lane[route],
             "marked": np.zeros(len(starts), bool),
             "doc_id": doc_ids[np.searchsorted(offsets, starts, "right") - 1],
             "block": pa.repeat(block["block"][0], len(starts)),
@@ -249,25 +250,28 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return binaries(data[ranges(starts, sizes)], offsets_of(sizes))
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather passages, which come in order of group, into batches that split no group."""
-    waiting, size = [], 0
+def _whole_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather passages, which come in order of group and lane, into batches that split no lane."""
+    waiting, size, previous = [], 0, None
     for batch in bounded(batches, "content", _INDEX_BYTES // 8):
-        last_group = np.flatnonzero(run_heads(batch["group"].to_numpy()))[-1]
+        group, lane = batch["group"].to_numpy(), batch["lane"].to_numpy()
+        last_lane = np.flatnonzero(run_heads(group, lane))[-1]
         size += batch["content"].nbytes
-        moved_on = last_group or (waiting and waiting[-1]["group"][-1] != batch["group"][0])
-        if size >= _INDEX_BYTES and moved_on:
-            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
-            batch = batch.slice(last_group)
+        if size >= _INDEX_BYTES and (last_lane or (waiting and previous != (group[0], lane[0]))):
+            yield pa.concat_batches([*waiting, batch.slice(0, last_lane)])
+            batch = batch.slice(last_lane)
             waiting, size = [], batch["content"].nbytes
         waiting.append(batch)
+        previous = group[-1], lane[-1]
     if waiting:
         yield pa.concat_batches(waiting)
 
 
 def _mark(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Emit the marked runs of windows, and one by one the windows that split groups leave open."""
-    for passages in _whole_groups(batches):
+    """Emit the marked runs of windows, and one by one the windows that split lanes leave open."""
+    for lanes in _whole_lanes(batches):
+        # Lanes of one group hold equal windows, so in one index they must be ranked together.
+        passages = lanes.sort_by([("group", "ascending"), ("doc_id", "ascending")])
         yield passages.filter(passages["marked"])
         data, offsets = flat_bytes(passages["content"])
         windows = np.maximum(np.diff(offsets) - min_bytes + 1, 0)
@@ -279,7 +283,7 @@ def _mark(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Reco
         nothing = pa.repeat(b"", len(starts))
         yield _parts(passages, offsets, starts, ends - starts, mix(starts), nothing)
 
-        is_split = np.repeat(passages["split"].to_numpy(False), np.diff(offsets))
+        is_split = np.repeat(passages["lane"].to_numpy() > 0, np.diff(offsets))
         left_open = np.flatnonzero(is_window & is_split & ~marked)
         for first in range(0, len(left_open), _SLICE):
             starts = left_open[first : first + _SLICE]
@@ -302,7 +306,7 @@ def _parts(
     return pa.record_batch(
         {
             "group": group.view(np.int64),
-            "split": np.zeros(len(starts), bool),
+            "lane": np.zeros(len(starts), np.int32),
             "marked": pc.equal(pc.binary_length(content), 0),
             "doc_id": passages["doc_id"].take(owner),
             "block": passages["block"].take(owner),
