@@ -57,7 +57,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             "valid_from",
             F.least("winner.expires_at", F.coalesce(same_day, "next_day")).alias("valid_to"),
         )
-        .where("valid_to IS NULL OR valid_to > valid_from")
+        .where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
     )
 
 
