@@ -4,6 +4,7 @@ classification", 2014), over hashed word embeddings and in plain numpy."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,11 +18,13 @@ TABLE_ROWS = 1 << 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+# Pooling keeps this many maxima of each filter, which tells one stray word from a tirade.
+PEAKS = 3
 
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.3
-_WORD_DROPOUT = 0.2
+_WORD_DROPOUT = 0.05
 
 
 def embedding_rows(words: Words) -> np.ndarray:
@@ -33,8 +36,8 @@ def embedding_rows(words: Words) -> np.ndarray:
 def score(weights: dict[str, np.ndarray], rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The probability of label 1 for consecutive texts with ``lengths`` words of ``rows``."""
     padded, starts = _pad(rows, lengths)
-    _, responses = _convolve(weights, padded)
-    return _output(weights, np.maximum.reduceat(responses, starts[:-1], axis=1).T)[1]
+    pooled, _ = _max_pool(_convolve(weights, padded)[1], starts)
+    return _output(weights, pooled)[1]
 
 
 def train(
@@ -77,20 +80,18 @@ def gradients(
     """Of the mean log loss: those of the dense weights, the table rows touched, and theirs."""
     padded, starts = _pad(rows, lengths)
     windows, responses = _convolve(weights, padded)
-    winners = np.stack(
-        [start + responses[:, start:stop].argmax(1) for start, stop in zip(starts, starts[1:])]
-    )
-    features, scores = _output(weights, np.take_along_axis(responses.T, winners, axis=0))
+    pooled, winners = _max_pool(responses, starts)
+    features, scores = _output(weights, pooled)
     error = (scores - labels) / len(labels)
-    by_feature = error[:, None] * weights["output"] * (features > 0)
+    by_feature = error[:, None, None] * weights["output"] * (features > 0)
     dense = {
         "intercept": error.sum(keepdims=True),
-        "output": error @ features,
-        "biases": by_feature.sum(0),
-        "filters": np.einsum("tf,tfw->fw", by_feature, windows[winners]) * _filter_mask(),
+        "output": np.einsum("t,tpf->pf", error, features),
+        "biases": by_feature.sum((0, 1)),
+        "filters": np.einsum("tpf,tpfw->fw", by_feature, windows[winners]) * _filter_mask(),
     }
-    touched = padded[winners[:, :, None] + np.arange(max(WIDTHS))]
-    by_word = (by_feature[:, :, None] * weights["filters"]).reshape(-1, DIMENSIONS)
+    touched = padded[winners[..., None] + np.arange(max(WIDTHS))]
+    by_word = (by_feature[..., None] * weights["filters"]).reshape(-1, DIMENSIONS)
     return dense, touched.ravel(), np.repeat(by_word, ROWS_PER_WORD, axis=0)
 
 
@@ -105,7 +106,7 @@ def _initial_weights(
 ) -> dict[str, np.ndarray]:
     """Start one dimension of each row at the cautious share of label 1 among texts that use it.
 
-    Max pooling passes a gradient to one place per filter, so from a random start the few telling
+    Max pooling passes a gradient to few places per filter, so from a random start the few telling
     words of a long text would take very many epochs to be noticed at all.
     """
     users = np.zeros((2, TABLE_ROWS), np.float32)
@@ -119,7 +120,7 @@ def _initial_weights(
         "table": table,
         "filters": (filters * _filter_mask()).astype(np.float32),
         "biases": np.zeros(len(filters)),
-        "output": random.normal(0.2, 0.1, len(filters)),
+        "output": random.normal(0.2, 0.1, (PEAKS, len(filters))) / PEAKS,
         "intercept": np.array([-3.0]),
     }
 
@@ -140,7 +141,19 @@ def _convolve(weights: dict[str, np.ndarray], padded: np.ndarray) -> tuple[np.nd
     return windows, weights["filters"] @ windows.T
 
 
+def _max_pool(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By text, peak and filter: the highest responses and their places. A blank window gives 0."""
+    filters = np.arange(len(responses))
+    pooled = np.zeros((len(starts) - 1, PEAKS, len(filters)))
+    winners = np.zeros(pooled.shape, np.intp)
+    for peak in range(PEAKS):
+        places = np.array([start + responses[:, start:stop].argmax(1) for start, stop in pairwise(starts)])
+        pooled[:, peak], responses[filters, places] = responses[filters, places], 0
+        winners[:, peak] = np.where(pooled[:, peak] > 0, places, starts[1:, None] - 1)
+    return pooled, winners
+
+
 def _output(weights: dict[str, np.ndarray], pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features = np.maximum(pooled + weights["biases"], 0)
-    logits = features @ weights["output"] + weights["intercept"]
+    logits = np.einsum("tpf,pf->t", features, weights["output"]) + weights["intercept"]
     return features, 0.5 + 0.5 * np.tanh(logits / 2)
