@@ -60,7 +60,7 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 
 
 def cut(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut stretches into pieces of at most ``limit``: each one's stretch, start there and length."""
+    """Cut stretches into pieces of at most ``limit``: each one's stretch, start and length."""
     counts = -(-lengths // limit)
     owner, start = owners(counts), ranges(0, counts) * limit
     return owner, start, np.minimum(lengths[owner] - start, limit)

@@ -17,7 +17,7 @@ _END = ""
 
 
 class _State:
-    """How often each character, or the end, came next, and the states that the characters led to."""
+    """How often each character, or the end, came next, and the states that these led to."""
 
     def __init__(self) -> None:
         self.visits = 0
@@ -46,7 +46,10 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
     number = {state: place for place, state in enumerate(settled)}
     return [
         {
-            character: (math.log2(state.visits / count), number[state.children.get(character, state)])
+            character: (
+                math.log2(state.visits / count),
+                number[state.children.get(character, state)],
+            )
             for character, count in state.counts.items()
         }
         for state in settled
@@ -87,7 +90,9 @@ def _compatible(settled: _State, branch: _State, margin: float) -> bool:
         if bound >= 1:
             continue
         for character in left.counts.keys() | right.counts.keys():
-            if abs(left.counts[character] / left.visits - right.counts[character] / right.visits) > bound:
+            if abs(
+                left.counts[character] / left.visits - right.counts[character] / right.visits
+            ) > bound:
                 return False
         shared = left.children.keys() & right.children.keys()
         pending += [(left.children[character], right.children[character]) for character in shared]
@@ -95,7 +100,7 @@ def _compatible(settled: _State, branch: _State, margin: float) -> bool:
 
 
 def _fit(settled: _State, branch: _State) -> float:
-    """A thin branch passes the test against any state, so it joins the one that explains it best."""
+    """A thin branch passes the test against any state, so it joins the likeliest one."""
     return sum(
         count * math.log((settled.counts[character] + 0.01) / (settled.visits + 1))
         for character, count in branch.counts.items()

@@ -73,7 +73,7 @@ def benchmark_overlaps(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for those whose id is null or in `benchmark_overlaps`."""
+    """The rows of ``docs``, unchanged, that have an id which is not in `benchmark_overlaps`."""
     return without(docs, benchmark_overlaps(docs, benchmark))
 
 
@@ -174,7 +174,9 @@ def _align(batch: pa.RecordBatch, seeds: _SortedHashes, block: dict) -> list[dic
         wanted = block["words"][block["offsets"][item] : block["offsets"][item + 1]]
         passage = words.hashes[start:stop]
         score, item_end, end = smith_waterman(wanted, passage)
-        if score >= block["needed_score"][item] and score > best.get((row, item), {}).get("score", 0):
+        if score >= block["needed_score"][item] and score > best.get(
+            (row, item), {}
+        ).get("score", 0):
             size = smith_waterman(wanted[:item_end][::-1], passage[:end][::-1])[2]
             end += start - words.offsets[row]
             best[row, item] = {

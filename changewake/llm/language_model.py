@@ -77,7 +77,9 @@ def score_documents(
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
     rare = vocabulary.where(~is_frequent)
 
-    encoded = materialize(_encode(docs, frequent).withColumn("row", F.monotonically_increasing_id()))
+    encoded = materialize(
+        _encode(docs, frequent).withColumn("row", F.monotonically_increasing_id())
+    )
     masses = _symbol_masses(frequent, rare)
     model = baum_welch(encoded.where("trained"), masses, states, iterations, sequence_tokens)
 
@@ -86,7 +88,9 @@ def score_documents(
         encoded.select("row", F.explode("rare").alias("token"))
         .join(rare.hint("shuffle_hash"), "token")
         .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(count / {PSEUDOCOUNT}D + 1)) AS gain"))
+        .agg(
+            F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(count / {PSEUDOCOUNT}D + 1)) AS gain")
+        )
     )
     log_counts = F.expr("log_counts + coalesce(gain, 0)")
     log_total = math.log10(total + PSEUDOCOUNT * (distinct + 1))

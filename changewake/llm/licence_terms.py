@@ -35,7 +35,7 @@ _RANK = {
 
 
 def label_of(identifier: str) -> str:
-    """The label of an SPDX identifier: ``GPL-3.0-or-later`` is ``gpl-3``, ``CC0-1.0`` is ``cc0``."""
+    """An SPDX identifier's label: ``GPL-3.0-or-later`` is ``gpl-3``, ``CC0-1.0`` is ``cc0``."""
     label = re.sub(r"(\.0)?(-only|-or-later|\+)?$", "", identifier.lower(), count=1)
     return re.sub(r"-[\d.]+$", "", label) if label.startswith("cc") else label
 
@@ -46,7 +46,7 @@ def is_operator(token: str) -> bool:
 
 
 def to_postfix(tokens: Sequence[str]) -> list[str]:
-    """Reorder labels, operators and brackets by the shunting-yard rule; refuse what is malformed."""
+    """Reorder labels, operators and brackets by the shunting-yard rule; refuse malformed input."""
     output, yard, wants_label = [], [], True
     for token in ("(", *tokens, ")"):
         if wants_label == (is_operator(token) or token == ")") or (output and not yard):

@@ -95,9 +95,9 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     - ``doc_id`` and ``n_words``;
     - ``notices``: every place, overlapping ones too, where the words of a phrase stand in a row,
       with its first ``word`` from 0, ordered by word and phrase;
-    - ``labels``: those of the notices and of the ``SPDX-License-Identifier`` tags, distinct, sorted;
+    - ``labels``: those of the notices and the ``SPDX-License-Identifier`` tags, distinct, sorted;
     - ``expression`` and its ``category``: all statements hold at once, unless an "or" joins two
-      notices. Reserved rights count only if nothing is granted, and an unreadable tag is ``unknown``;
+      notices. Reserved rights count only if nothing is granted. An unreadable tag is ``unknown``;
     - ``score``: how sure it is that the text states its terms, from 0 to 1.
 
     A text without findings, such as a null or empty one, has a null expression and category, and

@@ -47,14 +47,18 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     histogram = dict(dealt.groupBy("length").count().collect())
 
     # Ranks are counted lane by lane, so the many full pieces never meet in one task.
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    earlier_lanes = F.sum("count").over(
+        Window.partitionBy("length").orderBy("lane")
+    ) - F.col("count")
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
     ranked = dealt.withColumn("in_lane", F.row_number().over(in_lane) - 1).join(
         lanes.select("length", "lane", earlier_lanes.alias("before")), ["length", "lane"]
     )
 
     schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
-    plan = pa.Table.from_pylist([each._asdict() for each in plan_packing(histogram, capacity)], schema)
+    plan = pa.Table.from_pylist(
+        [each._asdict() for each in plan_packing(histogram, capacity)], schema
+    )
     return (
         ranked.join(F.broadcast(spark.createDataFrame(plan)), "length")
         .withColumn("place", F.expr("before + in_lane - first_rank"))
@@ -83,7 +87,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
-    """Place the pieces of a histogram ``{length: count}``; the work is independent of the counts."""
+    """Place the pieces of a histogram ``{length: count}``; large counts take no longer."""
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece needs a length between 1 and {capacity}")
     plan = _Plan(histogram, capacity)

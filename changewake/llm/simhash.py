@@ -108,7 +108,9 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     located = (
         distinct.repartition(shuffle_partitions(distinct), "fingerprint")
         .selectExpr(
-            "fingerprint", f"fingerprint & {2**_CODE_BITS - 1} AS word", f"{_syndrome()} AS syndrome"
+            "fingerprint",
+            f"fingerprint & {2**_CODE_BITS - 1} AS word",
+            f"{_syndrome()} AS syndrome",
         )
         .selectExpr("*", "word ^ if(syndrome = 0, 0, shiftleft(1L, syndrome - 1)) AS home")
     )

@@ -57,7 +57,9 @@ def spot_signatures(text: Column, chain_words: int = 4, anchors: Sequence[str] =
     def everywhere(words: Column) -> Column:
         return F.transform(
             words,
-            lambda word, place: F.xxhash64(word, *(F.get(words, place + 1 + link) for link in links)),
+            lambda word, place: F.xxhash64(
+                word, *(F.get(words, place + 1 + link) for link in links)
+            ),
         )
 
     def of_words(words: Column) -> Column:
@@ -145,17 +147,20 @@ def _cell_entries(sets: DataFrame, similarity: float) -> DataFrame:
     Two similar sets must share one of the rarest few signatures of each. Their lengths differ by
     less than a partition's width, so a set is at home in one partition and a guest in the next.
     """
-    postings = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS signature")
+    postings = sets.selectExpr(
+        "node", "size(signatures) AS size", "explode(signatures) AS signature"
+    )
     holders = postings.groupBy("signature").count().where("count > 1")
     width = math.log(1 / similarity) + 1e-6
     return (
         salted_join(postings, holders, ["signature"], ["node"])
         .groupBy("node", "size")
         .agg(F.expr("sort_array(collect_list(struct(count, signature))).signature AS shared"))
-        .selectExpr("node", "size", "size(shared) AS n_shared", "posexplode(shared) AS (rank, signature)")
         .selectExpr(
-            "node", "size", "signature", "size - n_shared AS unshared", "n_shared - rank AS remaining"
+            "node", "size", "size(shared) AS n_shared", "posexplode(shared) AS (rank, signature)"
         )
+        .selectExpr("*", "size - n_shared AS unshared", "n_shared - rank AS remaining")
+        .drop("n_shared", "rank")
         .where(f"remaining >= {similarity - _SLACK}D * size")
         .selectExpr("*", "explode(array(true, false)) AS is_home")
         .selectExpr("*", f"floor(ln(size) / {width}D) + if(is_home, 0, 1) AS partition")
@@ -165,7 +170,7 @@ def _cell_entries(sets: DataFrame, similarity: float) -> DataFrame:
 def _candidates(
     chosen: DataFrame, others: DataFrame, similarity: float, hot: Sequence[int]
 ) -> DataFrame:
-    """Unlinked pairs of a cell with enough signatures left to be similar, if this is their first."""
+    """The unlinked pairs of a cell that have enough signatures from there on to be similar."""
     chosen = chosen.select(*_CELL, F.struct("*").alias("chosen"))
     needed = f"{similarity / (1 + similarity) - _SLACK}D * (size + chosen.size)"
     return (

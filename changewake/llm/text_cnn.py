@@ -147,7 +147,9 @@ def _max_pool(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
     pooled = np.zeros((len(starts) - 1, PEAKS, len(filters)))
     winners = np.zeros(pooled.shape, np.intp)
     for peak in range(PEAKS):
-        places = np.array([start + responses[:, start:stop].argmax(1) for start, stop in pairwise(starts)])
+        places = np.array(
+            [start + responses[:, start:stop].argmax(1) for start, stop in pairwise(starts)]
+        )
         pooled[:, peak], responses[filters, places] = responses[filters, places], 0
         winners[:, peak] = np.where(pooled[:, peak] > 0, places, starts[1:, None] - 1)
     return pooled, winners

@@ -33,7 +33,7 @@ def score_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``score``, the ``threshold`` of its ``lang``, and if it is ``rejected``.
+    """Each row's ``doc_id``, ``score``, the ``threshold`` of its ``lang``, and ``rejected``.
 
     The classifier is fitted on the whole texts of a sample of ``labels (doc_id, toxic)`` that stays
     within both bounds. All other labelled documents calibrate the thresholds. A score depends on
@@ -63,7 +63,7 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for those whose id is null or `score_toxicity` rejects."""
+    """The rows of ``docs``, unchanged, that have an id which `score_toxicity` does not reject."""
     return without(docs, score_toxicity(docs, labels).where("rejected"))
 
 

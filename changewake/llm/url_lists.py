@@ -61,7 +61,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "page_id") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, entries: DataFrame, id_column: str = "page_id"
+) -> DataFrame:
     """Evaluate rows ``(id_column, url, fetched_at)`` against the entries in force at fetch time.
 
     Returns those columns, ``blocked``, the number ``n_active`` of entries that applied, and the
@@ -142,7 +144,9 @@ def _in_force_by_day(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     beginning = intervals.selectExpr("*", "to_date(valid_from) AS day")
     interval = F.struct("valid_from", "valid_to", "action")
     last_of_day = beginning.groupBy(*_RULE, "day").agg(F.max(interval).alias("last"))
-    asked = probes.select("pattern", "day").distinct().join(intervals.select(_RULE).distinct(), "pattern")
+    asked = probes.select("pattern", "day").distinct().join(
+        intervals.select(_RULE).distinct(), "pattern"
+    )
     timeline = Window.partitionBy(_RULE).orderBy("day", F.col("last").isNotNull())
     carried = (
         last_of_day.unionByName(asked, allowMissingColumns=True)

@@ -75,7 +75,9 @@ def least_linked(ids: list[int], linked) -> dict[int, int]:
         least.setdefault(start, ids[start])
         while pending:
             one = pending.pop()
-            reached = [other for other in range(len(ids)) if other not in least and linked(one, other)]
+            reached = [
+                other for other in range(len(ids)) if other not in least and linked(one, other)
+            ]
             least |= dict.fromkeys(reached, ids[start])
             pending += reached
     return least

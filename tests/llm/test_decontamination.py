@@ -25,13 +25,18 @@ def alignment_score(item: list[str], text: list[str]) -> int:
     for word in item:
         row = [0]
         for at, other in enumerate(text):
-            row.append(max(0, above[at] + (1 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            row.append(
+                max(0, above[at] + (1 if word == other else -1), above[at + 1] - 1, row[-1] - 1)
+            )
         above, best = row, max(best, *row)
     return best
 
 
 def reworded(draw: random.Random, text: str, rate: float) -> str:
-    choices = [[[], ["other"], [word, "added"]] if draw.random() < rate else [[word]] for word in text.split()]
+    choices = [
+        [[], ["other"], [word, "added"]] if draw.random() < rate else [[word]]
+        for word in text.split()
+    ]
     return " ".join(word for options in choices for word in draw.choice(options))
 
 
@@ -46,7 +51,9 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 
 
 def overlaps(spark, rows: list[tuple], items: list[tuple], **options):
-    return benchmark_overlaps(documents(spark, rows), frame(spark, TABLES["benchmark"], items), **options)
+    return benchmark_overlaps(
+        documents(spark, rows), frame(spark, TABLES["benchmark"], items), **options
+    )
 
 
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 600}])
@@ -54,7 +61,8 @@ def test_edited_copies_and_odd_rows(spark, options):
     draw = random.Random(1)
     items = [(n, prose(draw, size)) for n, size in enumerate([7, 8, 14, 20, 30, 45, 60])]
     texts = [
-        f"{prose(draw, draw.randrange(30))} {reworded(draw, text, rate)} {prose(draw, draw.randrange(30))}"
+        f"{prose(draw, draw.randrange(30))} {reworded(draw, text, rate)} "
+        + prose(draw, draw.randrange(30))
         for _, text in items
         for rate in (0, 0.1, 0.2, 0.3, 0.3, 0.4, 0.4, 0.5, 0.7)
     ]
@@ -63,7 +71,9 @@ def test_edited_copies_and_odd_rows(spark, options):
     rows += [rows[18], (None, texts[18])]
     expected = brute_force(rows, items)
     assert 30 < len(expected) < len(texts)
-    assert rows_of(overlaps(spark, rows, items, **options), "doc_id", "item_id", "score") == expected
+    assert rows_of(
+        overlaps(spark, rows, items, **options), "doc_id", "item_id", "score"
+    ) == expected
 
 
 def test_a_tiny_vocabulary_makes_every_seed_common(spark):
@@ -85,10 +95,14 @@ def test_the_place_is_found_at_the_end_of_a_long_text_whatever_its_punctuation(s
 def test_a_leak_in_most_documents_is_still_found(spark):
     draw = random.Random(4)
     item = prose(draw, 40)
-    docs = documents(spark, [*enumerate(edited(draw, item, 4) for _ in range(200)), (500, "clean"), (501, None)])
+    docs = documents(
+        spark, [*enumerate(edited(draw, item, 4) for _ in range(200)), (500, "clean"), (501, None)]
+    )
     kept = drop_contaminated(docs, frame(spark, TABLES["benchmark"], [(1, item)]))
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text", "score") == [(500, "clean", "extra"), (501, None, "extra")]
+    assert rows_of(
+        kept, "doc_id", "text", "score"
+    ) == [(500, "clean", "extra"), (501, None, "extra")]
 
 
 def test_empty_tables(spark):

@@ -1,4 +1,4 @@
-"""The recursions against all state paths, the counts against a counter, the model on held-out text."""
+"""Recursions against all state paths, counts against a counter, and the model on held-out text."""
 
 from __future__ import annotations
 
@@ -26,7 +26,9 @@ def model() -> Hmm:
 
 
 def counted(rows: list[tuple], is_training) -> list[tuple]:
-    tokens = [(n, [*(text or "").encode().lower().split(), None]) for n, text in rows if n is not None]
+    tokens = [
+        (n, [*(text or "").encode().lower().split(), None]) for n, text in rows if n is not None
+    ]
     counts = Counter(token for n, text in tokens if is_training(n) for token in text)
     total = counts.total()
     return sorted(
@@ -35,7 +37,10 @@ def counted(rows: list[tuple], is_training) -> list[tuple]:
             len(text),
             sum(token in counts for token in text),
             total,
-            math.fsum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in text),
+            math.fsum(
+                math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1)))
+                for token in text
+            ),
         )
         for doc_id, text in tokens
     )
@@ -76,7 +81,9 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_tokens):
     rows = numbered([*(prose(draw, draw.randrange(80)).title() for _ in range(40)), *ODD_TEXTS * 2])
     rows += [rows[0], rows[1], (None, "no id")]
     scored = score_documents(
-        documents(spark, rows), F.expr("pmod(doc_id, 3) > 0"), 2, 1, broadcast_tokens=broadcast_tokens
+        documents(spark, rows), F.expr(
+            "pmod(doc_id, 3) > 0"
+        ), 2, 1, broadcast_tokens=broadcast_tokens
     ).toArrow()
     found = scored.select(["doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score"])
     assert_same_rows(rows_of(found), counted(rows, lambda doc_id: doc_id % 3))
@@ -86,7 +93,10 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_tokens):
 def test_training_learns_word_order(spark):
     draw = random.Random(3)
     topics = [[f"{topic}{n}" for n in range(5)] for topic in "ab"]
-    runs = [[word for _ in range(6) for word in draw.choices(draw.choice(topics), k=20)] for _ in range(60)]
+    runs = [
+        [word for _ in range(6) for word in draw.choices(draw.choice(topics), k=20)]
+        for _ in range(60)
+    ]
     rows = [*enumerate(map(" ".join, runs)), (-1, " ".join(draw.sample(runs[0], 120)))]
     scored = score_documents(documents(spark, rows), F.expr("doc_id > 0"), states=10, iterations=5)
     shuffled, natural = rows_of(scored, "doc_id", "unigram_score", "score")[:2]

@@ -87,7 +87,10 @@ def test_every_place_of_every_phrase_is_found(spark):
     draw = random.Random(1)
     parts = ["CC-BY", "cc by nc", "NC", "sa", "under the", "MIT_license", "é", " ", "2", "version"]
     parts += ["Apache\nLicense", TAG]
-    noise = ["".join(part + draw.choice([" ", " ", ", ", ""]) for part in draw.choices(parts, k=40)) for _ in range(200)]
+    noise = [
+        "".join(part + draw.choice([" ", " ", ", ", ""]) for part in draw.choices(parts, k=40))
+        for _ in range(200)
+    ]
     rows = numbered([*noise, *ODD_TEXTS, "word " * 50_000 + "cc by nc"])
     rows += [rows[0]]
     found = scan_licences(documents(spark, [*rows, (None, "cc by nc")])).collect()
@@ -107,5 +110,7 @@ def test_on_sample_data(spark, medium_data):
         return n_words, len(places), starts[0], starts[-1], ",".join(sorted({p[2] for p in places}))
 
     found = rows_of(queries.licence_report(spark, medium_data))
-    assert [row[:6] for row in found] == sorted((n, *report(text)) for n, text in sample_rows(medium_data))
+    assert [row[:6] for row in found] == sorted(
+        (n, *report(text)) for n, text in sample_rows(medium_data)
+    )
     assert any("gpl-3" in row[6].split(",") for row in found)

@@ -61,7 +61,9 @@ def expected_pieces(rows: list[tuple], name: str, capacity: int) -> list[tuple]:
 def test_the_plan_on_the_histogram_equals_packing_one_by_one(lengths):
     plan = plan_packing(Counter(lengths), 30)
     ranks = [(each.length, each.first_rank + n) for each in plan for n in range(each.pieces)]
-    assert sorted(ranks) == sorted((k, n) for k, count in Counter(lengths).items() for n in range(count))
+    assert sorted(ranks) == sorted(
+        (k, n) for k, count in Counter(lengths).items() for n in range(count)
+    )
     places = [
         (first + n // each, offset + n % each * length, length)
         for length, _, pieces, first, each, offset in plan

@@ -26,7 +26,12 @@ from tests.llm.building import ODD_TEXTS, documents, numbered, sample_rows
 
 HEX = "0123456789abcdef"
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -49,7 +54,9 @@ def plain_spans(text: str | None) -> list[tuple]:
 @pytest.fixture(scope="module")
 def formats(spark):
     draw = random.Random(1)
-    announced = [f"token = '{key(draw, 'shop-', string.ascii_uppercase + '2345', 22)}'" for _ in range(150)]
+    announced = [
+        f"token = '{key(draw, 'shop-', string.ascii_uppercase + '2345', 22)}'" for _ in range(150)
+    ]
     announced += [key(draw, "", HEX, 40) for _ in range(150)]
     return infer_formats(labelled_credentials(documents(spark, numbered(announced))))
 
@@ -61,12 +68,18 @@ def test_merging_recovers_a_prefix_and_a_loop():
     assert [sorted(state) for state in automaton] == [["k"], ["-"], ["", "0", "1"]]
     assert cost_in_bits(automaton, "x-01") == cost_in_bits(automaton, "k") == math.inf
     tails = ("".join(tail) for size in range(13) for tail in product("01", repeat=size))
-    assert sum(2 ** -cost_in_bits(automaton, f"k-{tail}") for tail in tails) == pytest.approx(1, 1e-3)
+    assert sum(
+        2 ** -cost_in_bits(automaton, f"k-{tail}") for tail in tails
+    ) == pytest.approx(1, 1e-3)
 
 
 def test_unseen_keys_of_learnt_formats_are_found_without_a_keyword(spark, formats):
     draw = random.Random(3)
-    shapes = [*PUBLISHED_FORMATS.values(), ("shop-", string.ascii_uppercase + "2345", 22), ("", HEX, 23)]
+    shapes = [
+        *PUBLISHED_FORMATS.values(),
+        ("shop-", string.ascii_uppercase + "2345", 22),
+        ("", HEX, 23),
+    ]
     keys = [key(draw, *shape) for shape in shapes for _ in range(40)]
     found = find_secrets(documents(spark, enumerate(f"é {each} here" for each in keys)), formats)
     hits = rows_of(found.selectExpr("doc_id", "inline(spans)"), "doc_id", "kind", "start", "end")
@@ -75,10 +88,13 @@ def test_unseen_keys_of_learnt_formats_are_found_without_a_keyword(spark, format
 
 
 def test_long_ordinary_tokens_are_left_alone(spark, formats):
-    ordinary = """Donaudampfschifffahrtsgesellschaft 12345678901234567890123 AbstractBean2FactoryProxy
-        /usr/local/lib/python3/site-packages release-notes-2024-05-17-final max_retry_count_for_http2
+    ordinary = """Donaudampfschifffahrtsgesellschaft 12345678901234567890123
+        AbstractBean2FactoryProxy /usr/local/lib/python3/site-packages
+        release-notes-2024-05-17-final max_retry_count_for_http2
         123e4567-e89b-12d3-a456-426614174000 ASIAN_GAMES_2018_RESULTS""".split()
-    assert find_secrets(documents(spark, enumerate(ordinary)), formats).where("size(spans) > 0").isEmpty()
+    assert find_secrets(
+        documents(spark, enumerate(ordinary)), formats
+    ).where("size(spans) > 0").isEmpty()
 
 
 def test_pattern_matches_stay_as_plain_expressions_find_them(spark, formats):
@@ -97,7 +113,9 @@ def test_pattern_matches_stay_as_plain_expressions_find_them(spark, formats):
 def test_redaction_changes_only_the_secrets_and_is_final(spark, formats):
     draw = random.Random(5)
     leak = f'{key(draw, *PUBLISHED_FORMATS["github"])} 😀 token = "{key(draw, "", HEX, 40)}".'
-    docs = documents(spark, [(1, leak, "en", "web", 0), (2, "clean", None, None, 99), (3, None), (None, leak)])
+    docs = documents(
+        spark, [(1, leak, "en", "web", 0), (2, "clean", None, None, 99), (3, None), (None, leak)]
+    )
     redacted = redact_secrets(docs, formats)
     clean = '[REDACTED] 😀 token = "[REDACTED]".'
     assert redacted.dtypes == docs.dtypes
@@ -110,8 +128,12 @@ def test_redaction_changes_only_the_secrets_and_is_final(spark, formats):
 
 
 def test_empty_tables(spark):
-    assert infer_formats(frame(spark, "kind string, secret string", [(None, "a"), ("a", None)])) == {}
-    assert infer_formats(labelled_credentials(documents(spark, []))).keys() == PUBLISHED_FORMATS.keys()
+    assert infer_formats(
+        frame(spark, "kind string, secret string", [(None, "a"), ("a", None)])
+    ) == {}
+    assert infer_formats(
+        labelled_credentials(documents(spark, []))
+    ).keys() == PUBLISHED_FORMATS.keys()
     assert find_secrets(documents(spark, []), {}).collect() == []
 
 
@@ -123,4 +145,6 @@ def test_on_sample_data(spark, medium_data):
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     found = queries.secret_report(spark, medium_data).drop("best_evidence")
-    assert rows_of(found) == sorted((doc_id, *report(text)) for doc_id, text in sample_rows(medium_data))
+    assert rows_of(found) == sorted(
+        (doc_id, *report(text)) for doc_id, text in sample_rows(medium_data)
+    )

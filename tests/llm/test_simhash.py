@@ -47,7 +47,9 @@ def test_anchors_bring_every_close_pair_together_once(spark, distance):
             walk ^= 1 << draw.choice([63, 62, 0, draw.randrange(64), draw.randrange(64)])
             prints.add(walk)
     signed = frame(spark, "fingerprint bigint", [(each - (each >> 63 << 64),) for each in prints])
-    found = [sorted(end % 2**64 for end in pair) for pair in close_pairs(signed, distance).collect()]
+    found = [
+        sorted(end % 2**64 for end in pair) for pair in close_pairs(signed, distance).collect()
+    ]
     assert sorted(found) == [
         [one, other]
         for one, other in combinations(sorted(prints), 2)
@@ -63,7 +65,9 @@ def test_groups_of_copies_chains_and_odd_rows(spark, small_keys_get_hot):
     rows = numbered([*chain, *[chain[0].upper()] * 30, *ODD_TEXTS, *ODD_TEXTS])
     rows += [rows[0], (None, chain[0])]
     found = simhash_groups(documents(spark, rows)).collect()
-    assert sorted((doc_id, bits % 2**64, least) for doc_id, bits, least in found) == brute_force(rows)
+    assert sorted(
+        (doc_id, bits % 2**64, least) for doc_id, bits, least in found
+    ) == brute_force(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

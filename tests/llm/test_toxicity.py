@@ -20,7 +20,11 @@ def corpus(size: int, toxic: list[str], harmless: list[str]) -> tuple[list[tuple
     draw = random.Random(1)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(size)]
     rows = [
-        (doc_id, f"{prose(draw, 15)} {draw.choice(toxic if label else harmless)} {prose(draw, 15)}", "en")
+        (
+            doc_id,
+            f"{prose(draw, 15)} {draw.choice(toxic if label else harmless)} {prose(draw, 15)}",
+            "en",
+        )
         for doc_id, label in labels
     ]
     return rows, labels
@@ -36,7 +40,9 @@ def test_gradients_match_finite_differences():
 
     def slope(name: str, direction: np.ndarray) -> float:
         moved = [weights | {name: weights[name] + step * direction} for step in (1e-7, -1e-7)]
-        losses = [-np.log(abs(1 - labels - text_cnn.score(each, rows, lengths))).mean() for each in moved]
+        losses = [
+            -np.log(abs(1 - labels - text_cnn.score(each, rows, lengths))).mean() for each in moved
+        ]
         return (losses[0] - losses[1]) / 2e-7
 
     found, touched, sparse = text_cnn.gradients(weights, rows, lengths, labels)
@@ -61,7 +67,9 @@ def test_odd_rows_are_scored_and_toxic_ones_go(spark):
     known = frame(spark, LABELS, [*labels[:300], (0, 0), (None, 1), (1, None), (2, 7), (5000, 1)])
     kept = drop_toxic(docs, known)
     assert kept.dtypes == docs.dtypes
-    clean = [doc_id for doc_id, label in labels if not label] + [1, *range(1000, 1000 + len(ODD_TEXTS))]
+    clean = [
+        doc_id for doc_id, label in labels if not label
+    ] + [1, *range(1000, 1000 + len(ODD_TEXTS))]
     assert rows_of(kept, "doc_id", "score") == [(doc_id, "extra") for doc_id in sorted(clean)]
 
 
@@ -89,7 +97,11 @@ def test_held_out_accuracy_on_sample_data(spark, medium_data):
     labels = dict(sample_rows(medium_data, "labels", ["doc_id", "toxic"]))
     scored = queries.toxicity_scores(spark, medium_data).collect()
     assert len(scored) == len(sample_rows(medium_data))
-    pairs = [(row.predicted, labels[row.doc_id]) for row in scored if row.held_out and row.doc_id in labels]
+    pairs = [
+        (row.predicted, labels[row.doc_id])
+        for row in scored
+        if row.held_out and row.doc_id in labels
+    ]
     caught = pairs.count((1, 1))
     assert caught >= 0.8 * (caught + pairs.count((0, 1)))
     assert caught >= 0.8 * (caught + pairs.count((1, 0)))

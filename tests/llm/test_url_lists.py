@@ -9,7 +9,9 @@ from changewake.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from tests.building import frame, utc
 from tests.comparing import in_order, rows_of
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "page_id bigint, url string, fetched_at timestamp"
 
 
@@ -64,7 +66,13 @@ def test_random_histories_with_a_hot_host(spark, small_keys_get_hot):
         return host + draw.choice(["", "/x", "/x/y", "/xy"])
 
     entries = [
-        (draw.choice("PQ"), address(), draw.choice(ACTIONS), hour(at), draw.choice([None, hour(at + 12)]))
+        (
+            draw.choice("PQ"),
+            address(),
+            draw.choice(ACTIONS),
+            hour(at),
+            draw.choice([None, hour(at + 12)]),
+        )
         for at in draw.choices(range(24, 400, 6), k=150)
     ]
     captures = [(n % 500, address(), hour(draw.randrange(0, 500, 3))) for n in range(600)]
@@ -76,15 +84,29 @@ def test_random_histories_with_a_hot_host(spark, small_keys_get_hot):
 
 
 def test_odd_captures(spark):
-    blocked = ["HTTPS://user@WWW.A.example.:8080?q=1#top", " //a.example", "a.example" + "/x" * 20_000]
+    blocked = [
+        "HTTPS://user@WWW.A.example.:8080?q=1#top",
+        " //a.example",
+        "a.example" + "/x" * 20_000,
+    ]
     passed = [None, "", "http://", "http://a.example@b.example/a.example", "http://a.example.org"]
-    captures = [(None, url, hour(1)) for url in [*blocked, blocked[0], *passed]] + [(1, "a.example", None)]
-    clashing = frame(spark, CAPTURES, captures).selectExpr("*", "1 AS row", "2 AS pattern", "3 AS blocked")
-    judged = judge_captures(clashing, frame(spark, ENTRIES, [("spam", "a.example", "block", hour(0))]))
-    assert rows_of(judged, "url", "blocked") == in_order((url, url in blocked) for _, url, _ in captures)
+    captures = [
+        (None, url, hour(1)) for url in [*blocked, blocked[0], *passed]
+    ] + [(1, "a.example", None)]
+    clashing = frame(spark, CAPTURES, captures).selectExpr(
+        "*", "1 AS row", "2 AS pattern", "3 AS blocked"
+    )
+    judged = judge_captures(
+        clashing, frame(spark, ENTRIES, [("spam", "a.example", "block", hour(0))])
+    )
+    assert rows_of(judged, "url", "blocked") == in_order(
+        (url, url in blocked) for _, url, _ in captures
+    )
 
 
 def test_empty_tables(spark):
-    captures, nothing = frame(spark, CAPTURES, [(1, "a.example", hour(0))]), frame(spark, ENTRIES, [])
+    captures, nothing = frame(
+        spark, CAPTURES, [(1, "a.example", hour(0))]
+    ), frame(spark, ENTRIES, [])
     assert rows_of(judge_captures(captures, nothing), "blocked", "n_active") == [(False, 0)]
     assert judge_captures(captures.limit(0), nothing).collect() == []
