@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewake.functions.numbers import money
+from changewake.functions.numbers import money, outsized, sum_money, total_money
 from changewake.operators.keyed import latest_attributes
 from changewake.operators.shaping import side_by_side
 from changewake.operators.skew import salted_join
@@ -28,13 +28,14 @@ def order_revenue(events: DataFrame) -> DataFrame:
     return orders.groupBy(F.expr("event_date AS order_date"), "payment_method").agg(
         F.expr("count(*) AS order_count"),
         F.expr("coalesce(sum(items), 0) AS item_count"),
-        F.expr(f"cast(sum({money('total')}) AS double) AS revenue"),
+        F.expr(f"{sum_money('total')} AS revenue"),
     )
 
 
 def product_performance(events: DataFrame) -> DataFrame:
     """Clicks, cart activity, purchases and reach of each product."""
-    added = "FILTER (WHERE event_type = 'add_to_cart')"
+    added = "if(event_type = 'add_to_cart', quantity, NULL)"
+    cart_value = total_money(f"{added} * {money('price')}", f"{added} * {outsized('price')}")
     return (
         events.where("product_id != ''")
         .groupBy("product_id")
@@ -44,8 +45,8 @@ def product_performance(events: DataFrame) -> DataFrame:
                 for name in _PRODUCT_EVENT_TYPES
             ),
             F.expr("count(DISTINCT user_id) AS unique_users"),
-            F.expr(f"sum(quantity) {added} AS units_added"),
-            F.expr(f"cast(sum(quantity * {money('price')}) {added} AS double) AS cart_value"),
+            F.expr(f"sum({added}) AS units_added"),
+            F.expr(f"{cart_value} AS cart_value"),
         )
         .fillna(0)
     )
@@ -131,7 +132,7 @@ def campaign_attribution(events: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(DISTINCT user_id) AS buyers"),
             F.expr("count(*) AS purchase_count"),
-            F.expr(f"cast(sum({money('total')}) AS double) AS revenue"),
+            F.expr(f"{sum_money('total')} AS revenue"),
         )
     )
     arrivals = signups.groupBy("referrer", "campaign").agg(F.expr("count(*) AS signups"))

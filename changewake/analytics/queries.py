@@ -11,7 +11,7 @@ from changewake.sources.inputs import read_input
 
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders and revenue by payment method, each order counted once."""
-    return commerce.order_revenue(read_events(spark, data_dir))
+    return commerce.order_revenue(read_events(spark, data_dir, "purchase"))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products left in each user's cart since their last purchase."""
-    return commerce.abandoned_carts(read_events(spark, data_dir))
+    events = read_events(spark, data_dir, "add_to_cart", "remove_from_cart", "purchase")
+    return commerce.abandoned_carts(events)
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signups, buyers and revenue that each referrer and campaign brought."""
-    return commerce.campaign_attribution(read_events(spark, data_dir))
+    return commerce.campaign_attribution(read_events(spark, data_dir, "signup", "purchase"))
 
 
 def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +42,17 @@ def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed pages of each day."""
-    return traffic.top_pages_daily(read_events(spark, data_dir))
+    return traffic.top_pages_daily(read_events(spark, data_dir, "page_view"))
 
 
 def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users search for and which searches find nothing."""
-    return traffic.search_terms(read_events(spark, data_dir))
+    return traffic.search_terms(read_events(spark, data_dir, "search"))
 
 
 def page_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each page is in users' paths through the shop."""
-    return traffic.page_navigation_rank(read_events(spark, data_dir))
+    return traffic.page_navigation_rank(read_events(spark, data_dir, "page_view"))
 
 
 def daily_event_variety(spark: SparkSession, data_dir: str) -> DataFrame:

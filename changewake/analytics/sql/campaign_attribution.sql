@@ -8,7 +8,7 @@ SELECT coalesce(s.metadata_referrer, '') AS referrer, coalesce(s.metadata_campai
     count(DISTINCT s.user_id) AS signups,
     count(DISTINCT p.user_id) AS buyers,
     count(p.user_id) AS purchase_count,
-    CAST(coalesce(sum(p.amount), 0) AS DOUBLE) AS revenue
+    CAST(coalesce(sum(p.amount) + sum(p.huge_amount), 0) AS DOUBLE) AS revenue
 FROM first_signups AS s
 LEFT JOIN (SELECT * FROM live_events WHERE kind = 'purchase') AS p
     ON p.user_id = s.user_id AND p.happened_at >= s.happened_at

@@ -8,6 +8,6 @@ WITH settled_orders AS (
 SELECT day AS order_date, coalesce(metadata_payment_method, '') AS payment_method,
     count(*) AS order_count,
     CAST(coalesce(sum(metadata_items), 0) AS BIGINT) AS item_count,
-    CAST(sum(amount) AS DOUBLE) AS revenue
+    CAST(sum(amount) AS DOUBLE) + sum(huge_amount) AS revenue
 FROM settled_orders
 GROUP BY ALL

@@ -9,7 +9,11 @@ SELECT metadata_product_id AS product_id,
     CAST(coalesce(
         sum(metadata_quantity * TRY_CAST(CAST(metadata_price AS VARCHAR) AS DECIMAL(27, 2)))
             FILTER (kind = 'add_to_cart'),
-        0) AS DOUBLE) AS cart_value
+        0) AS DOUBLE)
+    + coalesce(
+        sum(metadata_quantity * metadata_price)
+            FILTER (kind = 'add_to_cart' AND abs(metadata_price) >= 1e25),
+        0) AS cart_value
 FROM live_events
 WHERE metadata_product_id != ''
 GROUP BY ALL

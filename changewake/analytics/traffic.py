@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.text import search_term
-from changewake.functions.times import HOUR_MILLIS
 from changewake.operators.graph import page_rank
-from changewake.operators.ordered import with_previous
+from changewake.operators.ordered import hot_stretch, with_previous
 from changewake.operators.ranking import top_per_group
 from changewake.operators.sessions import SESSION_GAP
 from changewake.operators.skew import hot_keys
@@ -61,9 +60,10 @@ def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     views = events.where(_IS_PAGE_VIEW).selectExpr(
         "user_id", "unix_millis(event_timestamp) AS millis", "log_offset", "partition_id", "page"
     )
+    hot = hot_keys(views, "user_id")
     # Views without a time all sit at the epoch, so that one moment is cut further, by offset.
     stretch = f"""
-        struct(millis div {HOUR_MILLIS} AS hour, sign(millis) AS side,
+        struct({hot_stretch(views, "user_id", "millis", hot)} AS time, sign(millis) AS side,
             if(millis = 0, log_offset div {BLOCK_SIZE}, 0) AS block)"""
     steps = with_previous(
         views.distinct(),
@@ -72,7 +72,7 @@ def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
         stretch=stretch,
         value="struct(page, millis)",
         name="before",
-        hot=hot_keys(views, "user_id"),
+        hot=hot,
     )
     gap_millis = gap // timedelta(milliseconds=1)
     return (

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.capture.messages import json_of
-from changewake.functions.json_text import flat_fields, has_type, parse_document, parse_object
+from changewake.functions.json_text import (
+    flat_fields,
+    has_type,
+    let,
+    parse_document,
+    parse_object,
+    restore_spelling,
+)
 from changewake.functions.text import one_of, quoted
 from changewake.functions.times import instant
 from changewake.operators.shaping import flatten_structs, with_computed
@@ -62,8 +69,8 @@ def unwrap_rows(envelopes: DataFrame) -> DataFrame:
 def unwrap_documents(envelopes: DataFrame) -> DataFrame:
     """Document changes as flat messages. A delete carries only the document's key.
 
-    No schema is applied: unknown and mistyped fields travel on, for the consumer to check. A number
-    too large for a double travels as the text ``Infinity``.
+    No schema is applied: unknown and mistyped fields travel on, for the consumer to check. Numbers
+    travel exactly as they were written, however many digits they have.
     """
     reason = f"""
         CASE WHEN {has_type("_key.id", "STRING")} IS NOT TRUE THEN 'unreadable_key'
@@ -81,7 +88,7 @@ def unwrap_documents(envelopes: DataFrame) -> DataFrame:
     return with_computed(keyed, "_fields", fields).selectExpr(
         *envelopes.columns,
         "try_cast(_key.id AS string) AS msg_key",
-        f"{value} AS msg_value",
+        f"{let('json', value, restore_spelling('json'))} AS msg_value",
         "op AS __op",
         f"{reason} AS reason",
     )
@@ -143,7 +150,3 @@ def _comes_from(include: Sequence[str], namespace_field: str, name_field: str) -
 
 def _untyped(names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, "variant")
-
-
-def _field(name: str, value: str) -> str:
-    return f"named_struct('name', {quoted(name)}, 'json', {as_json(value)})"

@@ -7,7 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewake.functions.json_text import is_mistyped, let, parse_object, with_raw_numbers
+from changewake.functions.json_text import (
+    is_mistyped,
+    json_type,
+    let,
+    parse_object,
+    with_raw_numbers,
+)
 from changewake.functions.text import quoted
 from changewake.functions.times import iso_instant
 from changewake.operators.shaping import with_computed
@@ -41,6 +47,18 @@ def decode_changes(messages: DataFrame, fields: Columns) -> DataFrame:
     return parsed.selectExpr(*messages.columns, "_reading.record.*", "_reading.verdict")
 
 
+def optional_field(name: str, kind: str) -> str:
+    """A top-level field of ``msg_value`` that cannot break its message: null unless it fits.
+
+    A text field takes a number or boolean as its JSON text, but no array or object.
+    """
+    raw = f"{parse_object('msg_value', {name: 'variant'})}.{name}"
+    if kind != "string":
+        return let("raw", raw, f"if({is_mistyped('raw', kind)}, NULL, try_cast(raw AS {kind}))")
+    text = f"{parse_object('msg_value', {name: kind})}.{name}"
+    return let("raw", raw, f"if({json_type('raw')} IN ('array', 'object'), NULL, {text})")
+
+
 def split_dead_letters(decoded: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """The usable changes, and the broken messages untouched and with a reason.
 

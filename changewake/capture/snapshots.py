@@ -10,10 +10,11 @@ from changewake.capture.messages import encode_changes, json_of, type_checked
 from changewake.functions.json_text import (
     keep_spelling,
     parse_object,
+    restore_spelling,
     with_raw_numbers,
     wrapped_date,
 )
-from changewake.functions.times import epoch_millis, iso_text, timestamp_literal
+from changewake.functions.times import epoch_millis, iso_text
 from changewake.operators.shaping import with_computed
 from changewake.schemas import EVENT_BODY, EVENT_METADATA, USERS, ddl
 
@@ -21,7 +22,7 @@ from changewake.schemas import EVENT_BODY, EVENT_METADATA, USERS, ddl
 _FIRST_SNAPSHOT_SEQ = -(2**61)
 
 _LAST_OFFSET = 2**63 - 1
-_NO_PARTITION = -1
+NO_PARTITION = -1
 
 
 def snapshot_to_changes(
@@ -53,15 +54,15 @@ def snapshot_messages(users: DataFrame, taken_at: datetime) -> DataFrame:
     )
 
 
-def with_snapshot_position(changes: DataFrame, taken_at: datetime, wins_ties: bool) -> DataFrame:
+def with_snapshot_position(changes: DataFrame, wins_ties: bool) -> DataFrame:
     """Give changes that bypass the topic a position ahead of or behind every real one.
 
     The position decides between a snapshot row and a logged change of the same millisecond.
     """
     return changes.selectExpr(
-        f"{_NO_PARTITION}L AS partition_id",
+        f"{NO_PARTITION}L AS partition_id",
         f"{_LAST_OFFSET if wins_ties else -_LAST_OFFSET}L AS log_offset",
-        f"{timestamp_literal(taken_at)} AS appended_at",
+        "timestamp_millis(__ts_ms) AS appended_at",
         "*",
     )
 
@@ -96,7 +97,7 @@ def documents_to_changes(documents: DataFrame, taken_at: datetime) -> DataFrame:
 
 def _unwrapped(name: str, kind: str) -> str:
     if kind == "string":
-        inner = wrapped_date(f"_nested.{name}", "string")
+        inner = restore_spelling(wrapped_date(f"_nested.{name}", "string"))
     else:
         inner = wrapped_date(f"_top.{name}")
     return f"coalesce({inner}, _top.{name}) AS {name}"
@@ -104,6 +105,8 @@ def _unwrapped(name: str, kind: str) -> str:
 
 def _nested_or_flat(name: str, kind: str) -> str:
     nested = f"_nested.metadata.{name}"
-    if kind != "string":
+    if kind == "string":
+        nested = restore_spelling(nested)
+    else:
         nested = f"if(is_variant_null({nested}), NULL, {nested})"
     return f"coalesce({nested}, _top.metadata_{name}) AS metadata_{name}"

@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from changewake.cli import inspecting, loading, refreshing, reporting
+from changewake.cli import inspecting, loading, maintaining, refreshing, reporting
 from changewake.cli.commands import CheckFailed
 from changewake.session import build_session
 from changewake.warehouse import Warehouse
@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     parser.add_argument("--catalog-prefix", default="", help="prefix of its SQL namespaces")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (loading, refreshing, inspecting, reporting):
+    for group in (loading, refreshing, maintaining, inspecting, reporting):
         group.commands.add_to(subparsers)
     return parser
 

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from changewake.sources.export import export_json
+
 Argument = tuple[str, dict[str, Any]]
 
 _SHOWN_ROWS = 1000
@@ -47,15 +49,20 @@ class Commands:
                 parser.add_argument(flag, **options)
 
 
-def show(rows: DataFrame) -> None:
-    """Print a report."""
-    rows.show(_SHOWN_ROWS, truncate=False)
+def show(rows: DataFrame, output: str | None = None) -> None:
+    """Print all of a report that has one row per day or table, or write it to a new folder."""
+    if output is None:
+        rows.show(max(rows.count(), 1), truncate=False)
+    else:
+        rows.write.parquet(output)
 
 
-def deliver(rows: DataFrame, output: str | None) -> None:
-    """Print a result, or write all of it to a new folder."""
+def deliver(rows: DataFrame, output: str | None, output_format: str = "parquet") -> None:
+    """Print the first rows of a result of any size, or write all of it to a folder."""
     if output is None:
-        show(rows)
+        rows.show(_SHOWN_ROWS, truncate=False)
+    elif output_format == "json":
+        export_json(rows, output)
     else:
         rows.write.parquet(output)
 
@@ -71,3 +78,5 @@ FEED = argument("feed", "which changes", choices=["users", "events"])
 TOPIC = argument("topic", "a folder of messages, or kafka://host:port/name")
 FIRST = argument("first", "the first day, as YYYY-MM-DD", type=date.fromisoformat)
 LAST = argument("last", "the last day, included", type=date.fromisoformat)
+AS_OF = argument("as_of", "the day to take as today", type=date.fromisoformat)
+BOTH_TOPICS = (argument("users", "the user topic"), argument("events", "the event topic"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, date, datetime
 
 from changewake.cli.commands import (
@@ -16,7 +17,7 @@ from changewake.cli.commands import (
     deliver,
     show,
 )
-from changewake.operators.days import day_range
+from changewake.operators.days import day_range, distinct_days
 from changewake.plans import loads
 from changewake.quality import monitoring, reconciliation
 from changewake.quality.monitoring import Layers
@@ -27,13 +28,18 @@ from changewake.streaming.lag import MAX_LAG_MESSAGES, LagMonitor
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import GOLD_USER_ACTIVITY, LAYER_TABLES, SILVER_USERS
 
+log = logging.getLogger(__name__)
 commands = Commands()
 
 
-@commands.add(argument("text", "a Spark SQL query"), OUTPUT)
-def sql(warehouse: Warehouse, text: str, output: str | None) -> None:
+@commands.add(
+    argument("text", "a Spark SQL query"),
+    argument("--output", "write the whole answer to this folder instead"),
+    argument("--output-format", "how to write it", choices=["parquet", "json"], default="parquet"),
+)
+def sql(warehouse: Warehouse, text: str, output: str | None, output_format: str) -> None:
     """Run SQL against the tables and views."""
-    deliver(warehouse.sql(text), output)
+    deliver(warehouse.sql(text), output, output_format)
 
 
 @commands.add(
@@ -71,14 +77,24 @@ def verify(warehouse: Warehouse) -> None:
     monitoring.print_verification(Layers.stored_in(warehouse))
 
 
-@commands.add(FIRST, LAST)
-def reconcile(warehouse: Warehouse, first: date, last: date) -> None:
+@commands.add(FIRST, LAST, OUTPUT)
+def profile(warehouse: Warehouse, first: date, last: date, output: str | None) -> None:
+    """Show what gold would be computed from, day by day, and name the days without events."""
+    source, versions = loads.events_in_range(warehouse, first, last), warehouse[SILVER_USERS].read()
+    with cached(reconciliation.profile_source(source, versions, day_range(first, last))) as days:
+        show(days.orderBy("target_date"), output)
+        if empty := distinct_days(days.where("NOT has_data"), "target_date"):
+            log.warning("No events on %s", ", ".join(empty))
+
+
+@commands.add(FIRST, LAST, OUTPUT)
+def reconcile(warehouse: Warehouse, first: date, last: date, output: str | None) -> None:
     """Compare gold with silver day by day, and fail if any counts differ."""
     days = day_range(first, last)
     source = loads.events_in_range(warehouse, first, last)
     stored = warehouse[GOLD_USER_ACTIVITY].read(days)
     with cached(reconciliation.reconcile(source, stored, days)) as comparison:
-        show(comparison.orderBy("target_date"))
+        show(comparison.orderBy("target_date"), output)
         if differing := comparison.where("NOT counts_match").count():
             raise CheckFailed(f"Gold differs from silver on {differing} days")
 

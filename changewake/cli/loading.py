@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 from functools import partial
 
-from changewake.cli.commands import FEED, TOPIC, Commands, argument
+from changewake.cli.commands import BOTH_TOPICS, FEED, TOPIC, Commands, argument
 from changewake.plans import dead_letters, end_to_end, loads, replication, user_edits
 from changewake.schemas import ENVELOPE, FEEDS
 from changewake.sources import jdbc
@@ -28,7 +28,6 @@ STREAMING = (
 )
 TAKEN_AT = argument("taken_at", "when the source was read", type=datetime.fromisoformat)
 USER_DUMP = argument("source", "a Parquet dump of the user table")
-BOTH_TOPICS = (argument("users", "the user topic"), argument("events", "the event topic"))
 
 
 @commands.add()
@@ -98,12 +97,15 @@ def snapshot_users(warehouse: Warehouse, source: str, taken_at: datetime, topic:
     replication.publish_user_snapshot(users, taken_at, open_topic(topic), checkpoint)
 
 
-@commands.add(argument("source", "a Parquet dump of the event collection"), TAKEN_AT)
-def snapshot_events(warehouse: Warehouse, source: str, taken_at: datetime) -> None:
-    """Load the events from before capture began into bronze and silver."""
+@commands.add(
+    argument("source", "a Parquet dump of the event collection"),
+    TAKEN_AT,
+    argument("--where", "a SQL condition on the event fields or event_date", default="true"),
+)
+def snapshot_events(warehouse: Warehouse, source: str, taken_at: datetime, where: str) -> None:
+    """Load the documents that bronze and silver do not have yet."""
     documents = read_files(warehouse.spark, source, "event_documents")
-    changes = replication.load_event_snapshot(warehouse, documents, taken_at)
-    loads.load_events(warehouse, changes, replication.snapshot_batch(taken_at))
+    replication.load_event_snapshot(warehouse, documents, taken_at, where)
 
 
 @commands.add(

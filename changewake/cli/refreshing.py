@@ -1,4 +1,4 @@
-"""Commands that compute gold and maintain the tables."""
+"""Commands that compute gold."""
 
 from __future__ import annotations
 
@@ -6,98 +6,68 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from changewake.cli.commands import FIRST, LAST, MONTH, Commands, argument, show
-from changewake.layers.silver import stored_event_facts
-from changewake.plans import maintenance, summaries
-from changewake.plans.gold_refresh import GoldRefresh
+from changewake.cli.commands import AS_OF, FIRST, LAST, OUTPUT, Commands, argument, show
+from changewake.plans import summaries
+from changewake.plans.gold_refresh import GoldRefresh, refresh_changed_users
 from changewake.quality.audits import RECOVERY_LOOKBACK_DAYS
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import ALL_TABLES, SILVER_EVENTS, SILVER_USERS
 
 commands = Commands()
 
-AS_OF = argument("as_of", "the day to take as today", type=date.fromisoformat)
-_TABLES = {spec.name: spec for spec in ALL_TABLES}
+LOOKBACK = argument("--lookback", "earlier days to redo", type=int, default=RECOVERY_LOOKBACK_DAYS)
 
 
-@commands.add(argument("--day", "default: the previous UTC day", type=date.fromisoformat))
-def daily_run(warehouse: Warehouse, day: date | None) -> None:
+@commands.add(argument("--day", "default: the previous UTC day", type=date.fromisoformat), OUTPUT)
+def daily_run(warehouse: Warehouse, day: date | None, output: str | None) -> None:
     """Replace one day of activity, compact its month, validate and report."""
-    _show_run(GoldRefresh.from_silver(warehouse).daily_run(day))
+    show_run(GoldRefresh.from_silver(warehouse).daily_run(day), output)
 
 
-@commands.add(FIRST, LAST)
-def backfill(warehouse: Warehouse, first: date, last: date) -> None:
+@commands.add(FIRST, LAST, OUTPUT)
+def backfill(warehouse: Warehouse, first: date, last: date, output: str | None) -> None:
     """Recompute a range of past days."""
-    _show_run(GoldRefresh.from_silver(warehouse).backfill(first, last))
+    show_run(GoldRefresh.from_silver(warehouse).backfill(first, last), output)
 
 
-@commands.add(FIRST, LAST)
-def catch_up(warehouse: Warehouse, first: date, last: date) -> None:
+@commands.add(FIRST, LAST, OUTPUT)
+def catch_up(warehouse: Warehouse, first: date, last: date, output: str | None) -> None:
     """Compute only the days that no run has covered."""
-    _show_run(GoldRefresh.from_silver(warehouse).catch_up(first, last))
+    show_run(GoldRefresh.from_silver(warehouse).catch_up(first, last), output)
 
 
-@commands.add(
-    AS_OF, argument("--lookback", "earlier days to redo", type=int, default=RECOVERY_LOOKBACK_DAYS)
-)
-def recover(warehouse: Warehouse, as_of: date, lookback: int) -> None:
+@commands.add(AS_OF, LOOKBACK, OUTPUT)
+def recover(warehouse: Warehouse, as_of: date, lookback: int, output: str | None) -> None:
     """Recompute the trailing days after an outage."""
-    _show_run(GoldRefresh.from_silver(warehouse).recover(as_of, lookback))
+    show_run(GoldRefresh.from_silver(warehouse).recover(as_of, lookback), output)
 
 
 @commands.add(
-    argument("--since", "time of the last run (default: its mark)", type=datetime.fromisoformat)
+    argument("--since", "time of the last run (default: its mark)", type=datetime.fromisoformat),
+    OUTPUT,
 )
-def refresh_late(warehouse: Warehouse, since: datetime | None) -> None:
+def refresh_late(warehouse: Warehouse, since: datetime | None, output: str | None) -> None:
     """Recompute exactly the days that have received new events."""
-    _show_run(GoldRefresh.from_silver(warehouse).refresh_late_days(since))
-
-
-@commands.add(FIRST, LAST)
-def stage_and_publish(warehouse: Warehouse, first: date, last: date) -> None:
-    """Recompute a range in staging, and publish it only if its counts match the events."""
-    _show_run(GoldRefresh.from_silver(warehouse).stage_and_publish(first, last))
+    show_run(GoldRefresh.from_silver(warehouse).refresh_late_days(since), output)
 
 
 @commands.add()
-def summarize(warehouse: Warehouse) -> None:
-    """Refill daily metrics, lifetime totals and daily user sketches from silver."""
-    events = stored_event_facts(warehouse[SILVER_EVENTS].read())
-    versions = warehouse[SILVER_USERS].read()
-    summaries.refresh_daily_metrics(warehouse, events, versions)
-    summaries.refresh_user_lifetime(warehouse, events, versions)
-    summaries.refresh_user_sketches(warehouse, events)
-
+def refresh_users(warehouse: Warehouse) -> None:
+    """Give the stored activity of changed users their present name, email and active flag."""
+    refresh_changed_users(warehouse)
 
-@commands.add(
-    argument("table", "the table's name", choices=sorted(_TABLES), metavar="table"),
-    argument("partitions", "default: all", nargs="*"),
-)
-def compact(warehouse: Warehouse, table: str, partitions: list[str]) -> None:
-    """Merge a table's small files and drop superseded versions. A failure only warns."""
-    maintenance.compact(warehouse[_TABLES[table]], partitions or None)
-
-
-@commands.add(MONTH)
-def compact_month(warehouse: Warehouse, month: date) -> None:
-    """Compact one month of the activity table."""
-    maintenance.compact_gold_months(warehouse, [month])
 
-
-@commands.add(AS_OF)
-def expire(warehouse: Warehouse, as_of: date) -> None:
-    """Take expired rows out of the bronze, silver and staging tables."""
-    show(maintenance.expire_layers(warehouse, as_of))
+@commands.add(FIRST, LAST, OUTPUT)
+def stage_and_publish(warehouse: Warehouse, first: date, last: date, output: str | None) -> None:
+    """Recompute a range in staging, and publish it only if its counts match the events."""
+    show_run(GoldRefresh.from_silver(warehouse).stage_and_publish(first, last), output)
 
 
 @commands.add()
-def replaced_folders(warehouse: Warehouse) -> None:
-    """List the data folders that no table needs any more, for storage cleanup."""
-    for spec in ALL_TABLES:
-        for folder in warehouse[spec].replaced_folders():
-            print(folder)
+def summarize(warehouse: Warehouse) -> None:
+    """Bring daily metrics, lifetime totals and daily user sketches up to date with silver."""
+    summaries.summarize(warehouse)
 
 
-def _show_run(report: DataFrame) -> None:
-    show(report.drop("_version").orderBy("target_date"))
+def show_run(report: DataFrame, output: str | None) -> None:
+    """Print or write the report of a gold run."""
+    show(report.drop("_version").orderBy("target_date"), output)

@@ -12,11 +12,10 @@ from changewake.layers.silver import stored_event_facts
 from changewake.models import propensity, recommendations, segments
 from changewake.models.periods import Horizon
 from changewake.operators.days import month_end
-from changewake.plans.loads import events_in_range
+from changewake.plans.loads import all_user_versions, events_in_range
 from changewake.plans.summaries import report_model_quality
 from changewake.quality import audits, estimates, monitoring
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import SILVER_USERS
 
 commands = Commands()
 
@@ -58,13 +57,13 @@ def report(warehouse: Warehouse, name: str, first: date, last: date, output: str
     if name in ON_EVENTS:
         deliver(ON_EVENTS[name](events), output)
     else:
-        deliver(ON_EVENTS_AND_USERS[name](events, warehouse[SILVER_USERS].read()), output)
+        deliver(ON_EVENTS_AND_USERS[name](events, all_user_versions(warehouse)), output)
 
 
 @commands.add(argument("name", "the report", choices=list(ON_USERS)), OUTPUT)
 def user_report(warehouse: Warehouse, name: str, output: str | None) -> None:
-    """Run a report on the user versions that silver has kept since it was last compacted."""
-    deliver(ON_USERS[name](warehouse[SILVER_USERS].read()), output)
+    """Run a report on all versions of the users."""
+    deliver(ON_USERS[name](all_user_versions(warehouse)), output)
 
 
 @commands.add(argument("model", "what to predict", choices=list(MODELS)), FIRST, MONTH, OUTPUT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 
 from changewake.functions.text import one_of
 from changewake.schemas import Columns, ddl
@@ -11,15 +12,18 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'damage')"
 )
-_END_MARK = "end of framed text"
+
+# Both marks are drawn anew by each process and never stored, so no input can contain them.
+_END_MARK = secrets.token_hex(8)
+_NUMBER_MARK = secrets.token_hex(8)
 
 # The document store's wrappers around object ids and dates.
 _WRAPPER_KEYS = ("$oid", "$date")
 
-_NON_INTEGER = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 
-# From where the last match ended, past strings, to the end of a number without an exponent.
-_UP_TO_PLAIN_FRACTION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.\d++[eE])*+\.\d++'
+# From where the last match ended, past strings, to the next number that is a value.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -41,23 +45,43 @@ def parse_value(text: str, kind: str) -> str:
 
 def parse_object(text: str, fields: Columns) -> str:
     """Text as a struct of ``fields``; null unless the whole text is one JSON object."""
-    return parse_value(keep_spelling(text, fields), f"struct<{ddl(fields)}>")
+    parsed = parse_value(keep_spelling(text, fields), f"struct<{ddl(fields)}>")
+    if "string" not in fields.values():
+        return parsed
+    restored = ", ".join(
+        f"'{name}', {restore_spelling(f'sent.{name}') if kind == 'string' else f'sent.{name}'}"
+        for name, kind in fields.items()
+    )
+    return let("sent", parsed, f"if(sent IS NULL, NULL, named_struct({restored}))")
 
 
 def parse_document(text: str) -> str:
     """Text as a map of variants; null unless the whole text is one JSON object.
 
-    A variant would turn ``7.0`` into ``7``. With an exponent added, it stays a fraction.
+    A variant would respell or round numbers, so they are held as text for `restore_spelling`.
     """
-    with_exponents = f"regexp_replace({text}, r'{_UP_TO_PLAIN_FRACTION}', '$0e0')"
-    return members(parse_value(with_exponents, "variant"))
+    marked = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"{_NUMBER_MARK}$2"')"""
+    return members(parse_value(marked, "variant"))
 
 
 def keep_spelling(text: str, fields: Columns) -> str:
-    """JSON with the fractions in text fields quoted, so that Spark does not respell them."""
-    names = "|".join(re.escape(name) for name, kind in fields.items() if kind == "string")
-    member = rf'("(?:{names})"\s*:\s*)({_NON_INTEGER})'
-    return f"""regexp_replace({text}, r'{member}', '$1"$2"')""" if names else text
+    """JSON with the numbers in text fields held as text for `restore_spelling`.
+
+    Spark would turn ``1.50`` into ``1.5``. A field's name may be written with escapes.
+    """
+    names = "|".join(
+        "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        for name, kind in fields.items()
+        if kind == "string"
+    )
+    member = rf'("(?=[^"]++"\s*:\s*(?:-|\d++[.eE]))(?:{names})"\s*:\s*)({_NUMBER})'
+    return f"""regexp_replace({text}, r'{member}', '$1"{_NUMBER_MARK}$2"')""" if names else text
+
+
+def restore_spelling(text: str) -> str:
+    """A held number, or JSON with such numbers at any depth, as it was first written."""
+    restored = f"""regexp_replace({text}, '"?{_NUMBER_MARK}([^"]*)"?', '$1')"""
+    return f"if(contains({text}, '{_NUMBER_MARK}'), {restored}, {text})"
 
 
 def with_raw_numbers(fields: Columns) -> Columns:

@@ -6,13 +6,28 @@ _SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
 
 
 def money(amount: str) -> str:
-    """An amount rounded half up to cents; 0 if it is missing or no amount of money at all.
+    """An amount rounded half up to cents; 0 if it is missing, or if `outsized` takes it instead.
 
     The result is a decimal, so a sum does not depend on the order in which tasks finish.
     """
     return f"coalesce(try_cast({amount} AS decimal(27, 2)), 0)"
 
 
+def outsized(amount: str) -> str:
+    """An amount that is too large for `money`, and for cents to matter; 0 for any other."""
+    return f"if(abs({amount}) >= 1e25D, {amount}, 0D)"
+
+
+def total_money(exact: str, rest: str) -> str:
+    """The aggregate that adds up a `money` part and an `outsized` part; 0 without any."""
+    return f"coalesce(cast(sum({exact}) AS double) + sum({rest}), 0D)"
+
+
+def sum_money(amount: str) -> str:
+    """The aggregate that adds up amounts of any size, each rounded half up to cents."""
+    return total_money(money(amount), outsized(amount))
+
+
 def plain_decimal(number: str) -> str:
     """A double rounded to six places, written without exponent or trailing fraction zeros."""
     fixed = f"cast(try_cast({number} AS decimal(38, 6)) AS string)"

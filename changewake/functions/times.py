@@ -8,17 +8,24 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR_MILLIS = 3_600_000
 DAY_MILLIS = 24 * HOUR_MILLIS
 
-# Epoch milliseconds of the years 1 to 9999. A clock value outside them is unreadable.
-_FIRST_MILLI = -62_135_596_800_000
-_LAST_MILLI = 253_402_300_799_999
+Day = date | str
+"""A date, or its ISO text. Days from the data are text, as Python's dates end in the year 9999."""
+
+# A timestamp counts microseconds in 64 bits, which reaches some 292,000 years from the epoch. One
+# year is held back, so that the start of any timestamp's week, month or year is a timestamp too.
+_MOST_MILLIS = 2**63 // 1000 - 366 * DAY_MILLIS
 
 _ISO_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
 
 
+def overflows(millis: str) -> str:
+    """Whether epoch milliseconds are beyond what a timestamp can hold."""
+    return f"({millis} < -{_MOST_MILLIS} OR {millis} > {_MOST_MILLIS})"
+
+
 def instant(millis: str) -> str:
-    """Epoch milliseconds as a timestamp; null if missing or outside the calendar."""
-    readable = f"{millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI}"
-    return f"timestamp_millis(if({readable}, {millis}, NULL))"
+    """Epoch milliseconds as a timestamp; null if they are missing or it `overflows`."""
+    return f"timestamp_millis(if({overflows(millis)}, NULL, {millis}))"
 
 
 def iso_instant(text: str) -> str:
@@ -40,9 +47,9 @@ def iso_text(timestamp: str) -> str:
     return rf"date_format({timestamp}, 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS\'Z\'')"
 
 
-def date_literal(day: date) -> str:
-    """A Python date as an expression."""
-    return f"DATE '{day.isoformat()}'"
+def date_literal(day: Day) -> str:
+    """A day as an expression."""
+    return f"DATE '{day}'"
 
 
 def timestamp_literal(moment: datetime) -> str:

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changewake.layers.silver import event_facts, user_versions
+from changewake.layers.silver import event_facts, event_facts_of, user_versions
 from changewake.operators.days import day_range
 from changewake.schemas import Feed
 from changewake.sources.inputs import input_path, read_input
@@ -21,12 +21,16 @@ QUARTER_DAYS = day_range(QUARTER_START, QUARTER_END)
 EVENT_DOCUMENTS_AS_OF = datetime(2024, 1, 1, tzinfo=UTC)
 SOURCE_USERS_AS_OF = datetime(2024, 4, 11, tzinfo=UTC)
 
+# Columns of the stored event tables that the ready-made queries leave out.
+EVENT_BOOKKEEPING = ("appended_at", "_ingested_at", "_absent_numbers")
+
 _TOPIC_DUMPS = {"users": "user_messages", "events": "event_messages"}
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver events that the folder's event changes amount to."""
-    return event_facts(read_input(spark, data_dir, "event_changes"))
+def read_events(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
+    """The silver events that the folder's event changes amount to: all, or those of ``types``."""
+    changes = read_input(spark, data_dir, "event_changes")
+    return event_facts_of(changes, types) if types else event_facts(changes)
 
 
 def read_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from changewake.functions.changes import EVENT_ID, USER_VERSION, is_delete, operation_name
 from changewake.functions.numbers import plain_decimal
-from changewake.functions.times import instant, iso_instant, or_epoch, timestamp_literal
-from changewake.schemas import DELIVERY, EVENTS, PACKED_METADATA, USERS, Feed
+from changewake.functions.times import instant, iso_instant, or_epoch, overflows, timestamp_literal
+from changewake.schemas import DELIVERY, EVENTS, PACKED_METADATA, POSITION, USERS, Feed
 
 EVENT_TIME = or_epoch(instant("event_timestamp"))
 
+# A missing number is packed as 0. These bits of ``_absent_numbers`` tell it from a real one.
+ABSENCE_BITS = {
+    name: 1 << place
+    for place, (name, kind) in enumerate(PACKED_METADATA.items())
+    if kind != "string"
+}
+
 EVENT_COLUMNS = (
     *DELIVERY,
     f"{EVENT_ID} AS event_id",
@@ -56,7 +64,21 @@ def pack_metadata(changes: DataFrame) -> DataFrame:
     members = ", ".join(
         f"'{name}', {spellings[kind](f'metadata_{name}')}" for name, kind in PACKED_METADATA.items()
     )
-    return changes.selectExpr("*", f"to_json(named_struct({members})) AS metadata")
+    absent = " + ".join(f"if(metadata_{n} IS NULL, {bit}, 0)" for n, bit in ABSENCE_BITS.items())
+    return changes.selectExpr(
+        "*", f"to_json(named_struct({members})) AS metadata", f"{absent} AS _absent_numbers"
+    )
+
+
+def overflowing_clocks(changes: DataFrame, feed: Feed) -> DataFrame:
+    """Each clock value, as it was sent, that no timestamp can hold. Bronze has the epoch for it."""
+    return (
+        drop_keyless(changes)
+        .where(" OR ".join(map(overflows, feed.clocks)))
+        .unpivot([*POSITION, "user_id"], feed.clocks, "field", "sent_value")
+        .where(overflows("sent_value"))
+        .selectExpr("*", f"'{feed.name}' AS feed", "'beyond_timestamp_range' AS reason")
+    )
 
 
 def bronze_users(changes: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
@@ -77,12 +99,16 @@ def bronze_users(changes: DataFrame, ingested_at: datetime | None = None) -> Dat
     )
 
 
-def bronze_events(changes: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """The change history of the event collection, deletes included, with packed metadata."""
+def bronze_events(
+    changes: DataFrame, ingested_at: datetime | None = None, added: Iterable[str] = ()
+) -> DataFrame:
+    """The change history of the event collection, deletes included, with packed metadata.
+
+    The fields ``added`` to the feed since then stay columns of their own.
+    """
     labelled = label_changes(pack_metadata(drop_keyless(changes)), EVENTS)
-    rows = labelled.selectExpr(
-        *EVENT_COLUMNS, "metadata", "cdc_operation", "cdc_timestamp", "is_deleted"
-    )
+    marks = ["cdc_operation", "cdc_timestamp", "is_deleted"]
+    rows = labelled.selectExpr(*EVENT_COLUMNS, "metadata", "_absent_numbers", *marks, *added)
     return stamp_audit(rows, ingested_at, "_ingested_at")
 
 

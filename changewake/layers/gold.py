@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewake.functions.numbers import money
+from changewake.functions.numbers import money, outsized, total_money
 from changewake.functions.text import quoted
 from changewake.layers.silver import users_all
 from changewake.operators.days import slice_dates
@@ -23,7 +23,7 @@ from changewake.operators.sessions import (
     merge_pieces,
     session_pieces,
 )
-from changewake.operators.shaping import side_by_side
+from changewake.operators.shaping import stack
 from changewake.schemas import COUNTED_EVENT_TYPES
 from changewake.warehouse.tables import GOLD_USER_ACTIVITY
 
@@ -37,7 +37,18 @@ USER_CONTEXT = (
     f"{IS_ACTIVE} AS user_is_active",
 )
 
-REVENUE = f"coalesce(sum({money('total')}) FILTER (WHERE event_type = 'purchase'), 0)"
+PAID = "if(event_type = 'purchase', total, NULL)"
+_TOTALS = (
+    "count(*) AS events",
+    "count_if(event_type = 'page_view') AS page_views",
+    "count_if(event_type = 'purchase') AS purchases",
+    f"sum({money(PAID)}) AS revenue",
+    f"sum({outsized(PAID)}) AS outsized_revenue",
+)
+_GAP_MILLIS = SESSION_GAP // timedelta(milliseconds=1)
+
+TOTAL_REVENUE = total_money("revenue", "outsized_revenue")
+"""The aggregate that adds up the revenue of `user_day_totals` or `half_hour_totals`."""
 
 
 def count_by_type(
@@ -104,48 +115,67 @@ def user_day_totals(events: DataFrame) -> DataFrame:
 
     Counting its rows gives distinct users per day, or distinct days per user.
     """
-    return events.groupBy("event_date", "user_id").agg(
-        F.expr("count(*) AS events"),
-        F.expr("count_if(event_type = 'page_view') AS page_views"),
-        F.expr("count_if(event_type = 'purchase') AS purchases"),
-        F.expr(f"{REVENUE} AS revenue"),
-    )
+    return events.groupBy("event_date", "user_id").agg(*map(F.expr, _TOTALS))
+
+
+def half_hour_totals(events: DataFrame, *more: Column) -> DataFrame:
+    """Like `user_day_totals`, but per half hour, with its first and last event time and ``more``.
+
+    No session can end inside a half hour, so these rows also give all sessions.
+    """
+    millis = "unix_millis(event_timestamp)"
+    slot = F.expr(f"{millis} - pmod({millis}, {_GAP_MILLIS}) AS slot")
+    times = ["min(event_timestamp) AS first_event", "max(event_timestamp) AS last_event"]
+    totals = events.groupBy("user_id", slot).agg(*map(F.expr, [*times, *_TOTALS]), *more)
+    return totals.selectExpr("* EXCEPT (slot)", "to_date(first_event) AS event_date")
 
 
 def daily_metrics(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Shop-wide figures for every day with events or new users."""
-    traffic = (
-        user_day_totals(events)
-        .groupBy(F.expr("event_date AS metric_date"))
+    return metrics_of_half_hours(half_hour_totals(events), versions)
+
+
+def metrics_of_half_hours(half_hours: DataFrame, versions: DataFrame) -> DataFrame:
+    """`daily_metrics` from one pass over `half_hour_totals`.
+
+    Each row counts towards the traffic of its own day, and towards the length of a session on the
+    day on which that session began.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("first_event")
+    continues = f"unix_millis(first_event) - unix_millis(before) <= {_GAP_MILLIS}"
+    per_pair_of_days = (
+        half_hours.withColumn("before", F.lag("last_event").over(in_order))
+        .withColumn("began", F.max(F.expr(f"if({continues}, NULL, event_date)")).over(in_order))
+        .groupBy("event_date", "began")
         .agg(
-            F.expr("count(*) AS total_active_users"),
-            F.expr("sum(events) AS total_events"),
-            F.expr("sum(page_views) AS total_page_views"),
-            F.expr("sum(purchases) AS total_purchases"),
-            F.expr("cast(sum(revenue) AS double) AS total_revenue"),
-            F.expr("sum(events) / count(*) AS avg_events_per_user"),
+            F.expr("count_if(NOT to_date(before) <=> event_date) AS users"),
+            *(F.sum(name).alias(name) for name in (total.split()[-1] for total in _TOTALS)),
+            F.expr(f"sum(if({continues}, 0, 1)) AS sessions"),
+            F.expr(
+                f"sum(unix_millis(last_event) - unix_millis(if({continues}, before, first_event)))"
+            ).alias("millis"),
         )
     )
-    signups = (
-        users_all(versions, ["created_at"])
-        .groupBy(F.expr("to_date(created_at) AS metric_date"))
-        .agg(F.expr("count(*) AS new_users"))
-    )
-    sessions = session_figures(session_durations(events)).selectExpr(
-        "session_date AS metric_date", "avg_duration_minutes AS avg_session_duration_minutes"
+    dated = per_pair_of_days.selectExpr(
+        "stack(2, event_date, struct(*), 0L, began, NULL, millis) AS (metric_date, own, lasted)"
+    ).select("metric_date", "own.*", "lasted")
+    signups = users_all(versions, ["created_at"]).selectExpr(
+        "to_date(created_at) AS metric_date", "1 AS signups"
     )
     return (
-        side_by_side([traffic, signups, sessions], ["metric_date"])
-        .selectExpr(
-            "metric_date",
-            "total_active_users",
-            "new_users",
-            "total_events",
-            "total_page_views",
-            "total_purchases",
-            "total_revenue",
-            "avg_events_per_user",
-            "avg_session_duration_minutes",
+        stack([dated, signups])
+        .groupBy("metric_date")
+        .agg(
+            F.expr("sum(users) AS total_active_users"),
+            F.expr("sum(signups) AS new_users"),
+            F.expr("sum(events) AS total_events"),
+            F.expr("sum(page_views) AS total_page_views"),
+            F.expr("sum(purchases) AS total_purchases"),
+            F.expr(f"{TOTAL_REVENUE} AS total_revenue"),
+            F.expr("sum(events) / sum(users) AS avg_events_per_user"),
+            F.expr(
+                "try_divide(sum(lasted), sum(sessions)) / 60000 AS avg_session_duration_minutes"
+            ),
         )
         .fillna(0)
     )
@@ -153,19 +183,20 @@ def daily_metrics(events: DataFrame, versions: DataFrame) -> DataFrame:
 
 def user_lifetime(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Lifetime totals of every user with events."""
-    totals = (
-        user_day_totals(events)
-        .groupBy("user_id")
-        .agg(
-            F.expr("min(event_date) AS first_seen_date"),
-            F.expr("max(event_date) AS last_seen_date"),
-            F.expr("sum(events) AS total_lifetime_events"),
-            F.expr("sum(purchases) AS total_purchases"),
-            F.expr("cast(sum(revenue) AS double) AS total_revenue"),
-            F.expr("count(*) AS days_active"),
-        )
+    return lifetime_of_totals(user_day_totals(events), versions)
+
+
+def lifetime_of_totals(totals: DataFrame, versions: DataFrame) -> DataFrame:
+    """`user_lifetime` from `user_day_totals` or `half_hour_totals`."""
+    lifetimes = totals.groupBy("user_id").agg(
+        F.expr("min(event_date) AS first_seen_date"),
+        F.expr("max(event_date) AS last_seen_date"),
+        F.expr("sum(events) AS total_lifetime_events"),
+        F.expr("sum(purchases) AS total_purchases"),
+        F.expr(f"{TOTAL_REVENUE} AS total_revenue"),
+        F.expr("count(DISTINCT event_date) AS days_active"),
     )
-    return with_active_flag(totals, users_all(versions, ["is_deleted"]))
+    return with_active_flag(lifetimes, users_all(versions, ["is_deleted"]))
 
 
 def with_active_flag(totals: DataFrame, states: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewake.functions.changes import is_delete
-from changewake.functions.times import DAY_MILLIS, HOUR_MILLIS, date_literal, instant, start_millis
+from changewake.functions.times import DAY_MILLIS, date_literal, instant, start_millis
 from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.operators.days import calendar, day_range
 from changewake.operators.keyed import latest_attributes
-from changewake.operators.ordered import as_of_join, with_previous
+from changewake.operators.ordered import as_of_join, hot_stretch, with_previous
 from changewake.operators.shaping import stack
 from changewake.operators.skew import hot_keys
 from changewake.schemas import EVENTS
@@ -27,17 +27,17 @@ def user_version_history(versions: DataFrame) -> DataFrame:
 
     Changes that leave these three as they were, such as a touch or a resend, open no interval.
     """
-    hour = f"(_version div {HOUR_MILLIS})"
     values = f"struct({', '.join(USER_ATTRIBUTES)})"
     hot = hot_keys(versions, "user_id")
+    stretch = hot_stretch(versions, "user_id", "_version", hot)
     settled = latest_attributes(versions, ["user_id", "_version"], USER_ATTRIBUTES, _ORDER)
     changes = materialize(
-        with_previous(settled, ["user_id"], ["_version"], hour, values, "before", hot)
+        with_previous(settled, ["user_id"], ["_version"], stretch, values, "before", hot)
         .where(f"NOT before <=> {values}")
         .drop("before")
     )
     intervals = with_previous(
-        changes, ["user_id"], ["-_version"], f"-{hour}", "_version", "until", hot
+        changes, ["user_id"], ["-_version"], f"-{stretch}", "_version", "until", hot
     )
     return intervals.selectExpr(
         "user_id",

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from changewake.functions.changes import USER_VERSION, is_delete, operation_name
-from changewake.functions.times import DAY_MILLIS, EPOCH, start_millis
-from changewake.layers.bronze import EVENT_COLUMNS, bronze_users, drop_keyless
+from changewake.functions.text import one_of
+from changewake.functions.times import DAY_MILLIS, EPOCH, Day, date_literal
+from changewake.layers.bronze import ABSENCE_BITS, EVENT_COLUMNS, bronze_users, drop_keyless
 from changewake.operators.days import on_days
 from changewake.operators.keyed import latest_attributes
 from changewake.schemas import EVENTS, PACKED_METADATA, POSITION, SOURCE_USER, USERS, ddl
@@ -85,10 +85,16 @@ def silver_events(bronze: DataFrame) -> DataFrame:
         *(
             f"coalesce(extracted.{name}, '') AS {name}" if name in EXTRACTED_METADATA else name
             for name in SILVER_EVENTS.columns
-        )
+        ),
+        *(f"{name} AS {silver_name(name)}" for name in bronze.columns if name != silver_name(name)),
     )
 
 
+def silver_name(field: str) -> str:
+    """What silver calls a field of the event feed."""
+    return field.removeprefix("metadata_")
+
+
 def live_event_changes(changes: DataFrame) -> DataFrame:
     """The decoded changes that become silver events, still as they were sent."""
     return drop_keyless(changes).where(f"NOT {is_delete(EVENTS)}")
@@ -111,25 +117,38 @@ def event_facts(changes: DataFrame) -> DataFrame:
     )
 
 
-def event_facts_on(changes: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The `event_facts` of some days.
+def event_facts_of(changes: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The `event_facts` of some named types. A condition on the raw type reaches the scan."""
+    return event_facts(changes.where(one_of("event_type", types)))
+
+
+def event_facts_on(changes: DataFrame, days: Sequence[Day] | None) -> DataFrame:
+    """The `event_facts` of some days, or of all.
 
     A range on the raw time lets the scan skip data. It would lose the events without a readable
     time, so it is left out when their day, the epoch, is wanted.
     """
-    if days and EPOCH.date() not in days:
-        start, end = start_millis(min(days)), start_millis(max(days)) + DAY_MILLIS
+    if days is None:
+        return event_facts(changes)
+    if days and str(EPOCH.date()) not in map(str, days):
+        listed = f"array({', '.join(map(date_literal, days))})"
+        start = f"unix_date(array_min({listed})) * {DAY_MILLIS}L"
+        end = f"(unix_date(array_max({listed})) + 1) * {DAY_MILLIS}L"
         changes = changes.where(f"event_timestamp >= {start} AND event_timestamp < {end}")
     return on_days(event_facts(changes), "event_date", days)
 
 
 def stored_event_facts(silver: DataFrame) -> DataFrame:
-    """The shape of `event_facts` from the stored table, where a missing number has become 0."""
+    """The shape of `event_facts` from the stored table, with missing numbers null again."""
     packed = {n: kind for n, kind in PACKED_METADATA.items() if n not in EXTRACTED_METADATA}
     parsed = silver.selectExpr(
         "*", f"from_json(metadata, '{ddl(dict.fromkeys(packed, 'string'))}') AS unpacked"
     )
     return parsed.selectExpr(
         *silver.columns,
-        *(f"try_cast(unpacked.{name} AS {kind}) AS {name}" for name, kind in packed.items()),
+        *(
+            f"if(_absent_numbers & {ABSENCE_BITS.get(name, 0)} > 0,"
+            f" NULL, try_cast(unpacked.{name} AS {kind})) AS {name}"
+            for name, kind in packed.items()
+        ),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from changewake.functions.text import one_of, quoted
 from changewake.models.periods import Forecast, Horizon
-from changewake.operators.ordered import with_row_number
+from changewake.operators.ordered import range_number, with_row_number
 from changewake.operators.ranking import top_per_group
 from changewake.operators.shaping import stack
 from changewake.operators.skew import hot_keys, salted_join
@@ -116,7 +116,9 @@ def _candidates(known: DataFrame, products: DataFrame, k: int) -> DataFrame:
     in_tastes = products.selectExpr(
         "product_id", "users", f"explode(array_compact(array(taste, {_ANY_TASTE}))) AS taste"
     )
-    charts = with_row_number(in_tastes, ["taste"], ["product_id"], "-users", "place").selectExpr(
+    # The long tail is equally popular, so it is cut further by ranges of product ids.
+    stretch = f"struct(-users AS rarity, {range_number(products, 'product_id')} AS id_range)"
+    charts = with_row_number(in_tastes, ["taste"], ["product_id"], stretch, "place").selectExpr(
         "product_id", "users", "place", f"struct(taste, (place - 1) div {_PAGE_SIZE} AS n) AS page"
     )
     # One row per taste, so this is safe to broadcast.

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changewake.functions.times import date_literal
+from changewake.functions.times import Day, date_literal
 
 
 def day_range(first: date, last: date) -> list[date]:
@@ -23,7 +23,7 @@ def month_end(day: date) -> date:
     return day.replace(day=monthrange(day.year, day.month)[1])
 
 
-def calendar(spark: SparkSession, days: Iterable[date], name: str) -> DataFrame:
+def calendar(spark: SparkSession, days: Iterable[Day], name: str) -> DataFrame:
     """One row per day, so that a report can show the days on which nothing happened."""
     listed = ", ".join(map(date_literal, days))
     return spark.sql(f"SELECT explode(cast(array({listed}) AS array<date>)) AS {name}")
@@ -40,12 +40,13 @@ def slice_dates(
     return rows
 
 
-def on_days(rows: DataFrame, column: str, days: Iterable[date]) -> DataFrame:
+def on_days(rows: DataFrame, column: str, days: Iterable[Day]) -> DataFrame:
     """Keep the listed days. On a partition column, other days are never read."""
     listed = ", ".join(map(date_literal, days))
     return rows.where(f"{column} IN ({listed})" if listed else "false")
 
 
-def distinct_days(rows: DataFrame, day: str) -> list[date]:
-    """The days that occur in ``rows``. The list grows with the calendar, not with the data."""
-    return sorted(row[0] for row in rows.selectExpr(day).distinct().collect())
+def distinct_days(rows: DataFrame, day: str) -> list[str]:
+    """The days that occur in ``rows``, as text. The calendar bounds the list, whatever the rows."""
+    days = rows.selectExpr(f"{day} AS day").distinct()
+    return sorted(row[0] for row in days.selectExpr("string(day)").collect())

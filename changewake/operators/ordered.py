@@ -7,12 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changewake.functions.text import quoted
 from changewake.functions.times import HOUR_MILLIS
 from changewake.operators.keyed import latest_attributes
 from changewake.operators.shaping import stack
 from changewake.operators.skew import hot_keys, is_hot, salted_join
 from changewake.session import concurrently
 
+_RANGES = 256
+
+
+def range_number(rows: DataFrame, value: str) -> str:
+    """An expression that never falls as ``value`` rises, and cuts ``rows`` into about equal parts.
+
+    ``value`` is a text or integer column. The cuts lie at a fixed number of sampled values, so they
+    are close together wherever the rows are.
+    """
+    sample = rows.select(value).dropna().orderBy(F.xxhash64(value)).limit(_RANGES - 1).collect()
+    cuts = sorted({row[0] for row in sample})
+    listed = ", ".join(quoted(cut) if isinstance(cut, str) else f"{cut}L" for cut in cuts)
+    steps = ", ".join(str(_RANGES >> shift) for shift in range(1, _RANGES.bit_length()))
+    return f"""
+        aggregate(array({steps}), 0, (passed, step) ->
+            if(get(array({listed}), passed + step - 1) <= {value}, passed + step, passed))"""
+
+
+def hot_stretch(rows: DataFrame, key: str, millis: str, hot: Sequence[int]) -> str:
+    """A ``stretch`` for the ``hot`` keys: the hour, cut further where their rows come in bursts."""
+    burst = range_number(rows.where(is_hot(key, hot)), millis) if hot else "0"
+    return f"({millis} div {HOUR_MILLIS} + {burst})"
+
 
 def with_previous(
     rows: DataFrame,

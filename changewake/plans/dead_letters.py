@@ -27,7 +27,7 @@ def replay(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """
     repairs = warehouse[REPAIRED_LETTERS]
     last_table, load = (SILVER_USERS, load_users) if feed == USERS else (SILVER_EVENTS, load_events)
-    batch = warehouse[last_table].latest_commit().next_batch(f"replay-{feed.name}")
+    batch = warehouse[last_table].latest_commit().next_batch(replay_stream(feed))
 
     waiting = warehouse[DEAD_LETTERS[feed.name]].read()
     untried = waiting.join(repairs.read([feed.name]), list(POSITION), "left_anti")
@@ -35,3 +35,8 @@ def replay(warehouse: Warehouse, feed: Feed) -> DataFrame:
     stored = repairs.append(repaired, batch)
     load(warehouse, decode_changes(stored, feed.fields), batch)
     return stored
+
+
+def replay_stream(feed: Feed) -> str:
+    """The name under which the tables number the replays of a feed."""
+    return f"replay-{feed.name}"

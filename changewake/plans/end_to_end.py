@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from changewake.plans.gold_refresh import GoldRefresh
+from changewake.plans.gold_refresh import GoldRefresh, refresh_changed_users
 from changewake.quality.monitoring import Layers, layer_counts
 from changewake.schemas import EVENTS, USERS
 from changewake.sources.topics import Topic
@@ -32,12 +32,13 @@ def topics_to_gold(warehouse: Warehouse, users: Topic, events: Topic) -> dict[st
     """Set up the warehouse, drain both topics into silver, and bring gold up to date.
 
     Every step resumes where it stopped, so this can be scheduled as it is: a later run ingests only
-    new messages and recomputes and validates only the days that they touch. Returns the logical
-    rows of each layer.
+    new messages and recomputes and validates only the days and users that they touch. Returns the
+    logical rows of each layer.
     """
     warehouse.setup()
     await_all(stream_users(users, warehouse), stream_events(events, warehouse))
     GoldRefresh.from_silver(warehouse).refresh_late_days()
+    refresh_changed_users(warehouse)
     counts = layer_counts(Layers.stored_in(warehouse)).collect()
     rows_by_layer = {layer.table_name: layer.row_count for layer in counts}
     log.info("Rows per layer: %s", rows_by_layer)

@@ -7,7 +7,7 @@ the days are swapped in one step, so readers never see a day half written or mis
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
@@ -16,29 +16,33 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewake.functions.times import epoch_micros
+from changewake.functions.times import Day, epoch_micros
 from changewake.layers.bronze import stamp_audit
-from changewake.layers.gold import daily_user_activity
-from changewake.layers.silver import event_facts, event_facts_on, user_versions
-from changewake.operators.days import day_range
+from changewake.layers.gold import activity_current, daily_user_activity, join_latest_user
+from changewake.layers.silver import event_facts_on, user_versions
+from changewake.operators.days import day_range, distinct_days
 from changewake.operators.shaping import stack
 from changewake.plans.maintenance import compact_gold_months
 from changewake.quality.audits import RECOVERY_LOOKBACK_DAYS
-from changewake.quality.reconciliation import run_report
+from changewake.quality.reconciliation import profile_days, run_report
+from changewake.schemas import ACTIVITY
 from changewake.session import checkpoint
 from changewake.sources.inputs import no_rows
-from changewake.sources.table import Table
+from changewake.sources.table import Commit, Table
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import (
     ACTIVITY_STAGING,
     GOLD_RUN_REPORTS,
     GOLD_USER_ACTIVITY,
+    KEPT_BY,
     SILVER_EVENTS,
     SILVER_USERS,
 )
 
 log = logging.getLogger(__name__)
 
+_USER_COLUMNS = ("user_full_name", "user_email", "user_is_active")
+
 
 class ValidationError(RuntimeError):
     """Computed days do not agree with the events behind them."""
@@ -48,44 +52,30 @@ class ValidationError(RuntimeError):
 class GoldRefresh:
     """Recomputes activity in ``warehouse``. Every job returns its report, one row per day.
 
-    ``read_events`` gives the events of some days. ``last_arrivals`` gives each day that has got
-    an event since some moment, with its latest arrival; both are in epoch microseconds.
+    ``read_events`` gives the events of some days, or of all for ``None``. ``last_commits`` tells
+    when each day last gained stored events, in epoch microseconds, if the source knows that.
     """
 
     warehouse: Warehouse
-    read_events: Callable[[Sequence[date]], DataFrame]
-    last_arrivals: Callable[[int], dict[date, int]]
+    read_events: Callable[[Sequence[Day] | None], DataFrame]
     versions: DataFrame
+    last_commits: Mapping[str, int] | None = None
 
     @classmethod
     def from_silver(cls, warehouse: Warehouse) -> GoldRefresh:
-        """Work on the warehouse's silver tables as they are now, whatever streams add meanwhile.
-
-        An event arrives when its write is committed, so late days are found without a scan.
-        """
+        """Work on the warehouse's silver tables as they are now, whatever streams add meanwhile."""
         events = warehouse[SILVER_EVENTS]
         pinned = events.latest_commit()
-
-        def last_arrivals(since: int) -> dict[date, int]:
-            stored = {day: pinned.last_appends[day] for day in pinned.loads}
-            return {date.fromisoformat(day): at for day, at in stored.items() if at >= since}
-
+        last_commits = {day: pinned.last_appends[day] for day in pinned.loads}
         read_events = partial(events.read, as_of=pinned)
-        return cls(warehouse, read_events, last_arrivals, warehouse[SILVER_USERS].read())
+        return cls(warehouse, read_events, warehouse[SILVER_USERS].read(), last_commits)
 
     @classmethod
     def from_changes(
         cls, warehouse: Warehouse, event_changes: DataFrame, user_changes: DataFrame
     ) -> GoldRefresh:
-        """Work on decoded changes outside the warehouse, which arrive when the broker gets them."""
-
-        def last_arrivals(since: int) -> dict[date, int]:
-            arrived = event_facts(event_changes).where(f"appended_at >= timestamp_micros({since})")
-            latest = arrived.groupBy("event_date").agg(F.unix_micros(F.max("appended_at")))
-            return dict(latest.collect())
-
-        read_events = partial(event_facts_on, event_changes)
-        return cls(warehouse, read_events, last_arrivals, user_versions(user_changes))
+        """Work on decoded changes outside the warehouse."""
+        return cls(warehouse, partial(event_facts_on, event_changes), user_versions(user_changes))
 
     def daily_run(self, day: date | None = None) -> DataFrame:
         """The nightly job: replace one day, by default the previous UTC day."""
@@ -105,26 +95,42 @@ class GoldRefresh:
     def catch_up(self, start: date, last_due: date, days_per_step: int = 31) -> DataFrame:
         """Compute the days that no run has covered, and leave all others as they are.
 
-        Each step is stored for good, so after a stop the next run goes on with the rest.
+        Each step is stored for good, so after a stop the next run goes on with the rest. Its days
+        are noted with the write; those that got no passing report afterwards are still missed.
         """
-        covered = set(self._gold.partitions())
-        missed = [day for day in day_range(start, last_due) if str(day) not in covered]
-        steps = list(batched(missed, days_per_step)) or [()]
-        return stack([self.refresh(days, f"catch_up_{start}_{last_due}") for days in steps])
+        commit = self._gold.latest_commit()
+        covered = set(commit.loads)
+        if step := commit.notes.get("last_catch_up"):
+            reports = self.warehouse[GOLD_RUN_REPORTS].read()
+            passed = reports.where(F.col("run_id") == step["run_id"]).where("validation_passed")
+            covered -= set(step["days"]) - set(distinct_days(passed, "target_date"))
+        missed = [day for day in map(str, day_range(start, last_due)) if day not in covered]
+        run_id = f"catch_up_{start}_{last_due}"
+        reports = [
+            self.refresh(days, run_id, last_catch_up={"run_id": run_id, "days": days})
+            for days in list(batched(missed, days_per_step)) or [()]
+        ]
+        return stack(reports)
 
     def refresh_late_days(self, since: datetime | None = None) -> DataFrame:
-        """Replace exactly the days that have received an event at or after ``since``.
+        """Replace exactly the days with an event that the broker got at or after ``since``.
 
         The default is the mark that the previous such run left. The mark moves only after the days
-        are written and validated, so a failed run loses nothing.
+        are written and validated, so a failed run loses nothing. For stored events it follows their
+        commits, which needs no scan and misses no slow load; a given ``since`` leaves it alone.
         """
         if since is None:
             mark = self._gold.latest_commit().notes.get("next_arrival", 0)
         else:
             mark = epoch_micros(since)
-        arrivals = self.last_arrivals(mark)
+        if since is None and self.last_commits is not None:
+            arrivals = {day: at for day, at in self.last_commits.items() if at >= mark}
+        else:
+            arrived = self.read_events(None).where(f"appended_at >= timestamp_micros({mark})")
+            latest = arrived.groupBy("event_date").agg(F.max("appended_at").alias("at"))
+            arrivals = dict(latest.selectExpr("string(event_date)", "unix_micros(at)").collect())
         report = self.refresh(sorted(arrivals), f"late_days_since_{mark}")
-        if arrivals:
+        if arrivals and (since is None or self.last_commits is None):
             self._gold.note(next_arrival=max(arrivals.values()) + 1)
         return report
 
@@ -132,25 +138,29 @@ class GoldRefresh:
         """Hold a range in staging, and publish it only if every day's counts match the events."""
         days, run_id = day_range(first, last), f"publish_{first}_{last}"
         events = self.read_events(days)
+        profile = _check_source(events, days)
         with self._gold.exclusive(run_id):
             staged = self.warehouse[ACTIVITY_STAGING].append(self._activity(events))
-            report = checkpoint(run_report(events, self._gold.read(days), staged, days, run_id))
+            report = checkpoint(run_report(profile, self._gold.read(days), staged, days, run_id))
             _require(report, "counts_match")
-            self._gold.replace(staged, days)
+            self._gold.replace(staged, days, notes={KEPT_BY: None})
         return self._store(report)
 
-    def refresh(self, days: Sequence[date], run_id: str, compact_months: bool = False) -> DataFrame:
-        """Replace ``days``, then validate and report them. A day without events ends up empty."""
+    def refresh(
+        self, days: Sequence[Day], run_id: str, compact_months: bool = False, **notes: object
+    ) -> DataFrame:
+        """Profile, replace, validate and report ``days``. A day without events ends up empty."""
         if not days:
             return no_rows(self.warehouse.spark, GOLD_RUN_REPORTS.columns)
         events = self.read_events(days)
+        profile = _check_source(events, days)
         with self._gold.exclusive(run_id):
             before = self._gold.read(days)
-            self._gold.replace(self._activity(events), days)
+            self._gold.replace(self._activity(events), days, notes=notes | {KEPT_BY: None})
             if compact_months:
                 compact_gold_months(self.warehouse, days)
             after = self._gold.read(days)
-        report = self._store(run_report(events, before, after, days, run_id))
+        report = self._store(run_report(profile, before, after, days, run_id))
         _require(report, "validation_passed")
         return report
 
@@ -165,10 +175,46 @@ class GoldRefresh:
         return self.warehouse[GOLD_RUN_REPORTS].append(stamp_audit(report), gather=False)
 
 
-def _require(report: DataFrame, verdict: str) -> None:
-    """Warn about the days without events, and fail on those without the verdict."""
-    days = sorted(report.selectExpr("string(target_date)", "event_count", verdict).collect())
-    if empty := [day for day, event_count, _ in days if event_count == 0]:
+def refresh_changed_users(warehouse: Warehouse) -> None:
+    """Give the activity of users who have changed since the last call their present attributes.
+
+    Only the user loads that the last call did not see are searched, and only rows that differ get a
+    new version.
+    """
+    users, gold = warehouse[SILVER_USERS], warehouse[GOLD_USER_ACTIVITY]
+    pinned = users.latest_commit()
+    seen = set(gold.latest_commit().notes.get("seen_user_loads", []))
+    unseen = {name: new for name, loads in pinned.loads.items() if (new := [*{*loads} - seen])}
+    if not unseen:
+        return
+    changed = users.read(as_of=Commit(loads=unseen)).select("user_id").distinct()
+    attributes = f"struct({', '.join(_USER_COLUMNS)})"
+    with gold.exclusive("changed_users"):
+        stored = activity_current(gold.read().join(changed, "user_id", "left_semi"))
+        figures = stored.selectExpr("*", f"{attributes} AS before").drop(*_USER_COLUMNS)
+        versions = users.read(as_of=pinned).join(changed, "user_id", "left_semi")
+        renewed = (
+            join_latest_user(figures, versions)
+            .where(f"before != {attributes}")
+            .selectExpr(
+                *ACTIVITY,
+                "current_timestamp() AS _computed_at",
+                "greatest(unix_millis(current_timestamp()), _version + 1) AS _version",
+            )
+        )
+        gold.append(renewed, notes={"seen_user_loads": sorted(set().union(*pinned.loads.values()))})
+
+
+def _check_source(events: DataFrame, days: Sequence[Day]) -> DataFrame:
+    """Warn about the days without events, before any is emptied; return the profile of the rest."""
+    profile = profile_days(events).selectExpr("*", "string(target_date) AS name").toArrow()
+    if empty := sorted(set(map(str, days)) - set(profile["name"].to_pylist())):
         log.warning("No events on %s", ", ".join(empty))
-    if failed := [day for day, _, passed in days if not passed]:
-        raise ValidationError(f"{verdict} is false on {', '.join(failed)}")
+    return events.sparkSession.createDataFrame(profile.drop_columns("name"))
+
+
+def _require(report: DataFrame, verdict: str) -> None:
+    if failed := report.where(f"NOT {verdict}").selectExpr("string(target_date)").collect():
+        raise ValidationError(
+            f"{verdict} is false on {', '.join(sorted(day for (day,) in failed))}"
+        )

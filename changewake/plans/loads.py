@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changewake.capture.messages import optional_field
 from changewake.layers import bronze, silver
 from changewake.operators.days import day_range
-from changewake.schemas import SOURCE_USER
+from changewake.schemas import EVENTS, POSITION, SOURCE_USER, USERS, Feed
+from changewake.session import concurrently
 from changewake.sources.export import export_json
-from changewake.sources.table import Batch
+from changewake.sources.table import Batch, blank
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import BRONZE_EVENTS, BRONZE_USERS, SILVER_EVENTS, SILVER_USERS
+from changewake.warehouse.tables import (
+    BRONZE_EVENTS,
+    BRONZE_USERS,
+    SILVER_EVENTS,
+    SILVER_USERS,
+    SUPERSEDED_USERS,
+    UNREADABLE_CLOCKS,
+)
 
 USER_EXPORT = SOURCE_USER | {"is_deleted": "int", "last_cdc_operation": "string"}
 
@@ -25,7 +35,8 @@ def load_bronze_users(
     ingested_at: datetime | None = None,
 ) -> DataFrame:
     """Append user changes to bronze and return them as stored. A ``batch`` is loaded only once."""
-    return warehouse[BRONZE_USERS].append(bronze.bronze_users(changes, ingested_at), batch)
+    rows = bronze.bronze_users(changes, ingested_at)
+    return _land(warehouse, changes, USERS, lambda: warehouse[BRONZE_USERS].append(rows, batch))
 
 
 def load_bronze_events(
@@ -35,7 +46,13 @@ def load_bronze_events(
     ingested_at: datetime | None = None,
 ) -> DataFrame:
     """Append event changes to bronze and return them as stored. A ``batch`` is loaded only once."""
-    return warehouse[BRONZE_EVENTS].append(bronze.bronze_events(changes, ingested_at), batch)
+    table = warehouse[BRONZE_EVENTS]
+    added = table.added_columns() if "msg_value" in changes.columns else {}
+    sent = (
+        f"coalesce({optional_field(n, kind)}, {blank(kind)}) AS {n}" for n, kind in added.items()
+    )
+    rows = bronze.bronze_events(changes.selectExpr("*", *sent), ingested_at, added)
+    return _land(warehouse, changes, EVENTS, lambda: table.append(rows, batch))
 
 
 def load_users(
@@ -76,7 +93,26 @@ def events_in_range(
     return events
 
 
+def all_user_versions(warehouse: Warehouse) -> DataFrame:
+    """Every version that silver ever held, however often it was compacted; some may be repeated."""
+    return warehouse[SILVER_USERS].read().unionByName(warehouse[SUPERSEDED_USERS].read())
+
+
 def export_users(versions: DataFrame, path: str) -> str:
     """Export every user's latest state as JSON lines in key order; return the files' folder."""
     attributes = [name for name in USER_EXPORT if name != "user_id"]
-    return export_json(silver.users_all(versions, attributes), path, ["user_id"])
+    return export_json(silver.users_all(versions, attributes), path, ["user_id"], fraction_digits=3)
+
+
+def _land(
+    warehouse: Warehouse, changes: DataFrame, feed: Feed, append: Callable[[], DataFrame]
+) -> DataFrame:
+    """Write to bronze, and meanwhile quarantine the clock values that bronze cannot hold."""
+
+    def quarantine_clocks() -> None:
+        table, clocks = warehouse[UNREADABLE_CLOCKS], bronze.overflowing_clocks(changes, feed)
+        if not clocks.isEmpty():
+            identity = [*POSITION, "user_id", "field", "sent_value"]
+            table.append(clocks.distinct().join(table.read([feed.name]), identity, "left_anti"))
+
+    return concurrently(warehouse.spark, append, quarantine_clocks)[0]

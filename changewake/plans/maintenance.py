@@ -1,14 +1,14 @@
-"""Compaction and retention."""
+"""Compaction, retention and freeing the space that they leave behind."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from changewake.functions.times import date_literal
@@ -18,29 +18,35 @@ from changewake.operators.shaping import side_by_side, stack
 from changewake.quality.monitoring import stored_files
 from changewake.quality.reconciliation import profile_days
 from changewake.session import concurrently
-from changewake.sources.table import Retention, Table
+from changewake.sources.table import WHOLE_TABLE, Commit, Retention, Table, TableSpec
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import ALL_TABLES, GOLD_USER_ACTIVITY, SILVER_EVENTS
 
 log = logging.getLogger(__name__)
 
 MAX_LOADS_PER_PARTITION = 24
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact(table: Table, partitions: Collection | None = None) -> bool:
     """Rewrite partitions, by default all, into few sorted files without superseded versions.
 
-    Partitions that are already compact are left alone. Compaction is only an optimisation, so a
-    failure is logged and reported as ``False``; the table then stays exactly as it was.
+    A partition too large for one file is cut into consecutive ranges of the table's order, so that
+    a read by its first sort column opens few files. Partitions that are already compact are left
+    alone. Compaction is only an optimisation, so a failure is logged and reported as ``False``;
+    the table then stays exactly as it was.
     """
     spec = table.spec
     with _only_warning(table):
         base = table.latest_commit()
-        if due := table.uncompacted(partitions, base):
-            due = list(base.loads) if spec.keys_span_partitions else due
+        due = table.uncompacted(partitions, base)
+        sizes = _file_sizes(table, base.loads if due and spec.keys_span_partitions else due, base)
+        if due := {name: size for name, files, size in sizes if spec.key or files > 1}:
             rows = table.read(due, base)
             kept = latest_by_key(rows, spec.key, spec.version) if spec.key else rows
-            table.replace(kept, due, base)
+            if table.archive:
+                table.archive.append(rows.join(kept, [*spec.key, *spec.version], "left_anti"))
+            table.replace(_laid_out(kept, spec, due), due, base, gather=False)
         return True
     return False
 
@@ -97,7 +103,7 @@ def expire(table: Table, as_of: date) -> DataFrame:
     base = table.latest_commit()
     tallies = (
         table.read(_old_partitions(table, list(base.loads), as_of), base)
-        .groupBy(F.expr(f"{spec.partition} AS name"))
+        .groupBy(F.expr(f"{partition_name(spec)} AS name"))
         .agg(
             F.expr(f"count_if({_has_expired(retention.dated_by, retention, as_of)}) AS expired"),
             F.expr("count(*) AS stored"),
@@ -124,6 +130,58 @@ def expire_layers(warehouse: Warehouse, as_of: date) -> DataFrame:
     return stack(concurrently(warehouse.spark, *jobs))
 
 
+def reclaim_storage(tables: Iterable[Table], grace: timedelta) -> DataFrame:
+    """Delete the files that this run wrote and that left their table at least ``grace`` ago.
+
+    Current files and writes in progress are never touched, so a stop does no harm. Files of earlier
+    runs are left to `Table.replaced_folders` and the operator's own cleanup. The grace period must
+    outlast the longest query and the longest pause of a stream. Returns one row per table, measured
+    on the files as they lie on disk.
+    """
+
+    def reclaim(table: Table) -> DataFrame:
+        size = "coalesce(sum(size_bytes), 0)"
+        (bytes_before,) = stored_files(table.read_disk()).selectExpr(size).first()
+        table.reclaim(grace)
+        return stored_files(table.read_disk()).selectExpr(
+            f"'{table.spec.name}' AS table_name",
+            f"{table.read().count()}L AS rows_kept",
+            "coalesce(sum(row_count), 0) AS rows_on_disk",
+            f"{bytes_before}L AS bytes_before",
+            f"{size} AS bytes_after",
+        )
+
+    tables = list(tables)
+    return stack(concurrently(tables[0].spark, *(partial(reclaim, table) for table in tables)))
+
+
+def partition_name(spec: TableSpec) -> str:
+    """An expression for the name of the partition in which a stored row lies."""
+    return f"string({spec.partition})" if spec.partition else f"'{WHOLE_TABLE}'"
+
+
+def _file_sizes(table: Table, partitions: Collection, base: Commit) -> list[Row]:
+    """The name, number of files and bytes of each of the partitions."""
+    if not partitions:
+        return []
+    files = stored_files(table.read(partitions, base), f"{partition_name(table.spec)} AS name")
+    return files.groupBy("name").agg(F.count("*"), F.sum("size_bytes")).collect()
+
+
+def _laid_out(rows: DataFrame, spec: TableSpec, sizes: Mapping[str, int]) -> DataFrame:
+    """Each small partition in one task, and the large ones in ranges that make a file each."""
+    division = [spec.partition] if spec.partition else []
+    large = [name for name, size in sizes.items() if size > TARGET_FILE_BYTES]
+    if not large:
+        return rows.repartition(*division or [1])
+    is_large = F.expr(partition_name(spec)).isin(large)
+    files = sum(sizes[name] for name in large) // TARGET_FILE_BYTES + 1
+    ranged = rows.where(is_large).repartitionByRange(
+        files, *division, *spec.sort or rows.columns[:1]
+    )
+    return ranged.union(rows.where(~is_large).repartition(*division or [1]))
+
+
 @contextmanager
 def _only_warning(table: Table) -> Iterator[None]:
     try:

@@ -6,12 +6,16 @@ reads back, so the folder itself is never changed.
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changewake.functions.times import timestamp_literal
 from changewake.landing import (
+    EVENT_BOOKKEEPING,
+    EVENT_DOCUMENTS_AS_OF,
     QUARTER_END,
     QUARTER_START,
     SOURCE_USERS_AS_OF,
@@ -20,16 +24,30 @@ from changewake.landing import (
     topic_of,
 )
 from changewake.layers.gold import USER_ATTRIBUTES
-from changewake.layers.silver import users_all
+from changewake.layers.silver import USER_STATE, users_all
 from changewake.operators.days import day_range, distinct_days
-from changewake.operators.shaping import stack
-from changewake.plans import end_to_end, loads, maintenance, replication, summaries, user_edits
+from changewake.operators.shaping import side_by_side, stack
+from changewake.plans import (
+    backups,
+    end_to_end,
+    erasure,
+    loads,
+    maintenance,
+    replication,
+    schema_changes,
+    summaries,
+    user_edits,
+)
 from changewake.plans.gold_refresh import GoldRefresh
 from changewake.quality import monitoring
 from changewake.schemas import COMPUTATION, EVENTS, POSITION, SOURCE_USER, USERS
 from changewake.session import concurrently, scratch_folder
-from changewake.sources.export import read_export
-from changewake.sources.inputs import read_input, stream_input
+from changewake.sources.export import export_json, read_export
+from changewake.sources.inputs import input_path, read_input, stream_input
+from changewake.sources.table import Table
+from changewake.sources.topics import FolderTopic
+from changewake.streaming.ingest import stream_events
+from changewake.streaming.runner import await_all
 from changewake.warehouse import Warehouse, tables
 
 _JANUARY = (date(2024, 1, 1), date(2024, 1, 31))
@@ -50,6 +68,15 @@ ACTIVITY_OF_CURRENT_USERS = """
     ) USING (user_id)
 """
 
+ACTIVITY_WITH_CURRENT_EMAIL = """
+    SELECT activity_date, user_id, event_count, last_event_timestamp, user_full_name,
+        try_divide(purchase_count, event_count) AS purchase_share,
+        email IS NOT NULL AS is_current_user,
+        email AS current_email
+    FROM v_gold_user_activity
+    LEFT JOIN v_silver_users_current USING (user_id)
+"""
+
 
 def bronze_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the user changes to bronze, as a full change history."""
@@ -62,7 +89,7 @@ def bronze_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the event changes to bronze, with their metadata packed as JSON."""
     changes = read_input(spark, data_dir, "event_changes")
     stored = loads.load_bronze_events(Warehouse.scratch(spark), changes)
-    return stored.drop("appended_at", "event_date", "_ingested_at", "_version")
+    return stored.drop(*EVENT_BOOKKEEPING, "event_date", "_version")
 
 
 def silver_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +103,7 @@ def silver_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the event changes through bronze into the silver event log."""
     warehouse = Warehouse.scratch(spark)
     loads.load_events(warehouse, read_input(spark, data_dir, "event_changes"))
-    return warehouse[tables.SILVER_EVENTS].read().drop("appended_at", "metadata", "_ingested_at")
+    return warehouse[tables.SILVER_EVENTS].read().drop(*EVENT_BOOKKEEPING, "metadata")
 
 
 def event_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +137,7 @@ def user_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries.refresh_user_lifetime(
         warehouse, read_events(spark, data_dir), read_user_versions(spark, data_dir)
     )
-    return warehouse[tables.GOLD_USER_LIFETIME].current().drop(*COMPUTATION)
+    return warehouse[tables.GOLD_USER_LIFETIME].current().drop(*COMPUTATION, "user_bucket")
 
 
 def gold_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +184,7 @@ def compact_gold_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop January's superseded computations; return every stored row afterwards."""
     warehouse = Warehouse.scratch(spark)
     table = warehouse[tables.GOLD_USER_ACTIVITY]
-    table.append(read_input(spark, data_dir, "stored_activity"))
+    _append_in_parts(table, read_input(spark, data_dir, "stored_activity"))
     maintenance.compact_gold_months(warehouse, [_JANUARY[0]])
     return table.read()
 
@@ -165,7 +192,7 @@ def compact_gold_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the silver user table to one version per user; return every stored row."""
     table = Warehouse.scratch(spark)[tables.SILVER_USERS]
-    table.append(read_user_versions(spark, data_dir))
+    _append_in_parts(table, read_user_versions(spark, data_dir))
     maintenance.compact(table)
     return table.read().selectExpr("user_id", *POSITION, *USER_ATTRIBUTES, "_version")
 
@@ -185,28 +212,109 @@ def expire_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all five layers; list their rows and bytes, largest first."""
-    warehouse = Warehouse.scratch(spark)
-    activity = read_input(spark, data_dir, "stored_activity")
+    warehouse = _all_layers(spark, data_dir)
+    return monitoring.table_sizes(warehouse[spec] for spec in tables.LAYER_TABLES)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, expire and compact the five layers, then delete the files that they no longer need."""
+    warehouse = _all_layers(spark, data_dir)
+    layers = [warehouse[spec] for spec in tables.LAYER_TABLES]
+
+    def shrink(table: Table) -> DataFrame:
+        loaded = table.read().count()
+        if table.spec.retention:
+            maintenance.expire(table, date(2025, 2, 15))
+        else:
+            maintenance.compact(table)
+        return spark.sql(f"SELECT '{table.spec.name}' AS table_name, {loaded}L AS rows_loaded")
+
+    loaded = concurrently(spark, *(partial(shrink, table) for table in layers))
+    freed = maintenance.reclaim_storage(layers, grace=timedelta(0))
+    return side_by_side([*loaded, freed], ["table_name"])
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the deleted accounts from all five layers; count what is left of each user."""
+    warehouse = _all_layers(spark, data_dir)
+    erasure.erase_deleted_users(warehouse)
+    counted = {
+        "bronze_user_rows": (tables.BRONZE_USERS, "email"),
+        "silver_user_rows": (tables.SILVER_USERS, "email"),
+        "bronze_event_rows": (tables.BRONZE_EVENTS, "''"),
+        "silver_event_rows": (tables.SILVER_EVENTS, "''"),
+        "gold_rows": (tables.GOLD_USER_ACTIVITY, "user_email"),
+    }
+    rows = [
+        warehouse[spec].read().selectExpr("user_id", f"{email} AS email", f"1 AS {name}")
+        for name, (spec, email) in counted.items()
+    ]
+    return (
+        stack([*rows, users_all(warehouse[tables.SILVER_USERS].read(), ["is_deleted"])])
+        .groupBy("user_id")
+        .agg(
+            F.expr("max(is_deleted) <=> 1 AS is_erased"),
+            *(F.count(name).alias(name) for name in counted),
+            F.expr("count(DISTINCT nullif(email, '')) AS stored_emails"),
+        )
+    )
+
+
+def warehouse_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the five layers, recover them elsewhere up to 7 April, and return all activity."""
+    backup, restored = scratch_folder(spark, "backup"), Warehouse.scratch(spark)
+    backups.back_up(_all_layers(spark, data_dir), backup)
+    topics = topic_of(data_dir, USERS), topic_of(data_dir, EVENTS)
+    backups.recover_warehouse(restored, backup, *topics, as_of=date(2024, 4, 7), lookback_days=7)
+    return _current_activity(restored)
+
+
+def schema_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the experiment bucket to filled event tables; return each silver event with it."""
+    warehouse, topic = Warehouse.scratch(spark), topic_of(data_dir, EVENTS)
     concurrently(
         spark,
         lambda: loads.load_events(warehouse, read_input(spark, data_dir, "event_changes")),
-        lambda: loads.load_users(warehouse, read_input(spark, data_dir, "user_changes")),
-        lambda: warehouse[tables.GOLD_USER_ACTIVITY].append(activity),
+        lambda: await_all(stream_events(topic, warehouse)),
     )
-    return monitoring.table_sizes(warehouse[spec] for spec in tables.LAYER_TABLES)
+    schema_changes.add_event_field(warehouse, topic, "metadata_ab_bucket", "string")
+    events = warehouse[tables.SILVER_EVENTS].read()
+    return events.select(*POSITION, "user_id", "event_type", "event_timestamp", "ab_bucket")
 
 
-def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up and load a warehouse; ask its views for the activity of each current user."""
+def event_resnapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a snapshot that ended on 24 December with an overlapping one; return silver."""
+    warehouse, documents = Warehouse.scratch(spark), read_input(spark, data_dir, "event_documents")
+    snapshot = partial(replication.load_event_snapshot, warehouse, documents)
+    snapshot(EVENT_DOCUMENTS_AS_OF, "event_date < DATE '2023-12-25'")
+    next_day = EVENT_DOCUMENTS_AS_OF + timedelta(days=1)
+    snapshot(next_day, "event_date BETWEEN DATE '2023-12-22' AND DATE '2023-12-28'")
+    events = warehouse[tables.SILVER_EVENTS].read()
+    return events.drop(*POSITION, *EVENT_BOOKKEEPING, "metadata", "os", "browser")
+
+
+def live_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a replica from the dump of the user table, and hand over to the log that follows it."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.setup()
-    activity = read_input(spark, data_dir, "stored_activity")
-    concurrently(
-        spark,
-        lambda: warehouse[tables.SILVER_USERS].append(read_user_versions(spark, data_dir)),
-        lambda: warehouse[tables.GOLD_USER_ACTIVITY].append(activity),
+    read_users = partial(read_input, spark, data_dir, "source_users")
+    log = FolderTopic(input_path(data_dir, "handover_messages"))
+    await_all(
+        replication.bootstrap_users(warehouse, read_users, log, now=SOURCE_USERS_AS_OF, log_end={})
     )
-    return warehouse.sql(ACTIVITY_OF_CURRENT_USERS)
+    states = users_all(warehouse[tables.SILVER_USERS].read(), [*USER_STATE, "_origin"])
+    return states.selectExpr("user_id", *USER_STATE, "_origin = 'snapshot' AS from_snapshot")
+
+
+def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up and load a warehouse; ask its views for the activity of each current user."""
+    return _users_and_activity(spark, data_dir).sql(ACTIVITY_OF_CURRENT_USERS)
+
+
+def export_query_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a query on the views as JSON, and read it back by the export's own description."""
+    path = scratch_folder(spark, "query-export")
+    export_json(_users_and_activity(spark, data_dir).sql(ACTIVITY_WITH_CURRENT_EMAIL), path)
+    return read_export(spark, path)
 
 
 def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +368,36 @@ def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[tables.SOURCE_USERS].read().selectExpr(*SOURCE_USER)
 
 
+def _all_layers(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    activity = read_input(spark, data_dir, "stored_activity")
+    concurrently(
+        spark,
+        lambda: loads.load_events(warehouse, read_input(spark, data_dir, "event_changes")),
+        lambda: loads.load_users(warehouse, read_input(spark, data_dir, "user_changes")),
+        lambda: warehouse[tables.GOLD_USER_ACTIVITY].append(activity),
+    )
+    return warehouse
+
+
+def _users_and_activity(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    warehouse.setup()
+    activity = read_input(spark, data_dir, "stored_activity")
+    concurrently(
+        spark,
+        lambda: warehouse[tables.SILVER_USERS].append(read_user_versions(spark, data_dir)),
+        lambda: warehouse[tables.GOLD_USER_ACTIVITY].append(activity),
+    )
+    return warehouse
+
+
+def _append_in_parts(table: Table, rows: DataFrame, parts: int = 3) -> None:
+    """Store all rows in several appends, which leaves small files as successive runs do."""
+    shares = [rows.where(f"pmod(hash(user_id, _version), {parts}) = {n}") for n in range(parts)]
+    concurrently(table.spark, *(partial(table.append, share) for share in shares))
+
+
 def _gold_refresh(spark: SparkSession, data_dir: str) -> GoldRefresh:
     warehouse = Warehouse.scratch(spark)
     warehouse[tables.GOLD_USER_ACTIVITY].append(read_input(spark, data_dir, "stored_activity"))

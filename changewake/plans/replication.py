@@ -10,19 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.capture import snapshots
-from changewake.layers.bronze import bronze_users
+from changewake.layers.bronze import EVENT_TIME, bronze_users, drop_keyless
 from changewake.layers.silver import silver_users
-from changewake.plans.loads import load_users
+from changewake.operators.days import distinct_days
+from changewake.plans.loads import load_events, load_users
 from changewake.session import cached, concurrently
 from changewake.sources.files import Folder
 from changewake.sources.table import Batch
-from changewake.sources.topics import Topic, last_offsets
+from changewake.sources.topics import Offsets, Topic, last_offsets
 from changewake.streaming.ingest import stream_users
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import EVENT_SNAPSHOT, SILVER_USERS, UNREADABLE_DOCUMENTS
+from changewake.warehouse.tables import (
+    EVENT_SNAPSHOT,
+    SILVER_EVENTS,
+    SILVER_USERS,
+    UNREADABLE_DOCUMENTS,
+)
 
 _FINISHED = "finished"
 _HANDOVER = "handover.json"
+_EVENT_SNAPSHOTS = "event-snapshots"
 
 
 def publish_user_snapshot(
@@ -41,21 +48,49 @@ def publish_user_snapshot(
 
 
 def load_event_snapshot(
-    warehouse: Warehouse, documents: DataFrame, taken_at: datetime
-) -> DataFrame:
-    """Store the event collection as snapshot changes, and quarantine the unusable documents.
+    warehouse: Warehouse, documents: DataFrame, taken_at: datetime, where: Column | str = "true"
+) -> None:
+    """Snapshot the documents that match ``where`` into bronze and silver, each at most once.
 
-    Returns the stored changes, ready for `load_events`.
+    ``where`` can use the event fields and ``event_date``. A document is skipped if an earlier
+    snapshot took its key, or if the topic has brought an event with its id, user and time. So a
+    later snapshot fills gaps and changes no stored row. Unusable documents are quarantined once.
     """
-    batch = snapshot_batch(taken_at)
-    with cached(snapshots.documents_to_changes(documents, taken_at)) as changes:
-        usable, unusable = changes.where("reason IS NULL"), changes.where("reason IS NOT NULL")
-        stored, _ = concurrently(
+    staged, quarantined = warehouse[EVENT_SNAPSHOT], warehouse[UNREADABLE_DOCUMENTS]
+    silver = warehouse[SILVER_EVENTS]
+
+    def load_staged() -> Batch:
+        """Carry on what is staged but not yet in silver; return the batch that comes next."""
+        batch = silver.latest_commit().next_batch(_EVENT_SNAPSHOTS)
+        if staged.latest_commit().has_taken(batch):
+            waiting = snapshots.with_snapshot_position(staged.read_batch(batch), wins_ties=False)
+            load_events(warehouse, waiting, batch)
+        return silver.latest_commit().next_batch(_EVENT_SNAPSHOTS)
+
+    batch = load_staged()
+    dated = snapshots.documents_to_changes(documents, taken_at).selectExpr(
+        "*", f"{EVENT_TIME} AS _time", f"to_date({EVENT_TIME}) AS event_date"
+    )
+    with cached(dated) as changes:
+        chosen = changes.where("reason IS NULL").where(where)
+        new = chosen.join(staged.read(), "_id", "left_anti")
+        if silver.partitions():
+            streamed = (
+                silver.read(distinct_days(drop_keyless(chosen), "event_date"))
+                .where(f"partition_id != {snapshots.NO_PARTITION}")
+                .selectExpr("event_id AS _name", "user_id", "event_timestamp AS _time")
+            )
+            named = new.selectExpr("*", "coalesce(event_id, _id) AS _name")
+            new = named.join(streamed, streamed.columns, "left_anti")
+        unusable = changes.where("reason IS NOT NULL").join(
+            quarantined.read(), "doc_id", "left_anti"
+        )
+        concurrently(
             warehouse.spark,
-            lambda: warehouse[EVENT_SNAPSHOT].append(usable, batch, gather=False),
-            lambda: warehouse[UNREADABLE_DOCUMENTS].append(unusable, batch),
+            lambda: staged.append(new, batch, gather=False),
+            lambda: quarantined.append(unusable),
         )
-    return snapshots.with_snapshot_position(stored, taken_at, wins_ties=False)
+    load_staged()
 
 
 def resnapshot_users(
@@ -67,7 +102,7 @@ def resnapshot_users(
     one, and repeating it changes nothing.
     """
     changes = snapshots.with_snapshot_position(
-        snapshots.snapshot_to_changes(users, taken_at, where), taken_at, wins_ties=True
+        snapshots.snapshot_to_changes(users, taken_at, where), wins_ties=True
     )
     table = warehouse[SILVER_USERS]
     versions = silver_users(bronze_users(changes), origin="snapshot")
@@ -83,6 +118,7 @@ def bootstrap_users(
     checkpoint: str | None = None,
     interval: str | None = None,
     now: datetime | None = None,
+    log_end: Offsets | None = None,
 ) -> StreamingQuery:
     """Snapshot a user table that is being written to, then follow its change log without a gap.
 
@@ -90,27 +126,25 @@ def bootstrap_users(
     are dated to that moment, so any change made during the read outranks them, whether or not the
     read happened to see it. That is why no lock is needed. A restart reuses the noted place and
     does not load a finished snapshot again.
+
+    For a table that was read earlier, ``now`` is that moment and ``log_end`` the place of the log
+    then, or any earlier one. Changes committed before the moment are passed over: the snapshot
+    reflects them, and a resent one must not revive an account that it no longer holds.
     """
     checkpoint = checkpoint or warehouse.checkpoint_of("bootstrap_users")
     state = Folder(warehouse.spark, checkpoint)
     if not state.exists(_HANDOVER):
-        offsets = last_offsets(topic.read(warehouse.spark))
+        offsets = last_offsets(topic.read(warehouse.spark)) if log_end is None else log_end
         noted = {"offsets": list(offsets.items()), "at": (now or datetime.now(UTC)).isoformat()}
         state.publish_text(_HANDOVER, json.dumps(noted))
     handover = json.loads(state.read_text(_HANDOVER))
 
     taken_at = datetime.fromisoformat(handover["at"])
-    batch = snapshot_batch(taken_at)
+    batch = Batch(f"snapshot-{taken_at.isoformat()}", 0)
     if not warehouse[SILVER_USERS].latest_commit().has_taken(batch):
         changes = snapshots.with_snapshot_position(
-            snapshots.snapshot_to_changes(read_source(), taken_at), taken_at, wins_ties=False
+            snapshots.snapshot_to_changes(read_source(), taken_at), wins_ties=False
         )
         load_users(warehouse, changes, batch, origin="snapshot")
-    return stream_users(
-        topic, warehouse, f"{checkpoint}/stream", interval, after=dict(handover["offsets"])
-    )
-
-
-def snapshot_batch(taken_at: datetime) -> Batch:
-    """The identity under which a table takes a snapshot only once."""
-    return Batch(f"snapshot-{taken_at.isoformat()}", 0)
+    after = dict(handover["offsets"])
+    return stream_users(topic, warehouse, f"{checkpoint}/stream", interval, after, since=taken_at)

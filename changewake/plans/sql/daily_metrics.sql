@@ -2,7 +2,8 @@ WITH traffic AS (
     SELECT day, count(DISTINCT user_id) AS users, count(*) AS sent,
         count(*) FILTER (kind = 'page_view') AS views,
         count(*) FILTER (kind = 'purchase') AS purchases,
-        sum(amount) FILTER (kind = 'purchase') AS revenue
+        sum(amount) FILTER (kind = 'purchase') + sum(huge_amount) FILTER (kind = 'purchase')
+            AS revenue
     FROM live_events
     GROUP BY day
 ),

@@ -10,17 +10,40 @@ from pyspark.sql import functions as F
 
 from changewake.layers import gold
 from changewake.layers.bronze import stamp_audit
+from changewake.layers.silver import stored_event_facts
 from changewake.quality.estimates import daily_user_sketches
+from changewake.session import cached
 from changewake.sources.table import Table
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import (
     DAILY_USER_SKETCHES,
     GOLD_DAILY_METRICS,
     GOLD_USER_LIFETIME,
+    HALF_HOUR_TOTALS,
+    KEPT_BY,
     MODEL_REPORTS,
+    SILVER_EVENTS,
+    SILVER_USERS,
 )
 
 
+def summarize(warehouse: Warehouse) -> None:
+    """Bring daily metrics, lifetime totals and daily user sketches up to date with silver.
+
+    Only the days that have gained events are read, once, into half-hour totals. All summaries come
+    from those, so they do not shrink when events expire. Lifetime totals that a stream keeps
+    current are left to it.
+    """
+    days = _refresh_half_hours(warehouse)
+    half_hours, versions = warehouse[HALF_HOUR_TOTALS], warehouse[SILVER_USERS].read()
+    _store(warehouse[GOLD_DAILY_METRICS], gold.metrics_of_half_hours(half_hours.read(), versions))
+    if not warehouse[GOLD_USER_LIFETIME].latest_commit().notes.get(KEPT_BY):
+        _store(warehouse[GOLD_USER_LIFETIME], gold.lifetime_of_totals(half_hours.read(), versions))
+    _store(warehouse[DAILY_USER_SKETCHES], daily_user_sketches(half_hours.read(days), "events"))
+    if days:
+        half_hours.note(next_commit=max(days.values()) + 1)
+
+
 def refresh_daily_metrics(
     warehouse: Warehouse, events: DataFrame, versions: DataFrame, at: datetime | None = None
 ) -> None:
@@ -54,5 +77,24 @@ def report_model_quality(
     _store(warehouse[MODEL_REPORTS], rows)
 
 
+def _refresh_half_hours(warehouse: Warehouse) -> dict[str, int]:
+    """Total the days that gained events since the last summary; return them with their commits."""
+    source, table = warehouse[SILVER_EVENTS], warehouse[HALF_HOUR_TOTALS]
+    pinned, base = source.latest_commit(), table.latest_commit()
+    mark = base.notes.get("next_commit", 0)
+    days = {day: at for day in pinned.loads if (at := pinned.last_appends[day]) >= mark}
+    if days:
+        events = stored_event_facts(source.read(days, pinned))
+        with cached(
+            gold.half_hour_totals(events, F.min("_ingested_at").alias("_ingested_at"))
+        ) as new:
+            # A day expires whole. Totals older than all its present events are of expired ones.
+            oldest = new.groupBy("event_date").agg(F.min("_ingested_at").alias("oldest"))
+            stored = table.read(days, base).join(F.broadcast(oldest), "event_date")
+            expired = stored.where("_ingested_at < oldest").drop("oldest")
+            table.replace(new.unionByName(expired), days, base)
+    return days
+
+
 def _store(table: Table, summary: DataFrame, at: datetime | None = None) -> None:
-    table.append(stamp_audit(summary, at), gather=False)
+    table.append(stamp_audit(summary, at), gather=bool(table.spec.partition), notes={KEPT_BY: None})

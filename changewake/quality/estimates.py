@@ -25,10 +25,10 @@ def distinct_estimate(column: str) -> str:
     return f"hll_sketch_estimate({distinct_sketch(column)})"
 
 
-def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """One small summary of each day's events and users."""
+def daily_user_sketches(events: DataFrame, weight: str = "1") -> DataFrame:
+    """One small summary of each day's events and users. A row stands for ``weight`` events."""
     return events.groupBy("event_date").agg(
-        F.expr("count(*) AS event_count"), F.expr(f"{distinct_sketch('user_id')} AS users")
+        F.expr(f"sum({weight}) AS event_count"), F.expr(f"{distinct_sketch('user_id')} AS users")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewake.functions.text import quoted
+from changewake.functions.times import Day
 from changewake.layers.gold import activity_current
 from changewake.operators.days import calendar
 from changewake.operators.shaping import side_by_side
@@ -65,17 +66,18 @@ def reconcile(events: DataFrame, stored: DataFrame, days: Sequence[date]) -> Dat
 
 
 def run_report(
-    events: DataFrame, before: DataFrame, after: DataFrame, days: Sequence[date], run_id: str
+    profile: DataFrame, before: DataFrame, after: DataFrame, days: Sequence[Day], run_id: str
 ) -> DataFrame:
     """One row per day of a gold run: its source, the rows it replaced and wrote, and the verdict.
 
-    ``before`` and ``after`` are the stored rows of those days; nothing in them is deduplicated.
+    ``profile`` is the `profile_days` of its events. ``before`` and ``after`` are the stored rows of
+    those days; nothing in them is deduplicated.
     """
     deleted = before.groupBy(F.expr("activity_date AS target_date")).agg(
         F.expr("count(*) AS rows_deleted")
     )
     inserted = _gold_totals(after, "rows_inserted", "total_events_aggregated")
-    return _by_day(days, profile_days(events), deleted, inserted).selectExpr(
+    return _by_day(days, profile, deleted, inserted).selectExpr(
         "*",
         f"{quoted(run_id)} AS run_id",
         *_verdicts("unique_users", "event_count", "rows_inserted", "total_events_aggregated"),

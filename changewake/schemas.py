@@ -135,6 +135,11 @@ class Feed:
         """The only fields that can make a well-formed message broken."""
         return {name: kind for name, kind in self.fields.items() if kind != "string"}
 
+    @property
+    def clocks(self) -> list[str]:
+        """The fields that hold epoch milliseconds."""
+        return [name for name in self.fields if name.endswith(("timestamp", "ts_ms"))]
+
 
 USERS = Feed("users", "postgres.public.users", "dlq.postgres.users", USER_FIELDS, ("true",))
 EVENTS = Feed("events", "mongo.commerce.events", "dlq.mongo.events", EVENT_FIELDS, ("true", "1"))

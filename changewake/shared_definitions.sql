@@ -15,7 +15,8 @@ keyed_events AS (
         CAST(epoch_ms(coalesce(__ts_ms, 0)) AS TIMESTAMPTZ) AS captured_at,
         coalesce(operation, 'UNKNOWN') AS cdc_operation,
         CAST(coalesce(__op = 'd' OR __deleted IN ('true', '1'), false) AS INTEGER) AS is_deleted,
-        coalesce(TRY_CAST(CAST(metadata_total AS VARCHAR) AS DECIMAL(27, 2)), 0) AS amount
+        coalesce(TRY_CAST(CAST(metadata_total AS VARCHAR) AS DECIMAL(27, 2)), 0) AS amount,
+        CASE WHEN abs(metadata_total) >= 1e25 THEN metadata_total ELSE 0 END AS huge_amount
     FROM event_changes LEFT JOIN operation_names USING (__op)
     WHERE user_id IS NOT NULL
 ),

@@ -1,28 +1,45 @@
-"""Ordered exports as JSON lines."""
+"""Exports as JSON lines that describe their own columns."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changewake.schemas import Columns, ddl
 from changewake.sources.files import Folder
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 _EDITION = "edition-"
+_DESCRIPTION = "_description"
 
 
-def export_json(rows: DataFrame, path: str, order: Sequence[str]) -> str:
-    """Export ``rows`` in ``order``, within and across files, and return the folder of the files.
+def export_json(
+    rows: DataFrame, path: str, order: Sequence[str] = (), fraction_digits: int = 6
+) -> str:
+    """Export ``rows``, in ``order`` within and across files, and return the folder of the files.
+
+    Beside them, the JSON file ``_description`` gives the columns' names and types and the number of
+    rows. Times are written with ``fraction_digits`` of a second.
 
     Every run publishes the next numbered edition under ``path``, and the highest one is the
     export. A rerun thus replaces the export in one step, and a failed run leaves it as it was.
     """
     folder = Folder(rows.sparkSession, path)
     draft = f"_draft-{uuid.uuid4().hex}"
-    rows.orderBy(*order).write.json(f"{folder.location}/{draft}", timestampFormat=_TIMESTAMP_FORMAT)
+    clock = f"yyyy-MM-dd'T'HH:mm:ss.{'S' * fraction_digits}"
+    formats = {"timestampFormat": f"{clock}XXX", "timestampNTZFormat": clock}
+    ordered = rows.orderBy(*order) if order else rows
+    ordered.write.options(**formats, ignoreNullFields=False).json(f"{folder.location}/{draft}")
+    description = {
+        "columns": [{"name": name, "type": kind} for name, kind in rows.dtypes],
+        "row_count": rows.sparkSession.read.text(f"{folder.location}/{draft}/*.json").count(),
+        "spark_schema": rows.schema.jsonValue(),
+        "formats": formats,
+    }
+    folder.publish_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
     while True:
         latest = folder.last_name(f"{_EDITION}*") or "0"
         edition = f"{_EDITION}{int(latest.removeprefix(_EDITION)) + 1:08d}"
@@ -30,12 +47,19 @@ def export_json(rows: DataFrame, path: str, order: Sequence[str]) -> str:
             return f"{folder.location}/{edition}"
 
 
-def read_export(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read the current export under ``path``; a line that does not fit ``columns`` is an error."""
+def describe_export(spark: SparkSession, path: str) -> dict:
+    """The ``columns``, ``row_count`` and ``location`` of the current export under ``path``."""
     folder = Folder(spark, path)
     edition = folder.last_name(f"{_EDITION}*")
     if edition is None:
         raise FileNotFoundError(f"Nothing has been exported to {path}")
-    return spark.read.schema(ddl(columns)).json(
-        f"{folder.location}/{edition}", timestampFormat=_TIMESTAMP_FORMAT, mode="FAILFAST"
-    )
+    description = json.loads(folder.read_text(f"{edition}/{_DESCRIPTION}"))
+    return description | {"location": f"{folder.location}/{edition}"}
+
+
+def read_export(spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
+    """Read the current export, with its own or the given columns; a misfit line is an error."""
+    export = describe_export(spark, path)
+    schema = ddl(columns) if columns else StructType.fromJson(export["spark_schema"])
+    reader = spark.read.schema(schema).options(**export["formats"])
+    return reader.json(export["location"], mode="FAILFAST")

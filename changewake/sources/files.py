@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,10 @@ _RENAMING = threading.Lock()
 
 
 class Folder:
-    """A folder on shared storage, reached through Spark's Hadoop client. It deletes nothing."""
+    """A folder on shared storage, reached through Spark's Hadoop client.
+
+    It deletes nothing but subfolders that this very object has made up with `new_folder`.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         if _GLOB_CHARACTERS.intersection(location):
@@ -20,6 +24,7 @@ class Folder:
         self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of this name exists."""
@@ -29,6 +34,19 @@ class Folder:
         """Create the folder if it is absent."""
         self._system.mkdirs(self._path(""))
 
+    def new_folder(self, prefix: str) -> str:
+        """A name that starts with ``prefix`` and was never used, for a folder to be written now."""
+        name = f"{prefix}{uuid.uuid4().hex[:16]}"
+        self._made.add(name)
+        return name
+
+    def discard(self, is_unneeded: Callable[[str], bool]) -> None:
+        """Delete each `new_folder`, or folder directly in one, whose location ``is_unneeded``."""
+        for made in sorted(self._made):
+            for name in (made, *(f"{made}/{inner}" for inner in self.names(f"{made}/*=*"))):
+                if is_unneeded(f"{self.location}/{name}"):
+                    self._system.delete(self._path(name), True)
+
     def names(self, pattern: str) -> list[str]:
         """The last path components of everything that matches a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]

@@ -13,6 +13,7 @@ INPUTS = {
     "event_changes": schemas.DELIVERY | schemas.EVENT_FIELDS,
     "event_documents": schemas.EVENT_DOCUMENT,
     "event_messages": schemas.MESSAGE,
+    "handover_messages": schemas.MESSAGE,
     "source_users": schemas.SOURCE_USER,
     "stored_activity": schemas.ACTIVITY | schemas.COMPUTATION,
     "user_changes": schemas.DELIVERY | schemas.USER_FIELDS,
@@ -22,6 +23,9 @@ INPUTS = {
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# By default Spark skips a file that is a week older than the newest, such as a restored one.
+_ANY_FILE_AGE = "1000000d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input lies in a landing folder."""
@@ -51,6 +55,7 @@ def stream_files(
     Without ``files_per_batch``, a batch takes about one input split for each core.
     """
     reader = configure(spark).readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)

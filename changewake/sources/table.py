@@ -29,6 +29,9 @@ from changewake.sources.files import Folder
 from changewake.sources.inputs import no_rows
 
 LOAD_COLUMN = "load_id"
+ADDED_COLUMNS = "added_columns"
+"""The note that lists the columns added to a table after it was first filled."""
+
 WHOLE_TABLE = ""
 """The name of the only partition of an unpartitioned table."""
 
@@ -67,6 +70,7 @@ class TableSpec:
     ``partition`` is the column that divides the table, and ``partition_from`` derives it where
     the written rows do not bring it along. Its values are dates, numbers or plain words. A table
     with a ``key`` keeps many rows per key, of which the highest in ``version`` is current.
+    Compaction drops the others, or moves them to the table ``archive``.
     """
 
     namespace: str
@@ -79,6 +83,7 @@ class TableSpec:
     version: tuple[str, ...] = ("_version",)
     retention: Retention | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
+    archive: TableSpec | None = None
 
     @property
     def keys_span_partitions(self) -> bool:
@@ -99,6 +104,7 @@ class Commit:
     streams: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     lease: dict[str, Any] = field(default_factory=dict)
+    made_at: float = 0.0
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether this batch of a stream is already part of the table."""
@@ -117,6 +123,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.after_commit: Callable[[Table], None] = lambda table: None
+        self.archive: Table | None = None
         self._folder = Folder(spark, location)
         self._last_seen = 0
         self._lease_token: str | None = None
@@ -131,9 +138,11 @@ class Table:
         while self._folder.exists(_commit_file(number + 1)):
             number += 1
         self._last_seen = number
-        if number == 0:
-            return Commit()
-        return Commit(**json.loads(self._folder.read_text(_commit_file(number))))
+        return self._read_commit(number) if number else Commit()
+
+    def added_columns(self, as_of: Commit | None = None) -> Columns:
+        """The columns beyond those of the spec. Rows written without one read as `blank` there."""
+        return (as_of or self.latest_commit()).notes.get(ADDED_COLUMNS, {})
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -141,7 +150,8 @@ class Table:
 
     def read(self, partitions: Collection | None = None, as_of: Commit | None = None) -> DataFrame:
         """All stored rows, or those of some partitions; the others are not even listed."""
-        return self._read_loads(_select((as_of or self.latest_commit()).loads, partitions))
+        commit = as_of or self.latest_commit()
+        return self._read_loads(_select(commit.loads, partitions), commit)
 
     def current(self, partitions: Collection | None = None) -> DataFrame:
         """The logical rows: of each key, only its latest version."""
@@ -154,20 +164,21 @@ class Table:
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that a stream wrote with its latest batch."""
-        last = self.latest_commit().streams[batch.stream_id]
+        commit = self.latest_commit()
+        last = commit.streams[batch.stream_id]
         if last["batch"] != batch.number:
             raise ValueError(f"{batch} is not the latest batch in {self.spec.name}")
-        return self._read_loads(last["loads"])
+        return self._read_loads(last["loads"], commit)
 
     def uncompacted(
         self, partitions: Collection | None = None, as_of: Commit | None = None
     ) -> list[str]:
-        """The partitions that are spread over several loads or may hold superseded rows."""
+        """The partitions that are not one rewrite, and so may hold superseded rows or odd files."""
         chosen = _select((as_of or self.latest_commit()).loads, partitions)
         return [
             name
             for name, loads in chosen.items()
-            if len(loads) > 1 or (self.spec.key and not loads[0].startswith(_REWRITTEN))
+            if len(loads) > 1 or not loads[0].startswith(_REWRITTEN)
         ]
 
     def folder_of(self, load: str, partition: str) -> str:
@@ -175,32 +186,53 @@ class Table:
         folder = f"{self.data_location}/{LOAD_COLUMN}={load}"
         return f"{folder}/{self.spec.partition}={partition}" if self.spec.partition else folder
 
-    def replaced_folders(self) -> list[str]:
-        """Data folders that are not part of the table: replaced, expired, failed or unfinished."""
-        live = set(self._folders(self.latest_commit().loads))
-        names = self._folder.names(f"data/{LOAD_COLUMN}=*")
-        written = (self._folders(self._written(name.partition("=")[2])) for name in names)
-        return [folder for folders in written for folder in folders if folder not in live]
+    def replaced_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The data folders still on disk that left the table at least ``grace`` ago.
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> DataFrame:
+        A folder that no commit ever named may be a write in progress, and is not among them.
+        """
+        deadline = time.time() - grace.total_seconds()
+        replaced, held = set(), set()
+        for commit in map(self._read_commit, range(1, self.latest_commit().number + 1)):
+            before, held = held, set(self._folders(commit.loads))
+            if commit.made_at <= deadline:
+                replaced |= before - held
+        return [folder for folder in self._folders(self._on_disk()) if folder in replaced]
+
+    def reclaim(self, grace: timedelta) -> None:
+        """Delete those of `replaced_folders` that this object wrote. Any others are left."""
+        self._folder.discard(set(self.replaced_folders(grace)).__contains__)
+
+    def read_disk(self) -> DataFrame:
+        """The rows of all data files under the table's location, in use or not."""
+        return self._read_loads(self._on_disk(), self.latest_commit())
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        gather: bool = True,
+        notes: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """Add rows and return them as stored. In a keyed table this is an upsert.
 
         A ``batch`` that the table has already taken is not written again. Turn ``gather`` off for
         rows that make well-sized files without another shuffle, such as those of an aggregation or
-        of a table with the same division.
+        of a table with the same division. ``notes`` are kept in the same step.
         """
-        if self.latest_commit().has_taken(batch):
+        base = self.latest_commit()
+        if base.has_taken(batch):
             return self.read_batch(batch)
-        written = self._write(rows, _APPENDED, gather)
+        written = self._write(rows, _APPENDED, base, gather)
 
         def add(commit: Commit) -> None:
             # Later than every earlier append, even if another writer's clock runs ahead.
             now = max(time.time_ns() // 1000, max(commit.last_appends.values(), default=0) + 1)
             commit.last_appends |= dict.fromkeys(written, now)
-            _add(commit, written, batch)
+            _add(commit, written, batch, notes)
 
         self._commit(add, batch)
-        return self._read_loads(written)
+        return self._read_loads(written, base)
 
     def replace(
         self,
@@ -208,21 +240,27 @@ class Table:
         partitions: Collection | None = None,
         base: Commit | None = None,
         batch: Batch | None = None,
+        gather: bool = True,
+        notes: Mapping[str, Any] | None = None,
+        holds_keys_once: bool = True,
     ) -> None:
         """Swap the listed partitions, or the whole table, for ``rows`` in one step.
 
-        A listed partition without new rows ends up empty. For a keyed table, ``rows`` hold each
-        key once. ``base`` is the commit that they were computed from: loads appended since then
-        stay, so a compaction can run beside a stream, while a competing replacement is an error.
+        A listed partition without new rows ends up empty. ``base`` is the commit that the rows were
+        computed from: loads appended since then stay, so a compaction can run beside a stream,
+        while a competing replacement is an error. If ``rows`` may hold several versions of a key,
+        turn ``holds_keys_once`` off, so that readers go on picking the latest.
         """
         base = base or self.latest_commit()
         if base.has_taken(batch):
             return
-        written = {} if rows is None else self._write(rows, _REWRITTEN)
+        kind = _REWRITTEN if holds_keys_once else _MERGED
+        written = {} if rows is None else self._write(rows, kind, base, gather)
         replaced = {*base.loads, *written} if partitions is None else set(map(str, partitions))
         if stray := sorted(written.keys() - replaced):
             raise ValueError(f"Rows for {self.spec.name} lie outside the replaced range: {stray}")
-        self._swap(base, {name: base.loads.get(name, []) for name in replaced}, written, batch)
+        old = {name: base.loads.get(name, []) for name in replaced}
+        self._swap(base, old, written, batch, notes)
 
     def merge_appends(self, limit: int) -> None:
         """Merge the appended loads of each partition that has gathered more than ``limit``.
@@ -235,7 +273,7 @@ class Table:
             for name, loads in base.loads.items()
         }
         if due := {name: loads for name, loads in appended.items() if len(loads) > limit}:
-            self._swap(base, due, self._write(self._read_loads(due), _MERGED))
+            self._swap(base, due, self._write(self._read_loads(due, base), _MERGED, base))
 
     def note(self, **notes: Any) -> None:
         """Keep small values, such as a job's high-water mark, with the table."""
@@ -259,21 +297,22 @@ class Table:
                 self._commit(lambda commit: commit.lease.clear())
             self._lease_token = None
 
-    def _write(self, rows: DataFrame, kind: str, gather: bool = True) -> Loads:
+    def _write(self, rows: DataFrame, kind: str, base: Commit, gather: bool = True) -> Loads:
         spec = self.spec
         division = [spec.partition] if spec.partition else []
         derived = {spec.partition: spec.partition_from} if spec.partition_from else {}
+        added = {name: of for name, of in self.added_columns(base).items() if name in rows.columns}
         typed = rows.selectExpr(
             *(
                 f"cast({derived.get(name, name)} AS {column_type}) AS {name}"
-                for name, column_type in spec.columns.items()
+                for name, column_type in {**spec.columns, **added}.items()
             )
         )
         # Rebalancing gathers each partition into few files, yet splits one that is too large.
         arranged = typed.hint("rebalance", *division) if gather else typed
         if spec.sort:
             arranged = arranged.sortWithinPartitions(*division, *spec.sort)
-        load = f"{kind}-{uuid.uuid4().hex[:16]}"
+        load = self._folder.new_folder(f"data/{LOAD_COLUMN}={kind}-").partition("=")[2]
         writer = arranged.write.options(**spec.write_options).partitionBy(division)
         writer.parquet(f"{self.data_location}/{LOAD_COLUMN}={load}")
         return self._written(load)
@@ -284,7 +323,20 @@ class Table:
         names = self._folder.names(f"data/{LOAD_COLUMN}={load}/{self.spec.partition}=*")
         return {name.partition("=")[2]: [load] for name in names}
 
-    def _swap(self, base: Commit, old: Loads, new: Loads, batch: Batch | None = None) -> None:
+    def _on_disk(self) -> Loads:
+        found = Commit()
+        for name in self._folder.names(f"data/{LOAD_COLUMN}=*"):
+            _add(found, self._written(name.partition("=")[2]))
+        return found.loads
+
+    def _swap(
+        self,
+        base: Commit,
+        old: Loads,
+        new: Loads,
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         def swap(commit: Commit) -> None:
             for name, loads in old.items():
                 seen, present = base.loads.get(name, []), commit.loads.pop(name, [])
@@ -293,7 +345,7 @@ class Table:
                     raise ConcurrentWriteError(f"Another run rewrote {self.spec.name} {name}")
                 if kept := [load for load in present if load not in loads]:
                     commit.loads[name] = kept
-            _add(commit, new, batch)
+            _add(commit, new, batch, notes)
 
         self._commit(swap, batch)
 
@@ -310,7 +362,7 @@ class Table:
                 return
             self._respect_lease(commit.lease, claimant)
             change(commit)
-            commit.number += 1
+            commit.number, commit.made_at = commit.number + 1, time.time()
             if self._folder.publish_text(_commit_file(commit.number), json.dumps(asdict(commit))):
                 self.after_commit(self)
                 return
@@ -325,12 +377,23 @@ class Table:
     def _folders(self, loads: Loads) -> list[str]:
         return [self.folder_of(load, name) for name, ids in loads.items() for load in ids]
 
-    def _read_loads(self, loads: Loads) -> DataFrame:
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self._folder.read_text(_commit_file(number))))
+
+    def _read_loads(self, loads: Loads, commit: Commit) -> DataFrame:
+        added = self.added_columns(commit)
+        columns = {**self.spec.columns, **added}
         if not loads:
-            return no_rows(self.spark, self.spec.columns)
-        reader = self.spark.read.schema(ddl({**self.spec.columns, LOAD_COLUMN: "string"}))
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl({**columns, LOAD_COLUMN: "string"}))
         stored = reader.option("basePath", self.data_location).parquet(*self._folders(loads))
-        return stored.selectExpr(*self.spec.columns)
+        filled = (f"coalesce({name}, {blank(kind)}) AS {name}" for name, kind in added.items())
+        return stored.selectExpr(*self.spec.columns, *filled)
+
+
+def blank(kind: str) -> str:
+    """What stands for a missing text or number in a stored table."""
+    return "''" if kind == "string" else f"cast(0 AS {kind})"
 
 
 def _commit_file(number: int) -> str:
@@ -343,7 +406,13 @@ def _select(loads: Loads, partitions: Collection | None) -> Loads:
     return {name: loads[name] for name in map(str, partitions) if name in loads}
 
 
-def _add(commit: Commit, written: Loads, batch: Batch | None) -> None:
+def _add(
+    commit: Commit,
+    written: Loads,
+    batch: Batch | None = None,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    commit.notes.update(notes or {})
     for partition, loads in written.items():
         commit.loads.setdefault(partition, []).extend(loads)
     if batch is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -18,6 +18,9 @@ from changewake.sources.inputs import no_rows, stream_files
 Offsets = Mapping[int, int]
 """A place in a topic: the last offset of each partition."""
 
+# How Spark's Kafka connector spells the earliest offset of a partition.
+_EARLIEST = -2
+
 
 class Topic(Protocol):
     """A log of keyed messages. Readers get the columns of `changewake.schemas.MESSAGE`."""
@@ -79,8 +82,22 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, after: Offsets | None = None) -> DataFrame:
-        reader = configure(spark).read.format("kafka").options(**self.source_options(after))
-        return from_kafka_records(reader.load())
+        options = self.source_options(after, self.partition_ids(spark) if after else ())
+        return from_kafka_records(configure(spark).read.format("kafka").options(**options).load())
+
+    def partition_ids(self, spark: SparkSession) -> list[int]:
+        """Ask the broker, through the client that comes with the connector, for all partitions."""
+        settings = {
+            key.removeprefix("kafka."): value
+            for key, value in self.source_options().items()
+            if key.startswith("kafka.")
+        }
+        admin = getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)
+        try:
+            described = admin.describeTopics([self.name]).allTopicNames().get()[self.name]
+            return [partition.partition() for partition in described.partitions()]
+        finally:
+            admin.close()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Offset ranges are cut to one per core, so a busy partition is not left to one task."""
@@ -94,12 +111,18 @@ class KafkaTopic:
         writer = to_kafka_records(messages).write.format("kafka").options(**self.options)
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
-    def source_options(self, after: Offsets | None = None) -> dict[str, str]:
-        """The connector options for the whole topic, or for the rest of the given partitions."""
+    def source_options(
+        self, after: Offsets | None = None, partitions: Iterable[int] = ()
+    ) -> dict[str, str]:
+        """The connector options for the whole topic, or for what lies beyond ``after``.
+
+        Those of the topic's ``partitions`` that ``after`` does not name are read from their start.
+        """
         if after:
-            starts = {str(partition): offset + 1 for partition, offset in after.items()}
+            starts = dict.fromkeys(partitions, _EARLIEST)
+            starts |= {partition: offset + 1 for partition, offset in after.items()}
             extent = {
-                "assign": json.dumps({self.name: list(after)}),
+                "assign": json.dumps({self.name: list(starts)}),
                 "startingOffsets": json.dumps({self.name: starts}),
             }
         else:

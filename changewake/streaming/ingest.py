@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.capture.messages import IS_BROKEN, IS_DECODED, decode_changes, split_dead_letters
+from changewake.functions.changes import USER_VERSION
+from changewake.functions.times import epoch_millis
 from changewake.layers.bronze import bronze_users
 from changewake.layers.silver import event_facts, silver_users
 from changewake.operators.keyed import latest_by_key
@@ -35,15 +38,21 @@ def stream_users(
     interval: str | None = None,
     after: Offsets | None = None,
     monitor: LagMonitor | None = None,
+    since: datetime | None = None,
 ) -> StreamingQuery:
-    """Append every user change, or those beyond ``after``, to bronze and as a version to silver."""
+    """Append every user change to bronze and as a version to silver.
+
+    Optionally only those beyond the place ``after``, and committed at or after ``since``.
+    """
 
     def store(changes: DataFrame, batch: Batch) -> None:
+        if since is not None:
+            changes = changes.where(f"{USER_VERSION} >= {epoch_millis(since)}")
         load_users(warehouse, changes, batch, origin="stream")
         merge_small_loads(warehouse[tables.BRONZE_USERS], warehouse[SILVER_USERS])
 
     return runner.start(
-        beyond(topic.stream(warehouse.spark), after),
+        beyond(_unconsumed(topic, warehouse, USERS), after),
         partial(_ingest_batch, warehouse, USERS, store, monitor),
         checkpoint or warehouse.checkpoint_of("ingest_users"),
         interval,
@@ -64,7 +73,7 @@ def stream_events(
         merge_small_loads(warehouse[tables.BRONZE_EVENTS], warehouse[tables.SILVER_EVENTS])
 
     return runner.start(
-        topic.stream(warehouse.spark),
+        _unconsumed(topic, warehouse, EVENTS),
         partial(_ingest_batch, warehouse, EVENTS, store, monitor),
         checkpoint or warehouse.checkpoint_of("ingest_events"),
         interval,
@@ -87,7 +96,7 @@ def merge_users(
         merge_small_loads(table)
 
     return runner.start(
-        topic.stream(warehouse.spark),
+        _unconsumed(topic, warehouse, USERS),
         partial(_ingest_batch, warehouse, USERS, store, None),
         checkpoint or warehouse.checkpoint_of("merge_users"),
         interval,
@@ -102,6 +111,10 @@ def arriving_events(topic: Topic, spark: SparkSession) -> DataFrame:
     return event_facts(decode_changes(topic.stream(spark), EVENTS.fields).where(IS_DECODED))
 
 
+def _unconsumed(topic: Topic, warehouse: Warehouse, feed: Feed) -> DataFrame:
+    return beyond(topic.stream(warehouse.spark), warehouse.start_position(feed))
+
+
 def _ingest_batch(
     warehouse: Warehouse,
     feed: Feed,
@@ -116,9 +129,10 @@ def _ingest_batch(
     ingest_log, quarantine = warehouse[tables.INGEST_LOG], warehouse[tables.DEAD_LETTERS[feed.name]]
     with cached(decode_changes(messages, feed.fields)) as decoded:
         changes, dead_letters = split_dead_letters(decoded, feed)
+        # The entry comes first, so a batch that is only partly stored can always be recognised.
+        entry = ingest_log.append(_log_entry(decoded, feed, batch), batch, gather=False).first()
 
         def account() -> None:
-            entry = ingest_log.append(_log_entry(decoded, feed, batch), batch).first()
             if entry.broken_count:
                 quarantine.append(dead_letters, batch)
             if entry.over_budget:
@@ -133,6 +147,7 @@ def _log_entry(decoded: DataFrame, feed: Feed, batch: Batch) -> DataFrame:
         F.expr("count(*) AS messages"),
         F.expr(f"count_if({IS_BROKEN}) AS broken"),
         F.expr("max(log_offset) AS log_offset"),
+        F.expr("unix_micros(max(appended_at)) AS arrival"),
     )
     return per_partition.selectExpr(
         f"'{feed.name}' AS feed",
@@ -142,4 +157,6 @@ def _log_entry(decoded: DataFrame, feed: Feed, batch: Batch) -> DataFrame:
         "coalesce(sum(broken), 0) AS broken_count",
         f"coalesce(sum(broken), 0) > {BROKEN_MESSAGE_BUDGET} AS over_budget",
         "map_from_entries(collect_list(struct(partition_id, log_offset))) AS last_offsets",
+        "map_from_entries(collect_list(struct(partition_id, messages))) AS message_counts",
+        "map_from_entries(collect_list(struct(partition_id, arrival))) AS last_arrivals",
     )

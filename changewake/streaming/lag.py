@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from changewake.plans.maintenance import merge_small_loads
 from changewake.schemas import Feed
-from changewake.sources.topics import Topic, last_offsets
+from changewake.sources.topics import Topic
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import CONSUMER_LAG, INGEST_LOG
 
@@ -25,6 +26,14 @@ def log_alert(reading: Row) -> None:
     log.error("The %s stream is %d messages behind", reading.feed, reading.lag_messages)
 
 
+class _Progress(NamedTuple):
+    """A place in one partition, the number of messages up to it, and a time of arrival."""
+
+    offset: int
+    messages: int
+    arrival: int | None
+
+
 @dataclass(frozen=True)
 class LagMonitor:
     """Compares what a topic holds with what the warehouse has taken from it.
@@ -38,29 +47,31 @@ class LagMonitor:
     warehouse: Warehouse
     max_lag: int = MAX_LAG_MESSAGES
     on_alert: Callable[[Row], None] = log_alert
+    _heads: dict[int, _Progress] = field(default_factory=dict, init=False, repr=False)
 
     def measure(self) -> Row:
         """Store one reading, and raise the alert if more than ``max_lag`` messages are waiting.
 
         Waiting messages are counted, because offsets have gaps and their distance would overstate.
+        Each is counted only once: later readings add what has arrived and subtract what was taken.
+        No waiting message arrived before ``oldest_waiting``.
         """
-        entries = self.warehouse[INGEST_LOG].read([self.feed.name])
-        consumed = last_offsets(
-            entries.selectExpr("explode(last_offsets) AS (partition_id, log_offset)")
-        )
-        backlog = (
-            self.topic.read(self.warehouse.spark, after=consumed)
-            .groupBy("partition_id")
-            .agg(F.expr("count(*) AS waiting"), F.expr("min(appended_at) AS oldest"))
-            .selectExpr(
-                f"'{self.feed.name}' AS feed",
-                "current_timestamp() AS measured_at",
-                "coalesce(sum(waiting), 0) AS lag_messages",
-                "count(*) AS lagging_partitions",
-                "coalesce(max(waiting), 0) AS worst_partition_lag",
-                "min(oldest) AS oldest_waiting",
-                f"coalesce(sum(waiting), 0) > {self.max_lag} AS is_alert",
-            )
+        consumed = self._consumed()
+        self._count_arrivals(consumed)
+        waiting, arrivals = [], []
+        for partition, head in self._heads.items():
+            taken = consumed.get(partition, _Progress(0, 0, None))
+            if head.messages > taken.messages:
+                waiting.append(head.messages - taken.messages)
+                arrivals.append(max(head.arrival, taken.arrival or head.arrival))
+        backlog = self.warehouse.spark.range(1).selectExpr(
+            f"'{self.feed.name}' AS feed",
+            "current_timestamp() AS measured_at",
+            f"{sum(waiting)} AS lag_messages",
+            f"{len(waiting)} AS lagging_partitions",
+            f"{max(waiting, default=0)} AS worst_partition_lag",
+            f"timestamp_micros(bigint({min(arrivals, default='NULL')})) AS oldest_waiting",
+            f"{sum(waiting) > self.max_lag} AS is_alert",
         )
         readings = self.warehouse[CONSUMER_LAG]
         reading = readings.append(backlog).first()
@@ -68,3 +79,34 @@ class LagMonitor:
             self.on_alert(reading)
         merge_small_loads(readings)
         return reading
+
+    def _consumed(self) -> dict[int, _Progress]:
+        entries = self.warehouse[INGEST_LOG].read([self.feed.name])
+        logged = (
+            entries.selectExpr("explode(last_offsets) AS (partition_id, log_offset)", "*")
+            .groupBy("partition_id")
+            .agg(
+                F.expr("max(log_offset)"),
+                F.expr("coalesce(sum(message_counts[partition_id]), 0)"),
+                F.expr("max(last_arrivals[partition_id])"),
+            )
+        )
+        start = self.warehouse.start_position(self.feed)
+        restored = {partition: _Progress(offset, 0, None) for partition, offset in start.items()}
+        return restored | {partition: _Progress(*rest) for partition, *rest in logged.collect()}
+
+    def _count_arrivals(self, consumed: dict[int, _Progress]) -> None:
+        """Move each head past the new messages. Its ``arrival`` is when the backlog began."""
+        for partition, taken in consumed.items():
+            if taken.offset >= self._heads.get(partition, taken).offset:
+                self._heads[partition] = taken._replace(arrival=None)
+        counted = {partition: head.offset for partition, head in self._heads.items()}
+        arrived = (
+            self.topic.read(self.warehouse.spark, after=counted)
+            .groupBy("partition_id")
+            .agg(F.max("log_offset"), F.count("*"), F.unix_micros(F.min("appended_at")))
+        )
+        for partition, offset, messages, arrival in arrived.collect():
+            head = self._heads.get(partition, _Progress(0, 0, None))
+            began = arrival if head.arrival is None else head.arrival
+            self._heads[partition] = _Progress(offset, head.messages + messages, began)

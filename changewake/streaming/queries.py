@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changewake.landing import read_user_versions, topic_of
+from changewake.landing import EVENT_BOOKKEEPING, read_user_versions, topic_of
 from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.layers.silver import event_facts, users_all
 from changewake.schemas import COMPUTATION, EVENTS, USERS
@@ -34,7 +34,7 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the event topic through bronze to silver; return the silver event log."""
     warehouse = Warehouse.scratch(spark)
     await_all(ingest.stream_events(topic_of(data_dir, EVENTS), warehouse))
-    return warehouse[tables.SILVER_EVENTS].read().drop("appended_at", "metadata", "_ingested_at")
+    return warehouse[tables.SILVER_EVENTS].read().drop(*EVENT_BOOKKEEPING, "metadata")
 
 
 def stream_user_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_user_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep lifetime totals current as events arrive; return the table once all have."""
     warehouse = Warehouse.scratch(spark)
     await_all(totals.stream_user_lifetime(*_events_and_users(spark, data_dir), warehouse))
-    return warehouse[tables.GOLD_USER_LIFETIME].current().drop(*COMPUTATION)
+    return warehouse[tables.GOLD_USER_LIFETIME].current().drop(*COMPUTATION, "user_bucket")
 
 
 def stream_event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

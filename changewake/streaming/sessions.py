@@ -2,23 +2,26 @@
 
 Sessions are stored on shelves: one for each start day, and one for the few that last over a day.
 An event can only touch sessions on the shelves around its own day and on the long one, so a batch
-rewrites just those, however late its events are.
+looks at just those, however late its events are, and writes only the sessions that it changes.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changewake.layers.gold import session_figures
 from changewake.operators.days import calendar, distinct_days
+from changewake.operators.keyed import latest_by_key
 from changewake.operators.sessions import merge_pieces, session_pieces
+from changewake.plans.maintenance import compact_if_fragmented
 from changewake.session import cached
 from changewake.sources.table import Batch
 from changewake.streaming import runner
+from changewake.streaming.user_lookup import only_users_of
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import GOLD_SESSION_METRICS, SESSIONS
 
@@ -28,7 +31,7 @@ _SHELF = f"""
         string(to_date(session_start))) AS shelf"""
 
 # A session of up to a day that an event can reach starts this many days around the event's day.
-_REACH = range(-2, 2)
+_WITHIN_REACH = "explode(transform(sequence(-2, 1), step -> to_date(session_start) + step))"
 
 
 def stream_session_metrics(
@@ -53,25 +56,28 @@ def add_to_sessions(warehouse: Warehouse, events: DataFrame, batch: Batch) -> No
     """
     sessions, figures = warehouse[SESSIONS], warehouse[GOLD_SESSION_METRICS]
     with cached(session_pieces(events, "user_id", "event_timestamp")) as pieces:
-        days = _within_reach(distinct_days(pieces, "to_date(session_start)"))
-        shelves = [*days, _LONG_SHELF]
         base = sessions.latest_commit()
-        nearby = sessions.read(shelves, base).drop("shelf")
-        merged = merge_pieces(nearby.unionByName(pieces), "user_id")
-        sessions.replace(merged.selectExpr("*", _SHELF), shelves, base, batch)
+        shelved = sessions.read([*distinct_days(pieces, _WITHIN_REACH), _LONG_SHELF], base)
+        nearby = _standing(only_users_of(pieces)(shelved))
+        merged = merge_pieces(nearby.drop("shelf").unionByName(pieces), "user_id")
+        merged = merged.selectExpr("*", _SHELF).select(nearby.columns)
+        withdrawn = nearby.join(merged, list(SESSIONS.key), "left_anti")
+        changes = merged.exceptAll(nearby).unionByName(
+            withdrawn.withColumn("event_count", F.lit(0))
+        )
+        written = sessions.append(changes.withColumn("_version", F.lit(base.number)), batch)
 
-    days |= set(distinct_days(sessions.read([_LONG_SHELF]), "to_date(session_start)"))
+    days = distinct_days(written, "to_date(session_start)")
     base = figures.latest_commit()
     redone = calendar(warehouse.spark, days, "session_date")
     unaffected = figures.read(as_of=base).join(redone, "session_date", "left_anti")
-    fresh = session_figures(sessions.read([*days, _LONG_SHELF]))
+    fresh = session_figures(_standing(sessions.read([*days, _LONG_SHELF])))
+    fresh = fresh.join(redone, "session_date", "left_semi")
     figures.replace(unaffected.unionByName(fresh), base=base, batch=batch)
+    compact_if_fragmented(sessions)
 
 
-def _within_reach(days: list[date]) -> set[date]:
-    return {
-        day + timedelta(days=step)
-        for day in days
-        for step in _REACH
-        if 1 <= day.toordinal() + step <= date.max.toordinal()
-    }
+def _standing(stored: DataFrame) -> DataFrame:
+    """The sessions that are not withdrawn, each in its latest version."""
+    latest = latest_by_key(stored, SESSIONS.key, SESSIONS.version)
+    return latest.where("event_count > 0").drop("_version")

@@ -5,19 +5,23 @@ live in the gold tables instead: each batch reads the rows that it touches and u
 
 The jobs take a stream of events in the shape of `event_facts`. They call ``read_versions`` for
 every batch, so they follow the user table as it changes.
+
+Figures that another job computed may already count the stream's events. So a stream adds only to
+a table that is empty or whose figures are all its own, and otherwise fails before it writes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changewake.functions.numbers import money
+from changewake.functions.numbers import sum_money
 from changewake.layers import gold
+from changewake.layers.silver import users_all
 from changewake.operators.days import distinct_days
 from changewake.operators.keyed import latest_attributes
 from changewake.operators.shaping import stack
@@ -26,9 +30,15 @@ from changewake.schemas import COUNTED_EVENT_TYPES
 from changewake.session import cached
 from changewake.sources.table import Batch, Table
 from changewake.streaming import runner
-from changewake.streaming.user_lookup import ReadVersions, states_for
+from changewake.streaming.user_lookup import ReadVersions, only_users_of
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import GOLD_USER_ACTIVITY, GOLD_USER_LIFETIME, USER_ACTIVE_DAYS
+from changewake.warehouse.tables import (
+    GOLD_USER_ACTIVITY,
+    GOLD_USER_LIFETIME,
+    KEPT_BY,
+    USER_ACTIVE_DAYS,
+    USER_BUCKET,
+)
 
 _ACTIVITY_MERGES = {
     "event_count": "sum(event_count)",
@@ -40,11 +50,15 @@ _LIFETIME_MERGES = {
     "last_seen_date": "max(last_seen_date)",
     "total_lifetime_events": "sum(total_lifetime_events)",
     "total_purchases": "sum(total_purchases)",
-    "total_revenue": f"cast(sum({money('total_revenue')}) AS double)",
+    "total_revenue": sum_money("total_revenue"),
     "days_active": "sum(days_active)",
 }
 
 
+class ForeignTotalsError(RuntimeError):
+    """The table holds figures from another job, so adding to them could count events twice."""
+
+
 def stream_daily_activity(
     events: DataFrame,
     read_versions: ReadVersions,
@@ -52,7 +66,7 @@ def stream_daily_activity(
     checkpoint: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the activity table current. This takes the place of the nightly run; do not run both."""
+    """Keep the activity table current. This takes the place of the nightly run."""
     return runner.start(
         events.select("event_date", "user_id", "event_type", "event_timestamp"),
         partial(add_to_activity, warehouse, read_versions),
@@ -82,10 +96,12 @@ def add_to_activity(
 ) -> None:
     """Add one batch of events to the days and users that it touches."""
     table = warehouse[GOLD_USER_ACTIVITY]
+    claim = _claim(table, batch)
     with cached(gold.activity_counts(events)) as increments:
-        days = distinct_days(increments, "activity_date")
-        totals = _added_to_stored(table, increments, _ACTIVITY_MERGES, days)
-        table.append(gold.join_user_state(totals, states_for(increments, read_versions)), batch)
+        narrow = only_users_of(increments)
+        stored = narrow(table.read(distinct_days(increments, "activity_date")))
+        totals = _added_to_stored(table, stored, increments, _ACTIVITY_MERGES)
+        table.append(gold.join_latest_user(totals, narrow(read_versions())), batch, notes=claim)
     compact_if_fragmented(table)
 
 
@@ -99,47 +115,58 @@ def add_to_lifetime(
     """
     lifetime, active_days = warehouse[GOLD_USER_LIFETIME], warehouse[USER_ACTIVE_DAYS]
     key = list(USER_ACTIVE_DAYS.key)
+    claim = _claim(lifetime, batch)
     with cached(_monthly_totals(events)) as months:
+        narrow = only_users_of(months)
+        touched = months.selectExpr("collect_set(string(month_start))", "collect_set(user_bucket)")
+        month_starts, buckets = touched.first()
         counted = (
-            active_days.read(distinct_days(months, "month_start"))
+            narrow(active_days.read(month_starts))
             .join(months, key, "left_semi")
             .groupBy(*key)
             .agg(F.expr("bit_or(day_bits) AS counted_bits"))
         )
         compared = months.join(counted, key, "left").fillna({"counted_bits": 0})
         increments = compared.selectExpr("*", "bit_count(day_bits & ~counted_bits) AS days_active")
-        totals = _added_to_stored(lifetime, increments, _LIFETIME_MERGES)
-        flagged = gold.with_active_flag(totals, states_for(months, read_versions))
-        lifetime.append(flagged, batch, gather=False)
+        stored = narrow(lifetime.read(buckets))
+        totals = _added_to_stored(lifetime, stored, increments, _LIFETIME_MERGES)
+        states = users_all(narrow(read_versions()), ["is_deleted"])
+        lifetime.append(gold.with_active_flag(totals, states), batch, notes=claim)
         grown = increments.where("days_active > 0")
         active_days.append(grown.selectExpr(*key, "day_bits | counted_bits AS day_bits"), batch)
     compact_if_fragmented(lifetime)
     compact_if_fragmented(active_days)
 
 
+def _claim(table: Table, batch: Batch) -> dict[str, str]:
+    """The note that makes the table this stream's, if no one else's figures are in it."""
+    commit = table.latest_commit()
+    if commit.loads and commit.notes.get(KEPT_BY) != batch.stream_id:
+        raise ForeignTotalsError(f"{table.spec.name} holds figures that this stream did not make")
+    return {KEPT_BY: batch.stream_id}
+
+
 def _monthly_totals(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id", F.expr("trunc(event_date, 'MONTH') AS month_start")).agg(
+    month, bucket = "trunc(event_date, 'MONTH') AS month_start", f"{USER_BUCKET} AS user_bucket"
+    return events.groupBy("user_id", F.expr(month), F.expr(bucket)).agg(
         F.expr("bit_or(shiftleft(1, day(event_date) - 1)) AS day_bits"),
         F.expr("min(event_date) AS first_seen_date"),
         F.expr("max(event_date) AS last_seen_date"),
         F.expr("count(*) AS total_lifetime_events"),
         F.expr("count_if(event_type = 'purchase') AS total_purchases"),
-        F.expr(f"cast({gold.REVENUE} AS double) AS total_revenue"),
+        F.expr(f"{sum_money(gold.PAID)} AS total_revenue"),
     )
 
 
 def _added_to_stored(
-    table: Table,
-    increments: DataFrame,
-    merges: Mapping[str, str],
-    partitions: Collection | None = None,
+    table: Table, stored: DataFrame, increments: DataFrame, merges: Mapping[str, str]
 ) -> DataFrame:
     """The next version of each key in ``increments``; it outranks the last even if clocks slip."""
     key = list(table.spec.key)
-    touched = table.read(partitions).join(increments, key, "left_semi")
-    stored = latest_attributes(touched, key, [*merges, "_version"], table.spec.version)
+    touched = stored.join(increments, key, "left_semi")
+    latest = latest_attributes(touched, key, [*merges, "_version"], table.spec.version)
     return (
-        stack([stored, increments])
+        stack([latest, increments])
         .groupBy(*key)
         .agg(
             *(F.expr(f"{merge} AS {name}") for name, merge in merges.items()),

@@ -40,7 +40,9 @@ def stream_topic_monitor(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the traffic table current. Spark holds the counts and emits the hours that changed."""
-    spark, table = warehouse.spark, warehouse[TOPIC_TRAFFIC]
+    # A session of its own, so that its few shuffle partitions reach no other job.
+    spark, table = warehouse.spark.newSession(), warehouse[TOPIC_TRAFFIC]
+    spark.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
 
     def store(changed_hours: DataFrame, batch: Batch) -> None:
         if table.latest_commit().has_taken(batch):
@@ -51,13 +53,8 @@ def stream_topic_monitor(
         compact_if_fragmented(table)
 
     counts = hourly_traffic(users.stream(spark), events.stream(spark))
-    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
-    try:
-        location = checkpoint or warehouse.checkpoint_of("topic_monitor")
-        return runner.start(counts, store, location, interval, output_mode="update")
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    location = checkpoint or warehouse.checkpoint_of("topic_monitor")
+    return runner.start(counts, store, location, interval, output_mode="update")
 
 
 def _classified(messages: DataFrame, feed: Feed) -> DataFrame:

@@ -13,17 +13,28 @@ from changewake.layers.silver import users_all
 ReadVersions = Callable[[], DataFrame]
 """Gives the silver user versions as they are now, such as ``warehouse[SILVER_USERS].read``."""
 
+# Up to this many ids go to the Parquet reader, which skips the pages of all other users.
+MAX_LISTED_USERS = 500
 # At most this many ids, of 8 bytes each, are broadcast.
 MAX_BROADCAST_USERS = 2_000_000
 
 
-def states_for(rows: DataFrame, read_versions: ReadVersions) -> DataFrame:
-    """The latest name, email and delete flag of at least the users in ``rows``.
+def only_users_of(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that narrows a stored table, while it is scanned, to at least the users in ``rows``.
 
-    A small batch picks out its users' versions during the scan, so the user table is not shuffled
-    for it. A large one takes the states of all users.
+    A small batch thus shuffles none of the table, and a very small one reads little of it. For a
+    large batch the filter keeps everything.
     """
-    versions = read_versions()
-    if rows.count() <= MAX_BROADCAST_USERS:
-        versions = versions.join(F.broadcast(rows.select("user_id")), "user_id", "left_semi")
-    return users_all(versions, USER_ATTRIBUTES)
+    ids = rows.select("user_id")
+    count = ids.count()
+    if count > MAX_BROADCAST_USERS:
+        return lambda stored: stored
+    if count > MAX_LISTED_USERS:
+        return lambda stored: stored.join(F.broadcast(ids), "user_id", "left_semi")
+    listed = ", ".join(sorted({f"{row.user_id}L" for row in ids.collect()})) or "NULL"
+    return lambda stored: stored.where(f"user_id IN ({listed})")
+
+
+def states_for(rows: DataFrame, read_versions: ReadVersions) -> DataFrame:
+    """The latest name, email and delete flag of at least the users in ``rows``."""
+    return users_all(only_users_of(rows)(read_versions()), USER_ATTRIBUTES)

@@ -44,25 +44,36 @@ def register_table(table: Table, prefix: str, namespace_folder: str) -> None:
             TBLPROPERTIES ('changewake.data' = {quoted(table.data_location)})
             """
         )
-    else:
-        registered = spark.sql(f"SHOW TBLPROPERTIES {name} ('changewake.data')").first().value
-        if registered != table.data_location:
-            raise ValueError(f"{name} belongs to another warehouse; choose a catalog prefix")
+    elif not is_registered(table, prefix):
+        raise ValueError(f"{name} belongs to another warehouse; choose a catalog prefix")
     if table.latest_commit().number:
         sync_partitions(table, prefix)
 
 
+def is_registered(table: Table, prefix: str) -> bool:
+    """Whether the session's catalog has an entry for this very table."""
+    spark, name = table.spark, qualified_name(table.spec, prefix)
+    location = f"SHOW TBLPROPERTIES {name} ('changewake.data')"
+    return spark.catalog.tableExists(name) and spark.sql(location).first()[1] == table.data_location
+
+
 def sync_partitions(table: Table, prefix: str) -> None:
-    """Make the catalog list exactly the folders of the table's latest commit.
+    """Make the catalog list exactly the columns and folders of the table's latest commit.
 
-    The table is external, so dropping a partition from the catalog leaves its files alone.
+    The table is external, so dropping a partition from the catalog leaves its files alone. A keyed
+    table gets its new folders before it loses the old ones: its view shows each key once either
+    way, and so never misses a day. In any other table that order would show rows twice.
     """
     spark, spec = table.spark, table.spec
     name = qualified_name(spec, prefix)
+    commit = table.latest_commit()
+    for column, kind in table.added_columns(commit).items():
+        if column not in spark.table(name).columns:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column} {kind})")
     columns = _partition_columns(spec)
     wanted = {
         (partition, load) if spec.partition else (load,)
-        for partition, loads in table.latest_commit().loads.items()
+        for partition, loads in commit.loads.items()
         for load in loads
     }
     listed = {
@@ -74,14 +85,17 @@ def sync_partitions(table: Table, prefix: str) -> None:
         pairs = (f"{column} = {quoted(value)}" for column, value in zip(columns, values))
         return f"PARTITION ({', '.join(pairs)})"
 
+    changes = []
     if replaced := listed - wanted:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, replaced))}")
+        changes.append(f"DROP IF EXISTS {', '.join(map(clause, replaced))}")
     if added := wanted - listed:
         located = (
             f"{clause(values)} LOCATION {quoted(table.folder_of(values[-1], values[0]))}"
             for values in added
         )
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
+        changes.append(f"ADD IF NOT EXISTS {' '.join(located)}")
+    for change in reversed(changes) if spec.key else changes:
+        spark.sql(f"ALTER TABLE {name} {change}")
 
 
 def register_views(spark: SparkSession, prefix: str) -> None:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changewake.schemas import Feed
 from changewake.session import configure, scratch_folder
+from changewake.sources.files import Folder
 from changewake.sources.table import Table, TableSpec
-from changewake.sources.topics import FolderTopic
+from changewake.sources.topics import FolderTopic, Offsets
 from changewake.warehouse import catalog
 from changewake.warehouse.tables import ALL_TABLES, ANALYTICS, CORE_TABLES
 
+_REGISTRATION = "prefix-"
+
 
 class Warehouse:
     """The tables under ``root``, reached as ``warehouse[SILVER_USERS]``.
@@ -28,6 +31,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        self._folder = Folder(spark, root)
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -38,7 +42,10 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         location = f"{self.root}/{spec.namespace}/{spec.name}"
         if location not in self._tables:
-            self._tables.setdefault(location, Table(self.spark, spec, location))
+            table = Table(self.spark, spec, location)
+            table.after_commit = self._update_catalog
+            table.archive = spec.archive and self[spec.archive]
+            self._tables.setdefault(location, table)
         return self._tables[location]
 
     def checkpoint_of(self, stream: str) -> str:
@@ -49,16 +56,26 @@ class Warehouse:
         """A topic inside the warehouse, for running without a broker."""
         return FolderTopic(f"{self.root}/topics/{feed.topic}")
 
+    def start_position(self, feed: Feed) -> Offsets:
+        """Up to where the tables held the feed's topic before any of their streams began."""
+        name = f"positions/{feed.name}.json"
+        return dict(json.loads(self._folder.read_text(name))) if self._folder.exists(name) else {}
+
+    def set_start_position(self, feed: Feed, offsets: Offsets) -> None:
+        """Make all ingests of the feed begin after ``offsets``. This can be done only once."""
+        self._folder.publish_text(f"positions/{feed.name}.json", json.dumps([*offsets.items()]))
+
     def setup(self) -> None:
         """Create the missing namespaces, tables and views. Running it again changes no row.
 
-        From here on, what is written through this object shows in the catalog at once.
+        The warehouse remembers the prefix, so from here on every writer that shares the catalog
+        brings it up to date with each commit.
         """
+        Folder(self.spark, f"{self.root}/catalogs/{_REGISTRATION}{self.catalog_prefix}").create()
         for spec in ALL_TABLES:
             table = self[spec]
             if spec in CORE_TABLES or table.latest_commit().number:
                 catalog.register_table(table, self.catalog_prefix, f"{self.root}/{spec.namespace}")
-                table.after_commit = partial(catalog.sync_partitions, prefix=self.catalog_prefix)
         catalog.register_views(self.spark, self.catalog_prefix)
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
@@ -70,3 +87,8 @@ class Warehouse:
             return self.spark.sql(text, args=dict(args or {}))
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
+
+    def _update_catalog(self, table: Table) -> None:
+        for name in self._folder.names(f"catalogs/{_REGISTRATION}*"):
+            if catalog.is_registered(table, prefix := name.removeprefix(_REGISTRATION)):
+                catalog.sync_partitions(table, prefix)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from changewake import schemas
 from changewake.schemas import ACTIVITY, COMPUTATION, DELIVERY, POSITION
 from changewake.sources.table import Retention, TableSpec
@@ -14,9 +16,16 @@ SOURCE = "source"
 # Of two changes to a user, the later commit wins, then the later place in the topic.
 USER_ORDER = ("_version", "log_offset", "partition_id")
 
+# The note in which a table of running totals names the stream that made all of its figures.
+KEPT_BY = "kept_by"
+
 # The metadata fields that silver holds as columns of their own.
 EXTRACTED_METADATA = ("device", "os", "browser", "page", "product_id", "order_id")
 
+# Lifetime totals are divided by a hash of the user, so a batch opens only its users' files.
+USER_BUCKET = "pmod(hash(user_id), 16)"
+
+_METADATA = {"metadata": "string", "_absent_numbers": "int"}
 _EVENT = schemas.EVENT_BODY | {"event_timestamp": "timestamp", "event_date": "date"}
 _CHANGE = {"cdc_operation": "string", "cdc_timestamp": "timestamp"}
 _INGESTION = {"_ingested_at": "timestamp", "_version": "bigint"}
@@ -48,15 +57,16 @@ BRONZE_USERS = TableSpec(
 BRONZE_EVENTS = TableSpec(
     ANALYTICS,
     "bronze_events",
-    DELIVERY | _EVENT | {"metadata": "string"} | _CHANGE | {"is_deleted": "int"} | _INGESTION,
+    DELIVERY | _EVENT | _METADATA | _CHANGE | {"is_deleted": "int"} | _INGESTION,
     partition="event_date",
     sort=("event_timestamp", "user_id", "event_id"),
     retention=Retention("event_date", "365 DAYS"),
 )
 
-SILVER_USERS = TableSpec(
+# The versions that compaction has taken out of silver. Reports on history read both tables.
+SUPERSEDED_USERS = TableSpec(
     ANALYTICS,
-    "silver_users",
+    "superseded_users",
     POSITION
     | schemas.SOURCE_USER
     | {
@@ -71,6 +81,12 @@ SILVER_USERS = TableSpec(
     partition="created_month",
     partition_from=_month_of("created_at"),
     sort=("user_id",),
+)
+
+SILVER_USERS = replace(
+    SUPERSEDED_USERS,
+    name="silver_users",
+    archive=SUPERSEDED_USERS,
     key=("user_id",),
     # On a full tie the origins rank as they sort: load, snapshot, stream.
     version=(*USER_ORDER, "_origin"),
@@ -81,7 +97,8 @@ SILVER_EVENTS = TableSpec(
     "silver_events",
     DELIVERY
     | _EVENT
-    | dict.fromkeys(("metadata", *EXTRACTED_METADATA), "string")
+    | _METADATA
+    | dict.fromkeys(EXTRACTED_METADATA, "string")
     | _CHANGE
     | {"_ingested_at": "timestamp"},
     partition="event_date",
@@ -136,9 +153,24 @@ GOLD_USER_LIFETIME = TableSpec(
         "days_active": "bigint",
         "is_active": "int",
     }
-    | COMPUTATION,
+    | COMPUTATION
+    | {"user_bucket": "int"},
+    partition="user_bucket",
+    partition_from=USER_BUCKET,
     sort=("user_id",),
-    key=("user_id",),
+    key=("user_id", "user_bucket"),
+)
+
+# What the summaries are computed from. It has no retention, so they outlive the events.
+HALF_HOUR_TOTALS = TableSpec(
+    ANALYTICS,
+    "half_hour_totals",
+    {"user_id": "bigint", "first_event": "timestamp", "last_event": "timestamp"}
+    | _counts("events", "page_views", "purchases")
+    | {"revenue": "decimal(37,2)", "outsized_revenue": "double"}
+    | {"_ingested_at": "timestamp", "event_date": "date"},
+    partition="event_date",
+    sort=("user_id", "first_event"),
 )
 
 GOLD_SESSION_METRICS = TableSpec(
@@ -160,6 +192,7 @@ ENRICHED_EVENTS = TableSpec(
     sort=("user_id", "event_timestamp"),
 )
 
+# A session that was merged into another is withdrawn by a version without events.
 SESSIONS = TableSpec(
     ANALYTICS,
     "sessions",
@@ -168,10 +201,12 @@ SESSIONS = TableSpec(
         "session_start": "timestamp",
         "session_end": "timestamp",
         "event_count": "bigint",
+        "_version": "bigint",
         "shelf": "string",
     },
     partition="shelf",
     sort=("user_id", "session_start"),
+    key=("user_id", "session_start", "shelf"),
 )
 
 # One bit for each day of the month on which the user was active. Bits are only ever added.
@@ -234,6 +269,15 @@ UNREADABLE_DOCUMENTS = TableSpec(
     OPERATIONS, "unreadable_documents", schemas.EVENT_DOCUMENT | {"reason": "string"}
 )
 
+UNREADABLE_CLOCKS = TableSpec(
+    OPERATIONS,
+    "unreadable_clocks",
+    POSITION
+    | {"user_id": "bigint", "field": "string", "sent_value": "bigint"}
+    | {"reason": "string", "feed": "string"},
+    partition="feed",
+)
+
 REJECTED_EDITS = TableSpec(
     OPERATIONS,
     "rejected_edits",
@@ -259,7 +303,8 @@ INGEST_LOG = TableSpec(
     "ingest_log",
     {"feed": "string", "stream_id": "string"}
     | _counts("batch_number", "message_count", "broken_count")
-    | {"over_budget": "boolean", "last_offsets": "map<bigint, bigint>"},
+    | {"over_budget": "boolean"}
+    | dict.fromkeys(("last_offsets", "message_counts", "last_arrivals"), "map<bigint, bigint>"),
     partition="feed",
 )
 
@@ -295,6 +340,14 @@ MODEL_REPORTS = TableSpec(
     {"model": "string", "metric": "string", "value": "double"} | COMPUTATION,
 )
 
+ERASURE_REPORTS = TableSpec(
+    OPERATIONS,
+    "erasure_reports",
+    {"table_name": "string"} | _counts(
+        "rows_erased", "rows_left", "rows_left_on_disk"
+    ) | COMPUTATION,
+)
+
 LAYER_TABLES = (BRONZE_USERS, BRONZE_EVENTS, SILVER_USERS, SILVER_EVENTS, GOLD_USER_ACTIVITY)
 """The path that every change takes; health checks look at these."""
 
@@ -303,6 +356,8 @@ CORE_TABLES = (*LAYER_TABLES, GOLD_DAILY_METRICS, GOLD_USER_LIFETIME, ACTIVITY_S
 
 ALL_TABLES = (
     *CORE_TABLES,
+    SUPERSEDED_USERS,
+    HALF_HOUR_TOTALS,
     GOLD_SESSION_METRICS,
     ENRICHED_EVENTS,
     SESSIONS,
@@ -314,10 +369,12 @@ ALL_TABLES = (
     REPAIRED_LETTERS,
     UNREADABLE_ENVELOPES,
     UNREADABLE_DOCUMENTS,
+    UNREADABLE_CLOCKS,
     REJECTED_EDITS,
     GOLD_RUN_REPORTS,
     INGEST_LOG,
     CONSUMER_LAG,
     TOPIC_TRAFFIC,
     MODEL_REPORTS,
+    ERASURE_REPORTS,
 )

@@ -29,7 +29,7 @@ TIME_TEXTS = [
 TYPES = [None, "", "Click", "click", "search", "signup", "login", "remove_from_cart"]
 TYPES += 3 * ["page_view", "add_to_cart", "purchase"]
 DAYS = ["2023-12-30", "2024-01-15", "2024-01-16", "2024-02-01", "2024-02-29", "2024-03-24"]
-AMOUNTS = [None, 0.0, 1.005, 2.675, -0.005, 19.990000000000002, 100.0, 1.2e7, 4e-7]
+AMOUNTS = [None, 0.0, 1.005, 2.675, -0.005, 19.990000000000002, 100.0, 1.2e7, 4e-7, 1e25]
 DAMAGED = [None, "", " ", "{}", "[]", "null", "7", "{cut", '{"user_id":1} x', "{'user_id':1}"]
 MISTYPED = ["7", 7.0, True, [7], {"id": 7}, 2**63, ""]
 

@@ -227,3 +227,22 @@ def test_a_snapshot_can_be_limited_to_some_rows(spark):
     source = input_frame(spark, "source_users", [{"user_id": 1}, {"user_id": 2}])
     changes = snapshots.snapshot_to_changes(source, utc("1970-01-02"), where="user_id > 1")
     assert rows_of(changes, "user_id", "__source_ts_ms") == [(2, 86_400_000)]
+
+
+def test_published_numbers_keep_every_digit(spark):
+    image = '{"a":{"b":12345678901234567.89},"c":1e999,"d":[0.10,-0,{"e":1E400}],"f":"1.0"}'
+    rows = [{"record_key": '{"id":"k"}', "after_image": image}]
+    unwrapped = envelopes.unwrap_documents(input_frame(spark, "change_envelopes", rows))
+    assert unwrapped.first().msg_value == (
+        '{"a_b":12345678901234567.89,"c":1e999,"d":[0.10,-0,{"e":1E400}],"f":"1.0",'
+        '"__deleted":false}'
+    )
+
+
+def test_an_object_in_a_text_field_keeps_its_numbers(spark):
+    text = '{"event_id":{"event_type":2.50},"metadata":{"element":{"page":1.5},"page":1.50}}'
+    documents = input_frame(spark, "event_documents", [{"doc_id": "d", "doc_json": text}])
+    changes = snapshots.documents_to_changes(documents, utc("2024-01-01"))
+    assert rows_of(changes, "event_id", "metadata_element", "metadata_page") == [
+        ('{"event_type":2.50}', '{"page":1.5}', "1.50")
+    ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import random
-import re
 
 from changewake.capture.envelopes import unwrap_documents
 from changewake.capture.messages import decode_changes
@@ -50,9 +49,7 @@ def reading_of(text: str) -> tuple:
 
 
 def as_published(document: dict) -> str:
-    """JSON has no infinite number, so one that overflows a double is published as text."""
-    flat = canonical(flattened(document) | {"__deleted": False})
-    return re.sub(r"-?Infinity", r'"\g<0>"', flat)
+    return canonical(flattened(document) | {"__deleted": False})
 
 
 def test_messages(spark):

@@ -18,7 +18,7 @@ from changewake.warehouse.tables import (
     GOLD_USER_ACTIVITY,
     SILVER_EVENTS,
 )
-from tests.building import activity, event, input_frame, user
+from tests.building import activity, event, input_frame, user, utc
 from tests.comparing import rows_of
 from tests.stopping import STOPPED, stopping_at
 
@@ -171,3 +171,27 @@ def test_a_batch_that_fails_its_check_stays_in_staging(refresh, warehouse, monke
     assert not warehouse[ACTIVITY_STAGING].read().isEmpty()
     refresh.stage_and_publish(january(1), january(3))
     assert gold_rows(warehouse) == [*RECOMPUTED, (4, 9, 7)]
+
+
+def test_days_written_but_not_reported_are_still_missed(refresh, warehouse):
+    with stopping_at(GOLD_RUN_REPORTS), pytest.raises(OSError, match=STOPPED):
+        refresh.catch_up(january(1), january(4))
+    assert rows_of(
+        restarted(warehouse).catch_up(january(1), january(4)), "day(target_date)"
+    ) == [(3,)]
+    assert restarted(warehouse).catch_up(january(1), january(4)).isEmpty()
+
+
+def test_an_empty_day_is_announced_before_it_is_cleared(refresh, warehouse, caplog):
+    with stopping_at(GOLD_USER_ACTIVITY), pytest.raises(OSError, match=STOPPED):
+        refresh.daily_run(january(2))
+    assert "No events on 2024-01-02" in caplog.text
+    assert gold_rows(warehouse) == STORED
+
+
+def test_a_given_time_picks_days_by_arrival_at_the_broker(spark, refresh, warehouse):
+    late = event(1, "click", "2024-01-09", appended_at=utc("2024-03-05"))
+    loads.load_events(warehouse, input_frame(spark, "event_changes", [late]))
+    report = restarted(warehouse).refresh_late_days(utc("2024-03-05"))
+    assert rows_of(report, "day(target_date)") == [(9,)]
+    assert restarted(warehouse).refresh_late_days().count() == 3

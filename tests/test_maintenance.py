@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -11,6 +12,7 @@ import pytest
 
 from changewake.plans import loads, maintenance, queries
 from changewake.quality.monitoring import table_sizes
+from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import (
     BRONZE_EVENTS,
     BRONZE_USERS,
@@ -140,3 +142,56 @@ def test_sizes_rank_all_five_layers(spark, small_data):
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0
     (keyed,) = duckdb_over(small_data).sql("SELECT count(user_id) FROM user_changes").fetchall()[0]
     assert {table.row_count for table in ranked if table.table_name.endswith("_users")} == {keyed}
+
+
+def test_a_large_day_is_compacted_into_consecutive_ranges_of_users(warehouse, monkeypatch):
+    for start in range(3):
+        clicks = [event(user_id, "click", "2024-01-01") for user_id in range(start, 9000, 3)]
+        load_events(warehouse, *clicks, *[event(start, "click", "2024-01-02")] * 20)
+    table = warehouse[SILVER_EVENTS]
+    size = sum(file.stat().st_size for file in files_of(table, ["2024-01-01"]))
+    monkeypatch.setattr(maintenance, "TARGET_FILE_BYTES", int(size / 2.5))
+    assert maintenance.compact(table)
+    files = files_of(table, ["2024-01-01"])
+    users = sorted(pq.ParquetFile(file).read()["user_id"].to_pylist() for file in files)
+    assert len(users) == 3 and all(one[-1] < other[0] for one, other in pairwise(users))
+    assert (table.read().count(), len(files_of(table, ["2024-01-02"]))) == (9060, 1)
+
+
+@pytest.mark.parametrize("query", [queries.compact_gold_month, queries.compact_silver_users])
+def test_the_ready_made_compactions_end_with_fewer_files(
+    spark, small_data, warehouse, monkeypatch, query
+):
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    files_after = query(spark, small_data).inputFiles()
+    spec = GOLD_USER_ACTIVITY if query is queries.compact_gold_month else SILVER_USERS
+    appended = Path(warehouse[spec].data_location).glob("load_id=append-*/*/*.parquet")
+    assert len(files_after) < len(list(appended))
+
+
+def test_cleanup_takes_only_its_own_replaced_files_after_the_grace_period(spark, warehouse):
+    load_users(Warehouse(spark, warehouse.root), user(1, 1))
+    load_users(warehouse, user(1, 2), user(1, 3))
+    table = warehouse[SILVER_USERS]
+    maintenance.compact(table)
+    with stopping_at(SILVER_USERS), pytest.raises(OSError, match=STOPPED):
+        load_users(warehouse, user(2, 9))
+    assert len(table.replaced_folders()) == 2
+
+    def cleaned(hours: int) -> list[tuple]:
+        report = maintenance.reclaim_storage([table], timedelta(hours=hours))
+        return rows_of(report, "rows_kept", "rows_on_disk", "bytes_after < bytes_before")
+
+    assert [cleaned(1), cleaned(0), cleaned(0)] == [
+        [(1, 5, False)],
+        [(1, 3, True)],
+        [(1, 3, False)],
+    ]
+    assert rows_of(table.read_disk(), "user_id", "_version") == [(1, 1), (1, 3), (2, 9)]
+    assert len(table.replaced_folders()) == 1
+
+
+def test_expiry_and_compaction_free_space_in_every_layer(spark, small_data):
+    report = queries.reclaim_storage(spark, small_data)
+    laws = ("rows_on_disk = rows_kept", "rows_kept < rows_loaded", "bytes_after < bytes_before")
+    assert rows_of(report, *laws) == [(True, True, True)] * 5

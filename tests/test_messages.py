@@ -28,6 +28,7 @@ VERDICTS = {
         '{"user_id":1}}}',
         '{"user_id":1}{"user_id":2}',
         '{"user_id":1},"value":{}',
+        '{"user_id":1},"end of framed text":null}} junk',
         '{"user_id":1,}',
         "{'user_id':1}",
         '{"user_id":01}',
@@ -86,9 +87,10 @@ def test_values_are_read_as_sent(spark):
     assert rows_of(decoded, *columns) == [(9007199254740993, "true", "12", 7.0, None, "😀/")]
 
 
-def test_a_number_in_a_text_field_keeps_its_spelling(spark):
-    spellings = ["-1E+2", "1.50", "12345678.25"]
-    texts = [f'{{"metadata_total":1.50, "event_id" : {number}}}' for number in spellings]
+@pytest.mark.parametrize("key", ["event_id", r"event\u005Fid", r"\u0065vent\u005fid"])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, key):
+    spellings = ["-0", "-1E+2", "1.50", "12345678.25"]
+    texts = [f'{{"metadata_total":1.50, "{key}" : {number}}}' for number in spellings]
     decoded = decode_changes(messages_of(spark, texts), EVENTS.fields)
     assert rows_of(decoded, "event_id", "metadata_total") == [(text, 1.5) for text in spellings]
 
@@ -123,8 +125,8 @@ def test_only_certain_repairs_are_replayed_and_only_once(spark, warehouse):
     stored = stored_event_facts(warehouse[SILVER_EVENTS].read())
     assert rows_of(stored, "log_offset", "user_id", "year(event_date)", "total", "page") == [
         (0, 7, 2024, 12000000.5, ""),
-        (1, 8, 1970, 0, "/p"),
-        (6, 10, 1970, 0, ""),
+        (1, 8, 1970, None, "/p"),
+        (6, 10, 1970, None, ""),
     ]
 
 

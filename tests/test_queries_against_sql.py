@@ -34,7 +34,12 @@ STATEMENTS = {
 STATEMENTS["stream_daily_activity"] = STATEMENTS["daily_user_activity"]
 STATEMENTS["stream_user_lifetime"] = STATEMENTS["user_lifetime"]
 
-ROWS_WITHOUT_INPUT = {"event_cardinality_approx": 1, "table_sizes": 5, "consumer_lag_alerts": 4}
+ROWS_WITHOUT_INPUT = {
+    "event_cardinality_approx": 1,
+    "table_sizes": 5,
+    "reclaim_storage": 5,
+    "consumer_lag_alerts": 4,
+}
 
 
 def run_selected(request, spark, data_dir: str) -> dict[str, Future]:

@@ -10,8 +10,9 @@ import pytest
 
 from changewake.analytics import queries as analytics
 from changewake.capture import queries as capture
-from changewake.landing import read_user_versions
+from changewake.landing import read_events, read_user_versions
 from changewake.layers import queries as layers
+from changewake.layers.gold import daily_metrics
 from changewake.layers.silver import event_facts_on
 from changewake.plans import loads
 from changewake.quality import queries as quality
@@ -49,6 +50,26 @@ def test_a_choice_of_days_reaches_the_raw_scan(spark, small_data, plan_of):
     assert "LessThan(event_timestamp,172800000)" in pushed
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.order_revenue,
+        analytics.top_pages_daily,
+        analytics.search_term_report,
+        analytics.abandoned_carts,
+        analytics.campaign_attribution,
+    ],
+)
+def test_the_event_type_reaches_every_scan(spark, small_data, plan_of, query):
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of(query(spark, small_data)))
+    assert scans and all("event_type" in pushed for pushed in scans)
+
+
+def test_daily_metrics_scan_the_events_once(spark, small_data, plan_of):
+    metrics = daily_metrics(read_events(spark, small_data), read_user_versions(spark, small_data))
+    assert plan_of(metrics).count("event_changes.parquet") == 1
+
+
 def test_user_state_is_reduced_before_its_only_shuffle(spark, small_data, plan_of):
     plan = plan_of(layers.users_all(spark, small_data))
     assert plan.count("Exchange") == 1
@@ -63,6 +84,8 @@ def test_sessions_sort_time_slots_and_not_events(spark, small_data, plan_of):
 def test_only_a_small_batch_is_broadcast_to_filter_users(spark, small_data, plan_of, monkeypatch):
     batch = spark.range(3).toDF("user_id")
     read_versions = partial(read_user_versions, spark, small_data)
+    assert "In(user_id, [0,1,2])" in plan_of(user_lookup.states_for(batch, read_versions))
+    monkeypatch.setattr(user_lookup, "MAX_LISTED_USERS", 2)
     plan = plan_of(user_lookup.states_for(batch, read_versions))
     assert plan.index("partial_max_by") < plan.index("BroadcastHashJoin")
     monkeypatch.setattr(user_lookup, "MAX_BROADCAST_USERS", 2)

@@ -1,16 +1,19 @@
-"""Starting and repairing the replica of the user table."""
+"""Starting and repairing the replicas of the user table and the event collection."""
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from changewake.layers.silver import users_all
-from changewake.plans import loads, replication
+from changewake.plain_sql import statement
+from changewake.plans import loads, queries, replication
 from changewake.sources.topics import FolderTopic
 from changewake.streaming.runner import await_all
-from changewake.warehouse.tables import BRONZE_USERS, SILVER_USERS
-from tests.building import add_file, input_frame, message, millis, user, utc
-from tests.comparing import rows_of
+from changewake.warehouse.tables import BRONZE_EVENTS, BRONZE_USERS, SILVER_EVENTS, SILVER_USERS
+from tests.building import add_file, event, input_frame, landing_folder, message, millis, user, utc
+from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import STOPPED, stopping_at
 
 NOON = "2024-04-11T12:00"
@@ -72,3 +75,54 @@ def test_writes_during_an_unlocked_snapshot_are_not_lost(spark, warehouse, tmp_p
         (4, "User 4", 0),
         (5, "User 5", 0),
     ]
+
+
+def test_a_dump_hands_over_to_a_log_that_also_holds_older_changes(spark, tmp_path):
+    midnight = millis("2024-04-11")
+    log = [
+        user(1, midnight - 1),
+        user(2, midnight),
+        user(8, midnight - 1),
+        user(9, midnight + 1, "c"),
+    ]
+    dump = [{"user_id": user_id, "full_name": "source"} for user_id in (1, 2)]
+    data_dir = landing_folder(tmp_path, source_users=dump, handover_messages=map(message, log))
+    replica = queries.live_source_snapshot(spark, data_dir)
+    assert rows_of(replica, "user_id", "from_snapshot") == [(1, True), (2, False), (9, False)]
+
+
+def test_a_later_snapshot_finishes_a_stopped_one_and_doubles_nothing(spark, warehouse):
+    bodies = {"a": ("same", 1), "b": ("same", 1), "c": ("streamed", 2), "d": ("later", 3)}
+    rows = [
+        {"doc_id": key, "doc_json": json.dumps({"event_id": name, "user_id": user_id})}
+        for key, (name, user_id) in bodies.items()
+    ]
+    documents = input_frame(spark, "event_documents", rows)
+    streamed = event(2, None, None, event_id="streamed")
+    loads.load_events(warehouse, input_frame(spark, "event_changes", [streamed]))
+    with stopping_at(SILVER_EVENTS), pytest.raises(OSError, match=STOPPED):
+        replication.load_event_snapshot(warehouse, documents, utc("2024-01-05"), "user_id < 3")
+    for day in ("2024-01-06", "2024-01-07"):
+        replication.load_event_snapshot(warehouse, documents, utc(day))
+    for spec in (BRONZE_EVENTS, SILVER_EVENTS):
+        stored = rows_of(warehouse[spec].read(), "event_id", "day(cdc_timestamp)")
+        assert stored == [("later", 6), ("same", 5), ("same", 5), ("streamed", 1)]
+
+
+def test_the_ready_made_event_repair(spark, small_data):
+    texts = ("device", "page", "product_id", "order_id")
+    expected = f"""
+        SELECT coalesce(event_id, _id) AS event_id, user_id,
+            coalesce(event_type, 'unknown') AS event_type,
+            happened_at AS event_timestamp, CAST(happened_at AS DATE) AS event_date,
+            {", ".join(f"coalesce(metadata_{name}, '') AS {name}" for name in texts)},
+            'SNAPSHOT' AS cdc_operation,
+            TIMESTAMPTZ '2024-01-01' + to_days(CAST(event_date >= '2023-12-25' AS INTEGER))
+                AS cdc_timestamp
+        FROM (
+            SELECT *, CAST(epoch_ms(coalesce(event_timestamp, 0)) AS TIMESTAMPTZ) AS happened_at
+            FROM ({statement("capture", "event_snapshot_load")})
+        )
+        WHERE user_id IS NOT NULL AND event_date <= '2023-12-28'"""
+    repaired = queries.event_resnapshot_repair(spark, small_data)
+    assert_matches_sql(repaired.toArrow(), expected, small_data)

@@ -7,12 +7,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from changewake import session
 from changewake.plans import loads
 from changewake.schemas import MESSAGE
 from changewake.sources import jdbc, topics
-from changewake.sources.export import read_export
+from changewake.sources.export import describe_export, export_json, read_export
 from tests.building import frame, user, utc, versions_of
 from tests.comparing import rows_of
 
@@ -39,6 +40,25 @@ def test_a_rerun_replaces_the_export_and_values_survive_it(spark, tmp_path):
     ]
 
 
+def test_an_export_describes_itself_and_outlives_a_failed_rerun(spark, tmp_path):
+    answer = spark.sql(
+        """VALUES (TIMESTAMP '2024-01-02 03:04:05.000006', 1 / 3, '', array(DATE '0001-01-01')),
+            (NULL, NULL, NULL, NULL) AS answer(at, share, text, days)"""
+    )
+    export_json(answer, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        export_json(spark.range(1).selectExpr("string(raise_error('broken'))"), str(tmp_path))
+    exported = read_export(spark, str(tmp_path))
+    assert (exported.dtypes, rows_of(exported)) == (answer.dtypes, rows_of(answer))
+    assert describe_export(spark, str(tmp_path))["row_count"] == 2
+
+    export_json(answer.limit(0), str(tmp_path))
+    assert read_export(spark, str(tmp_path)).collect() == []
+    assert describe_export(
+        spark, str(tmp_path)
+    )["columns"][0] == {"name": "at", "type": "timestamp"}
+
+
 def test_broker_records_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset long"
     schema += ", timestamp timestamp"
@@ -63,9 +83,9 @@ def test_a_broker_address_reads_from_the_start_or_after_given_offsets():
         "subscribe": "users",
         "startingOffsets": "earliest",
     }
-    resumed = topic.source_options(after={3: 41})
-    assert json.loads(resumed["assign"]) == {"users": [3]}
-    assert json.loads(resumed["startingOffsets"]) == {"users": {"3": 42}}
+    resumed = topic.source_options(after={3: 41}, partitions=[0, 3])
+    assert json.loads(resumed["assign"]) == {"users": [0, 3]}
+    assert json.loads(resumed["startingOffsets"]) == {"users": {"0": -2, "3": 42}}
 
 
 @pytest.mark.parametrize(("lowest", "highest", "count"), [(0, 0, 4), (-3, 10, 4), (5, 7, 16)])

@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from changewake.capture.messages import decode_changes, split_dead_letters
 from changewake.layers import bronze, gold, silver
+from changewake.plans import summaries
 from changewake.schemas import COMPUTATION, EVENTS, USERS
 from changewake.sources.inputs import INPUTS, read_files, stream_files
-from changewake.sources.table import TableSpec
+from changewake.sources.table import Batch, Table, TableSpec
 from changewake.sources.topics import FolderTopic
 from changewake.streaming import enrichment, ingest, queries, sessions, totals, traffic
 from changewake.streaming.lag import LagMonitor
 from changewake.streaming.runner import await_all
 from changewake.warehouse import tables
-from tests.building import MINUTE, add_file, event, message, millis, user, versions_of
+from tests.building import (
+    MINUTE,
+    activity,
+    add_file,
+    event,
+    events_of,
+    input_frame,
+    message,
+    millis,
+    user,
+    versions_of,
+)
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tests.odd_rows import odd_inputs
 from tests.stopping import STOPPED, stopping_at
@@ -233,3 +247,56 @@ def test_lag_starts_at_the_size_of_each_topic_and_ends_at_zero(spark, small_data
         ("users", 1, users),
         ("users", 2, 0),
     ]
+
+
+def test_a_restored_file_with_an_old_date_is_ingested_once(warehouse, folder, topic):
+    for user_id in (1, 2):
+        add_file(folder, "user_messages", [message(user(user_id, 1))])
+        if user_id == 2:
+            os.utime(folder / "part-001.parquet", (86_400, 86_400))
+        await_all(ingest.merge_users(topic, warehouse))
+    await_all(ingest.merge_users(topic, warehouse))
+    assert rows_of(warehouse[tables.SILVER_USERS].read(), "user_id") == [(1,), (2,)]
+
+
+def test_lag_readings_count_each_waiting_message_once(warehouse, folder, topic):
+    watched = mock.Mock(wraps=topic)
+    monitor = LagMonitor(watched, USERS, warehouse)
+    for waiting in (3, 6):
+        add_file(folder, "user_messages", [message(None)] * 3)
+        assert monitor.measure().lag_messages == waiting
+    assert [call.kwargs["after"] for call in watched.read.call_args_list] == [{}, {0: 2}]
+
+
+def test_running_totals_refuse_figures_from_other_jobs(spark, warehouse, versions):
+    events, batch = events_of(spark, [event(1, "click", "2024-01-01")]), Batch("stream", 0)
+    stored = input_frame(spark, "stored_activity", [activity("2024-01-01", 1)])
+    warehouse[tables.GOLD_USER_ACTIVITY].append(stored)
+    with pytest.raises(totals.ForeignTotalsError):
+        totals.add_to_activity(warehouse, lambda: versions, events, batch)
+
+    totals.add_to_lifetime(warehouse, lambda: versions, events, batch)
+    summaries.refresh_user_lifetime(warehouse, events, versions)
+    with pytest.raises(totals.ForeignTotalsError):
+        totals.add_to_lifetime(warehouse, lambda: versions, events, Batch("stream", 1))
+
+
+def test_a_batch_of_one_user_touches_only_that_user(spark, warehouse, versions):
+    everyone = events_of(spark, [event(user_id, "click", "2024-01-01") for user_id in range(200)])
+    one, batch = events_of(spark, [event(5, "click", "2023-12-31T23:50")]), Batch("stream", 1)
+    totals.add_to_lifetime(warehouse, lambda: versions, everyone, Batch("stream", 0))
+    sessions.add_to_sessions(warehouse, everyone, Batch("stream", 0))
+
+    lifetime, opened = warehouse[tables.GOLD_USER_LIFETIME], []
+
+    def read_and_note(*partitions):
+        opened.extend((rows := Table.read(lifetime, *partitions)).inputFiles())
+        return rows
+
+    with mock.patch.object(lifetime, "read", read_and_note):
+        totals.add_to_lifetime(warehouse, lambda: versions, one, batch)
+    sessions.add_to_sessions(warehouse, one, batch)
+    assert (len(opened), len(lifetime.read().inputFiles())) == (1, 17)
+    assert rows_of(lifetime.read_batch(batch), "user_id", "days_active") == [(5, 2)]
+    written = warehouse[tables.SESSIONS].read_batch(batch)
+    assert rows_of(written, "user_id", "event_count") == [(5, 0), (5, 2)]

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
+from changewake.analytics.traffic import search_terms
+from changewake.layers.history import user_version_history
+from changewake.layers.silver import stored_event_facts
 from changewake.plans import end_to_end, loads, maintenance, summaries
+from changewake.plans.gold_refresh import GoldRefresh
 from changewake.sources.topics import FolderTopic
 from changewake.warehouse import Warehouse, tables
 from tests.building import add_file, event, events_of, input_frame, message, user, versions_of
@@ -16,6 +22,10 @@ def load_users(warehouse: Warehouse, *rows: dict) -> None:
     loads.load_users(warehouse, input_frame(warehouse.spark, "user_changes", rows))
 
 
+def load_events(warehouse: Warehouse, *rows: dict) -> None:
+    loads.load_events(warehouse, input_frame(warehouse.spark, "event_changes", rows))
+
+
 def test_setup_creates_empty_tables_with_their_declared_columns(spark, warehouse):
     warehouse.setup()
     for spec in tables.CORE_TABLES:
@@ -94,3 +104,80 @@ def test_the_whole_flow_resumes_and_repeats_without_doubling(warehouse, tmp_path
         "gold_user_activity": 1,
     }
     assert (run(), rows_of(gold.read())) == (counts, stored)
+
+
+def test_a_change_to_a_user_alone_reaches_gold(warehouse, tmp_path):
+    users, events = tmp_path / "users", tmp_path / "events"
+    add_file(
+        events, "event_messages", [message(event(n, "click", "2024-04-01")) for n in (1, 2, 3)]
+    )
+    for changes in (
+        [user(1, 1), user(2, 1)],
+        [user(1, 2, "d", email="new@shop.example"), user(3, 2)],
+    ):
+        add_file(users, "user_messages", map(message, changes))
+        end_to_end.topics_to_gold(warehouse, FolderTopic(str(users)), FolderTopic(str(events)))
+    gold = warehouse[tables.GOLD_USER_ACTIVITY]
+    assert rows_of(gold.current(), "user_email", "user_is_active", "event_count") == [
+        ("new@shop.example", 0, 1),
+        ("user2@shop.example", 1, 1),
+        ("user3@shop.example", 1, 1),
+    ]
+    assert gold.read().count() == 5
+
+
+def test_plain_sql_sees_the_commit_of_a_writer_that_never_ran_setup(spark, warehouse):
+    warehouse.setup()
+    load_users(Warehouse(spark, warehouse.root), user(1, 1))
+    assert spark.table(f"{warehouse.catalog_prefix}analytics.v_silver_users_all").count() == 1
+
+
+def test_summaries_outlive_the_events_behind_them(warehouse):
+    load_events(
+        warehouse, event(1, "purchase", "2020-01-01", total=2.5), event(1, "click", "2024-01-01")
+    )
+    summaries.summarize(warehouse)
+    maintenance.expire(warehouse[tables.SILVER_EVENTS], date(2024, 6, 1))
+    load_events(warehouse, event(1, "click", "2020-01-01"), event(1, "click", "2024-01-01T00:10"))
+    for _ in range(2):
+        summaries.summarize(warehouse)
+    lifetime = warehouse[tables.GOLD_USER_LIFETIME].current()
+    assert rows_of(
+        lifetime, "total_lifetime_events", "total_revenue", "days_active"
+    ) == [(4, 2.5, 2)]
+    figures = ("total_events", "total_active_users", "avg_session_duration_minutes")
+    assert rows_of(
+        warehouse[tables.GOLD_DAILY_METRICS].current(), *figures
+    ) == [(2, 1, 0), (2, 1, 10)]
+    assert rows_of(warehouse[tables.DAILY_USER_SKETCHES].current(), "event_count") == [(2,), (2,)]
+
+
+def test_stored_events_tell_a_missing_number_from_zero(warehouse):
+    searches = [event(1, "search", 0, query="hat", results_count=hits) for hits in (None, 0, 4)]
+    load_events(warehouse, *searches)
+    report = search_terms(stored_event_facts(warehouse[tables.SILVER_EVENTS].read()))
+    assert rows_of(report) == [("hat", 3, 1, 1, 2.0)]
+
+
+def test_history_survives_compaction(warehouse):
+    for version in (1, 2, 3):
+        load_users(warehouse, user(1, version, email=f"{version}@shop.example"))
+        assert maintenance.compact(warehouse[tables.SILVER_USERS])
+    assert warehouse[tables.SILVER_USERS].read().count() == 1
+    assert user_version_history(loads.all_user_versions(warehouse)).count() == 3
+
+
+def test_clocks_in_the_wrong_unit_keep_their_value_or_are_quarantined(warehouse):
+    micros, nanos = 1_705_312_800_000_000, 1_705_312_800_000_000_000
+    for _ in range(2):
+        load_events(warehouse, *(event(1, "click", at) for at in (-micros, nanos, micros)))
+    GoldRefresh.from_silver(warehouse).refresh_late_days()
+    gold = warehouse[tables.GOLD_USER_ACTIVITY].current()
+    assert rows_of(gold, "unix_millis(last_event_timestamp)") == [(-micros,), (0,), (micros,)]
+    quarantined = warehouse[tables.UNREADABLE_CLOCKS].read()
+    assert rows_of(quarantined, "field", "sent_value") == [("event_timestamp", nanos)]
+
+    assert maintenance.compact(warehouse[tables.SILVER_EVENTS])
+    expired = maintenance.expire(warehouse[tables.SILVER_EVENTS], date(2024, 1, 1))
+    assert rows_of(expired, "rows_expired", "year(oldest_kept)") == [(4, 56009)]
+    assert warehouse.sql("SELECT * FROM silver_events").count() == 2
