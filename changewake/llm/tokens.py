@@ -7,23 +7,27 @@ import re
 import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.normalizers import ByteLevel
 
-from changewake.llm.arrays import binaries, bounded, cut, offsets_of
+from changewake.llm.arrays import binaries, bounded, cut, flat_bytes, offsets_of
 from changewake.llm.corpus import texts
 
 ID_TYPE = np.dtype("<u4")
 
+_BATCH_BYTES = 8 << 20
 _MAX_REMEMBERED_WORDS = 690_000
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation.replace("'", "")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{re.escape(_MARKS)}]*$"
+_LOWER_CASE_WORD = re.compile(f"[{_LETTERS.lower()}]+")
 _PROBE = " \t\n\v\f\r".join(
     [f"{letter}n{letter} {letter}" for letter in _LETTERS] + [f"End{mark}." for mark in _MARKS]
 )
@@ -52,12 +56,12 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def to_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = None, _packed([end_id])
-        for batch in bounded(batches):
+        encode = None
+        for batch in bounded(batches, limit=_BATCH_BYTES):
             encode = encode or _encoder(Tokenizer.from_str(definition.value))
-            encoded = [encode(text) + end for text in batch["text"].cast(pa.binary()).to_pylist()]
-            ids = np.frombuffer(b"".join(encoded), np.uintc).astype(ID_TYPE)
-            row, start, length = cut(np.array([len(text) // len(end) for text in encoded]), capacity)
+            data, offsets = flat_bytes(_joined(encode(batch["text"]), _packed([end_id])))
+            ids = data.view(np.uintc).astype(ID_TYPE)
+            row, start, length = cut(np.diff(offsets) // ID_TYPE.itemsize, capacity)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
@@ -75,12 +79,16 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+def _joined(first: pa.Array, second: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(first, second, b"")
+
+
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     """Encode word by word if a probe shows that this tokenizer allows it, or else text by text."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words, probe = _WordIds(tokenizer), _PROBE.encode()
-    return words.by_word if words.by_word(probe) == words.at_once(probe) else words.at_once
+    words, probe = _WordIds(tokenizer), pa.array([_PROBE])
+    return words.by_word if words.by_word(probe) == words.by_text(probe) else words.by_text
 
 
 class _WordIds(dict):
@@ -91,26 +99,37 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._encode = partial(tokenizer.encode, add_special_tokens=False)
         self._split_word = tokenizer.model.tokenize
         self._spell_bytes = ByteLevel().normalize_str
 
-    def at_once(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = self.at_once(word)
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
+    def by_text(self, batch: pa.Array) -> pa.Array:
+        return pa.array(
+            [_packed(self._encode(text).ids) for text in batch.to_pylist()], pa.binary()
+        )
+
+    def by_word(self, batch: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(batch)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), distinct)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+        ids = _joined(self._look_up(stems), self._look_up(marks)).take(words.indices)
+        data, offsets = flat_bytes(ids)
+        return binaries(data, offsets[split.offsets.to_numpy()])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        words = words.dictionary_encode()
+        known = list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(known, pa.binary()).take(words.indices)
+
+    def __missing__(self, word: str) -> bytes:
+        if _LOWER_CASE_WORD.fullmatch(word):
+            spelled = word if word.isascii() else self._spell_bytes(word)
+            ids = [token.id for token in self._split_word(spelled)]
         else:
-            spelled = text if text.isascii() else self._spell_bytes(text)
-            ids = _packed([token.id for token in self._split_word(spelled)])
+            ids = self._encode(word).ids
         if len(self) >= _MAX_REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+        return self.setdefault(word, _packed(ids))
