@@ -24,7 +24,8 @@ PEAKS = 3
 _BATCH_TEXTS = 32
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.3
-_WORD_DROPOUT = 0.05
+# Training hides a word that this many texts use half of the time, as new texts hold unseen words.
+_HALF_HIDDEN_USERS = 1
 
 
 def embedding_rows(words: Words) -> np.ndarray:
@@ -49,7 +50,11 @@ def train(
     gradient steps. Without both labels there is nothing to tell apart, and every text scores 0.
     """
     random = np.random.default_rng(0)
-    weights = _initial_weights(texts, labels, random)
+    users = np.zeros((2, TABLE_ROWS), np.float32)
+    for rows, label in zip(texts, labels):
+        users[label, rows.ravel()] += 1
+    dropout = _HALF_HIDDEN_USERS / (_HALF_HIDDEN_USERS + users.sum(0))
+    weights = _initial_weights(users, random)
     if len(np.unique(labels)) < 2:
         return weights | {"output": 0 * weights["output"], "intercept": np.array([-np.inf])}
 
@@ -59,7 +64,7 @@ def train(
     moments: dict[str, tuple] = {}
     for step, chosen in enumerate(order[: steps * _BATCH_TEXTS].reshape(steps, -1), 1):
         rows = np.concatenate([texts[text] for text in chosen])
-        rows[random.random(len(rows)) < _WORD_DROPOUT] = 0
+        rows[random.random(len(rows)) < dropout[rows[:, 0]]] = 0
         lengths = np.array([len(texts[text]) for text in chosen])
         dense, touched, sparse = gradients(weights, rows, lengths, labels[chosen])
         decay = 1 - (step - 1) / steps
@@ -70,7 +75,6 @@ def train(
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             weights[name] -= _LEARNING_RATE * decay * direction
         np.subtract.at(weights["table"], touched, (_EMBEDDING_RATE * decay * sparse).astype("f4"))
-        weights["table"][0] = 0
     return weights
 
 
@@ -90,9 +94,9 @@ def gradients(
         "biases": by_feature.sum((0, 1)),
         "filters": np.einsum("tpf,tpfw->fw", by_feature, windows[winners]) * _filter_mask(),
     }
-    touched = padded[winners[..., None] + np.arange(max(WIDTHS))]
+    touched = padded[winners[..., None] + np.arange(max(WIDTHS))].ravel()
     by_word = (by_feature[..., None] * weights["filters"]).reshape(-1, DIMENSIONS)
-    return dense, touched.ravel(), np.repeat(by_word, ROWS_PER_WORD, axis=0)
+    return dense, touched[touched > 0], np.repeat(by_word, ROWS_PER_WORD, axis=0)[touched > 0]
 
 
 def _filter_mask() -> np.ndarray:
@@ -101,25 +105,21 @@ def _filter_mask() -> np.ndarray:
     return np.arange(max(WIDTHS) * DIMENSIONS) < reach[:, None]
 
 
-def _initial_weights(
-    texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
-) -> dict[str, np.ndarray]:
+def _initial_weights(users: np.ndarray, random: np.random.Generator) -> dict[str, np.ndarray]:
     """Start one dimension of each row at the cautious share of label 1 among texts that use it.
 
     Max pooling passes a gradient to few places per filter, so from a random start the few telling
-    words of a long text would take very many epochs to be noticed at all.
+    words of a long text would take very many epochs to be noticed at all. One text is not counted,
+    so that the network cannot recognise a text by words that only it has.
     """
-    users = np.zeros((2, TABLE_ROWS), np.float32)
-    for rows, label in zip(texts, labels):
-        users[label, rows.ravel()] += 1
     table = np.zeros((TABLE_ROWS, DIMENSIONS), np.float32)
-    table[:, 0] = (users[1] / (users.sum(0) + 2)) ** 2
+    table[:, 0] = (np.maximum(users[1] - 1, 0) / (users.sum(0) + 1)) ** 2
     filters = random.normal(0, 0.1, _filter_mask().shape)
     filters[:, 0] += 0.5
     return {
         "table": table,
         "filters": (filters * _filter_mask()).astype(np.float32),
-        "biases": np.zeros(len(filters)),
+        "biases": np.full(len(filters), 0.1),
         "output": random.normal(0.2, 0.1, (PEAKS, len(filters))) / PEAKS,
         "intercept": np.array([-3.0]),
     }

@@ -20,7 +20,8 @@ DEFAULT_THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_BYTES = 32 << 20
 
-# One labelled document in this many is never fitted, so that there are some to calibrate on.
+# Once the classifier has its first examples, every so many are set aside to calibrate on.
+_FIRST_EXAMPLES = 1000
 _CALIBRATION_EVERY = 8
 # A language's threshold moves by 0.1 only if that saves more than one mistake.
 _MISTAKES_PER_UNIT_MOVED = 10
@@ -84,12 +85,13 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     """The labels of a fixed pseudo-random choice of documents that stays within both bounds."""
     sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length("text") + F.lit(16)).alias("size"))
     drawn = (
-        labels.where(f"pmod(xxhash64(doc_id), {_CALIBRATION_EVERY}) > 0")
-        .join(sizes.where(F.col("size") <= max_bytes), "doc_id")
+        labels.join(sizes.where(F.col("size") <= max_bytes), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
         .toArrow()
     )
+    set_aside = slice(_FIRST_EXAMPLES, None, _CALIBRATION_EVERY)
+    drawn = drawn.take(np.delete(np.arange(len(drawn)), set_aside))
     fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")
     return docs.sparkSession.createDataFrame(drawn.slice(0, fitting).select(["doc_id", "toxic"]))
 
