@@ -30,6 +30,7 @@ _SYMBOL = np.dtype("<u2")
 _CLASSES = 2048
 _MAX_OWN_SYMBOLS = 30_000
 _MIN_OWN_COUNT = 5
+_MAX_BROADCAST_BYTES = 64
 # Every state is credited with this share of the corpus, so that none rules out a symbol.
 _EMISSION_PRIOR = 0.002
 _INITIAL_STAY = 0.7
@@ -58,7 +59,7 @@ def score_documents(
     of the whole text under add-one-half token counts, and under the hidden Markov model.
 
     Baum-Welch reads each training text as consecutive sequences of ``sequence_tokens``. The counts
-    of at most ``broadcast_tokens`` frequent tokens are sent to the texts, and the rest are joined.
+    of at most ``broadcast_tokens`` short, frequent tokens go to the texts; the rest are joined.
 
     A null or empty text is the end token alone. Rows without an id are left out; repeated rows are
     each counted and scored. A null condition is false. Without training rows, no token is known.
@@ -72,7 +73,8 @@ def score_documents(
         .agg(F.sum("count").alias("count"))
     )
     distinct, total = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    is_frequent = F.col("count") > _frequency_cutoff(vocabulary, broadcast_tokens)
+    cutoff = _frequency_cutoff(vocabulary, broadcast_tokens)
+    is_frequent = F.expr(f"count > {cutoff} AND octet_length(token) <= {_MAX_BROADCAST_BYTES}")
     frequent = vocabulary.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
     rare = vocabulary.where(~is_frequent)
