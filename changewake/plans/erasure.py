@@ -1,6 +1,7 @@
 """Erasing what the warehouse knows about deleted accounts.
 
 A delete only marks a user, so their name, email and events stay readable in every layer.
+Raw text that has no user id, such as topics and dead letters, and backups are not searched.
 """
 
 from __future__ import annotations
