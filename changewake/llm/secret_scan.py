@@ -26,7 +26,8 @@ from changewake.llm.automata import Automaton, cost_in_bits, infer_automaton
 from changewake.llm.corpus import texts, whole_text
 
 REDACTED = "[REDACTED]"
-MIN_EVIDENCE_BITS = 16.0
+# A format must make a candidate 256 times likelier than no format does.
+MIN_EVIDENCE_BITS = 8.0
 
 # For each kind: a pattern whose last group is the secret, and the secret's least length.
 PATTERNS = {
@@ -41,6 +42,7 @@ PATTERNS = {
 # Token formats that their issuers have published: the prefix, and the alphabet and length after it.
 _BASE62 = string.ascii_letters + string.digits
 PUBLISHED_FORMATS = {
+    "aws_secret": ("", _BASE62 + "+/", 40),
     "aws_session": ("ASIA", string.ascii_uppercase + "234567", 16),
     "github": ("ghp_", _BASE62, 36),
     "gitlab": ("glpat-", _BASE62 + "-_", 20),
