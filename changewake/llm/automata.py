@@ -90,9 +90,8 @@ def _compatible(settled: _State, branch: _State, margin: float) -> bool:
         if bound >= 1:
             continue
         for character in left.counts.keys() | right.counts.keys():
-            if abs(
-                left.counts[character] / left.visits - right.counts[character] / right.visits
-            ) > bound:
+            shares = [state.counts[character] / state.visits for state in (left, right)]
+            if max(shares) - min(shares) > bound:
                 return False
         shared = left.children.keys() & right.children.keys()
         pending += [(left.children[character], right.children[character]) for character in shared]

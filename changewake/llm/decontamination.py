@@ -174,9 +174,8 @@ def _align(batch: pa.RecordBatch, seeds: _SortedHashes, block: dict) -> list[dic
         wanted = block["words"][block["offsets"][item] : block["offsets"][item + 1]]
         passage = words.hashes[start:stop]
         score, item_end, end = smith_waterman(wanted, passage)
-        if score >= block["needed_score"][item] and score > best.get(
-            (row, item), {}
-        ).get("score", 0):
+        to_beat = best[row, item]["score"] if (row, item) in best else 0
+        if score >= block["needed_score"][item] and score > to_beat:
             size = smith_waterman(wanted[:item_end][::-1], passage[:end][::-1])[2]
             end += start - words.offsets[row]
             best[row, item] = {

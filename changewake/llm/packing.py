@@ -47,9 +47,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     histogram = dict(dealt.groupBy("length").count().collect())
 
     # Ranks are counted lane by lane, so the many full pieces never meet in one task.
-    earlier_lanes = F.sum("count").over(
-        Window.partitionBy("length").orderBy("lane")
-    ) - F.col("count")
+    across_lanes = Window.partitionBy("length").orderBy("lane")
+    earlier_lanes = F.sum("count").over(across_lanes) - F.col("count")
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
     ranked = dealt.withColumn("in_lane", F.row_number().over(in_lane) - 1).join(
         lanes.select("length", "lane", earlier_lanes.alias("before")), ["length", "lane"]

@@ -144,9 +144,8 @@ def _in_force_by_day(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     beginning = intervals.selectExpr("*", "to_date(valid_from) AS day")
     interval = F.struct("valid_from", "valid_to", "action")
     last_of_day = beginning.groupBy(*_RULE, "day").agg(F.max(interval).alias("last"))
-    asked = probes.select("pattern", "day").distinct().join(
-        intervals.select(_RULE).distinct(), "pattern"
-    )
+    rules = intervals.select(_RULE).distinct()
+    asked = probes.select("pattern", "day").distinct().join(rules, "pattern")
     timeline = Window.partitionBy(_RULE).orderBy("day", F.col("last").isNotNull())
     carried = (
         last_of_day.unionByName(asked, allowMissingColumns=True)

@@ -71,9 +71,8 @@ def test_edited_copies_and_odd_rows(spark, options):
     rows += [rows[18], (None, texts[18])]
     expected = brute_force(rows, items)
     assert 30 < len(expected) < len(texts)
-    assert rows_of(
-        overlaps(spark, rows, items, **options), "doc_id", "item_id", "score"
-    ) == expected
+    found = overlaps(spark, rows, items, **options)
+    assert rows_of(found, "doc_id", "item_id", "score") == expected
 
 
 def test_a_tiny_vocabulary_makes_every_seed_common(spark):
@@ -100,9 +99,8 @@ def test_a_leak_in_most_documents_is_still_found(spark):
     )
     kept = drop_contaminated(docs, frame(spark, TABLES["benchmark"], [(1, item)]))
     assert kept.dtypes == docs.dtypes
-    assert rows_of(
-        kept, "doc_id", "text", "score"
-    ) == [(500, "clean", "extra"), (501, None, "extra")]
+    expected = [(500, "clean", "extra"), (501, None, "extra")]
+    assert rows_of(kept, "doc_id", "text", "score") == expected
 
 
 def test_empty_tables(spark):

@@ -80,11 +80,8 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_tokens):
     draw = random.Random(2)
     rows = numbered([*(prose(draw, draw.randrange(80)).title() for _ in range(40)), *ODD_TEXTS * 2])
     rows += [rows[0], rows[1], (None, "no id")]
-    scored = score_documents(
-        documents(spark, rows), F.expr(
-            "pmod(doc_id, 3) > 0"
-        ), 2, 1, broadcast_tokens=broadcast_tokens
-    ).toArrow()
+    docs, is_training = documents(spark, rows), F.expr("pmod(doc_id, 3) > 0")
+    scored = score_documents(docs, is_training, 2, 1, broadcast_tokens=broadcast_tokens).toArrow()
     found = scored.select(["doc_id", "n_tokens", "n_known", "train_tokens", "unigram_score"])
     assert_same_rows(rows_of(found), counted(rows, lambda doc_id: doc_id % 3))
     assert all(-math.inf < score < 0 for score in scored["score"].to_pylist())

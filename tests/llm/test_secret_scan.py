@@ -68,9 +68,8 @@ def test_merging_recovers_a_prefix_and_a_loop():
     assert [sorted(state) for state in automaton] == [["k"], ["-"], ["", "0", "1"]]
     assert cost_in_bits(automaton, "x-01") == cost_in_bits(automaton, "k") == math.inf
     tails = ("".join(tail) for size in range(13) for tail in product("01", repeat=size))
-    assert sum(
-        2 ** -cost_in_bits(automaton, f"k-{tail}") for tail in tails
-    ) == pytest.approx(1, 1e-3)
+    likelihoods = [2 ** -cost_in_bits(automaton, f"k-{tail}") for tail in tails]
+    assert sum(likelihoods) == pytest.approx(1, 1e-3)
 
 
 def test_unseen_keys_of_learnt_formats_are_found_without_a_keyword(spark, formats):
@@ -92,9 +91,8 @@ def test_long_ordinary_tokens_are_left_alone(spark, formats):
         AbstractBean2FactoryProxy /usr/local/lib/python3/site-packages
         release-notes-2024-05-17-final max_retry_count_for_http2
         123e4567-e89b-12d3-a456-426614174000 ASIAN_GAMES_2018_RESULTS""".split()
-    assert find_secrets(
-        documents(spark, enumerate(ordinary)), formats
-    ).where("size(spans) > 0").isEmpty()
+    found = find_secrets(documents(spark, enumerate(ordinary)), formats)
+    assert found.where("size(spans) > 0").isEmpty()
 
 
 def test_pattern_matches_stay_as_plain_expressions_find_them(spark, formats):
@@ -128,12 +126,10 @@ def test_redaction_changes_only_the_secrets_and_is_final(spark, formats):
 
 
 def test_empty_tables(spark):
-    assert infer_formats(
-        frame(spark, "kind string, secret string", [(None, "a"), ("a", None)])
-    ) == {}
-    assert infer_formats(
-        labelled_credentials(documents(spark, []))
-    ).keys() == PUBLISHED_FORMATS.keys()
+    unusable = frame(spark, "kind string, secret string", [(None, "a"), ("a", None)])
+    assert infer_formats(unusable) == {}
+    published = labelled_credentials(documents(spark, []))
+    assert infer_formats(published).keys() == PUBLISHED_FORMATS.keys()
     assert find_secrets(documents(spark, []), {}).collect() == []
 
 

@@ -65,9 +65,8 @@ def test_groups_of_copies_chains_and_odd_rows(spark, small_keys_get_hot):
     rows = numbered([*chain, *[chain[0].upper()] * 30, *ODD_TEXTS, *ODD_TEXTS])
     rows += [rows[0], (None, chain[0])]
     found = simhash_groups(documents(spark, rows)).collect()
-    assert sorted(
-        (doc_id, bits % 2**64, least) for doc_id, bits, least in found
-    ) == brute_force(rows)
+    unsigned = [(doc_id, bits % 2**64, least) for doc_id, bits, least in found]
+    assert sorted(unsigned) == brute_force(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

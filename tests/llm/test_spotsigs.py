@@ -59,9 +59,8 @@ def test_fingerprints_and_their_likeness(spark):
     texts += [prose(draw, size) for size in range(5, 80, 5)]
     pairs = [(text, other) for text in texts for other in (text, f"{text} to end", "", "the of it")]
     left, right = spot_signatures(F.col("one")), spot_signatures(F.col("other"))
-    found = frame(
-        spark, "one string, other string", pairs
-    ).select(F.size(left), jaccard(left, right))
+    compared = frame(spark, "one string, other string", pairs)
+    found = compared.select(F.size(left), jaccard(left, right))
     assert [tuple(row) for row in found.collect()] == [
         (len(signatures(one)), likeness(signatures(one), signatures(other))) for one, other in pairs
     ]
@@ -85,9 +84,8 @@ def test_groups_of_copies_chains_and_odd_rows(spark, small_keys_get_hot, similar
     texts += [f"{prose(draw, draw.randrange(25))} {footer}" for _ in range(50)] + ODD_TEXTS * 2
     rows = numbered(texts)
     rows += [rows[0], (None, hub)]
-    assert rows_of(
-        spotsig_groups(documents(spark, rows), similarity)
-    ) == brute_force(rows, similarity)
+    groups = spotsig_groups(documents(spark, rows), similarity)
+    assert rows_of(groups) == brute_force(rows, similarity)
 
 
 def test_no_documents(spark):

@@ -67,9 +67,8 @@ def test_odd_rows_are_scored_and_toxic_ones_go(spark):
     known = frame(spark, LABELS, [*labels[:300], (0, 0), (None, 1), (1, None), (2, 7), (5000, 1)])
     kept = drop_toxic(docs, known)
     assert kept.dtypes == docs.dtypes
-    clean = [
-        doc_id for doc_id, label in labels if not label
-    ] + [1, *range(1000, 1000 + len(ODD_TEXTS))]
+    clean = [doc_id for doc_id, label in labels if not label]
+    clean += [1, *range(1000, 1000 + len(ODD_TEXTS))]
     assert rows_of(kept, "doc_id", "score") == [(doc_id, "extra") for doc_id in sorted(clean)]
 
 

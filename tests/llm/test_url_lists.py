@@ -90,9 +90,8 @@ def test_odd_captures(spark):
         "a.example" + "/x" * 20_000,
     ]
     passed = [None, "", "http://", "http://a.example@b.example/a.example", "http://a.example.org"]
-    captures = [
-        (None, url, hour(1)) for url in [*blocked, blocked[0], *passed]
-    ] + [(1, "a.example", None)]
+    captures = [(None, url, hour(1)) for url in [*blocked, blocked[0], *passed]]
+    captures += [(1, "a.example", None)]
     clashing = frame(spark, CAPTURES, captures).selectExpr(
         "*", "1 AS row", "2 AS pattern", "3 AS blocked"
     )
