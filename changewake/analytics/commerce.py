@@ -9,6 +9,7 @@ from changewake.functions.numbers import money, outsized, sum_money, total_money
 from changewake.operators.keyed import latest_attributes
 from changewake.operators.shaping import side_by_side
 from changewake.operators.skew import salted_join
+from changewake.session import materialize
 
 _PRODUCT_EVENT_TYPES = ("click", "add_to_cart", "remove_from_cart", "purchase")
 
@@ -116,7 +117,7 @@ def campaign_attribution(events: DataFrame) -> DataFrame:
     first_signup = """
         min_by(struct(referrer, campaign, event_timestamp AS signed_up_at),
             struct(event_timestamp, log_offset, partition_id)) AS signup"""
-    signups = (
+    signups = materialize(
         events.where("event_type = 'signup'")
         .groupBy("user_id")
         .agg(F.expr(first_signup))

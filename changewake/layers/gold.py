@@ -38,13 +38,13 @@ USER_CONTEXT = (
 )
 
 PAID = "if(event_type = 'purchase', total, NULL)"
-_TOTALS = (
-    "count(*) AS events",
-    "count_if(event_type = 'page_view') AS page_views",
-    "count_if(event_type = 'purchase') AS purchases",
-    f"sum({money(PAID)}) AS revenue",
-    f"sum({outsized(PAID)}) AS outsized_revenue",
-)
+_TOTALS = {
+    "events": "count(*)",
+    "page_views": "count_if(event_type = 'page_view')",
+    "purchases": "count_if(event_type = 'purchase')",
+    "revenue": f"sum({money(PAID)})",
+    "outsized_revenue": f"sum({outsized(PAID)})",
+}
 _GAP_MILLIS = SESSION_GAP // timedelta(milliseconds=1)
 
 TOTAL_REVENUE = total_money("revenue", "outsized_revenue")
@@ -115,7 +115,7 @@ def user_day_totals(events: DataFrame) -> DataFrame:
 
     Counting its rows gives distinct users per day, or distinct days per user.
     """
-    return events.groupBy("event_date", "user_id").agg(*map(F.expr, _TOTALS))
+    return events.groupBy("event_date", "user_id").agg(*_totals())
 
 
 def half_hour_totals(events: DataFrame, *more: Column) -> DataFrame:
@@ -126,7 +126,7 @@ def half_hour_totals(events: DataFrame, *more: Column) -> DataFrame:
     millis = "unix_millis(event_timestamp)"
     slot = F.expr(f"{millis} - pmod({millis}, {_GAP_MILLIS}) AS slot")
     times = ["min(event_timestamp) AS first_event", "max(event_timestamp) AS last_event"]
-    totals = events.groupBy("user_id", slot).agg(*map(F.expr, [*times, *_TOTALS]), *more)
+    totals = events.groupBy("user_id", slot).agg(*map(F.expr, times), *_totals(), *more)
     return totals.selectExpr("* EXCEPT (slot)", "to_date(first_event) AS event_date")
 
 
@@ -143,17 +143,16 @@ def metrics_of_half_hours(half_hours: DataFrame, versions: DataFrame) -> DataFra
     """
     in_order = Window.partitionBy("user_id").orderBy("first_event")
     continues = f"unix_millis(first_event) - unix_millis(before) <= {_GAP_MILLIS}"
+    lasts_from = f"if({continues}, before, first_event)"
     per_pair_of_days = (
         half_hours.withColumn("before", F.lag("last_event").over(in_order))
         .withColumn("began", F.max(F.expr(f"if({continues}, NULL, event_date)")).over(in_order))
         .groupBy("event_date", "began")
         .agg(
             F.expr("count_if(NOT to_date(before) <=> event_date) AS users"),
-            *(F.sum(name).alias(name) for name in (total.split()[-1] for total in _TOTALS)),
+            *(F.sum(name).alias(name) for name in _TOTALS),
             F.expr(f"sum(if({continues}, 0, 1)) AS sessions"),
-            F.expr(
-                f"sum(unix_millis(last_event) - unix_millis(if({continues}, before, first_event)))"
-            ).alias("millis"),
+            F.expr(f"sum(unix_millis(last_event) - unix_millis({lasts_from})) AS millis"),
         )
     )
     dated = per_pair_of_days.selectExpr(
@@ -205,3 +204,7 @@ def with_active_flag(totals: DataFrame, states: DataFrame) -> DataFrame:
     return totals.join(flags, "user_id", "left").selectExpr(
         *totals.columns, f"{IS_ACTIVE} AS is_active"
     )
+
+
+def _totals() -> list[Column]:
+    return [F.expr(total).alias(name) for name, total in _TOTALS.items()]

@@ -172,14 +172,13 @@ def _laid_out(rows: DataFrame, spec: TableSpec, sizes: Mapping[str, int]) -> Dat
     """Each small partition in one task, and the large ones in ranges that make a file each."""
     division = [spec.partition] if spec.partition else []
     large = [name for name, size in sizes.items() if size > TARGET_FILE_BYTES]
-    if not large:
-        return rows.repartition(*division or [1])
     is_large = F.expr(partition_name(spec)).isin(large)
+    gathered = rows.where(~is_large).repartition(spec.partition or 1)
+    if not large:
+        return gathered
     files = sum(sizes[name] for name in large) // TARGET_FILE_BYTES + 1
-    ranged = rows.where(is_large).repartitionByRange(
-        files, *division, *spec.sort or rows.columns[:1]
-    )
-    return ranged.union(rows.where(~is_large).repartition(*division or [1]))
+    order = spec.sort or rows.columns[:1]
+    return gathered.union(rows.where(is_large).repartitionByRange(files, *division, *order))
 
 
 @contextmanager

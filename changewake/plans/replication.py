@@ -82,13 +82,11 @@ def load_event_snapshot(
             )
             named = new.selectExpr("*", "coalesce(event_id, _id) AS _name")
             new = named.join(streamed, streamed.columns, "left_anti")
-        unusable = changes.where("reason IS NOT NULL").join(
-            quarantined.read(), "doc_id", "left_anti"
-        )
+        unusable = changes.where("reason IS NOT NULL")
         concurrently(
             warehouse.spark,
             lambda: staged.append(new, batch, gather=False),
-            lambda: quarantined.append(unusable),
+            lambda: quarantined.append(unusable.join(quarantined.read(), "doc_id", "left_anti")),
         )
     load_staged()
 

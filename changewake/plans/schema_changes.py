@@ -40,9 +40,8 @@ def add_event_field(warehouse: Warehouse, topic: Topic, name: str, kind: str = "
     """
     if kind not in FIELD_TYPES:
         raise ValueError(f"A field has one of the types {', '.join(FIELD_TYPES)}")
-    if not re.fullmatch(
-        r"[a-z][a-z0-9_]*", silver_name(name)
-    ) or {name, silver_name(name)} & _TAKEN_NAMES:
+    is_plain = re.fullmatch(r"[a-z][a-z0-9_]*", silver_name(name))
+    if not is_plain or {name, silver_name(name)} & _TAKEN_NAMES:
         raise ValueError(f"{name} is no lower-case name, or is in use")
     # Silver comes first, so that nothing that bronze carries is ever dropped on the way.
     columns = [(warehouse[SILVER_EVENTS], silver_name(name)), (warehouse[BRONZE_EVENTS], name)]

@@ -85,9 +85,8 @@ def _refresh_half_hours(warehouse: Warehouse) -> dict[str, int]:
     days = {day: at for day in pinned.loads if (at := pinned.last_appends[day]) >= mark}
     if days:
         events = stored_event_facts(source.read(days, pinned))
-        with cached(
-            gold.half_hour_totals(events, F.min("_ingested_at").alias("_ingested_at"))
-        ) as new:
+        first_ingested = F.min("_ingested_at").alias("_ingested_at")
+        with cached(gold.half_hour_totals(events, first_ingested)) as new:
             # A day expires whole. Totals older than all its present events are of expired ones.
             oldest = new.groupBy("event_date").agg(F.min("_ingested_at").alias("oldest"))
             stored = table.read(days, base).join(F.broadcast(oldest), "event_date")

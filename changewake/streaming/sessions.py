@@ -61,10 +61,8 @@ def add_to_sessions(warehouse: Warehouse, events: DataFrame, batch: Batch) -> No
         nearby = _standing(only_users_of(pieces)(shelved))
         merged = merge_pieces(nearby.drop("shelf").unionByName(pieces), "user_id")
         merged = merged.selectExpr("*", _SHELF).select(nearby.columns)
-        withdrawn = nearby.join(merged, list(SESSIONS.key), "left_anti")
-        changes = merged.exceptAll(nearby).unionByName(
-            withdrawn.withColumn("event_count", F.lit(0))
-        )
+        gone = nearby.join(merged, list(SESSIONS.key), "left_anti")
+        changes = merged.exceptAll(nearby).unionByName(gone.withColumn("event_count", F.lit(0)))
         written = sessions.append(changes.withColumn("_version", F.lit(base.number)), batch)
 
     days = distinct_days(written, "to_date(session_start)")

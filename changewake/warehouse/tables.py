@@ -343,9 +343,9 @@ MODEL_REPORTS = TableSpec(
 ERASURE_REPORTS = TableSpec(
     OPERATIONS,
     "erasure_reports",
-    {"table_name": "string"} | _counts(
-        "rows_erased", "rows_left", "rows_left_on_disk"
-    ) | COMPUTATION,
+    {"table_name": "string"}
+    | _counts("rows_erased", "rows_left", "rows_left_on_disk")
+    | COMPUTATION,
 )
 
 LAYER_TABLES = (BRONZE_USERS, BRONZE_EVENTS, SILVER_USERS, SILVER_EVENTS, GOLD_USER_ACTIVITY)

@@ -176,9 +176,8 @@ def test_a_batch_that_fails_its_check_stays_in_staging(refresh, warehouse, monke
 def test_days_written_but_not_reported_are_still_missed(refresh, warehouse):
     with stopping_at(GOLD_RUN_REPORTS), pytest.raises(OSError, match=STOPPED):
         refresh.catch_up(january(1), january(4))
-    assert rows_of(
-        restarted(warehouse).catch_up(january(1), january(4)), "day(target_date)"
-    ) == [(3,)]
+    retried = restarted(warehouse).catch_up(january(1), january(4))
+    assert rows_of(retried, "day(target_date)") == [(3,)]
     assert restarted(warehouse).catch_up(january(1), january(4)).isEmpty()
 
 

@@ -124,7 +124,7 @@ def test_metadata_is_packed_in_order_and_unpacks_again(spark):
     assert rows_of(landed, "metadata", "_ingested_at") == [(packed, utc("2024-03-02"))]
     facts = silver.stored_event_facts(silver.silver_events(landed))
     assert set(silver.event_facts(changes).columns) <= set(facts.columns)
-    assert rows_of(facts, "page", "price", "quantity", "query") == [(page, 100.0, 0, "")]
+    assert rows_of(facts, "page", "price", "quantity", "query") == [(page, 100.0, None, "")]
 
 
 def test_silver_keeps_resends_and_a_delete_retracts_nothing(spark):

@@ -140,9 +140,8 @@ def test_erasure_leaves_a_blank_state_and_spares_the_rest(
     for spec in (tables.BRONZE_USERS, tables.SUPERSEDED_USERS, tables.BRONZE_EVENTS):
         assert set(rows_of(warehouse[spec].read_disk(), "user_id")) == {(2,)}
     assert warehouse[tables.SILVER_EVENTS].read_disk().inputFiles() == untouched
-    assert rows_of(
-        warehouse[tables.GOLD_USER_ACTIVITY].current(), "user_id", "_version"
-    ) == [(2, 2)]
+    gold = warehouse[tables.GOLD_USER_ACTIVITY].current()
+    assert rows_of(gold, "user_id", "_version") == [(2, 2)]
 
 
 def test_erasure_reports_what_the_files_of_earlier_runs_still_hold(spark, warehouse, caplog):

@@ -54,9 +54,8 @@ def test_an_export_describes_itself_and_outlives_a_failed_rerun(spark, tmp_path)
 
     export_json(answer.limit(0), str(tmp_path))
     assert read_export(spark, str(tmp_path)).collect() == []
-    assert describe_export(
-        spark, str(tmp_path)
-    )["columns"][0] == {"name": "at", "type": "timestamp"}
+    columns = describe_export(spark, str(tmp_path))["columns"]
+    assert columns[0] == {"name": "at", "type": "timestamp"}
 
 
 def test_broker_records_become_messages(spark):

@@ -142,13 +142,11 @@ def test_summaries_outlive_the_events_behind_them(warehouse):
     for _ in range(2):
         summaries.summarize(warehouse)
     lifetime = warehouse[tables.GOLD_USER_LIFETIME].current()
-    assert rows_of(
-        lifetime, "total_lifetime_events", "total_revenue", "days_active"
-    ) == [(4, 2.5, 2)]
+    totals = ("total_lifetime_events", "total_revenue", "days_active")
+    assert rows_of(lifetime, *totals) == [(4, 2.5, 2)]
+    metrics = warehouse[tables.GOLD_DAILY_METRICS].current()
     figures = ("total_events", "total_active_users", "avg_session_duration_minutes")
-    assert rows_of(
-        warehouse[tables.GOLD_DAILY_METRICS].current(), *figures
-    ) == [(2, 1, 0), (2, 1, 10)]
+    assert rows_of(metrics, *figures) == [(2, 1, 0), (2, 1, 10)]
     assert rows_of(warehouse[tables.DAILY_USER_SKETCHES].current(), "event_count") == [(2,), (2,)]
 
 
