@@ -60,8 +60,9 @@ def test_a_choice_of_days_reaches_the_raw_scan(spark, small_data, plan_of):
         analytics.campaign_attribution,
     ],
 )
-def test_the_event_type_reaches_every_scan(spark, small_data, plan_of, query):
-    scans = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of(query(spark, small_data)))
+def test_the_event_type_reaches_every_scan_of_events(spark, small_data, plan_of, query):
+    plan = plan_of(query(spark, small_data))
+    scans = re.findall(r"event_changes.*PushedFilters: (.*), ReadSchema", plan)
     assert scans and all("event_type" in pushed for pushed in scans)
 
 
