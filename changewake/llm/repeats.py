@@ -53,10 +53,11 @@ _REPORTS = (
 )
 _ROUTES = "block int, bucket int, tags array<int>, groups array<bigint>, lanes array<int>"
 # A passage is a run of windows from ``start`` in its block. Once marked, it needs no ``content``.
-# Its ``lane`` is 0 unless its minimizers are split.
+# Its ``lane`` is 0 unless its minimizers are split. A mark with a ``twin`` counts only if the equal
+# window that starts there gets marked.
 _PASSAGES = (
     "group bigint, lane int, marked boolean, doc_id bigint, block int, start bigint, "
-    "windows bigint, content binary"
+    "windows bigint, content binary, twin bigint"
 )
 _RESULT = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
@@ -64,7 +65,7 @@ _RESULT = (
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, group_copies: int = 1024
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, group_copies: int = 256
 ) -> DataFrame:
     """Cut out each byte covered by ``min_bytes`` bytes that a smaller ``doc_id`` also holds.
 
@@ -107,7 +108,7 @@ def remove_repeats(
         )
     return (
         by_block()
-        .cogroup(passages.select("block", "start", "windows").groupBy("block"))
+        .cogroup(passages.select("block", "start", "windows", "twin").groupBy("block"))
         .applyInArrow(lambda block, marks: _cut_out(block, marks, min_bytes), _RESULT)
     )
 
@@ -132,11 +133,11 @@ def _hash_strings(data: np.ndarray, size: int) -> np.ndarray:
 def _minimizers(
     data: np.ndarray, offsets: np.ndarray, min_bytes: int, buckets: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same least hash of half a window: their starts, sizes and keys.
+    """Runs of windows with the same least hash of two thirds of a window: starts, sizes, keys.
 
     A key has the number of a bucket in its upper half, and a tag in its lower half.
     """
-    size = min_bytes // 2
+    size = 2 * min_bytes // 3
     choices = min_bytes - size + 1
     least = np.zeros(len(data), np.uint64)
     for start in range(0, len(data) - min_bytes + 1, _SLICE):
@@ -242,6 +243,7 @@ def _passages(block: pa.Table, routes: pa.Table, min_bytes: int, buckets: int) -
             "start": starts,
             "windows": windows,
             "content": _slices(data, starts, windows + min_bytes - 1),
+            "twin": pa.nulls(len(starts), pa.int64()),
         }
     )
 
@@ -280,17 +282,42 @@ def _mark(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Reco
         marked = _seen_earlier(passages, data, offsets, is_window, min_bytes)
 
         starts, ends = true_runs(marked, offsets)
-        nothing = pa.repeat(b"", len(starts))
-        yield _parts(passages, offsets, starts, ends - starts, mix(starts), nothing)
+        no_content, no_twin = pa.repeat(b"", len(starts)), pa.nulls(len(starts), pa.int64())
+        yield _parts(passages, offsets, starts, ends - starts, mix(starts), no_content, no_twin)
 
         is_split = np.repeat(passages["lane"].to_numpy() > 0, np.diff(offsets))
-        left_open = np.flatnonzero(is_window & is_split & ~marked)
-        for first in range(0, len(left_open), _SLICE):
-            starts = left_open[first : first + _SLICE]
-            ones = np.ones_like(starts)
-            content = _slices(data, starts, ones * min_bytes)
-            group = flat_bytes(content)[0].reshape(-1, min_bytes) @ mix(np.arange(min_bytes) + 1)
-            yield _parts(passages, offsets, starts, ones, group, content)
+        if len(left_open := np.flatnonzero(is_window & is_split & ~marked)):
+            yield from _single_windows(passages, data, offsets, left_open, min_bytes)
+
+
+def _single_windows(
+    passages: pa.RecordBatch,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    starts: np.ndarray,
+    min_bytes: int,
+) -> Iterator[pa.RecordBatch]:
+    """Each window in the group of its content. Of equal ones in a text, one goes for its twins."""
+    hashes = _hash_strings(data, min_bytes)[starts]
+    order = np.argsort(hashes, kind="stable")
+    starts, hashes = starts[order], hashes[order]
+    owner = np.searchsorted(offsets, starts, "right") - 1
+    text = (passages[name].to_numpy()[owner] for name in ("doc_id", "block"))
+    first = np.maximum.accumulate(run_heads(hashes, *text) * np.arange(len(starts)))
+    in_block = passages["start"].to_numpy()[owner] + starts - offsets[owner]
+    windows = np.lib.stride_tricks.sliding_window_view(data, min_bytes)
+    for some in np.array_split(np.arange(len(starts)), len(starts) // _SLICE + 1):
+        content = windows[starts[some]]
+        goes = (first[some] == some) | (content != windows[starts[first[some]]]).any(axis=1)
+        yield _parts(
+            passages,
+            offsets,
+            starts[some],
+            windows=np.ones_like(some),
+            group=np.where(goes, hashes[some], mix(some)),
+            content=binaries(content[goes].ravel(), offsets_of(goes * min_bytes)),
+            twin=pa.array(in_block[first[some]], mask=goes),
+        )
 
 
 def _parts(
@@ -300,6 +327,7 @@ def _parts(
     windows: np.ndarray,
     group: np.ndarray,
     content: pa.Array,
+    twin: pa.Array,
 ) -> pa.RecordBatch:
     """Runs of windows of ``passages``, as passages of their own in the given groups."""
     owner = np.searchsorted(offsets, starts, "right") - 1
@@ -313,6 +341,7 @@ def _parts(
             "start": passages["start"].to_numpy()[owner] + starts - offsets[owner],
             "windows": windows,
             "content": content,
+            "twin": twin,
         }
     )
 
@@ -349,8 +378,10 @@ def _seen_earlier(
 
         text, _ = _closed(data, starts[earlier], sizes[earlier] + min_bytes - 1, TEXT_END)
         run, place, size = cut(sizes[later], _PATTERN_WINDOWS)
-        patterns, source = _closed(data, starts[later][run] + place, size + min_bytes - 1, PATTERN_END)
-        found = source[RunIndex(text).matching_statistics(patterns) >= min_bytes]
+        patterns, source = _closed(
+            data, starts[later][run] + place, size + min_bytes - 1, PATTERN_END
+        )
+        found = source[RunIndex(text).matching_statistics(patterns, min_bytes) >= min_bytes]
 
         marked[found], is_open[found] = True, False
         is_open[ranges(starts[alone], sizes[alone])] = False
@@ -370,9 +401,12 @@ def _closed(
 
 def _cut_out(block: pa.Table, marks: pa.Table, min_bytes: int) -> pa.Table:
     doc_ids, data, offsets = _laid_out(block)
-    removed = np.zeros(len(data), bool)
-    for start, windows in zip(marks["start"].to_numpy(), marks["windows"].to_numpy()):
-        removed[start : start + windows + min_bytes - 1] = True
+    sure, twinned = marks.filter(pc.is_null(marks["twin"])), marks.drop_null()
+    marked = np.zeros(len(data), bool)
+    marked[ranges(sure["start"].to_numpy(), sure["windows"].to_numpy())] = True
+    marked[twinned["start"].to_numpy()] = marked[twinned["twin"].to_numpy()]
+    so_far = np.pad(np.cumsum(marked, dtype=np.int32), (min_bytes, 0))
+    removed = so_far[min_bytes:] > so_far[:-min_bytes]
     starts, ends = true_runs(removed, offsets)
     first_span = np.searchsorted(starts, offsets)
     origin = np.repeat(offsets[:-1], np.diff(first_span))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from changewake.llm.arrays import eights, offsets_of, run_heads, still_running
+from changewake.llm.arrays import eights, offsets_of, run_heads
 
 # UTF-8 uses neither byte, so no match runs past the end of a text or of a pattern.
 TEXT_END = 0xFF
 PATTERN_END = 0xFE
 
 _FIRST_DEPTH = 5
+_COMPARED_BYTES = 64
 
 
 class RunIndex:
@@ -31,39 +32,42 @@ class RunIndex:
         self.run_symbols = transform[self.run_starts[:-1]]
         self._first_samples = preceding[self.run_starts[:-1]]
         self._last_samples = preceding[self.run_starts[1:] - 1]
-        self._text = eights(text)
+        self._text = _lookahead(text)
 
         self._by_symbol = np.argsort(self.run_symbols, kind="stable")
         self._run_keys = self._key(self.run_symbols[self._by_symbol], self._by_symbol)
         # Stepping one byte back in the text moves all rows of a run by the same distance.
+        sizes = np.diff(self.run_starts)
         self._step_back = -self.run_starts[:-1]
-        self._step_back[self._by_symbol] += offsets_of(np.diff(self.run_starts)[self._by_symbol])[:-1]
+        self._step_back[self._by_symbol] += offsets_of(sizes[self._by_symbol])[:-1]
 
         padded = np.pad(heads, (0, -len(heads) % 64))
         self._head_bits = np.packbits(padded, bitorder="little").view("<u8")
         self._heads_before = offsets_of(np.bitwise_count(self._head_bits))
 
-    def matching_statistics(self, patterns: np.ndarray) -> np.ndarray:
+    def matching_statistics(self, patterns: np.ndarray, at_least: int = 0) -> np.ndarray:
         """For each position, the length of the longest string there that occurs in the texts.
 
-        ``patterns`` are laid end to end, each closed by `PATTERN_END`, and are read backwards.
+        ``patterns`` are laid end to end, each closed by `PATTERN_END`, and are read backwards. Once
+        too little of one is left for a match of ``at_least`` bytes, its other positions stay 0.
         """
-        ends = np.flatnonzero(patterns == PATTERN_END)
-        sizes = np.diff(ends, prepend=-1) - 1
-        at = ends[np.argsort(-sizes)]
-        row, length = np.zeros((2, len(ends)), np.int64)
-        ahead = eights(patterns)
+        at = np.flatnonzero(patterns == PATTERN_END)
+        start = np.append(0, at[:-1] + 1)
+        row, length = np.zeros((2, len(at)), np.int64)
+        ahead = _lookahead(patterns)
         statistics = np.zeros(len(patterns), np.int32)
-        for running in still_running(sizes):
-            at, row, length = at[:running] - 1, row[:running], length[:running] + 1
-            run, symbol = self._run_of(row), patterns[at]
-            stuck = np.flatnonzero(self.run_symbols[run] != symbol)
+        while len(going := np.flatnonzero(at - start >= np.maximum(at_least - length, 1))):
+            if len(going) < len(at):
+                at, start, row, length = (each.take(going) for each in (at, start, row, length))
+            at, length = at - 1, length + 1
+            run, symbol = self._run_of(row), patterns.take(at)
+            stuck = np.flatnonzero(self.run_symbols.take(run) != symbol)
             if len(stuck):
                 run[stuck], row[stuck], length[stuck] = self._best_run_end(
                     run[stuck], symbol[stuck], ahead, at[stuck]
                 )
             statistics[at] = length
-            row += self._step_back[run]
+            row += self._step_back.take(run)
         return statistics
 
     def _key(self, symbol: np.ndarray, run: np.ndarray) -> np.ndarray:
@@ -79,9 +83,9 @@ class RunIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A match that cannot grow goes on from the nearest run of ``symbol`` above or below."""
         slot = np.searchsorted(self._run_keys, self._key(symbol, run))
-        above, below = self._by_symbol.take([slot - 1, slot], mode="clip")
-        samples = np.concatenate([self._last_samples[above], self._first_samples[below]])
-        upper, lower = _common_prefix(self._text, samples, ahead, np.tile(at, 2)).reshape(2, -1)
+        above, below = (self._by_symbol.take(each, mode="clip") for each in (slot - 1, slot))
+        upper = _common_prefix(self._text, self._last_samples.take(above), ahead, at)
+        lower = _common_prefix(self._text, self._first_samples.take(below), ahead, at)
         up = upper > lower
         row = np.where(up, self.run_starts[above + 1] - 1, self.run_starts[below])
         return np.where(up, above, below), row, np.maximum(upper, lower)
@@ -117,13 +121,19 @@ def _sort_pairs(keys: np.ndarray, values: np.ndarray, bits: int) -> tuple[np.nda
     return packed >> bits, packed & ((1 << bits) - 1)
 
 
+def _lookahead(data: np.ndarray) -> np.ndarray:
+    """The `_COMPARED_BYTES` bytes from each position on, as one item that is fetched at once."""
+    padded = np.concatenate([data, np.zeros(_COMPARED_BYTES, np.uint8)])
+    return np.ndarray(len(data), f"V{_COMPARED_BYTES}", padded, strides=(1,))
+
+
 def _common_prefix(
     left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray
 ) -> np.ndarray:
-    lengths = np.zeros(len(left_at), np.int64)
-    pending, depth = np.arange(len(left_at)), 0
-    while len(pending):
-        difference = left[left_at[pending] + depth] ^ right[right_at[pending] + depth]
-        lengths[pending] += np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-        pending, depth = pending[difference == 0], depth + 8
+    differs = left[left_at].view(np.uint8) != right[right_at].view(np.uint8)
+    bits = np.packbits(differs, bitorder="little").view("<u8")
+    lengths = np.bitwise_count(~bits & (bits - np.uint64(1))).astype(np.int64)
+    if len(same := np.flatnonzero(bits == 0)):
+        left_at, right_at = left_at[same] + _COMPARED_BYTES, right_at[same] + _COMPARED_BYTES
+        lengths[same] += _common_prefix(left, left_at, right, right_at)
     return lengths

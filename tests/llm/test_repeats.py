@@ -40,7 +40,9 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
 
 def removed(spark, rows: list[tuple], size: int, **sizing) -> list[tuple]:
     found = remove_repeats(documents(spark, rows), size, **sizing).collect()
-    return sorted((row.doc_id, row.n_bytes, [*map(tuple, row.spans)], bytes(row.kept)) for row in found)
+    return sorted(
+        (row.doc_id, row.n_bytes, [*map(tuple, row.spans)], bytes(row.kept)) for row in found
+    )
 
 
 @settings(deadline=None)
@@ -56,8 +58,10 @@ def test_matching_statistics_are_the_longest_matches(texts, patterns):
     def longest(rest: bytes) -> int:
         return max(n for n in range(len(rest) + 1) if any(rest[:n] in text for text in texts))
 
-    found = RunIndex(closed(texts, TEXT_END)).matching_statistics(closed(patterns, PATTERN_END))
+    index, streamed = RunIndex(closed(texts, TEXT_END)), closed(patterns, PATTERN_END)
+    found = index.matching_statistics(streamed)
     assert list(found) == [longest(each[at:]) for each in patterns for at in range(len(each) + 1)]
+    assert list(index.matching_statistics(streamed, at_least=4) >= 4) == list(found >= 4)
 
 
 def test_copies_add_hardly_any_runs():
@@ -85,6 +89,12 @@ def test_texts_of_two_letters_repeat_in_every_way(spark, size):
     assert removed(spark, rows, size, block_bytes=900, group_copies=8) == brute_force(rows, size)
 
 
+def test_a_line_that_every_document_repeats_stays_in_the_first(spark):
+    line = prose(random.Random(5), 12) + "\n"
+    rows = numbered(f"{n} " + line * (20 + n % 7) for n in range(60))
+    assert removed(spark, rows, 50, block_bytes=8000, group_copies=16) == brute_force(rows, 50)
+
+
 def test_matches_do_not_cross_documents(spark):
     text = prose(random.Random(3), 40).replace("é", "e")[:80]
     rows = [(1, text[:40]), (2, text[40:]), (3, text)]
@@ -94,7 +104,8 @@ def test_matches_do_not_cross_documents(spark):
 def test_texts_longer_than_an_index(spark):
     text = random.Random(4).randbytes(1_200_000).hex()
     found = removed(spark, [(1, text), (2, f"<{text}>")], 50)
-    assert [(spans, len(kept)) for *_, spans, kept in found] == [([], len(text)), ([(1, len(text) + 1)], 2)]
+    spans_and_rest = [(spans, len(kept)) for *_, spans, kept in found]
+    assert spans_and_rest == [([], len(text)), ([(1, len(text) + 1)], 2)]
 
 
 def test_no_documents(spark):
