@@ -44,15 +44,13 @@ def score_toxicity(
     every score is 0. Null and empty texts get the score of a text without words. A null language is
     a language of its own. Rows without an id are left out, and repeated rows are each scored.
     """
-    docs = texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
     labels = (
         labels.where("doc_id IS NOT NULL AND cast(toxic AS int) IN (0, 1)")
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     )
-    sample = F.broadcast(_sample(docs, labels, max_examples, max_example_bytes))
-    weights = _fit(docs.join(sample, "doc_id").select("doc_id", "text", "toxic").toArrow())
-    scores = materialize(_scores(docs, weights))
+    sample = F.broadcast(_sample(texts(docs), labels, max_examples, max_example_bytes))
+    scores = materialize(classify(docs, fit_classifier(docs, sample)))
 
     unseen = labels.join(sample, "doc_id", "left_anti")
     thresholds = calibrate_thresholds(scores.join(unseen, "doc_id"))
@@ -68,6 +66,31 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return without(docs, score_toxicity(docs, labels).where("rejected"))
 
 
+def fit_classifier(docs: DataFrame, sample: DataFrame) -> dict[str, np.ndarray]:
+    """The weights for `classify`, from labels ``(doc_id, toxic)`` whose texts fit in memory."""
+    examples = texts(docs).join(sample.select("doc_id", "toxic"), "doc_id").toArrow()
+    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = []
+    for batch in bounded(examples.to_batches()):
+        words = hash_words(batch["text"])
+        rows += np.split(embedding_rows(words), words.offsets[1:-1])
+    return train(rows, examples["toxic"].to_numpy())
+
+
+def classify(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
+    """The ``doc_id``, ``lang`` and ``score`` of any documents under fitted weights."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, limit=_SCORING_BYTES):
+            words = hash_words(batch["text"])
+            scores = score(shared.value, embedding_rows(words), np.diff(words.offsets))
+            yield batch.select(["doc_id", "lang"]).append_column("score", pa.array(scores))
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
+    return texts(docs, lang).mapInArrow(scored, "doc_id bigint, lang string, score double")
+
+
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     """For each ``lang`` of rows ``(lang, score, toxic)``, the ``threshold`` that errs least."""
     histogram = scored.groupBy("lang", "toxic", F.expr("floor(score * 100) AS percent")).count()
@@ -94,24 +117,3 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     drawn = drawn.take(np.delete(np.arange(len(drawn)), set_aside))
     fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")
     return docs.sparkSession.createDataFrame(drawn.slice(0, fitting).select(["doc_id", "toxic"]))
-
-
-def _fit(examples: pa.Table) -> dict[str, np.ndarray]:
-    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    rows = []
-    for batch in bounded(examples.to_batches()):
-        words = hash_words(batch["text"])
-        rows += np.split(embedding_rows(words), words.offsets[1:-1])
-    return train(rows, examples["toxic"].to_numpy())
-
-
-def _scores(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, limit=_SCORING_BYTES):
-            words = hash_words(batch["text"])
-            scores = score(shared.value, embedding_rows(words), np.diff(words.offsets))
-            yield batch.select(["doc_id", "lang"]).append_column("score", pa.array(scores))
-
-    return docs.mapInArrow(scored, "doc_id bigint, lang string, score double")
