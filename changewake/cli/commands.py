@@ -13,6 +13,7 @@ from changewake.sources.export import export_json
 Argument = tuple[str, dict[str, Any]]
 
 _SHOWN_ROWS = 1000
+_ALL_ROWS = 2**31 - 1
 
 
 class CheckFailed(Exception):
@@ -52,7 +53,7 @@ class Commands:
 def show(rows: DataFrame, output: str | None = None) -> None:
     """Print all of a report that has one row per day or table, or write it to a new folder."""
     if output is None:
-        rows.show(max(rows.count(), 1), truncate=False)
+        rows.show(_ALL_ROWS, truncate=False)
     else:
         rows.write.parquet(output)
 

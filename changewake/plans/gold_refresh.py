@@ -29,6 +29,7 @@ from changewake.schemas import ACTIVITY
 from changewake.session import checkpoint
 from changewake.sources.inputs import no_rows
 from changewake.sources.table import Commit, Table
+from changewake.streaming.user_lookup import only_users_of
 from changewake.warehouse import Warehouse
 from changewake.warehouse.tables import (
     ACTIVITY_STAGING,
@@ -187,14 +188,13 @@ def refresh_changed_users(warehouse: Warehouse) -> None:
     unseen = {name: new for name, loads in pinned.loads.items() if (new := [*{*loads} - seen])}
     if not unseen:
         return
-    changed = users.read(as_of=Commit(loads=unseen)).select("user_id").distinct()
+    only_changed = only_users_of(users.read(as_of=Commit(loads=unseen)))
     attributes = f"struct({', '.join(_USER_COLUMNS)})"
     with gold.exclusive("changed_users"):
-        stored = activity_current(gold.read().join(changed, "user_id", "left_semi"))
+        stored = activity_current(only_changed(gold.read()))
         figures = stored.selectExpr("*", f"{attributes} AS before").drop(*_USER_COLUMNS)
-        versions = users.read(as_of=pinned).join(changed, "user_id", "left_semi")
         renewed = (
-            join_latest_user(figures, versions)
+            join_latest_user(figures, only_changed(users.read(as_of=pinned)))
             .where(f"before != {attributes}")
             .selectExpr(
                 *ACTIVITY,

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from changewake.analytics import queries as analytics
 from changewake.cli import main
+from changewake.layers import queries as layers
+from changewake.sources.export import read_export
 from changewake.sources.inputs import input_path
 from changewake.warehouse import tables
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -103,3 +106,38 @@ def test_bulk_edits(run, warehouse):
     users = warehouse[tables.SOURCE_USERS].read()
     assert users.count() == users.select("email").distinct().count() > 0
     assert users.where("contains(email, 'burner.test')").isEmpty()
+
+
+def test_reports_on_compacted_tables_equal_those_on_raw_input(spark, run, small_data, tmp_path):
+    run("load", "events", "@event_changes")
+    run("load", "users", "@user_changes")
+    run("compact", "silver_users")
+    all_days = ("1970-01-01", "2040-01-01")
+    twins = {
+        ("report", "searches", *all_days): analytics.search_term_report,
+        ("report", "products", *all_days): analytics.product_performance,
+        ("user-report", "history"): layers.user_version_history,
+        ("user-report", "linked-accounts"): analytics.linked_accounts,
+    }
+    for command, query in twins.items():
+        run(*command, "--output", output := str(tmp_path / command[1]))
+        assert_same_rows(rows_of(spark.read.parquet(output)), rows_of(query(spark, small_data)))
+
+
+def test_a_report_by_day_is_printed_whole(run, caplog):
+    assert "2024-12-31" in run("reconcile", "2021-01-01", "2024-12-31")
+    assert "has_data" in run("profile", "2024-01-01", "2024-01-02")
+    assert "No events on 2024-01-01, 2024-01-02" in caplog.text
+
+
+def test_changing_exporting_backing_up_and_erasing(spark, run, tmp_path):
+    run("ingest", "events", "@event_messages")
+    run("load", "users", "@user_changes")
+    run("refresh-users")
+    run("add-event-field", "metadata_ab_bucket", "string", "@event_messages")
+    filled = "SELECT count(*) > 0 AS is_filled FROM silver_events WHERE ab_bucket != ''"
+    run("sql", filled, "--output", str(tmp_path / "answer"), "--output-format", "json")
+    assert rows_of(read_export(spark, str(tmp_path / "answer"))) == [(True,)]
+    run("back-up", str(tmp_path / "backup"))
+    assert "rows_left_on_disk" in run("erase-deleted-users", status=1)
+    assert run("replaced-folders", "--grace-hours", "1") == "" != run("replaced-folders")
