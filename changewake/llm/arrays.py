@@ -20,6 +20,8 @@ def bounded(
         before = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for start, stop in pairwise([*np.flatnonzero(run_heads(before // limit)), len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would hold on to the most that any task needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from changewake.llm.corpus import texts
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _MAX_REMEMBERED_WORDS = 690_000
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation.replace("'", "")
