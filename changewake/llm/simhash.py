@@ -10,16 +10,17 @@ so no group of copies, however large, can overload one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import combinations
+from functools import partial, reduce
+from itertools import combinations, repeat
 from operator import xor
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from changewake.llm.arrays import owners
+from changewake.llm.arrays import bounded, owners
 from changewake.llm.corpus import shuffle_partitions, texts, whole_text, without
 from changewake.llm.linking import least_ids
 from changewake.operators.skew import salted_join
@@ -29,6 +30,7 @@ COVERING_RADIUS = 1
 # At 2 bits a fingerprint has 652 anchors in reach, at 3 bits 9,960, and at 4 bits too many.
 MAX_DISTANCE = 3
 
+_SEED = 42
 _CHECK_BITS = 6
 _CODE_BITS = 2**_CHECK_BITS - 1
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -81,19 +83,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word")
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    is_ascii = "octet_length(text) = length(text)"
-    lowered = f"if({is_ascii}, lower(text), translate(text, '{letters.upper()}', '{letters}'))"
-    shingle = ", ".join(f"get(words, first + {place})" for place in range(shingle_words))
-    hashes = f"""transform(
-        sequence(0, greatest(size(words) - {shingle_words}, 0)),
-        first -> xxhash64(concat_ws(' ', {shingle})))"""
-    return (
-        texts(docs)
-        .selectExpr("doc_id", rf"regexp_extract_all({lowered}, r'[^\x20\x09-\x0D]+', 0) AS words")
-        .selectExpr("doc_id", f"if(size(words) = 0, array(), {hashes}) AS hashes")
-        .mapInArrow(_majority_bits, "doc_id bigint, fingerprint bigint")
-    )
+    hashed = partial(_fingerprint_batches, shingle_words=shingle_words)
+    return texts(docs).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
 
 
 def close_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -129,13 +120,23 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     )
 
 
-def _majority_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = batch["hashes"].value_lengths().to_numpy()
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    words = text.lower().split()
+    shingles = zip(*(words[place:] for place in range(min(shingle_words, len(words)))))
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+
+
+def _fingerprint_batches(
+    batches: Iterable[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        encoded = batch["text"].cast(pa.binary()).to_pylist()
+        hashes = [_shingle_hashes(text, shingle_words) for text in encoded]
+        counts = np.array([len(each) for each in hashes])
         cell = owners(counts) * 256
         votes = [
             np.bincount(cell + byte, minlength=256 * len(batch)).reshape(-1, 256) @ _BITS_OF_BYTE
-            for byte in batch["hashes"].flatten().to_numpy().view(np.uint8).reshape(-1, 8).T
+            for byte in np.concatenate(hashes).view(np.uint8).reshape(-1, 8).T
         ]
         bits = np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little")
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits.view("<i8").ravel()})
