@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +69,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def fit_classifier(docs: DataFrame, sample: DataFrame) -> dict[str, np.ndarray]:
     """The weights for `classify`, from labels ``(doc_id, toxic)`` whose texts fit in memory."""
-    examples = texts(docs).join(sample.select("doc_id", "toxic"), "doc_id").toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    rows = []
-    for batch in bounded(examples.to_batches()):
-        words = hash_words(batch["text"])
-        rows += np.split(embedding_rows(words), words.offsets[1:-1])
-    return train(rows, examples["toxic"].to_numpy())
+    examples = texts(docs).join(sample.select("doc_id", "toxic"), "doc_id")
+    return train(*_in_fixed_order(examples.toArrow()))
 
 
 def classify(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
@@ -117,3 +113,13 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     drawn = drawn.take(np.delete(np.arange(len(drawn)), set_aside))
     fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")
     return docs.sparkSession.createDataFrame(drawn.slice(0, fitting).select(["doc_id", "toxic"]))
+
+
+def _in_fixed_order(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The embedding rows and labels of examples, whose texts are then no longer needed."""
+    rows = []
+    for batch in bounded(examples.to_batches(), limit=_SCORING_BYTES):
+        words = hash_words(batch["text"])
+        rows += np.split(embedding_rows(words), words.offsets[1:-1])
+    order = pc.sort_indices(examples, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    return [rows[example] for example in order], examples["toxic"].to_numpy()[order]
