@@ -46,11 +46,15 @@ def is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 1
 
 
+def stored_ids(rows: DataFrame, name: str) -> DataFrame:
+    """The integer column ``name``, stored, and marked for broadcast if it is short enough."""
+    ids = materialize(rows.select(name))
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that have a ``doc_id`` which is not in ``dropped``."""
-    ids = materialize(dropped.select("doc_id"))
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = stored_ids(dropped, "doc_id")
     identified = docs.where("doc_id IS NOT NULL")
     return identified.join(ids, identified["doc_id"] == ids["doc_id"], "left_anti")
 

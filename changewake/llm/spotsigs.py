@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewake.llm.corpus import texts
+from changewake.llm.corpus import stored_ids, texts
 from changewake.llm.linking import least_ids
 from changewake.operators.graph import connected_components
 from changewake.operators.skew import hot_keys, salted_join
@@ -31,6 +31,8 @@ ANCHORS = tuple(
 _WORDS_PER_ANCHOR = 20
 # Lets a bound that is exactly met survive floating-point rounding.
 _SLACK = 1e-9
+# The screen looks at one more signature than it must for every so many that a set has.
+_SIGNATURES_PER_WITNESS = 10
 _CELL = ["signature", "partition"]
 
 
@@ -96,19 +98,20 @@ def spotsig_groups(docs: DataFrame, min_similarity: float = 0.8, chain_words: in
     missed. Null and empty texts link to each other. Rows without an id are left out, and a repeated
     row is returned as often as it came.
 
-    Sets are compared only within a *cell*: a rare signature and a partition of set lengths. Even a
-    cell of very many near copies is not compared pair by pair. Its sets are first held against one
-    central set, and after that only those outside its largest group against the others.
+    A screen first rules out the sets that share too little with all others together; the rest of
+    their signatures is never shuffled. The other sets are compared only within a *cell*: a rare
+    signature and a partition of set lengths. Even a cell of very many near copies is not compared
+    pair by pair. Its sets are first held against one central set, and after that only those outside
+    its largest group against the others.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")
     digest = F.unhex(F.md5(F.col("signatures").cast("string")))
-    prints = materialize(fingerprint_documents(docs, chain_words).withColumn("digest", digest))
-    sets = materialize(
-        prints.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("signatures").alias("signatures"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    names = {"digest": digest, "node": F.monotonically_increasing_id()}
+    prints = materialize(fingerprint_documents(docs, chain_words).withColumns(names))
+    distinct = materialize(_distinct_sets(prints, min_similarity))
+    promising = stored_ids(_screen(distinct, min_similarity), "node")
+    sets = materialize(prints.select("node", "signatures").join(promising, "node", "left_semi"))
     entries = materialize(_cell_entries(sets, min_similarity))
     hot = hot_keys(entries, "signature")
 
@@ -132,7 +135,7 @@ def spotsig_groups(docs: DataFrame, min_similarity: float = 0.8, chain_words: in
         .agg(F.expr("max_by(component, struct(count, component)) AS component"))
     )
     outsiders = salted_join(grouped, largest, [*_CELL, "component"], ["node"], "left_anti", hot)
-    labels = least_ids(sets.drop("signatures"), near_centre.union(links(outsiders, grouped)))
+    labels = least_ids(distinct, near_centre.union(links(outsiders, grouped))).drop("node")
     return salted_join(prints, labels, ["digest"], ["doc_id"]).select("doc_id", "component_id")
 
 
@@ -141,6 +144,55 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _least_common(similarity: float) -> str:
+    """How many signatures a set of ``size`` has in common, at least, with any similar set."""
+    return f"ceil({similarity * (1 - _SLACK)}D * size)"
+
+
+def _witnesses(size: str) -> str:
+    return f"({size} DIV {_SIGNATURES_PER_WITNESS} + 1)"
+
+
+def _distinct_sets(prints: DataFrame, similarity: float) -> DataFrame:
+    """One ``node`` for all copies of a set, with its ``lowest`` signatures for `_screen`.
+
+    These are as many as a similar set may lack, and the set's witnesses more.
+    """
+    screened = f"size - {_least_common(similarity)} + {_witnesses('size')}"
+    return (
+        prints.withColumn("size", F.size("signatures"))
+        .withColumn("lowest", F.expr(f"slice(signatures, 1, int({screened}))"))
+        .groupBy("digest", "size")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.min("node").alias("node"),
+            F.first("lowest").alias("lowest"),
+        )
+    )
+
+
+def _screen(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Each ``node`` with enough ``lowest`` signatures that are among those of other sets too.
+
+    The lowest common signatures of two similar sets are among the ``lowest`` of both, up to the
+    witnesses of the smaller set. So no set that has a link fails the screen.
+    """
+    unshared = (
+        distinct.selectExpr("node", "explode(lowest) AS signature")
+        .groupBy("signature")
+        .agg(F.expr("count(*) AS holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+    )
+    spare = f"size(lowest) - {_witnesses(_least_common(similarity))}"
+    return (
+        distinct.selectExpr("node", f"{spare} AS spare")
+        .join(unshared, "node", "left")
+        .where("coalesce(count, 0) <= spare")
+    )
+
+
 def _cell_entries(sets: DataFrame, similarity: float) -> DataFrame:
     """The cells of each set, with the ``remaining`` signatures from that one on, rarest first.
 

@@ -8,7 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from changewake.llm import queries
+from changewake.llm import queries, spotsigs
 from changewake.llm.spotsigs import (
     ANCHORS,
     fingerprint_documents,
@@ -88,6 +88,18 @@ def test_groups_of_copies_chains_and_odd_rows(spark, small_keys_get_hot, similar
     assert rows_of(groups) == brute_force(rows, similarity)
 
 
+def test_the_screen_keeps_sets_that_differ_just_in_their_lowest_signatures(spark):
+    sets, linked = [], []
+    for size in range(5, 130):
+        whole = list(range(1000 * size, 1000 * size + size))
+        linked += [len(sets), len(sets) + 1]
+        sets += [whole, whole[size // 5 :], [signature + 500 for signature in whole]]
+    rows = [(node, node, node, each) for node, each in enumerate(sets)]
+    prints = spark.createDataFrame(rows, "doc_id int, node int, digest int, signatures array<long>")
+    kept = spotsigs._screen(spotsigs._distinct_sets(prints, 0.8), 0.8)
+    assert rows_of(kept, "node") == [(node,) for node in linked]
+
+
 def test_no_documents(spark):
     assert spotsig_groups(documents(spark, [])).collect() == []
 
