@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewake.llm.corpus import stored_ids, texts
+from changewake.llm.corpus import stored_ids, texts, whole_text
 from changewake.llm.linking import least_ids
 from changewake.operators.graph import connected_components
 from changewake.operators.skew import hot_keys, salted_join
@@ -91,6 +91,24 @@ def fingerprint_documents(docs: DataFrame, chain_words: int = 4) -> DataFrame:
     return texts(docs).select("doc_id", signatures.alias("signatures"))
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], chain_words: int = 4) -> DataFrame:
+    """Hold each row's ``text`` against its text columns ``others``, such as later revisions.
+
+    Adds the text's ``signatures``, and for each other column ``<name>_signatures`` and their
+    `jaccard` with the text's as ``near_<name>``. Earlier columns of those names are replaced. Null
+    texts count as empty, and every row is kept.
+    """
+    sources = {"signatures": "text"} | {f"{name}_signatures": name for name in others}
+    return rows.withColumns(
+        {made: spot_signatures(whole_text(name), chain_words) for made, name in sources.items()}
+    ).withColumns(
+        {
+            f"near_{name}": jaccard(F.col("signatures"), F.col(f"{name}_signatures"))
+            for name in others
+        }
+    )
+
+
 def spotsig_groups(docs: DataFrame, min_similarity: float = 0.8, chain_words: int = 4) -> DataFrame:
     """Each row's ``doc_id`` and ``component_id``, the least id that links lead to from it.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changewake.llm import queries, spotsigs
 from changewake.llm.spotsigs import (
     ANCHORS,
+    compare_texts,
     fingerprint_documents,
     jaccard,
     spot_signatures,
@@ -66,6 +67,17 @@ def test_fingerprints_and_their_likeness(spark):
     ]
 
 
+def test_texts_are_compared_with_their_revisions(spark):
+    article = prose(random.Random(4), 100)
+    pairs = [(article, edited(random.Random(5), article, 5)), (None, ""), (None, ""), ("a b", None)]
+    rows = frame(spark, "text string, revised string, near_revised string", pairs)
+    found = compare_texts(rows, ["revised"])
+    assert [row.near_revised for row in found.collect()] == [
+        likeness(signatures(text), signatures(revised)) for text, revised in pairs
+    ]
+    assert compare_texts(rows.limit(0), ["revised"]).collect() == []
+
+
 def test_page_furniture_leaves_the_fingerprint_alone(spark):
     article = prose(random.Random(2), 200)
     prints = fingerprint_documents(
