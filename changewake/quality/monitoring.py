@@ -18,7 +18,17 @@ from changewake.operators.shaping import side_by_side, stack
 from changewake.quality.estimates import distinct_estimate
 from changewake.sources.table import Table
 from changewake.warehouse import Warehouse
-from changewake.warehouse.tables import LAYER_TABLES
+from changewake.warehouse.tables import LAYER_TABLES, USER_ORDER
+
+_USER_COUNTS = (
+    "count(*) AS total_users",
+    "count_if(is_deleted = 0) AS active_users",
+    "count_if(is_deleted = 1) AS deleted_users",
+)
+_EVENT_VOLUME = ("count(*) AS bronze_events", "max(event_timestamp) AS latest_event")
+_VERIFIED_FIGURES = """bronze_users latest_user_change bronze_events latest_event
+    total_users active_users deleted_users silver_events event_users event_types
+    gold_rows gold_events gold_min_date gold_max_date""".split()
 
 
 @dataclass(frozen=True)
@@ -88,11 +98,7 @@ def freshness(layers: Layers, clock: datetime) -> DataFrame:
 
 def user_state_summary(versions: DataFrame) -> DataFrame:
     """How many users there are, and how many of them are active and deleted."""
-    return silver.users_all(versions, ["is_deleted"]).selectExpr(
-        "count(*) AS total_users",
-        "count_if(is_deleted = 0) AS active_users",
-        "count_if(is_deleted = 1) AS deleted_users",
-    )
+    return silver.users_all(versions, ["is_deleted"]).selectExpr(*_USER_COUNTS)
 
 
 def event_cardinality(events: DataFrame, approximate: bool = False) -> DataFrame:
@@ -123,9 +129,7 @@ def verification(layers: Layers) -> DataFrame:
             layers.bronze_users.selectExpr(
                 "count(*) AS bronze_users", "max(source_timestamp) AS latest_user_change"
             ),
-            layers.bronze_events.selectExpr(
-                "count(*) AS bronze_events", "max(event_timestamp) AS latest_event"
-            ),
+            layers.bronze_events.selectExpr(*_EVENT_VOLUME),
             user_state_summary(layers.silver_users),
             event_cardinality(layers.silver_events).toDF(
                 "silver_events", "event_users", "event_types"
@@ -135,6 +139,31 @@ def verification(layers: Layers) -> DataFrame:
     )
 
 
+def expected_verification(layers: Layers) -> DataFrame:
+    """The `verification` once silver has caught up with bronze; each bronze table is read once."""
+    users = layers.bronze_users.groupBy("user_id").agg(
+        F.expr("count(*) AS changes"),
+        F.expr("max(source_timestamp) AS latest_change"),
+        F.expr(f"max_by(is_deleted, struct({', '.join(USER_ORDER)})) AS is_deleted"),
+    )
+    return side_by_side(
+        [
+            users.selectExpr(
+                "coalesce(sum(changes), 0) AS bronze_users",
+                "max(latest_change) AS latest_user_change",
+                *_USER_COUNTS,
+            ),
+            layers.bronze_events.selectExpr(
+                *_EVENT_VOLUME,
+                "count_if(is_deleted = 0) AS silver_events",
+                "count(DISTINCT if(is_deleted = 0, user_id, NULL)) AS event_users",
+                "count(DISTINCT if(is_deleted = 0, event_type, NULL)) AS event_types",
+            ),
+            activity_coverage(layers.gold_user_activity),
+        ]
+    ).selectExpr(*_VERIFIED_FIGURES)
+
+
 def print_verification(layers: Layers) -> None:
     """Print the verification report, five user states and the five newest events."""
     verification(layers).show(vertical=True, truncate=False)

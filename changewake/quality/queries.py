@@ -104,7 +104,7 @@ def layer_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze volumes, user states, event cardinality and gold coverage in one row."""
-    return monitoring.verification(_layers(spark, data_dir))
+    return monitoring.expected_verification(_layers(spark, data_dir))
 
 
 def layer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

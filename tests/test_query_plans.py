@@ -16,6 +16,7 @@ from changewake.layers.gold import daily_metrics
 from changewake.layers.silver import event_facts_on
 from changewake.plans import loads
 from changewake.quality import queries as quality
+from changewake.quality.monitoring import Layers, verification
 from changewake.sources.inputs import read_input
 from changewake.streaming import user_lookup
 from tests.building import event, input_frame
@@ -71,6 +72,15 @@ def test_daily_metrics_scan_the_events_once(spark, small_data, plan_of):
     assert plan_of(metrics).count("event_changes.parquet") == 1
 
 
+def test_verification_scans_each_input_once_for_the_same_report(spark, small_data, plan_of):
+    names = ("user_changes", "event_changes", "stored_activity")
+    report = quality.layer_verification(spark, small_data)
+    assert [plan_of(report).count(f"{name}.parquet") for name in names] == [1, 1, 1]
+    inputs = (read_input(spark, small_data, name) for name in names)
+    layer_by_layer = verification(Layers.derived_from(*inputs))
+    assert (report.dtypes, report.collect()) == (layer_by_layer.dtypes, layer_by_layer.collect())
+
+
 def test_user_state_is_reduced_before_its_only_shuffle(spark, small_data, plan_of):
     plan = plan_of(layers.users_all(spark, small_data))
     assert plan.count("Exchange") == 1
