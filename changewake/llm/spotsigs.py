@@ -27,8 +27,8 @@ ANCHORS = tuple(
     con del el las los no para por se su una y""".split()
 )
 
-# A text with fewer anchors than one in this many words is not prose of a known language.
-_WORDS_PER_ANCHOR = 20
+# This many words in a row without an anchor are not prose of a known language.
+_STRETCH_WORDS = 20
 # Lets a bound that is exactly met survive floating-point rounding.
 _SLACK = 1e-9
 # The screen looks at one more signature than it must for every so many that a set has.
@@ -40,38 +40,52 @@ def spot_signatures(text: Column, chain_words: int = 4, anchors: Sequence[str] =
     """The fingerprint of a text: the sorted set of the 64-bit hashes of its signatures.
 
     Words are lower-cased runs of letters and digits, and chains are cut short by the end of the
-    text. Where anchors are scarce, every word starts a chain as well. A text without words, such as
-    a null or empty one, has one signature made of the text itself. No fingerprint is empty.
+    text. The middle word of any 20 in a row without an anchor starts a chain as well, up to the
+    first that takes in the text's last word; the 20 may reach past either end. So an edit changes
+    only the signatures near it, and a text without anchors has all its shingles. A text without
+    words, such as a null or empty one, has one signature made of the text itself. No fingerprint is
+    empty.
     """
     text = F.coalesce(text, F.lit(""))
     links = range(chain_words)
 
-    def at_anchors(words: Column, content: Column) -> Column:
-        places = F.transform(words, lambda word, place: F.when(word.isin(*anchors), place))
+    def at_anchors(words: Column, places: Column, content: Column) -> Column:
         # An anchor at ``place`` with ``rank`` anchors before it has the rest as content before it.
         return F.transform(
-            F.array_compact(places),
+            places,
             lambda place, rank: F.xxhash64(
                 F.get(words, place), *(F.get(content, place - rank + link) for link in links)
             ),
         )
 
-    def everywhere(words: Column) -> Column:
+    def between_anchors(words: Column, places: Column) -> Column:
+        half = _STRETCH_WORDS // 2
+        last_start = F.greatest(F.size(words) - chain_words - 1, F.lit(0))
+        middles = F.zip_with(
+            F.concat(F.array(F.lit(-half)), places),
+            F.concat(places, F.array(last_start + half + 1)),
+            lambda before, after: F.when(
+                after - before > _STRETCH_WORDS, F.sequence(before + half, after - half - 1)
+            ),
+        )
         return F.transform(
-            words,
-            lambda word, place: F.xxhash64(
-                word, *(F.get(words, place + 1 + link) for link in links)
+            F.flatten(F.array_compact(middles)),
+            lambda place: F.xxhash64(
+                F.get(words, place), *(F.get(words, place + 1 + link) for link in links)
             ),
         )
 
     def of_words(words: Column) -> Column:
         content = F.filter(words, lambda word: ~word.isin(*anchors))
-        return _once(
-            _once(content, lambda content: at_anchors(words, content)),
-            lambda spots: F.when(F.size(words) == 0, F.array(F.xxhash64(text)))
-            .when(F.size(spots) >= F.size(words) / _WORDS_PER_ANCHOR, spots)
-            .otherwise(F.concat(spots, everywhere(words))),
+        places = F.transform(words, lambda word, place: F.when(word.isin(*anchors), place))
+        spots = _once(
+            F.array_compact(places),
+            lambda places: F.concat(
+                _once(content, lambda content: at_anchors(words, places, content)),
+                between_anchors(words, places),
+            ),
         )
+        return F.when(F.size(words) == 0, F.array(F.xxhash64(text))).otherwise(spots)
 
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
     return F.sort_array(F.array_distinct(_once(words, of_words)))

@@ -38,8 +38,9 @@ def signatures(text: str | None) -> set[tuple]:
             spots.append((word, *following))
         else:
             following = (word, *following[:3])
-    if 20 * len(spots) < len(words):
-        spots += [tuple(words[at : at + 5]) for at in range(len(words))]
+    for at in range(len(words))[: max(len(words) - 4, 1)]:
+        if not any(word in ANCHORS for word in words[max(at - 9, 0) : at + 11]):
+            spots.append(tuple(words[at : at + 5]))
     return set(spots) or {(text or "",)}
 
 
@@ -78,6 +79,21 @@ def test_texts_are_compared_with_their_revisions(spark):
     assert compare_texts(rows.limit(0), ["revised"]).collect() == []
 
 
+def test_near_copies_stay_alike_on_either_side_of_one_anchor_in_twenty_words(spark):
+    def terms(start: int, stop: int) -> str:
+        return " ".join(f"term{number}" for number in range(start, stop))
+
+    spread = " ".join(f"the {terms(at, at + 19)}" for at in range(0, 380, 19))
+    bunched = " ".join(f"the {terms(at, at + 4)}" for at in range(0, 80, 4)) + f" {terms(80, 380)}"
+    pairs = [
+        (text, revised)
+        for text in (spread, bunched)
+        for revised in (f"{text} more", text.replace("term200", "term200 more"))
+    ]
+    found = compare_texts(frame(spark, "text string, revised string", pairs), ["revised"])
+    assert min(row.near_revised for row in found.collect()) > 0.9
+
+
 def test_page_furniture_leaves_the_fingerprint_alone(spark):
     article = prose(random.Random(2), 200)
     prints = fingerprint_documents(
