@@ -1,8 +1,8 @@
 """Finding credentials in text, by fixed patterns and by formats inferred from labelled examples.
 
-Each kind of labelled credential becomes a probabilistic automaton. Every long run of letters and
-digits in the corpus is a candidate, and counts as a secret if some automaton explains it far better
-than a model that knows no format. That finds keys that no keyword announces.
+Each kind of labelled credential becomes a probabilistic automaton. Every run of letters or digits
+that is long enough for one of them is a candidate, and counts as a secret if the automaton explains
+it far better than a model that knows no format. That finds keys that no keyword announces.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.types import DataType
 
 from changewake.llm.automata import Automaton, cost_in_bits, infer_automaton
 from changewake.llm.corpus import texts, whole_text
+from changewake.session import cached
 
 REDACTED = "[REDACTED]"
 # A format must make a candidate 256 times likelier than no format does.
@@ -51,16 +52,30 @@ PUBLISHED_FORMATS = {
     "stripe": ("sk_live_", _BASE62, 24),
 }
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-_ANY_TRACE = "|".join([_CANDIDATE, *(pattern for pattern, _ in PATTERNS.values())])
+# A run of this length may be part of a key, so formats with only longer examples score it too.
+_PARTIAL_KEY_LENGTH = 20
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_.=-")
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 _TYPICAL_LENGTH = 32
+_TYPICAL_WORD_LENGTH = 6
+# About how often each letter, from a to z, occurs among a thousand in English prose.
+_LETTER_COUNTS = "82 15 28 43 127 22 20 61 70 2 8 40 24 67 75 19 1 60 63 91 28 10 24 2 20 1"
+_LETTER_BITS = {
+    letter: math.log2(1000 / int(count))
+    for letter, count in zip(string.ascii_lowercase, _LETTER_COUNTS.split())
+}
 _EXAMPLES_PER_PUBLISHED_FORMAT = 200
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, evidence: double>>"
 
 
+class Format(NamedTuple):
+    """What the secrets of one kind look like, and from which length on it scores a candidate."""
+
+    automaton: Automaton
+    least_length: int
+
+
 class Span(NamedTuple):
     """Code points of a secret, the inferred format that fits it best, and by how many bits."""
 
@@ -77,7 +92,7 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     def matches(text: str) -> list[tuple[str, str]]:
         return [(span.kind, text[span.start : span.end]) for span in _pattern_spans(text)]
 
-    found = _per_suspect(matches, "array<struct<kind: string, secret: string>>")
+    found = _per_suspect(matches, "array<struct<kind: string, secret: string>>", {})
     draw = random.Random(0).choices
     published = [
         {"kind": kind, "secret": prefix + "".join(draw(alphabet, k=length))}
@@ -90,37 +105,41 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
 
 def infer_formats(
     credentials: DataFrame, max_examples: int = 1000, max_length: int = 256
-) -> dict[str, Automaton]:
-    """An automaton for each ``kind`` of the rows ``(kind, secret)``, each inferred in a task.
+) -> dict[str, Format]:
+    """A `Format` for each ``kind`` of the rows ``(kind, secret)``, each inferred in a task.
 
     It is fitted on a fixed pseudo-random sample of at most ``max_examples`` distinct secrets of up
-    to ``max_length`` characters. Rows with a null are ignored, and no rows give no formats.
+    to ``max_length`` characters. Merging states forgets lengths, so the least length is taken from
+    the secrets, sampled or not. Rows with a null are ignored, and no rows give no formats.
     """
 
     def infer(examples: pa.Table) -> pa.Table:
         automaton = infer_automaton(examples["secret"].to_pylist())
-        kind = examples["kind"][0].as_py()
+        of_kind = {name: examples[name][0].as_py() for name in ("kind", "shortest")}
         return pa.Table.from_pylist(
             [
-                {"kind": kind, "state": state, "character": character, "bits": bits, "to": to}
+                {**of_kind, "state": state, "character": character, "bits": bits, "to": to}
                 for state, moves in enumerate(automaton)
                 for character, (bits, to) in moves.items()
             ]
         )
 
     draw = "row_number() OVER (PARTITION BY kind ORDER BY xxhash64(secret), secret) AS draw"
-    moves = (
-        credentials.where(f"kind IS NOT NULL AND length(secret) BETWEEN 1 AND {max_length}")
-        .select("kind", "secret")
-        .distinct()
-        .selectExpr("*", draw)
-        .where(f"draw <= {max_examples}")
-        .groupBy("kind")
-        .applyInArrow(infer, "kind string, state bigint, character string, bits double, to bigint")
-    )
-    formats: dict[str, Automaton] = {}
-    for kind, state, character, bits, to in sorted(moves.collect()):
-        automaton = formats.setdefault(kind, [])
+    usable = credentials.where(f"kind IS NOT NULL AND length(secret) BETWEEN 1 AND {max_length}")
+    schema = "kind string, shortest bigint, state bigint, character string, bits double, to bigint"
+    with cached(usable.select("kind", "secret").distinct()) as secrets:
+        lengths = secrets.groupBy("kind").agg(F.expr("min(length(secret)) AS shortest"))
+        moves = (
+            secrets.selectExpr("*", draw)
+            .where(f"draw <= {max_examples}")
+            .join(lengths, "kind")
+            .groupBy("kind")
+            .applyInArrow(infer, schema)
+            .collect()
+        )
+    formats: dict[str, Format] = {}
+    for kind, shortest, state, character, bits, to in sorted(moves):
+        automaton, _ = formats.setdefault(kind, Format([], min(shortest, _PARTIAL_KEY_LENGTH)))
         if state == len(automaton):
             automaton.append({})
         automaton[state][character] = bits, to
@@ -128,7 +147,7 @@ def infer_formats(
 
 
 def find_secrets(
-    docs: DataFrame, formats: Mapping[str, Automaton], min_evidence: float = MIN_EVIDENCE_BITS
+    docs: DataFrame, formats: Mapping[str, Format], min_evidence: float = MIN_EVIDENCE_BITS
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans``, in the fields of `Span`; ends are exclusive.
 
@@ -137,12 +156,12 @@ def find_secrets(
     ``min_evidence`` bits. Spans are ordered by start, then by kind as listed. Null and empty texts
     have no spans. Rows without an id are left out, and repeated rows are each reported.
     """
-    found = _per_suspect(lambda text: _spans(text, formats, min_evidence), _SPANS)
+    found = _per_suspect(lambda text: _spans(text, formats, min_evidence), _SPANS, formats)
     return texts(docs).select("doc_id", F.coalesce(found, F.array()).alias("spans"))
 
 
 def redact_secrets(
-    docs: DataFrame, formats: Mapping[str, Automaton], min_evidence: float = MIN_EVIDENCE_BITS
+    docs: DataFrame, formats: Mapping[str, Format], min_evidence: float = MIN_EVIDENCE_BITS
 ) -> DataFrame:
     """``docs`` with each stretch that `find_secrets` covers replaced by `REDACTED`.
 
@@ -158,21 +177,29 @@ def redact_secrets(
             done = max(done, span.end)
         return "".join(parts) + text[done:] if parts else None
 
-    redacted = _per_suspect(redact, "string")
+    redacted = _per_suspect(redact, "string", formats)
     changes = {"text": F.coalesce(redacted, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(redacted), "n_chars")
     return docs.where("doc_id IS NOT NULL").withColumns(changes)
 
 
-def _per_suspect(examine: Callable[[str], object], result: str) -> Column:
-    """``examine`` the few texts in which one linear scan finds any trace; null for the others."""
+def _candidate_pattern(formats: Mapping[str, Format]) -> str:
+    least = min((each.least_length for each in formats.values()), default=_PARTIAL_KEY_LENGTH)
+    return f"[A-Za-z0-9+/_-]{{{least},}}"
+
+
+def _per_suspect(
+    examine: Callable[[str], object], result: str, formats: Mapping[str, Format]
+) -> Column:
+    """``examine`` the texts in which one linear scan finds any trace; null for the others."""
+    trace = "|".join([_candidate_pattern(formats), *(pattern for pattern, _ in PATTERNS.values())])
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     def examined(batch):
         results = [None] * len(batch)
-        for row in pc.indices_nonzero(pc.match_substring_regex(batch, _ANY_TRACE)).to_pylist():
+        for row in pc.indices_nonzero(pc.match_substring_regex(batch, trace)).to_pylist():
             results[row] = examine(batch[row].as_py())
         return pa.array(results, arrow_type)
 
@@ -186,27 +213,38 @@ def _pattern_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, *match.span(match.lastindex))
 
 
-def _spans(text: str, formats: Mapping[str, Automaton], min_evidence: float) -> list[Span]:
+def _spans(text: str, formats: Mapping[str, Format], min_evidence: float) -> list[Span]:
     spans = [_scored(span, text, formats) for span in _pattern_spans(text)]
     covered = bytearray(len(text))
     for span in spans:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    for match in re.finditer(_CANDIDATE, text):
-        is_mixed = re.search("[0-9]", match[0]) and re.search("[A-Za-z]", match[0])
-        if is_mixed and covered.find(0, *match.span()) >= 0:
-            span = _scored(Span("format", *match.span()), text, formats)
+    for match in re.finditer(_candidate_pattern(formats), text):
+        if covered.find(0, *match.span()) >= 0:
+            length = len(match[0])
+            fitting = {kind: each for kind, each in formats.items() if each.least_length <= length}
+            span = _scored(Span("format", *match.span()), text, fitting)
             if span.format is not None and span.evidence >= min_evidence:
                 spans.append(span)
     return sorted(spans, key=lambda span: span.start)
 
 
-def _scored(span: Span, text: str, formats: Mapping[str, Automaton]) -> Span:
+def _scored(span: Span, text: str, formats: Mapping[str, Format]) -> Span:
     candidate = text[span.start : span.end]
-    costs = [(cost_in_bits(automaton, candidate), kind) for kind, automaton in formats.items()]
+    costs = [(cost_in_bits(each.automaton, candidate), kind) for kind, each in formats.items()]
     cost, kind = min(costs, default=(math.inf, None))
     if math.isinf(cost):
         return span
-    return span._replace(format=kind, evidence=_formatless_cost(candidate) - cost)
+    without_format = min(_formatless_cost(candidate), _word_cost(candidate))
+    return span._replace(format=kind, evidence=without_format - cost)
+
+
+def _word_cost(candidate: str) -> float:
+    """Bits as a plain word, so that a format of weak passwords does not claim ordinary prose."""
+    if not re.fullmatch("[A-Za-z][a-z]*", candidate):
+        return math.inf
+    going_on = -math.log2(1 - 1 / _TYPICAL_WORD_LENGTH)
+    letters = sum(_LETTER_BITS[letter] + going_on for letter in candidate.lower())
+    return math.log2(_TYPICAL_WORD_LENGTH) + letters
 
 
 def _formatless_cost(candidate: str) -> float:

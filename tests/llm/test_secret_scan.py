@@ -86,6 +86,29 @@ def test_unseen_keys_of_learnt_formats_are_found_without_a_keyword(spark, format
     assert len(hits) >= 0.9 * len(keys)
 
 
+def test_keys_without_a_digit_are_all_redacted(spark, formats):
+    draw = random.Random(6)
+    shapes = map(PUBLISHED_FORMATS.get, ["aws_session", "gitlab", "stripe"] * 40)
+    # Made up for the test: random letters after each published prefix.
+    keys = [key(draw, prefix, re.sub("[0-9]", "", signs), size) for prefix, signs, size in shapes]
+    docs = documents(spark, enumerate(f"use {each} here" for each in keys))
+    assert rows_of(redact_secrets(docs, formats), "text") == [("use [REDACTED] here",)] * len(keys)
+
+
+@pytest.mark.parametrize("length", [6, 12, 19])
+def test_short_learnt_formats_are_redacted_and_words_are_not(spark, length):
+    draw = random.Random(7)
+    # Made up for the test: short keys, weak passwords and digests.
+    keys = [key(draw, "zq-", string.ascii_uppercase, length - 3) for _ in range(340)]
+    labelled = [("short", each) for each in keys[40:]]
+    labelled += [("weak", each) for each in "letmein dragon sunshine secret changeme".split()]
+    labelled += [("hex", key(draw, "", HEX, 40)) for _ in range(50)]
+    learnt = infer_formats(frame(spark, "kind string, secret string", labelled))
+    words = "seventeen engineers entered, then defaced the facade for a decade"
+    docs = documents(spark, enumerate([*(f"use {each}" for each in keys[:40]), words]))
+    assert rows_of(redact_secrets(docs, learnt), "text") == [(words,)] + [("use [REDACTED]",)] * 40
+
+
 def test_long_ordinary_tokens_are_left_alone(spark, formats):
     ordinary = """Donaudampfschifffahrtsgesellschaft 12345678901234567890123
         AbstractBean2FactoryProxy /usr/local/lib/python3/site-packages
