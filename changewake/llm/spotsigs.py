@@ -123,12 +123,13 @@ def compare_texts(rows: DataFrame, others: Sequence[str], chain_words: int = 4)
     )
 
 
-def spotsig_groups(docs: DataFrame, min_similarity: float = 0.8, chain_words: int = 4) -> DataFrame:
+def spotsig_groups(docs: DataFrame, min_similarity: float = 0.8, chain_words: int = 2) -> DataFrame:
     """Each row's ``doc_id`` and ``component_id``, the least id that links lead to from it.
 
     Documents link if their fingerprints have a `jaccard` of ``min_similarity``, and no link is
     missed. Null and empty texts link to each other. Rows without an id are left out, and a repeated
-    row is returned as often as it came.
+    row is returned as often as it came. Chains skip anchors, so they are short by default: longer
+    ones span so much text that scattered edits part copies whose five-word shingles are similar.
 
     A screen first rules out the sets that share too little with all others together; the rest of
     their signatures is never shuffled. The other sets are compared only within a *cell*: a rare

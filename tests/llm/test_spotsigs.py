@@ -30,27 +30,32 @@ from tests.llm.building import (
 )
 
 
-def signatures(text: str | None) -> set[tuple]:
+def signatures(text: str | None, chain_words: int = 4) -> set[tuple]:
     words = regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
     spots, following = [], ()
     for word in reversed(words):
         if word in ANCHORS:
             spots.append((word, *following))
         else:
-            following = (word, *following[:3])
-    for at in range(len(words))[: max(len(words) - 4, 1)]:
+            following = (word, *following[: chain_words - 1])
+    for at in range(len(words))[: max(len(words) - chain_words, 1)]:
         if not any(word in ANCHORS for word in words[max(at - 9, 0) : at + 11]):
-            spots.append(tuple(words[at : at + 5]))
+            spots.append(tuple(words[at : at + 1 + chain_words]))
     return set(spots) or {(text or "",)}
 
 
+def shingles(text: str) -> set[tuple]:
+    words = text.split()
+    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+
 def likeness(one: set, other: set) -> float:
     common = len(one & other)
     return common / (len(one) + len(other) - common)
 
 
 def brute_force(rows: list[tuple], similarity: float) -> list[tuple]:
-    ids, sets = zip(*((doc_id, signatures(text)) for doc_id, text in rows if doc_id is not None))
+    ids, sets = zip(*((doc_id, signatures(text, 2)) for doc_id, text in rows if doc_id is not None))
     least = least_linked(ids, lambda one, other: likeness(sets[one], sets[other]) >= similarity)
     return sorted((ids[row], least[row]) for row in least)
 
@@ -116,6 +121,23 @@ def test_groups_of_copies_chains_and_odd_rows(spark, small_keys_get_hot, similar
     assert rows_of(groups) == brute_force(rows, similarity)
 
 
+def test_chains_across_many_anchors_do_not_part_near_copies(spark):
+    article = " ".join(f"the term{at}" for at in range(200))
+    copy = " ".join(f"the new{at}" if at % 25 == 12 else f"the term{at}" for at in range(200))
+    assert likeness(shingles(article), shingles(copy)) >= 0.8
+    assert rows_of(spotsig_groups(documents(spark, [(1, article), (2, copy)]))) == [(1, 1), (2, 1)]
+
+
+@pytest.mark.xfail(strict=True, reason="Signatures still part a few pairs just above 0.8")
+def test_near_copies_by_five_word_shingles_share_a_group(spark):
+    draw = random.Random(6)
+    articles = [prose(draw, 1000) for _ in range(40)]
+    copies = [edited(draw, article, 21) for article in articles]
+    assert min(map(likeness, map(shingles, articles), map(shingles, copies))) >= 0.8
+    groups = spotsig_groups(documents(spark, enumerate(articles + copies)))
+    assert rows_of(groups) == [(doc_id, doc_id % 40) for doc_id in range(80)]
+
+
 def test_the_screen_keeps_sets_that_differ_just_in_their_lowest_signatures(spark):
     sets, linked = [], []
     for size in range(5, 130):
