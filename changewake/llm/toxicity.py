@@ -21,9 +21,8 @@ DEFAULT_THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
 MAX_EXAMPLE_BYTES = 32 << 20
 
-# Once the classifier has its first examples, every so many are set aside to calibrate on.
-_FIRST_EXAMPLES = 1000
-_CALIBRATION_EVERY = 8
+# For calibration, each of so many parts of the sample is scored by a classifier of the other parts.
+_FOLDS = 3
 # A language's threshold moves by 0.1 only if that saves more than one mistake.
 _MISTAKES_PER_UNIT_MOVED = 10
 _SCORING_BYTES = 1 << 18
@@ -38,8 +37,9 @@ def score_toxicity(
     """Each row's ``doc_id``, ``score``, the ``threshold`` of its ``lang``, and ``rejected``.
 
     The classifier is fitted on the whole texts of a sample of ``labels (doc_id, toxic)`` that stays
-    within both bounds. All other labelled documents calibrate the thresholds. A score depends on
-    the text alone, and a document is rejected if it reaches the threshold.
+    within both bounds. All labelled documents calibrate the thresholds, those of the sample by
+    their out-of-fold scores. A score depends on the text alone, and a document is rejected if it
+    reaches the threshold.
 
     Labels other than 0 and 1 are ignored, and of conflicting ones 1 wins. Without examples of both,
     every score is 0. Null and empty texts get the score of a text without words. A null language is
@@ -51,10 +51,13 @@ def score_toxicity(
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     )
     sample = F.broadcast(_sample(texts(docs), labels, max_examples, max_example_bytes))
-    scores = materialize(classify(docs, fit_classifier(docs, sample)))
+    rows, known = _examples(docs, sample)
+    in_sample = docs.sparkSession.createDataFrame(_out_of_fold(rows, known))
+    scores = materialize(classify(docs, train(rows, known["toxic"].to_numpy())))
 
     unseen = labels.join(sample, "doc_id", "left_anti")
-    thresholds = calibrate_thresholds(scores.join(unseen, "doc_id"))
+    beyond_sample = scores.join(unseen, "doc_id").select("lang", "toxic", "score")
+    thresholds = calibrate_thresholds(beyond_sample.unionByName(in_sample))
     return (
         salted_join(scores, thresholds, ["lang"], ["doc_id"], "left")
         .selectExpr("doc_id", "score", f"coalesce(threshold, {DEFAULT_THRESHOLD}D) AS threshold")
@@ -69,8 +72,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def fit_classifier(docs: DataFrame, sample: DataFrame) -> dict[str, np.ndarray]:
     """The weights for `classify`, from labels ``(doc_id, toxic)`` whose texts fit in memory."""
-    examples = texts(docs).join(sample.select("doc_id", "toxic"), "doc_id")
-    return train(*_in_fixed_order(examples.toArrow()))
+    rows, known = _examples(docs, sample)
+    return train(rows, known["toxic"].to_numpy())
 
 
 def classify(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
@@ -83,8 +86,7 @@ def classify(docs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
             scores = score(shared.value, embedding_rows(words), np.diff(words.offsets))
             yield batch.select(["doc_id", "lang"]).append_column("score", pa.array(scores))
 
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
-    return texts(docs, lang).mapInArrow(scored, "doc_id bigint, lang string, score double")
+    return _with_lang(docs).mapInArrow(scored, "doc_id bigint, lang string, score double")
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
@@ -109,17 +111,41 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
         .limit(max_examples)
         .toArrow()
     )
-    set_aside = slice(_FIRST_EXAMPLES, None, _CALIBRATION_EVERY)
-    drawn = drawn.take(np.delete(np.arange(len(drawn)), set_aside))
     fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")
     return docs.sparkSession.createDataFrame(drawn.slice(0, fitting).select(["doc_id", "toxic"]))
 
 
-def _in_fixed_order(examples: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The embedding rows and labels of examples, whose texts are then no longer needed."""
+def _with_lang(docs: DataFrame) -> DataFrame:
+    return texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+
+
+def _examples(docs: DataFrame, sample: DataFrame) -> tuple[list[np.ndarray], pa.Table]:
+    """In a fixed order, the embedding rows of the sample's texts and their ``(lang, toxic, fold)``.
+
+    Copies of a text share a fold, so that none is scored by a classifier that learnt from another.
+    """
+    examples = (
+        _with_lang(docs)
+        .join(sample.select("doc_id", "toxic"), "doc_id")
+        .selectExpr("*", f"pmod(xxhash64(text), {_FOLDS}) AS fold")
+        .toArrow()
+    )
     rows = []
     for batch in bounded(examples.to_batches(), limit=_SCORING_BYTES):
         words = hash_words(batch["text"])
         rows += np.split(embedding_rows(words), words.offsets[1:-1])
     order = pc.sort_indices(examples, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
-    return [rows[example] for example in order], examples["toxic"].to_numpy()[order]
+    known = examples.select(["lang", "toxic", "fold"]).take(order)
+    return [rows[example] for example in order], known
+
+
+def _out_of_fold(rows: list[np.ndarray], known: pa.Table) -> pa.Table:
+    """Each example's ``(lang, toxic, score)``, by a classifier fitted on the other folds."""
+    toxic, folds = known["toxic"].to_numpy(), known["fold"].to_numpy()
+    scores = np.zeros(len(rows))
+    for fold in np.unique(folds):
+        others = np.flatnonzero(folds != fold)
+        weights = train([rows[example] for example in others], toxic[others])
+        for example in np.flatnonzero(folds == fold):
+            scores[example] = score(weights, rows[example], np.array([len(rows[example])]))[0]
+    return known.select(["lang", "toxic"]).append_column("score", pa.array(scores))

@@ -92,6 +92,19 @@ def test_a_threshold_moves_only_on_enough_evidence(spark):
     assert rows_of(thresholds) == [("loud", 0.86), ("shy", 0.4), ("thin", 0.7)]
 
 
+def test_a_few_hundred_labels_calibrate_each_language(spark):
+    # The made-up word is an insult in one language and harmless in the other.
+    draw = random.Random(3)
+    cases = [("grob", "de", 1), ("grob", "en", 0), ("kind", "de", 0), ("snarf", "en", 1)] * 100
+    rows = [(at, f"{prose(draw, 3)} {word}", lang) for at, (word, lang, _) in enumerate(cases)]
+    labels = [(at, toxic) for at, (*_, toxic) in enumerate(cases)]
+    docs = documents(spark, [*rows, (1000, "grob", "de"), (1001, "grob", "en")])
+    scored = score_toxicity(docs, frame(spark, LABELS, labels)).where("doc_id >= 1000")
+    insulting, harmless = scored.orderBy("doc_id").collect()
+    assert insulting.threshold < 0.7 <= harmless.threshold
+    assert insulting.rejected and not harmless.rejected
+
+
 def test_held_out_accuracy_on_sample_data(spark, medium_data):
     labels = dict(sample_rows(medium_data, "labels", ["doc_id", "toxic"]))
     scored = queries.toxicity_scores(spark, medium_data).collect()
