@@ -11,7 +11,13 @@ from changewake.llm.language_model import score_documents
 from changewake.llm.licences import scan_licences
 from changewake.llm.packing import pack
 from changewake.llm.repeats import remove_repeats
-from changewake.llm.secret_scan import PATTERNS, find_secrets, infer_formats, labelled_credentials
+from changewake.llm.secret_scan import (
+    KINDS,
+    PATTERNS,
+    find_secrets,
+    infer_formats,
+    labelled_credentials,
+)
 from changewake.llm.simhash import simhash_groups
 from changewake.llm.spotsigs import spotsig_groups
 from changewake.llm.tokens import token_pieces, tokenizer_path
@@ -50,10 +56,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets; the base columns cover the fixed patterns alone."""
+    """Where each document holds secrets; the base columns cover the fixed patterns alone.
+
+    Each span is listed as its whole match, so that of an assignment begins at the keyword.
+    """
 
     def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        ranked = f"struct(s.match_start, array_position(array{KINDS}, s.kind), s.kind, s.end)"
+        ordered = f"sort_array(transform({spans}, s -> {ranked}))"
+        spelt = "concat_ws(':', m.kind, m.match_start, m.end)"
+        return f"array_join(transform({ordered}, m -> {spelt}), ',')"
 
     docs = read_table(spark, data_dir, "documents")
     base = f"filter(spans, s -> s.kind IN {tuple(PATTERNS)})"

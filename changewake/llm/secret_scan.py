@@ -39,6 +39,7 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
+KINDS = (*PATTERNS, "format")
 
 # Token formats that their issuers have published: the prefix, and the alphabet and length after it.
 _BASE62 = string.ascii_letters + string.digits
@@ -66,7 +67,9 @@ _LETTER_BITS = {
 }
 _EXAMPLES_PER_PUBLISHED_FORMAT = 200
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, format: string, evidence: double>>"
+_SPANS = """array<struct<
+    kind: string, start: bigint, end: bigint, match_start: bigint, format: string, evidence: double
+>>"""
 
 
 class Format(NamedTuple):
@@ -77,11 +80,15 @@ class Format(NamedTuple):
 
 
 class Span(NamedTuple):
-    """Code points of a secret, the inferred format that fits it best, and by how many bits."""
+    """Code points of a secret, the inferred format that fits it best, and by how many bits.
+
+    The whole match begins at ``match_start``, which for an assignment is at its keyword.
+    """
 
     kind: str
     start: int
     end: int
+    match_start: int
     format: str | None = None
     evidence: float | None = None
 
@@ -210,7 +217,7 @@ def _pattern_spans(text: str) -> Iterator[Span]:
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[match.lastindex]) >= least:
-                yield Span(kind, *match.span(match.lastindex))
+                yield Span(kind, *match.span(match.lastindex), match.start())
 
 
 def _spans(text: str, formats: Mapping[str, Format], min_evidence: float) -> list[Span]:
@@ -222,7 +229,7 @@ def _spans(text: str, formats: Mapping[str, Format], min_evidence: float) -> lis
         if covered.find(0, *match.span()) >= 0:
             length = len(match[0])
             fitting = {kind: each for kind, each in formats.items() if each.least_length <= length}
-            span = _scored(Span("format", *match.span()), text, fitting)
+            span = _scored(Span("format", *match.span(), match.start()), text, fitting)
             if span.format is not None and span.evidence >= min_evidence:
                 spans.append(span)
     return sorted(spans, key=lambda span: span.start)

@@ -41,9 +41,9 @@ def key(draw: random.Random, prefix: str, alphabet: str, length: int) -> str:
     return prefix + "".join(draw.choices(alphabet, k=length))
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -156,9 +156,28 @@ def test_empty_tables(spark):
     assert find_secrets(documents(spark, []), {}).collect() == []
 
 
+def test_the_report_lists_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    # Made up for the test: none of these is a real credential.
+    cases = [
+        ("😀 API_key: 'qqqqqq'", 1, 0, 0, "assign:2:18"),
+        ("token=AKIA" + "Q" * 16, 1, 1, 0, "assign:0:26,access:6:26"),
+        ("0" * 23 + "apikey=" + "f" * 24, 1, 0, 2, "hex:0:24,assign:23:54,hex:30:54"),
+        ("AKIA" + "Q" * 11 + "TOKEN=qqqqqq", 1, 1, 0, "access:0:20,assign:15:27"),
+        ("token=qqqqq", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases), clashing=False)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_report(spark, str(tmp_path)).collect())
+    for row, (_, *counts, listed) in zip(found, cases, strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(re.findall("(?:assign|access|hex)[^,]+", row.spans)) == listed
+
+
 def test_on_sample_data(spark, medium_data):
     def report(text: str) -> tuple:
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES)
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
