@@ -9,11 +9,15 @@ from changewake.layers.gold import USER_ATTRIBUTES
 from changewake.layers.silver import live_event_changes, users_all
 from changewake.operators.skew import hot_keys, is_hot, salted_join
 from changewake.schemas import POSITION
+from changewake.session import concurrently
 
 # The nightly run starts at this UTC hour, and a recovery reaches back this many days.
 NIGHTLY_RUN_HOUR = 2
 RECOVERY_LOOKBACK_DAYS = 7
 
+# Nearly every event has an id of its own, and a task keeps about a kilobyte for each of its ids.
+EVENTS_PER_TASK = 200_000
+
 
 def duplicate_events(changes: DataFrame) -> DataFrame:
     """Why an event id occurs more than once in silver.
@@ -22,9 +26,13 @@ def duplicate_events(changes: DataFrame) -> DataFrame:
     ``documents`` that the id was reused, and the rest are updates or resends.
     """
     events = live_event_changes(changes).where("event_id IS NOT NULL")
+    spark = events.sparkSession
+    hot, count = concurrently(spark, lambda: hot_keys(events, "event_id"), events.count)
+    # Spark would size the tasks by compressed bytes, which say little of the memory they need.
+    tasks = max(count // EVENTS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     # One shuffle by id serves all the distinct counts. Hot ids are reduced step by step instead.
-    has_hot_id = is_hot("event_id", hot_keys(events, "event_id"))
-    ordinary = events.where(f"NOT {has_hot_id}").repartition("event_id")
+    has_hot_id = is_hot("event_id", hot)
+    ordinary = events.where(f"NOT {has_hot_id}").repartition(tasks, "event_id")
     return _repeats_per_id(ordinary).union(_repeats_per_id(events.where(has_hot_id)))
 
 

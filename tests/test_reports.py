@@ -7,8 +7,9 @@ from datetime import date
 from changewake.analytics import audience, commerce
 from changewake.layers import gold, history
 from changewake.operators.ordered import range_number
+from changewake.quality import audits
 from changewake.quality.feeds import offset_gaps
-from tests.building import DAY, event, events_of, frame, user, versions_of
+from tests.building import DAY, event, events_of, frame, input_frame, user, versions_of
 from tests.comparing import rows_of
 
 FIRST_DAY = date(1970, 1, 1)
@@ -129,3 +130,17 @@ def test_equal_products_and_bursts_are_cut_into_many_ordered_ranges(spark):
         numbers = [number for _, number in rows_of(rows, column, range_number(rows, column))]
         assert numbers == sorted(numbers)
         assert max(map(numbers.count, set(numbers))) < 1000
+
+
+def test_the_audit_of_repeats_takes_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr(audits, "EVENTS_PER_TASK", 100, raising=False)
+    for ids in (100, 1000):
+        sent = [
+            event(1, "click", 0, event_id=f"e{n // 2}", _id=f"d{n}", log_offset=n, __op="cu"[n % 2])
+            for n in range(2 * ids)
+        ]
+        found = audits.duplicate_events(input_frame(spark, "event_changes", sent + sent[::2]))
+        counts = rows_of(found, "copies", "messages", "documents", "update_messages")
+        assert counts == [(3, 2, 2, 1)] * ids
+        tasks = found.selectExpr("spark_partition_id() AS task", "copies").groupBy("task")
+        assert max(events for _, events in tasks.sum("copies").collect()) <= 200
