@@ -15,7 +15,7 @@ from changewake.plans.dead_letters import replay_stream
 from changewake.plans.gold_refresh import GoldRefresh
 from changewake.quality.audits import RECOVERY_LOOKBACK_DAYS
 from changewake.schemas import EVENTS, FEEDS, USERS, ddl
-from changewake.session import concurrently
+from changewake.session import concurrently, sortable_splits
 from changewake.sources.files import Folder
 from changewake.sources.table import ADDED_COLUMNS, Batch, Commit, TableSpec
 from changewake.sources.topics import Topic, last_offsets
@@ -25,6 +25,8 @@ from changewake.warehouse import Warehouse, tables
 
 _MANIFEST = "manifest.json"
 _ATTEMPTS = 30
+# A backup is seldom read, so it is packed tightly. Small row groups let a restore split it evenly.
+_COPY_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 1024 * 1024)}
 # For each feed: its silver table, and the tables that its batches reach before that one.
 _PATHS = {
     USERS.name: (tables.SILVER_USERS, [tables.BRONZE_USERS]),
@@ -51,7 +53,7 @@ def back_up(warehouse: Warehouse, location: str) -> None:
     def copy(spec: TableSpec) -> tuple[str, dict]:
         commit = pinned[spec.name]
         rows = warehouse[spec].read(as_of=commit)
-        rows.write.parquet(f"{folder.location}/{attempt}/{spec.name}")
+        rows.write.options(**_COPY_OPTIONS).parquet(f"{folder.location}/{attempt}/{spec.name}")
         return spec.name, {
             "checksum": _checksum(rows),
             ADDED_COLUMNS: warehouse[spec].added_columns(commit),
@@ -98,7 +100,10 @@ def restore(warehouse: Warehouse, location: str) -> None:
         if rows is None or _checksum(rows) != saved["checksum"]:
             raise BackupError(f"The backup of {spec.name} is incomplete")
         table.note(**{ADDED_COLUMNS: saved[ADDED_COLUMNS]})
-        if _checksum(table.append(rows, batch)) != saved["checksum"]:
+        # The copy holds the table's files one after another, so its rows are gathered already.
+        with sortable_splits(spark):
+            restored = table.append(rows, batch, gather=False)
+        if _checksum(restored) != saved["checksum"]:
             raise BackupError(f"{spec.name} differs from its backup")
         # What was loaded before the backup must not be loaded again afterwards.
         for stream, number in saved["batches"].items():

@@ -12,7 +12,7 @@ from changewake.capture.messages import optional_field
 from changewake.layers import bronze, silver
 from changewake.operators.days import day_range
 from changewake.schemas import EVENTS, POSITION, SOURCE_USER, USERS, Feed
-from changewake.session import concurrently
+from changewake.session import concurrently, sortable_splits
 from changewake.sources.export import export_json
 from changewake.sources.table import Batch, blank
 from changewake.warehouse import Warehouse
@@ -70,7 +70,8 @@ def load_events(warehouse: Warehouse, changes: DataFrame, batch: Batch | None =
     table = warehouse[SILVER_EVENTS]
     if not table.latest_commit().has_taken(batch):
         landed = load_bronze_events(warehouse, changes, batch)
-        table.append(silver.silver_events(landed), batch, gather=False)
+        with sortable_splits(warehouse.spark):
+            table.append(silver.silver_events(landed), batch, gather=False)
 
 
 def events_in_range(

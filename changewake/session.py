@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,13 @@ LOCAL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Rows take ten to twenty times their Parquet size while a task sorts them.
+SORTABLE_SPLIT_BYTES = 24 * 1024 * 1024
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SETTING_SPLITS = threading.Lock()
+_EARLIER_SPLITS: WeakKeyDictionary[SparkSession, list[str | None]] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to an existing session."""
@@ -89,6 +99,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in splits small enough for a task to sort without spilling.
+
+    This is for rows that go from files to a sorted write with no shuffle to divide them. Blocks may
+    overlap across threads: the last one to end gives the session its own split size back.
+    """
+    with _SETTING_SPLITS:
+        size = min(_byte_count(spark.conf.get(_SPLIT_SETTING)), SORTABLE_SPLIT_BYTES)
+        earlier = _EARLIER_SPLITS.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SPLIT_SETTING, None))
+        spark.conf.set(_SPLIT_SETTING, size)
+    try:
+        yield
+    finally:
+        with _SETTING_SPLITS:
+            if (before := earlier.pop()) is None:
+                spark.conf.unset(_SPLIT_SETTING)
+            else:
+                spark.conf.set(_SPLIT_SETTING, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -96,6 +128,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in running]
 
 
+def _byte_count(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

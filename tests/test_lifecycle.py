@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from changewake import session
 from changewake.plans import backups, erasure, loads, maintenance
 from changewake.plans.schema_changes import add_event_field
 from changewake.sources.topics import FolderTopic
@@ -92,6 +95,55 @@ def test_a_restored_warehouse_goes_on_where_the_backup_was(spark, warehouse, top
     backups.back_up(restored, str(tmp_path / "next-backup"))
 
 
+@pytest.fixture
+def writes(monkeypatch, capsys) -> list[tuple[str, int]]:
+    """The plan and the number of tasks of each write of silver events, with tiny splits."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        if "/silver_events/data/" in path:
+            writer._df.explain()
+            seen.append((capsys.readouterr().out, writer._df.rdd.getNumPartitions()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(session, "SORTABLE_SPLIT_BYTES", 2048, raising=False)
+    return seen
+
+
+def test_events_are_loaded_and_restored_in_small_tasks_without_a_shuffle(
+    spark, warehouse, tmp_path, settings, writes
+):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    clicks = [event(n * 7 % 30, "click", f"2024-01-0{n % 3 + 1}") for n in range(30)]
+    backup = tmp_path / "backup"
+    restored = Warehouse(spark, str(tmp_path / "restored"), warehouse.catalog_prefix)
+    loads.load_events(warehouse, input_frame(spark, "event_changes", clicks))
+    backups.back_up(warehouse, str(backup))
+    backups.restore(restored, str(backup))
+
+    assert [("Exchange" in plan, tasks > 1) for plan, tasks in writes] == [(False, True)] * 2
+    copies = [pq.read_metadata(file) for file in backup.rglob("*.parquet")]
+    assert {copy.row_group(0).column(0).compression for copy in copies} == {"ZSTD"}
+    for spec in (tables.BRONZE_EVENTS, tables.SILVER_EVENTS):
+        assert rows_of(restored[spec].read()) == rows_of(warehouse[spec].read())
+    files = tmp_path.glob("restored/*/silver_events/data/*/*/*.parquet")
+    users = sorted(pq.ParquetFile(file).read()["user_id"].to_pylist() for file in files)
+    assert users == [list(range(day, 30, 3)) for day in range(3)]
+
+
+@pytest.mark.parametrize(("own", "inside"), [(None, 24 << 20), ("1GB", 24 << 20), ("64k", 65536)])
+def test_overlapping_loads_give_the_session_its_split_size_back(spark, settings, own, inside):
+    name = "spark.sql.files.maxPartitionBytes"
+    settings({name: own} if own else {})
+    first, second = session.sortable_splits(spark), session.sortable_splits(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == str(inside)
+    assert spark.conf.get(name, None) == own
+
+
 def test_unsound_backups_and_restores_are_refused(
     spark, warehouse, topic, send, tmp_path, monkeypatch
 ):
